@@ -24,6 +24,11 @@ def format_month(index: int) -> str:
     return f"{year:04d}-{month + 1:02d}"
 
 
+def month_range(first: str, last: str) -> list[str]:
+    """The labels from one month to another, both included."""
+    return [format_month(index) for index in range(parse_month(first), parse_month(last) + 1)]
+
+
 def month_start(index: int) -> Column:
     """The first instant of a month, as a zone-less literal that file scans can filter on."""
     return F.lit(f"{format_month(index)}-01").cast("timestamp_ntz")

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.jobs import curated, economics, risk
+from fleetwright.jobs import curated, economics, ingest, risk
+from fleetwright.jobs.ingest import Deliveries
+from fleetwright.plans.scratch import materialize
 from fleetwright.plans.summaries import stacked
 from fleetwright.settings import Settings
 from fleetwright.sources import filesystem, landed
@@ -39,10 +41,8 @@ class Job:
 JOBS = (
     Job(
         "refresh_curated_tables",
-        lambda on: curated.refresh_curated_tables(
-            on.spark, on.data_dir, on.folder, on.settings.costs, on.settings.market
-        ),
-        outputs=[curated.LINEAGE, *[table.dataset for table in curated.TABLES]],
+        lambda on: on.load(),
+        outputs=curated.OUTPUTS,
         settings=["costs", "market"],
     ),
     Job(
@@ -104,16 +104,27 @@ JOBS_BY_NAME = {job.name: job for job in JOBS}
 
 @dataclass(frozen=True)
 class Analysis:
-    """An analysis of the landed tables in ``data_dir``, with all results kept in ``folder``."""
+    """An analysis whose results are all kept in ``folder``.
+
+    ``source`` is a folder of landed tables, or the three deliveries of raw files.
+    """
 
     spark: SparkSession
-    data_dir: str
+    source: str | Deliveries
     folder: str
     settings: Settings = Settings()
 
+    def load(self) -> DataFrame:
+        """Rebuild the curated tables from the source."""
+        from_files = isinstance(self.source, Deliveries)
+        job = ingest.load_fleet_files if from_files else curated.refresh_curated_tables
+        return job(self.spark, self.source, self.folder, self.settings.costs, self.settings.market)
+
     def listings(self) -> DataFrame:
-        """The price jobs read the landed listings, as the curated table has no equipment flags."""
-        return landed.listings(self.spark, self.data_dir)
+        """The price jobs read the source's listings, as the curated ones have no equipment flags."""
+        if isinstance(self.source, Deliveries):
+            return materialize(ingest.read_listings(self.spark, self.source.listings, self.folder))
+        return landed.listings(self.spark, self.source)
 
     def run(self, only: str | None = None, afresh: bool = False) -> DataFrame:
         """Run the unfinished jobs, or just the one named ``only``, and count their stored results.
@@ -156,7 +167,7 @@ class Analysis:
         self._write_record(job, record)
 
     def _given(self, job: Job) -> list[str]:
-        return [str(self.data_dir), *[repr(getattr(self.settings, part)) for part in job.settings]]
+        return [str(self.source), *[repr(getattr(self.settings, part)) for part in job.settings]]
 
     def _runs_needed(self, job: Job) -> dict[str, str | None]:
         return {name: self._record(JOBS_BY_NAME[name]).get("run") for name in job.needs}

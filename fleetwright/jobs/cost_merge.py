@@ -67,7 +67,7 @@ class CostTables:
         version = self._ledger.latest_version() + 1
         histories, spend, _ = run_together(
             self._spark,
-            lambda: materialize(vehicles.merge_histories(vehicles.sightings(invoices))),
+            lambda: materialize(vehicles.vehicle_histories(invoices)),
             lambda: materialize(costs.monthly_spend(invoices)),
             lambda: self._merge_cities(version, invoices),
         )

@@ -20,7 +20,7 @@ from fleetwright.plans.summaries import small_table, stacked
 from fleetwright.schemas import PRICE, Schema, typed
 from fleetwright.settings import CostModel, Market
 from fleetwright.sources import landed
-from fleetwright.sources.datasets import ParquetTable
+from fleetwright.sources.datasets import CsvExport, ParquetTable
 
 INVOICES, LISTINGS, RENTALS = "invoices", "listings", "rentals"
 
@@ -130,6 +130,10 @@ LINEAGE = ParquetTable(
         "loaded_at": "timestamp",
     },
 )
+LOAD_REPORT = CsvExport(
+    "load_report", {"table_name": "string", "row_count": "bigint", "control_total": "double"}
+)
+OUTPUTS = (LOAD_REPORT, LINEAGE, *[table.dataset for table in TABLES])
 
 
 @dataclass(frozen=True)
@@ -162,7 +166,7 @@ def store_fleet_tables(invoices: DataFrame, folder: str, model: CostModel = Cost
 def store_tables(
     raw: RawInputs, folder: str, model: CostModel = CostModel(), rents: Market = Market()
 ) -> DataFrame:
-    """Replace all seven tables, then the lineage, and return :func:`load_report`."""
+    """Replace all seven tables, then store their lineage and :func:`load_report`."""
     spark = raw.invoices.sparkSession
     loaded_at = datetime.now(timezone.utc)
 
@@ -183,7 +187,7 @@ def store_tables(
         location = " + ".join(str(raw.locations[source]) for source in table.sources)
         lineage.append((table.name, table.source_name, location, table.notes, loaded_at))
     LINEAGE.write(small_table(spark, lineage, LINEAGE.schema), folder)
-    return load_report(register_views(spark, folder))
+    return LOAD_REPORT.publish(load_report(register_views(spark, folder)), folder)
 
 
 def refresh_curated_tables(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.months import parse_month
+from fleetwright.functions.months import month_range, parse_month
 from fleetwright.jobs.risk import TIER_SCHEMA
 from fleetwright.models import churn, churn_inputs
 from fleetwright.models.classifiers import PROBABILITY
@@ -51,8 +51,7 @@ def refresh_snapshots(
     """Archive every vehicle's tier as of each anchor month, and return those snapshots."""
     window, bins = settings.windows.observed_months, settings.segmentation.bins
     rows = snapshots.rolling_snapshots(months, first_anchor, last_anchor, window, bins)
-    archive = SNAPSHOTS.publish(rows, folder)
-    return archive.where(F.col("anchor_month").between(first_anchor, last_anchor))
+    return SNAPSHOTS.replace_months(rows, folder, month_range(first_anchor, last_anchor))
 
 
 def successive_cohorts(
@@ -85,5 +84,5 @@ def refresh_review_list(
     ranked = churn.review_list(
         labelled, current.drop("churned"), training=settings.training, costs=settings.costs
     )
-    archive = REVIEW_LISTS.publish(ranked.withColumn("anchor_month", F.lit(anchor_month)), folder)
-    return archive.where(F.col("anchor_month") == anchor_month).drop("anchor_month")
+    dated = ranked.withColumn("anchor_month", F.lit(anchor_month))
+    return REVIEW_LISTS.replace_months(dated, folder, [anchor_month]).drop("anchor_month")

@@ -58,7 +58,8 @@ class Selection:
 
 def split_vehicles(vehicles: DataFrame, training: Training = Training()) -> DataFrame:
     """Add ``split`` to the model input, keeping the churn rate in both parts."""
-    return stratified_split(vehicles, "vehicle_id", "churned", training.test_share, training.seed)
+    stored = materialize(vehicles)
+    return stratified_split(stored, "vehicle_id", "churned", training.test_share, training.seed)
 
 
 def select_model(split: DataFrame, training: Training = Training()) -> Selection:

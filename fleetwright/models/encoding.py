@@ -17,7 +17,8 @@ NULL_LEVEL = "nan"
 # A model has one input per level. A column with more levels than this is an id, not a category.
 MAX_LEVELS = 10_000
 
-ROWS_PER_TRAINING_PARTITION = 250_000
+# Training partitions are small until there are enough of them to be parallel, and then grow.
+_SMALL_PARTITION_ROWS, _ENOUGH_PARTITIONS, _LARGE_PARTITION_ROWS = 25_000, 64, 500_000
 
 
 def level_of(column: str) -> Column:
@@ -112,6 +113,10 @@ def training_vectors(rows: DataFrame, encoder: Encoder, key: str, *keep: Column)
     MLlib seeds its draws per partition. Laying the rows out by key, in a number of partitions that
     follows from their count alone, makes a seeded fit the same for any file layout or cluster.
     """
-    partitions = max(2, math.ceil(encoder.learned_rows / ROWS_PER_TRAINING_PARTITION))
+    partitions = max(
+        2,
+        min(math.ceil(encoder.learned_rows / _SMALL_PARTITION_ROWS), _ENOUGH_PARTITIONS),
+        math.ceil(encoder.learned_rows / _LARGE_PARTITION_ROWS),
+    )
     laid_out = rows.repartition(partitions, key).sortWithinPartitions(key)
     return checkpoint(encoder.with_vector(laid_out).select("features", *keep))

@@ -6,7 +6,9 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,10 @@ from fleetwright.sources import filesystem
 COEFFICIENTS = {"feature": "string", "coef": "double", "abs_coef": "double", "coef_rank": "int"}
 
 # The optimum is unique, and the solvers run until they are at it.
-_TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter": 1000, "tol": 1e-12}
+_TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter": 1000, "tol": 1e-14}
+
+# A share of the total variance that is no more than rounding noise.
+_NO_VARIANCE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -84,8 +89,26 @@ def fit_ridge(
 def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     """Minimise ``c`` times the summed log loss plus half the summed squared coefficients.
 
-    The model's value is the log odds of a label of 1.
+    The model's value is the log odds of a label of 1. The inputs are strongly correlated, which
+    costs L-BFGS hundreds of passes, and more the larger the table is. So it runs on their principal
+    axes, where a few dozen suffice. A rotation changes neither the loss nor the penalty.
     """
+    rotated, axes = _on_principal_axes(vectors, encoder)
     penalty = 1 / (c * encoder.learned_rows)
-    fitted = LogisticRegression(family="binomial", regParam=penalty, **_TO_CONVERGENCE).fit(vectors)
-    return LinearModel(encoder, fitted.coefficients.toArray().tolist(), fitted.intercept)
+    fitted = LogisticRegression(family="binomial", regParam=penalty, **_TO_CONVERGENCE).fit(rotated)
+    return LinearModel(encoder, (axes @ fitted.coefficients.toArray()).tolist(), fitted.intercept)
+
+
+def _on_principal_axes(vectors: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarray]:
+    """The vectors in uncorrelated coordinates, and the axes of those as the columns of a matrix."""
+    width = len(encoder.input_names)
+    if encoder.learned_rows < 2:
+        return vectors, np.eye(width)
+    rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(vectors)
+    # Along an axis without variance, such as the sum of a category's levels, the optimum is 0.
+    varying = np.flatnonzero(rotation.explainedVariance.toArray() > _NO_VARIANCE).tolist()
+    if not varying:
+        return vectors, np.eye(width)
+    slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=varying)
+    rotated = slicer.transform(rotation.transform(vectors).drop("features"))
+    return rotated, rotation.pc.toArray()[:, varying]

@@ -1,6 +1,8 @@
 """Train and test splits of exact size that depend only on the rows' keys and a seed.
 
-``randomSplit`` gives neither: its sizes vary, and its draw changes with the partitioning.
+``randomSplit`` gives neither: its sizes vary, and its draw changes with the partitioning. Here only
+the keys are shuffled, to find the last one drawn. The split is then a filter on the rows, and copies
+of a key always fall on the same side.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from fleetwright.functions.exact import as_fraction
 from fleetwright.plans.ordering import with_position
 from fleetwright.plans.sampling import draw
-from fleetwright.plans.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,30 +25,31 @@ TRAIN, TEST = "train", "test"
 
 def holdout_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split``: 'test' for the given share of the rows, rounded up, and 'train' otherwise."""
-    shuffled = with_position(rows, [draw("split", seed, key), key])
+    shuffled = with_position(rows.select(key), _lot(F.col(key), seed))
     test_size = _test_size(rows.count(), test_share)
-    return materialize(shuffled.select(*rows.columns, _split(F.lit(test_size))))
+    return _with_split(rows, _drawn_within(shuffled, test_size, key, seed))
 
 
 def stratified_split(
     rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """As :func:`holdout_split`, keeping the rate of a 0/1 label in both parts."""
-    shuffled = with_position(rows, [draw("split", seed, key), key], by=[label])
-    is_positive = F.col(label) == 1
-    population, positives = shuffled.agg(F.count("*"), F.count_if(is_positive)).first()
+    shuffled = with_position(rows.select(key, label), _lot(F.col(key), seed), by=[label])
+    positive = F.col(label) == 1
+    population, positives = rows.agg(F.count("*"), F.count_if(positive)).first()
     test_size = _test_size(population, test_share)
     # Between two labels, the place left over goes to the larger remainder: that is rounding.
-    positive_places = round(Fraction(test_size * positives, max(population, 1)))
+    test_positives = round(Fraction(test_size * positives, max(population, 1)))
     log.info(
         "%d rows for training and %d for testing, of which %.1f%% have %s = 1",
         population - test_size,
         test_size,
-        100 * positive_places / max(test_size, 1),
+        100 * test_positives / max(test_size, 1),
         label,
     )
-    places = F.when(is_positive, positive_places).otherwise(test_size - positive_places)
-    return materialize(shuffled.select(*rows.columns, _split(places)))
+    drawn_positive = _drawn_within(shuffled.where(positive), test_positives, key, seed)
+    drawn_negative = _drawn_within(shuffled.where(~positive), test_size - test_positives, key, seed)
+    return _with_split(rows, F.when(positive, drawn_positive).otherwise(drawn_negative))
 
 
 def train_rows(rows: DataFrame) -> DataFrame:
@@ -74,5 +76,19 @@ def _test_size(population: int, test_share: float) -> int:
     return math.ceil(population * as_fraction(test_share))
 
 
-def _split(test_places: Column) -> Column:
-    return F.when(F.col("position") <= test_places, TEST).otherwise(TRAIN).alias("split")
+def _lot(key: Column, seed: int) -> list[Column]:
+    """What shuffles the rows: their key's draw, and the key itself should two draws be equal."""
+    return [draw("split", seed, key), key]
+
+
+def _drawn_within(shuffled: DataFrame, places: int, key: str, seed: int) -> Column:
+    """Whether a row is among the first ``places`` of the shuffled keys."""
+    last = shuffled.where(F.col("position") == places).agg(F.max(key)).first()[0]
+    own_draw, own_key = _lot(F.col(key), seed)
+    last_draw, last_key = _lot(F.lit(last).cast(shuffled.schema[key].dataType), seed)
+    no_later = (own_draw < last_draw) | ((own_draw == last_draw) & (own_key <= last_key))
+    return last_key.isNotNull() & no_later
+
+
+def _with_split(rows: DataFrame, held_out: Column) -> DataFrame:
+    return rows.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import rounded, rounded_amount, rounded_mean, rounded_stddev
@@ -13,12 +13,13 @@ from fleetwright.functions.extremes import highest, lowest
 from fleetwright.operators.listings import flags_in
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.ordering import top_ranked, with_running_totals
-from fleetwright.plans.quantiles import medians, quantile_values
+from fleetwright.plans.quantiles import medians, quantiles
 from fleetwright.plans.scratch import materialize
-from fleetwright.plans.summaries import summary_rows
+from fleetwright.plans.summaries import named, summary_rows
 from fleetwright.schemas import PRICE
 
 FACTORS = ("car_type", "fuel", "mileage_bin")
+_ALL = "all"
 
 # Each numeric feature, and the column that it ranks like.
 _RANKS_LIKE = {
@@ -50,20 +51,21 @@ def config_lift(cleaned: DataFrame) -> DataFrame:
 
     Flags that the listings lack are skipped. The highest premium comes first.
     """
-    flags = flags_in(cleaned)
-    answers = [F.when(F.col(flag) == 1, "yes").otherwise("no") for flag in flags]
-    equipment = F.map_from_arrays(F.lit(flags), F.array(*answers)).cast("map<string,string>")
+    answers = {flag: F.when(F.col(flag) == 1, "yes").otherwise("no") for flag in flags_in(cleaned)}
+    # All listings together are one more group, so that their median needs no passes of its own.
+    memberships = cleaned.select(PRICE, *named({**answers, _ALL: F.lit(_ALL)}))
     key = ["feature", "value"]
-    groups = cleaned.select(PRICE, F.explode(equipment).alias(*key))
+    groups = quantiles(memberships.unpivot(PRICE, None, *key), PRICE, {"median": 0.5}, key, "count")
 
-    (overall_median,) = quantile_values(cleaned, PRICE, 0.5)
-    lifts = groups.groupBy(*key).count().join(medians(groups, PRICE, "median", key), key)
-    return lifts.select(
+    median, is_all = F.col("median"), F.col("feature") == _ALL
+    overall_median = F.max(F.when(is_all, median)).over(Window.partitionBy())
+    lifts = groups.select(
         *key,
         "count",
-        rounded_amount("median").alias("median_rent"),
-        rounded_amount(F.col("median") - F.lit(overall_median)).alias("lift_vs_overall"),
-    ).orderBy(F.desc("lift_vs_overall"), *key)
+        rounded_amount(median).alias("median_rent"),
+        rounded_amount(median - overall_median).alias("lift_vs_overall"),
+    )
+    return lifts.where(~is_all).orderBy(F.desc("lift_vs_overall"), *key)
 
 
 def average_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,19 +89,25 @@ def average_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def spearman_matrix(cleaned: DataFrame) -> DataFrame:
     """Rank correlations among the rent and the numeric factors; null for a constant column."""
     columns = list(dict.fromkeys(_RANKS_LIKE.values()))
-    varies = {name: F.min(name) < F.max(name) for name in columns}
-    spread = {name: F.when(varies[name], F.stddev_pop(name)) for name in columns}
     correlations = {}
     for x, y in combinations_with_replacement(columns, 2):
-        correlation = rounded(F.covar_pop(x, y) / (spread[x] * spread[y]), 3)
-        correlations[x, y] = correlations[y, x] = correlation
+        correlations[x, y] = correlations[y, x] = _correlation(x, y)
     matrix = [
-        {"feature": F.lit(feature), **{other: correlations[x, y] for other, y in _RANKS_LIKE.items()}}
-        for feature, x in _RANKS_LIKE.items()
+        {"feature": F.lit(name), **{other: correlations[x, y] for other, y in _RANKS_LIKE.items()}}
+        for name, x in _RANKS_LIKE.items()
     ]
     return summary_rows(average_ranks(cleaned, columns), matrix)
 
 
+def _correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson's r to three places. Spark's ``corr`` fails on a constant column."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    if x == y:
+        return F.when(both_vary, 1.0)
+    spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
+    return F.when(both_vary, rounded(F.try_divide(F.regr_sxy(y, x), spread), 3))
+
+
 def top_correlates(matrix: DataFrame, limit: int = 3) -> DataFrame:
     """The factors most strongly correlated with the rent, in either direction."""
     candidates = matrix.where((F.col("feature") != PRICE) & F.isnotnull(PRICE)).select(

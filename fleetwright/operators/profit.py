@@ -6,6 +6,7 @@ not accounts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,33 +65,39 @@ class ProfitInputs:
     """What profit is estimated from, when there are no curated tables to read it from."""
 
     months: DataFrame
+    caps: Mapping[float, float | None]
     vehicles: DataFrame
     tiers: DataFrame
     benchmark: DataFrame
-    model: CostModel
 
     @classmethod
     def from_raw(
         cls,
         invoices: DataFrame,
         listings: DataFrame,
+        cap_quantiles: Sequence[float] = (Scenario().cap_quantile,),
         model: CostModel = CostModel(),
         market: Market = Market(),
     ) -> ProfitInputs:
-        """Derive the maintenance panel, the vehicles with their fixed costs, and the rents."""
-        months, tiers, benchmark = run_together(
+        """Derive the maintenance panel and its caps, the vehicles' fixed costs, and the rents."""
+
+        def panel_and_caps() -> tuple[DataFrame, dict[float, float | None]]:
+            panel = materialize(costs.monthly_maintenance(invoices).drop("invoice_cnt"))
+            return panel, dict(zip(cap_quantiles, maintenance_caps(panel, *cap_quantiles)))
+
+        (months, caps), tiers, benchmark = run_together(
             invoices.sparkSession,
-            lambda: materialize(costs.monthly_maintenance(invoices).drop("invoice_cnt")),
+            panel_and_caps,
             lambda: parking_tiers(invoices, model),
             lambda: materialize(segment_rent_benchmark(listings, market)),
         )
         vehicles = costs.with_fixed_costs(vehicle_asset(invoices, model), tiers, model)
-        return cls(months, vehicles, tiers, benchmark, model)
+        return cls(months, caps, vehicles, tiers, benchmark)
 
     def monthly_profit(self, scenario: Scenario = Scenario()) -> DataFrame:
-        """:func:`estimate_profit` for every vehicle-month."""
-        (cap,) = maintenance_caps(self.months, scenario.cap_quantile)
+        """:func:`estimate_profit` for a scenario whose cap quantile is among those derived."""
         ownership = costs.ownership_cost(self.months, self.vehicles)
+        cap = self.caps[scenario.cap_quantile]
         return estimate_profit(ownership, self.benchmark, cap, scenario.utilisation)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetwright.functions.costs import monthly_depreciation
 from fleetwright.functions.exact import denoised, exact_sum
-from fleetwright.operators.profit import ProfitInputs, capped, maintenance_caps, with_monthly_rent
+from fleetwright.operators.profit import ProfitInputs, capped, with_monthly_rent
+from fleetwright.settings import CostModel, Market
 
 
 def _sums_by_setting(amounts: Mapping[int, Column]) -> Column:
@@ -20,18 +21,22 @@ def _sums_by_setting(amounts: Mapping[int, Column]) -> Column:
 
 
 def scenario_sensitivity(
-    inputs: ProfitInputs,
+    invoices: DataFrame,
+    listings: DataFrame,
     utilisation_pcts: Sequence[int] = (50, 65, 80),
     lives_in_months: Sequence[int] = (48, 60, 72),
     cap_percentiles: Sequence[int] = (95, 99, 100),
+    model: CostModel = CostModel(),
+    market: Market = Market(),
 ) -> DataFrame:
     """Mean cost, profit and break-even utilisation per segment, for every mix of the settings.
 
     Each setting moves one term of the profit. So a single pass sums every variant of each term,
     and the scenarios are put together afterwards from one row per segment.
     """
-    months, model = inputs.months, inputs.model
-    caps = dict(zip(cap_percentiles, maintenance_caps(months, *[p / 100 for p in cap_percentiles])))
+    cap_quantiles = [percentile / 100 for percentile in cap_percentiles]
+    inputs = ProfitInputs.from_raw(invoices, listings, cap_quantiles, model, market)
+    caps = {percentile: inputs.caps[percentile / 100] for percentile in cap_percentiles}
     price = F.col("purchase_price")
     by_life = {
         f"depreciation_{life}": monthly_depreciation(price, replace(model, life_months=life))
@@ -44,7 +49,7 @@ def scenario_sensitivity(
     depreciations = {life: F.col(f"depreciation_{life}") for life in lives_in_months}
     maintenances = {pct: capped(F.col("maintenance"), cap) for pct, cap in caps.items()}
     segments = (
-        months.join(earning.withColumns(by_life), "vehicle_id")
+        inputs.months.join(earning.withColumns(by_life), "vehicle_id")
         .groupBy("segment", rent)
         .agg(
             F.count("*").alias("record_cnt"),

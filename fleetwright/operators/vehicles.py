@@ -21,34 +21,35 @@ HISTORY = {
 }
 
 
-def sightings(invoices: DataFrame) -> DataFrame:
-    """Each invoice as a history of its own. Invoices without a vehicle are left out.
+def vehicle_histories(invoices: DataFrame) -> DataFrame:
+    """One history per vehicle. Invoices without a vehicle are left out.
 
-    An attribute is wrapped in a struct that sorts by date with undated invoices last, then by
-    invoice number where the source has one, and then by the value itself.
+    Each attribute is the minimum of a struct that sorts by date with undated invoices last, then
+    by invoice number where the source has one, and then by the value itself. Unlike a window,
+    minima shrink the pool account's many invoices to one row per task before the shuffle.
     """
     date = F.col("invoice_date")
     number = F.col("invoice_id") if "invoice_id" in invoices.columns else F.lit(0).cast("long")
     order = [date.isNull().alias("undated"), date.alias("at"), number.alias("invoice")]
-    return invoices.where(F.isnotnull("carid")).select(
-        F.col("carid").cast("string").alias("vehicle_id"),
-        *[
-            F.when(F.isnotnull(name), F.struct(*order, F.col(name).alias("value"))).alias(
-                f"first_{name}"
-            )
-            for name in VEHICLE_ATTRIBUTES
-        ],
-        date.alias("first_invoiced_at"),
-        date.alias("last_invoiced_at"),
+
+    def earliest(name: str) -> Column:
+        sighting = F.struct(*order, F.col(name).alias("value"))
+        return F.min(F.when(F.isnotnull(name), sighting)).alias(f"first_{name}")
+
+    histories = (
+        invoices.where(F.isnotnull("carid"))
+        .groupBy("carid")
+        .agg(
+            *map(earliest, VEHICLE_ATTRIBUTES),
+            F.min(date).alias("first_invoiced_at"),
+            F.max(date).alias("last_invoiced_at"),
+        )
     )
+    return histories.withColumn("vehicle_id", F.col("carid").cast("string")).select(*HISTORY)
 
 
 def merge_histories(histories: DataFrame) -> DataFrame:
-    """One history per vehicle.
-
-    Minima and maxima combine in any order. So the pool account's many invoices shrink to one row
-    per task before the shuffle, and the same step serves batches, merges and streams.
-    """
+    """Combine the histories that different deliveries give of the same vehicle, in any order."""
     earliest = [F.min(name).alias(name) for name in HISTORY if name.startswith("first_")]
     latest = F.max("last_invoiced_at").alias("last_invoiced_at")
     return histories.groupBy("vehicle_id").agg(*earliest, latest)
@@ -71,7 +72,7 @@ def describe_vehicles(histories: DataFrame, model: CostModel) -> DataFrame:
 
 def vehicle_master(invoices: DataFrame, model: CostModel = CostModel()) -> DataFrame:
     """One row per vehicle: earliest known attributes, assumed purchase, and whether it has left."""
-    vehicles = describe_vehicles(merge_histories(sightings(invoices)), model)
+    vehicles = describe_vehicles(vehicle_histories(invoices), model)
     return vehicles.select(*schemas.VEHICLE_ASSET, "last_invoice_date", "disposed")
 
 

@@ -32,12 +32,14 @@ def quantiles(
     column: str,
     fractions: Mapping[str, float],
     by: Sequence[str] = (),
+    count: str | None = None,
     crowded_rows: int = CROWDED_CELL_ROWS,
 ) -> DataFrame:
     """Quantiles of a column's finite values, interpolated at position ``q * (n - 1)``.
 
-    Returns the ``by`` columns and one column per entry of ``fractions``, with one row per group
-    that has a value. ``rows`` is read more than once, so store it first if it is costly.
+    Returns one row per group that has a value: the ``by`` columns, ``n`` if ``count`` gives it a
+    name, and a column per entry of ``fractions``. ``rows`` is read more than once, so store it
+    first if it is costly.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"quantiles must lie between 0 and 1, got {dict(fractions)}")
@@ -61,7 +63,8 @@ def quantiles(
         cells = _subdivide(cells, values, value, by).where(wanted)
 
     interpolated = [_interpolate(position).alias(name) for name, position in positions.items()]
-    return cells.groupBy(*by, "_population").agg(*interpolated).drop("_population")
+    sizes = [F.max("_population").alias(count)] if count else []
+    return cells.groupBy(*by, "_population").agg(*sizes, *interpolated).drop("_population")
 
 
 def medians(rows: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -110,7 +113,8 @@ def _subdivide(cells: DataFrame, values: DataFrame, part: Column, by: Sequence[s
 
 def _largest_mixed_cell(cells: DataFrame) -> int:
     """Size of the largest cell that still holds different values, 0 if none does."""
-    return cells.where("_low < _high").agg(F.max("_rows")).first()[0] or 0
+    largest = cells.where("_low < _high").orderBy(F.desc("_rows")).select("_rows").first()
+    return largest[0] if largest else 0
 
 
 def _touches(position: Column) -> Column:

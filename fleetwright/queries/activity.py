@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.functions.months import parse_month
-from fleetwright.jobs import curated, monthly, risk
-from fleetwright.operators import activity, costs, snapshots, tiers, vehicles
-from fleetwright.plans.scratch import materialize, scratch_folder
-from fleetwright.settings import Windows
+from fleetwright.jobs import monthly
+from fleetwright.operators import activity, snapshots, tiers, vehicles
+from fleetwright.plans.scratch import scratch_folder
+from fleetwright.queries.shared import WINDOWS, behaviour, panel, run_feature_job
 from fleetwright.sources import landed
 
-_WINDOWS = Windows()
-
 # The monthly refresh is backfilled from the end of the observation window to that of the outcome.
-_ANCHORS = (_WINDOWS.observe_end, _WINDOWS.outcome_end)
+_ANCHORS = (WINDOWS.observe_end, WINDOWS.outcome_end)
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +22,12 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recently, how often and how dearly each observed vehicle was serviced."""
-    return activity.rfm_features(panel(spark, data_dir, last=_WINDOWS.observe_end))
+    return activity.rfm_features(panel(spark, data_dir, last=WINDOWS.observe_end))
 
 
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observed vehicle's recent activity, and the window's second half against its first."""
-    return activity.trend_features(panel(spark, data_dir, last=_WINDOWS.observe_end))
+    return activity.trend_features(panel(spark, data_dir, last=WINDOWS.observe_end))
 
 
 def asset_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,28 +69,3 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How vehicles move between tiers, and into or out of the fleet, from month to month."""
     tiered = snapshots.rolling_snapshots(panel(spark, data_dir), *_ANCHORS)
     return snapshots.tier_migration(tiered, *_ANCHORS)
-
-
-def panel(
-    spark: SparkSession,
-    data_dir: str,
-    first: str = _WINDOWS.observe_start,
-    last: str = _WINDOWS.outcome_end,
-) -> DataFrame:
-    """Monthly maintenance in a range of months, reading only the invoices of that range."""
-    invoices = landed.invoices(spark, data_dir)
-    return costs.monthly_maintenance(
-        costs.invoices_in_months(invoices, parse_month(first), parse_month(last))
-    )
-
-
-def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency, spend and churn label per vehicle, stored for repeated reading."""
-    features = activity.labelled_features(panel(spark, data_dir))
-    return materialize(features.select("vehicle_id", *activity.MEASURES, "churned"))
-
-
-def run_feature_job(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Store the curated fleet tables in a folder, and run the feature job on them."""
-    curated.store_fleet_tables(landed.invoices(spark, data_dir), folder)
-    return risk.asset_features(spark, folder)

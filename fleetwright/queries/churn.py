@@ -12,12 +12,9 @@ from fleetwright.models.classifiers import PROBABILITY, Classifier, TrainingSet
 from fleetwright.operators import activity, tiers, vehicles
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import materialize, scratch_folder
-from fleetwright.queries.activity import panel, run_feature_job
-from fleetwright.settings import Windows
+from fleetwright.queries.shared import WINDOWS, panel, run_feature_job
 from fleetwright.sources import landed
 
-_WINDOWS = Windows()
-
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, accuracy, precision, recall and F1 of the rule score, which a model has to beat."""
@@ -86,7 +83,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out vehicles ranked by the best model, with their tier and real outcome."""
     tiered = tiers.with_tiers(_features(spark, data_dir))
-    split = churn.split_vehicles(churn_inputs.model_input(tiered, _WINDOWS, "asset_tier"))
+    split = churn.split_vehicles(churn_inputs.model_input(tiered, WINDOWS, "asset_tier"))
     return churn.risk_list(churn.select_model(split)).select(*risk.RISK_COLUMNS)
 
 
@@ -104,15 +101,15 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet at the end of the outcome window, scored, with the riskiest 30% marked."""
-    months, master = _history(spark, data_dir, _WINDOWS.observe_start)
-    return monthly.refresh_review_list(months, master, scratch_folder(spark), _WINDOWS.outcome_end)
+    months, master = _history(spark, data_dir, WINDOWS.observe_start)
+    return monthly.refresh_review_list(months, master, scratch_folder(spark), WINDOWS.outcome_end)
 
 
 def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a model learned eight months earlier still ranks the observed cohort well."""
-    earlier = _WINDOWS.shifted(-_WINDOWS.horizon_months)
+    earlier = WINDOWS.shifted(-WINDOWS.horizon_months)
     months, master = _history(spark, data_dir, earlier.observe_start)
-    return churn.backtest(*monthly.successive_cohorts(months, master, _WINDOWS))
+    return churn.backtest(*monthly.successive_cohorts(months, master, WINDOWS))
 
 
 def _rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from fleetwright.models import clustering
 from fleetwright.operators import tiers
 from fleetwright.operators.activity import MEASURES
 from fleetwright.plans.scratch import scratch_folder
-from fleetwright.queries.activity import behaviour, run_feature_job
+from fleetwright.queries.shared import behaviour, run_feature_job
 
 
 def asset_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright.operators import costs, estimates
 from fleetwright.plans.scratch import materialize
-from fleetwright.queries.activity import behaviour
+from fleetwright.queries.shared import behaviour
 from fleetwright.sources import landed
 
 

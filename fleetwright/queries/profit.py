@@ -68,7 +68,8 @@ def vehicle_cost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment profit under 27 mixes of utilisation, depreciation life and maintenance cap."""
-    return scenarios.scenario_sensitivity(_inputs(spark, data_dir))
+    invoices, listings = landed.invoices(spark, data_dir), landed.listings(spark, data_dir)
+    return scenarios.scenario_sensitivity(invoices, listings)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:

@@ -10,8 +10,10 @@ SESSION_SETTINGS = {
     # Joins that are too large to broadcast count on these two to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column operation triples the time to build a plan.
+    # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full run compiles far more than the 100 stages that Spark remembers by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

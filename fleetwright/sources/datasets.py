@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwright.schemas import Schema, ddl
 from fleetwright.sources import filesystem
@@ -99,12 +101,22 @@ class JsonExport(Dataset):
 
 
 class MonthlyArchive(ParquetTable):
-    """A table that grows by partition: a write replaces only the partitions it has rows for."""
+    """A table partitioned by one month column, whose months are replaced independently."""
 
     def is_stored(self, spark: SparkSession, folder: str) -> bool:
-        """Whether anything was archived. Partitions are staged and then moved in whole."""
+        """Whether anything was archived. A month is staged elsewhere and moved in when whole."""
         return filesystem.exists(spark, self.path(folder))
 
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Store the rows, leaving all other partitions as they are."""
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path(folder))
+    def replace_months(self, rows: DataFrame, folder: str, months: Sequence[str]) -> DataFrame:
+        """Make ``rows`` the contents of the given months, and return those as read back."""
+        spark, path = rows.sparkSession, self.path(folder)
+        (column,) = self.partition_by
+        stored_before = filesystem.list_names(spark, path)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(path)
+        # That write leaves a month alone if it has no rows any more.
+        for month in months:
+            partition = f"{column}={month}"
+            if partition in stored_before and rows.where(F.col(column) == month).isEmpty():
+                nothing = rows.select(*self.schema).drop(column).limit(0)
+                nothing.write.mode("overwrite").parquet(filesystem.join(path, partition))
+        return self.read(spark, folder).where(F.col(column).isin(*months))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwright import schemas
 from fleetwright.functions import conversion
+from fleetwright.plans.parallel import spread
 from fleetwright.schemas import FLAGS, FLAGS_DELIVERED
 from fleetwright.sources.deliveries import (
     MISSING_COLUMNS,
@@ -71,7 +72,7 @@ def parse_listing_files(files: DataFrame) -> ParsedFiles:
 def _split_records(files: DataFrame) -> DataFrame:
     """One row per non-blank record of a good file, the header being 0, and one per bad file."""
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
-    split = files.select(
+    split = spread(files, "file_name").select(
         "file_name",
         (F.length("content") == 0).alias("is_empty"),
         F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "").alias("records"),
