@@ -14,7 +14,7 @@ from fleetwright.functions.exact import finite
 _DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 _PLAIN_DECIMAL = rf"\A{_DECIMAL}\z"
 _NUMBER = rf"\A\s*{_DECIMAL}(?:[eE][+-]?\d{{1,3}})?\s*\z"
-_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+_DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 # Spreadsheets count days from this date, up to the end of the year 9999.
 _SERIAL_EPOCH = "1899-12-30"

@@ -90,24 +90,39 @@ class TrainingSet:
 
     encoder: Encoder
     vectors: DataFrame
+    churn_rate: float
 
     @classmethod
     def of(cls, vehicles: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS) -> TrainingSet:
         """Learn the encoding from the vehicles, and lay them out for fitting."""
-        encoder = Encoder.fit(vehicles, numeric, CATEGORIES)
+        learned = Encoder.fit(vehicles, [*numeric, "churned"], CATEGORIES)
+        encoder = learned.only([*numeric, *CATEGORIES])
         if encoder.learned_rows == 0:
             raise ValueError("there are no vehicles to train a churn model on")
         label = F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES)
-        return cls(encoder, training_vectors(vehicles, encoder, "vehicle_id", label))
+        vectors = training_vectors(vehicles, encoder, "vehicle_id", label)
+        return cls(encoder, vectors, learned.means["churned"])
+
+    @property
+    def foregone(self) -> LogisticClassifier | None:
+        """If all vehicles stayed, or all left, the model that says so: there is nothing to fit."""
+        if 0 < self.churn_rate < 1:
+            return None
+        log_odds = math.inf if self.churn_rate else -math.inf
+        return LogisticClassifier(LinearModel.constant(self.encoder, log_odds))
 
 
 def logistic(data: TrainingSet, training: Training = Training()) -> LogisticClassifier:
     """Fit a logistic regression with an L2 penalty."""
+    if data.foregone:
+        return data.foregone
     return LogisticClassifier(fit_logistic(data.vectors, data.encoder, training.logistic_c))
 
 
-def random_forest(data: TrainingSet, training: Training = Training()) -> TreeClassifier:
+def random_forest(data: TrainingSet, training: Training = Training()) -> Classifier:
     """Fit deep trees on bootstrap samples, each split choosing among a few random inputs."""
+    if data.foregone:
+        return data.foregone
     leaf_rows = math.ceil(data.encoder.learned_rows / MAX_LEAVES_PER_TREE)
 
     def grow(first_tree: int) -> tuple[ProbabilisticClassificationModel, float]:
@@ -126,8 +141,10 @@ def random_forest(data: TrainingSet, training: Training = Training()) -> TreeCla
     return TreeClassifier(data.encoder, run_together(data.vectors.sparkSession, *groves))
 
 
-def gradient_boosting(data: TrainingSet, training: Training = Training()) -> TreeClassifier:
+def gradient_boosting(data: TrainingSet, training: Training = Training()) -> Classifier:
     """Fit shallow trees one after another, each on the log loss that the earlier ones leave."""
+    if data.foregone:
+        return data.foregone
     booster = GBTClassifier(
         maxIter=training.boosting_trees,
         maxDepth=training.boosting_depth,

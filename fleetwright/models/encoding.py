@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import checkpoint
 
 NULL_LEVEL = "nan"
 
-# A model has one input per level. A column with more levels than this is an id, not a category.
-MAX_LEVELS = 10_000
+# A model has one input per level, and MLlib solves exactly for up to 4,096 inputs. A column with
+# more levels than that is an id rather than a category, and is refused.
+MAX_LEVELS = 4_000
 
 # Training partitions are small until there are enough of them to be parallel, and then grow.
 _SMALL_PARTITION_ROWS, _ENOUGH_PARTITIONS, _LARGE_PARTITION_ROWS = 25_000, 64, 500_000
@@ -40,21 +42,36 @@ class Encoder:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str] = ()) -> Encoder:
+    def fit(
+        cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str] = ()
+    ) -> Encoder:
         """Learn from ``rows``, whose numeric inputs must be finite and not null."""
         moments = [
             F.struct(F.min(name), F.max(name), F.avg(name), F.stddev_pop(name)) for name in numeric
         ]
-        count, *summaries = rows.agg(F.count("*"), *moments).first()
+        (count, *summaries), levels = run_together(
+            rows.sparkSession,
+            rows.agg(F.count("*"), *moments).first,
+            lambda: _learn_levels(rows, categories),
+        )
         means, deviations = {}, {}
         for name, (low, high, mean, deviation) in zip(numeric, summaries):
-            means[name], deviations[name] = (float(low or 0), 1.0) if low == high else (mean, deviation)
-        return cls(count, means, deviations, _learn_levels(rows, categories))
+            # Merging partial moments can leave a constant column a deviation just above 0.
+            means[name] = float(low or 0) if low == high else mean
+            deviations[name] = 0.0 if low == high else deviation
+        return cls(count, means, deviations, levels)
 
-    def only(self, numeric: Sequence[str]) -> Encoder:
-        """The same encoder with a subset of its numeric inputs."""
-        means = {name: self.means[name] for name in numeric}
-        return replace(self, means=means, deviations={name: self.deviations[name] for name in means})
+    def only(self, columns: Collection[str]) -> Encoder:
+        """The same encoder for some of its columns."""
+
+        def kept(by_column: Mapping) -> dict:
+            return {name: value for name, value in by_column.items() if name in columns}
+
+        return Encoder(self.learned_rows, *map(kept, (self.means, self.deviations, self.levels)))
+
+    def varies(self, name: str) -> bool:
+        """Whether a column had more than one value among the learned rows."""
+        return len(self.levels[name]) > 1 if name in self.levels else self.deviations[name] > 0
 
     @property
     def columns(self) -> list[str]:
@@ -68,8 +85,8 @@ class Encoder:
         return [*self.means, *indicators]
 
     def scaled(self, name: str) -> Column:
-        """A numeric column less its mean, over its deviation."""
-        return (F.col(name) - self.means[name]) / self.deviations[name]
+        """A numeric column less its mean, over its deviation, or over 1 if it is constant."""
+        return (F.col(name) - self.means[name]) / (self.deviations[name] or 1.0)
 
     def one_hot(self, name: str) -> Column:
         """A category as an array of 0 and 1, with the levels in code point order."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -26,6 +27,9 @@ _TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter":
 # A share of the total variance that is no more than rounding noise.
 _NO_VARIANCE = 1e-14
 
+# Without native libraries, MLlib's SVD keeps state in static fields, and fails if run twice at once.
+_DECOMPOSITION_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -73,25 +77,29 @@ def fit_ridge(
     rows: DataFrame, target: str, numeric: Sequence[str], categories: Sequence[str], alpha: float
 ) -> LinearModel:
     """Minimise the summed squared errors plus ``alpha`` times the summed squared coefficients."""
-    with_target = Encoder.fit(rows, [*numeric, target], categories)
-    encoder = with_target.only(numeric)
-    if encoder.learned_rows == 0:
-        return LinearModel.constant(encoder, None)
+    learned = Encoder.fit(rows, [*numeric, target], categories)
+    encoder = learned.only([*numeric, *categories])
+    mean, deviation = learned.means[target], learned.deviations[target]
+    # A constant input has a coefficient of 0, and would make MLlib give up its exact solver.
+    useful = encoder.only([name for name in encoder.columns if encoder.varies(name)])
+    if not (useful.columns and learned.varies(target)):
+        return LinearModel.constant(encoder, mean if learned.learned_rows else None)
+
     # MLlib averages the loss, and weighs the penalty as if the target had a deviation of 1. So the
     # fit runs on the standardised target and is scaled back.
-    vectors = encoder.with_vector(rows).select("features", with_target.scaled(target).alias("label"))
-    fitted = LinearRegression(regParam=alpha / encoder.learned_rows, **_TO_CONVERGENCE).fit(vectors)
-    mean, deviation = with_target.means[target], with_target.deviations[target]
-    coefficients = (fitted.coefficients.toArray() * deviation).tolist()
+    vectors = useful.with_vector(rows).select("features", learned.scaled(target).alias("label"))
+    fitted = LinearRegression(regParam=alpha / learned.learned_rows, **_TO_CONVERGENCE).fit(vectors)
+    found = dict(zip(useful.input_names, (fitted.coefficients.toArray() * deviation).tolist()))
+    coefficients = [found.get(name, 0.0) for name in encoder.input_names]
     return LinearModel(encoder, coefficients, fitted.intercept * deviation + mean)
 
 
 def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     """Minimise ``c`` times the summed log loss plus half the summed squared coefficients.
 
-    The model's value is the log odds of a label of 1. The inputs are strongly correlated, which
-    costs L-BFGS hundreds of passes, and more the larger the table is. So it runs on their principal
-    axes, where a few dozen suffice. A rotation changes neither the loss nor the penalty.
+    Both labels must occur, and the model's value is the log odds of a 1. The inputs are strongly
+    correlated, which costs L-BFGS hundreds of passes, and more the larger the table is. So it runs
+    on their principal axes, where a few dozen suffice. A rotation changes neither loss nor penalty.
     """
     rotated, axes = _on_principal_axes(vectors, encoder)
     penalty = 1 / (c * encoder.learned_rows)
@@ -102,9 +110,8 @@ def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
 def _on_principal_axes(vectors: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarray]:
     """The vectors in uncorrelated coordinates, and the axes of those as the columns of a matrix."""
     width = len(encoder.input_names)
-    if encoder.learned_rows < 2:
-        return vectors, np.eye(width)
-    rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(vectors)
+    with _DECOMPOSITION_LOCK:
+        rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(vectors)
     # Along an axis without variance, such as the sum of a category's levels, the optimum is 0.
     varying = np.flatnonzero(rotation.explainedVariance.toArray() > _NO_VARIANCE).tolist()
     if not varying:

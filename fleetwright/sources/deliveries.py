@@ -7,11 +7,13 @@ ends in ``.parquet``. Packing spares the file system from listing millions of sm
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.plans.scratch import materialize
+from fleetwright.plans.summaries import small_table
 from fleetwright.schemas import Schema
 from fleetwright.sources import filesystem
 
@@ -39,18 +41,29 @@ def _load(reader, path: str) -> DataFrame:
     if _is_packed(path):
         return reader.schema(_PACKED_FILES).parquet(str(path))
     files = reader.format("binaryFile").schema(_LOOSE_FILES).load(str(path))
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), "content")
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+
+
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but gives them no row, and they need a verdict too."""
+    listed = files.inputFiles()
+    if len(listed) == files.count():
+        return files
+    names = [(unquote(location.rpartition("/")[2]),) for location in listed]
+    every_file = small_table(files.sparkSession, names, {"file_name": "string"})
+    skipped = every_file.join(files.select("file_name"), "file_name", "left_anti")
+    return files.unionByName(skipped.withColumn("content", F.lit("").cast("binary")))
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per delivered file. A missing delivery is an error, never an empty table."""
     filesystem.require(spark, path)
-    return _load(spark.read, path)
+    files = _load(spark.read, path)
+    return files if _is_packed(path) else _with_empty_files(files)
 
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The files of a delivery as a stream, each one once, as they arrive."""
+    """The files of a delivery as a stream, each once. Loose files of no bytes are passed over."""
     filesystem.require(spark, path)
     return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
 

@@ -7,7 +7,6 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
-from datetime import datetime
 from xml.etree import ElementTree
 
 # A cell is its stored text and its kind. An error cell has no text.
@@ -94,7 +93,7 @@ def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> dict[
         elif kind == TEXT and text:
             text = shared[int(text)]
         elif kind == "d" and text:
-            text = datetime.fromisoformat(text).strftime("%Y-%m-%d %H:%M:%S")
+            text = text.replace("T", " ").removesuffix("Z").partition(".")[0]
         if text and kind == ERROR:
             cells[column] = (None, ERROR)
         elif text:

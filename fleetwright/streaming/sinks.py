@@ -32,6 +32,10 @@ class LiveTable:
         return replace(self, read=lambda: view(self.read()))
 
 
+def _upsert_all(table: KeyedTable, batch: int, rows: DataFrame) -> None:
+    table.upsert(batch, rows)
+
+
 @dataclass(frozen=True)
 class Sink:
     """A folder for one streaming job, and the trigger that it runs on.
@@ -52,7 +56,7 @@ class Sink:
         self,
         changes: DataFrame,
         key: tuple[str, ...],
-        write: Callable[[KeyedTable, int, DataFrame], None] = KeyedTable.upsert,
+        write: Callable[[KeyedTable, int, DataFrame], None] = _upsert_all,
     ) -> LiveTable:
         """Store the changed rows of a streaming aggregation by key.
 

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from fleetwright.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,11 @@ def tiny_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "output")

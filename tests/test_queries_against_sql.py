@@ -20,8 +20,7 @@ from fleetwright.queries import (
     streams,
     streams_sql,
 )
-from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, land, run_sql
+from tests.support import assert_same_rows, run_sql
 
 SQL = {
     loading.refresh_curated_tables: loading_sql.LOAD_REPORT,
@@ -87,11 +86,6 @@ SQL = {
 every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 @every_query
 def test_on_sample_tables(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(SQL[query], data_dir))
