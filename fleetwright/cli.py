@@ -37,9 +37,10 @@ from fleetwright.streaming.sinks import LiveTable, Sink
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+_AREAS = (loading, fleet, profit, rentals, prices, activity, clusters, churn, streams, estimates)
 QUERIES = {
     name: query
-    for area in (loading, fleet, profit, rentals, prices, activity, clusters, churn, streams, estimates)
+    for area in _AREAS
     for name, query in vars(area).items()
     if inspect.isfunction(query) and query.__module__ == area.__name__ and not name.startswith("_")
 }
@@ -176,7 +177,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("month", metavar="YYYY-MM")
     _add_settings(refresh)
 
-    add("audit-files", _audit_files, output=False).add_argument("--files", required=True, **_DELIVERIES)
+    audit_files = add("audit-files", _audit_files, output=False)
+    audit_files.add_argument("--files", required=True, **_DELIVERIES)
     add("audit-tables", _audit_tables)
     add("sql", _sql).add_argument("statement")
 

@@ -121,7 +121,7 @@ class Analysis:
         return job(self.spark, self.source, self.folder, self.settings.costs, self.settings.market)
 
     def listings(self) -> DataFrame:
-        """The price jobs read the source's listings, as the curated ones have no equipment flags."""
+        """The source's listings, for the price jobs: the curated ones have no equipment flags."""
         if isinstance(self.source, Deliveries):
             return materialize(ingest.read_listings(self.spark, self.source.listings, self.folder))
         return landed.listings(self.spark, self.source)
@@ -163,8 +163,8 @@ class Analysis:
         log.info("running %s", job.name)
         self._write_record(job, {})
         job.run(self)
-        record = {"run": uuid.uuid4().hex, "given": self._given(job), "read": self._runs_needed(job)}
-        self._write_record(job, record)
+        inputs = {"given": self._given(job), "read": self._runs_needed(job)}
+        self._write_record(job, {"run": uuid.uuid4().hex, **inputs})
 
     def _given(self, job: Job) -> list[str]:
         return [str(self.source), *[repr(getattr(self.settings, part)) for part in job.settings]]

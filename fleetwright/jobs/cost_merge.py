@@ -22,6 +22,10 @@ from fleetwright.sources import filesystem
 from fleetwright.sources.keyed_table import KeyedTable
 
 _FIXED_COSTS = typed("double", "depreciation", "insurance", "parking")
+_VISITS = typed("bigint", "city_id", "carid")
+_CITIES = {**typed("bigint", "city_id", "vehicle_cnt"), "tier": "string"}
+_VEHICLES = {**schemas.VEHICLE_ASSET, **_FIXED_COSTS, **vehicles.HISTORY}
+_COSTS = {**schemas.COST_MONTHLY, "spend": costs.SPEND_TYPE}
 
 
 class CostTables:
@@ -39,18 +43,10 @@ class CostTables:
         self._spark = spark
         self._model = model
         self._ledger = table("merged_deliveries", ("delivery",), {"delivery": "string"})
-        self._visits = table("city_visits", ("city_id", "carid"), typed("bigint", "city_id", "carid"))
-        self._cities = table(
-            "city_tiers", ("city_id",), {**typed("bigint", "city_id", "vehicle_cnt"), "tier": "string"}
-        )
-        self._vehicles = table(
-            "merged_vehicles",
-            ("vehicle_id",),
-            {**schemas.VEHICLE_ASSET, **_FIXED_COSTS, **vehicles.HISTORY},
-        )
-        self._costs = table(
-            "merged_costs", ("vehicle_id", "month"), {**schemas.COST_MONTHLY, "spend": costs.SPEND_TYPE}
-        )
+        self._visits = table("city_visits", tuple(_VISITS), _VISITS)
+        self._cities = table("city_tiers", ("city_id",), _CITIES)
+        self._vehicles = table("merged_vehicles", ("vehicle_id",), _VEHICLES)
+        self._costs = table("merged_costs", ("vehicle_id", "month"), _COSTS)
 
     def vehicle_asset(self) -> DataFrame:
         """The vehicle master over all merged deliveries."""
@@ -61,7 +57,7 @@ class CostTables:
         return self._costs.read(self._ledger.latest_version()).select(*schemas.COST_MONTHLY)
 
     def merge(self, delivery: str, invoices: DataFrame) -> bool:
-        """Merge a named delivery. Returns False, and does nothing, if that name was merged before."""
+        """Merge a named delivery. If that name was merged before, do nothing and return False."""
         if not self._ledger.read().where(F.col("delivery") == delivery).isEmpty():
             return False
         version = self._ledger.latest_version() + 1
@@ -78,10 +74,10 @@ class CostTables:
 
     def _merge_cities(self, version: int, invoices: DataFrame) -> None:
         """Count the vehicles that are new to each city, and tier all cities again."""
-        visits = invoices.select(*self._visits.key).dropna().distinct()
+        visits = invoices.select(*_VISITS).dropna().distinct()
         known = self._visits.read(version - 1)
-        repeat_visits = lookup(known, visits, self._visits.key, "left_semi")
-        self._visits.upsert(version, visits.join(repeat_visits, list(self._visits.key), "left_anti"))
+        repeat_visits = lookup(known, visits, list(_VISITS), "left_semi")
+        self._visits.upsert(version, visits.join(repeat_visits, list(_VISITS), "left_anti"))
 
         parts = [
             self._cities.read(version - 1).drop("tier"),
@@ -107,7 +103,8 @@ class CostTables:
     def _merge_costs(self, version: int, spend: DataFrame) -> None:
         """Rewrite the months that have a new invoice, or whose vehicle's fixed costs changed."""
         rates = self._vehicles.written_in(version).select("vehicle_id", *_FIXED_COSTS)
-        stored = lookup(self._costs.read(version - 1), rates.select("vehicle_id"), ["vehicle_id"], "left_semi")
+        affected = rates.select("vehicle_id")
+        stored = lookup(self._costs.read(version - 1), affected, ["vehicle_id"], "left_semi")
         before = stored.select(
             *self._costs.key,
             F.col("spend").alias("spend_before"),

@@ -100,7 +100,9 @@ def load_fleet_files(
     """
     for _, path in deliveries.by_source():
         filesystem.require(spark, path)
-    ingests = [partial(source.ingest, spark, path, folder) for source, path in deliveries.by_source()]
+    ingests = [
+        partial(source.ingest, spark, path, folder) for source, path in deliveries.by_source()
+    ]
     invoices, listings, rentals = run_together(spark, *ingests)
     raw = curated.RawInputs(invoices, listings, rentals, locations=vars(deliveries))
     return curated.store_tables(raw, folder, model, rents)

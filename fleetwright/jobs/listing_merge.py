@@ -38,7 +38,8 @@ class CurrentListings:
         """Insert, replace and withdraw listings. Merging the same updates again changes nothing."""
         # Unlike a window, this reduces a listing that changes very often before the shuffle.
         newest = F.max_by(F.struct(*schemas.LISTING_UPDATES), F.struct(*_NEWNESS))
-        self._keep_newer(updates.groupBy("listing_id").agg(newest.alias("newest")).select("newest.*"))
+        deciding = updates.groupBy("listing_id").agg(newest.alias("newest"))
+        self._keep_newer(deciding.select("newest.*"))
 
     def _keep_newer(self, versions: DataFrame) -> None:
         stored = self._table.read().select("listing_id", F.struct(*_NEWNESS).alias("stored"))

@@ -57,7 +57,7 @@ def refresh_snapshots(
 def successive_cohorts(
     months: DataFrame, vehicles: DataFrame, windows: Windows
 ) -> tuple[DataFrame, DataFrame]:
-    """The model input of the newest cohort whose labels are known at the anchor, and at the anchor."""
+    """Two model inputs: the newest cohort with known labels, and the cohort at the anchor."""
 
     def cohort(own: Windows) -> DataFrame:
         features = materialize(activity.asset_features(months, vehicles, own))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright import schemas
 from fleetwright.jobs import curated
-from fleetwright.models import churn, churn_inputs, clustering, evaluation, splits
+from fleetwright.models import churn, churn_inputs, clustering, evaluation
 from fleetwright.models.classifiers import PROBABILITY
 from fleetwright.models.importance import permutation_importance
 from fleetwright.models.linear import COEFFICIENTS
@@ -93,8 +93,17 @@ RISK_COLUMNS = {
 }
 _INPUT_TYPES = {**SEGMENTS.schema, **typed("bigint", "vehicle_age", "city_fleet_size")}
 _INPUTS = churn_inputs.NUMERIC_INPUTS + churn_inputs.CATEGORIES
-RISK_LIST = CsvExport("risk_list", {**RISK_COLUMNS, **{name: _INPUT_TYPES[name] for name in _INPUTS}})
-CHURN_OUTPUTS = (CHURN_METRICS, DECILE_LIFT, IMPORTANCE, LOGISTIC_COEFFICIENTS, ROC_POINTS, RISK_LIST)
+RISK_LIST = CsvExport(
+    "risk_list", {**RISK_COLUMNS, **{name: _INPUT_TYPES[name] for name in _INPUTS}}
+)
+CHURN_OUTPUTS = (
+    CHURN_METRICS,
+    DECILE_LIFT,
+    IMPORTANCE,
+    LOGISTIC_COEFFICIENTS,
+    ROC_POINTS,
+    RISK_LIST,
+)
 
 RISK_SUMMARY = JsonExport(
     "risk_summary",
@@ -128,7 +137,8 @@ def asset_segmentation(
 
     ``settings`` holds the bins, the cluster count and the seed. Returns the vehicles.
     """
-    vehicles = clustering.with_tiers_and_clusters(materialize(FEATURES.read(spark, folder)), settings)
+    features = materialize(FEATURES.read(spark, folder))
+    vehicles = clustering.with_tiers_and_clusters(features, settings)
     quality, *_ = run_together(
         spark,
         lambda: CLUSTER_QUALITY.publish(clustering.cluster_quality(vehicles, settings), folder),
@@ -154,11 +164,14 @@ def churn_model_selection(
     explainable = selection.classifiers[churn_inputs.RFM_PLUS_TREND, "Logistic"]
 
     def store_importance() -> None:
-        ranked = permutation_importance(selection.held_out, selection.best_classifier, seed=training.seed)
+        ranked = permutation_importance(
+            selection.held_out, selection.best_classifier, seed=training.seed
+        )
         IMPORTANCE.write(ranked, folder)
 
     def store_lift() -> None:
-        DECILE_LIFT.write(evaluation.decile_lift(selection.best_scores, PROBABILITY, "churned"), folder)
+        lift = evaluation.decile_lift(selection.best_scores, PROBABILITY, "churned")
+        DECILE_LIFT.write(lift, folder)
 
     run_together(
         spark,
@@ -176,7 +189,9 @@ def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures and leading inputs, from the stored results of the other risk jobs."""
     summary = reports.side_by_side(
         activity.cohort_summary(FEATURES.read(spark, folder)),
-        reports.risk_extremes(TIER_PROFILE.read(spark, folder), CLUSTER_PROFILE.read(spark, folder)),
+        reports.risk_extremes(
+            TIER_PROFILE.read(spark, folder), CLUSTER_PROFILE.read(spark, folder)
+        ),
         reports.best_candidate(CHURN_METRICS.read(spark, folder)),
         evaluation.ranking_reach(DECILE_LIFT.read(spark, folder)),
         reports.top_features(IMPORTANCE.read(spark, folder)),

@@ -71,8 +71,9 @@ def select_model(split: DataFrame, training: Training = Training()) -> Selection
 
     def fit_and_score(feature_set: str, model: str) -> tuple[Classifier, DataFrame]:
         classifier = MODELS[model](data[feature_set], training)
-        scores = materialize(classifier.score(held_out).select("vehicle_id", "churned", PROBABILITY))
-        return classifier, scores.withColumns({"feature_set": F.lit(feature_set), "model": F.lit(model)})
+        scores = classifier.score(held_out).select("vehicle_id", "churned", PROBABILITY)
+        candidate = {"feature_set": F.lit(feature_set), "model": F.lit(model)}
+        return classifier, materialize(scores).withColumns(candidate)
 
     fits = [partial(fit_and_score, *candidate) for candidate in CANDIDATES]
     classifiers, each_scores = zip(*run_together(spark, *fits))

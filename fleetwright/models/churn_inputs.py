@@ -53,7 +53,7 @@ def with_city_fleet_size(features: DataFrame) -> DataFrame:
 
 
 def model_input(features: DataFrame, windows: Windows = Windows(), *keep: str) -> DataFrame:
-    """Inputs and label of each vehicle that has all numeric inputs, plus the columns to ``keep``."""
+    """Inputs, label and the columns to ``keep``, for each vehicle that has all numeric inputs."""
     derived = {
         "log_monetary": log_monetary(),
         "vehicle_age": windows.anchor_year - F.col("model_year"),

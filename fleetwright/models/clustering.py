@@ -51,7 +51,9 @@ def with_clusters(features: DataFrame, settings: Segmentation = Segmentation())
     return vehicles.withColumn("cluster", F.when(F.isnotnull("log_monetary"), _nearest(centres)))
 
 
-def with_tiers_and_clusters(features: DataFrame, settings: Segmentation = Segmentation()) -> DataFrame:
+def with_tiers_and_clusters(
+    features: DataFrame, settings: Segmentation = Segmentation()
+) -> DataFrame:
     """Both segmentations of the same vehicles, worked out side by side."""
     edges, clustered = run_together(
         features.sparkSession,

@@ -126,7 +126,7 @@ def classification_metrics(
 
 
 def decile_lift(rows: DataFrame, score: str, label: str, key: str = "vehicle_id") -> DataFrame:
-    """Per tenth of the rows, highest scores first: churn rate, lift and the leavers found so far."""
+    """Per tenth of the rows, highest scores first: churn rate, lift and leavers found so far."""
     narrow = _scored(rows.select(key, score, label), score, label)
     deciles = (
         with_rank_bin(narrow, "decile", [F.desc(score), key], bins=10)

@@ -13,6 +13,7 @@ from fleetwright.models.evaluation import classification_metrics
 from fleetwright.plans.ordering import top_ranked, with_position
 from fleetwright.plans.parallel import task_count
 from fleetwright.plans.sampling import draw
+from fleetwright.plans.scratch import materialize
 
 
 def shuffled_variants(
@@ -24,18 +25,18 @@ def shuffled_variants(
     own random order; a vehicle then takes the value of the one that has its number.
     """
     repeat = F.col("repeat")
-    copies = vehicles.select("vehicle_id", "churned", *columns).withColumn(
-        "repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats)))
-    )
+    stored = materialize(vehicles.select("vehicle_id", "churned", *columns))
+    copies = stored.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats))))
     order = [draw("shuffle", seed, repeat, "vehicle_id"), "vehicle_id"]
     numbered = with_position(copies, order, by=["repeat"])
+    # The rows multiply and get scored after the join below, so its partitions are sized for that.
+    numbered = numbered.repartition(task_count(stored, growth=repeats * len(columns)), "position")
     own = numbered.where(repeat == 0).select("position", "churned", *columns)
     donors = numbered.select("position", repeat, F.struct(*columns).alias("donor"))
 
-    # The rows multiply and get scored after this shuffle, so it must not be coalesced by its size.
-    paired = donors.repartition(task_count(vehicles.sparkSession), "position").join(own, "position")
     feature = F.col("feature")
-    variants = paired.withColumn("feature", F.explode_outer(F.when(repeat > 0, F.lit(list(columns)))))
+    each_feature = F.explode_outer(F.when(repeat > 0, F.lit(list(columns))))
+    variants = donors.join(own, "position").withColumn("feature", each_feature)
     inputs = [
         F.when(feature == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
         for name in columns

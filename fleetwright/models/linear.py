@@ -27,7 +27,7 @@ _TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter":
 # A share of the total variance that is no more than rounding noise.
 _NO_VARIANCE = 1e-14
 
-# Without native libraries, MLlib's SVD keeps state in static fields, and fails if run twice at once.
+# Without native libraries, MLlib's SVD keeps static state, and fails if run twice at once.
 _DECOMPOSITION_LOCK = threading.Lock()
 
 

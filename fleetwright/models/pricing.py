@@ -5,7 +5,7 @@ The ridge model has to beat the rule that a pricing desk would use: the median o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import denoised
@@ -102,8 +102,12 @@ def compare_models(predictions: DataFrame) -> DataFrame:
 
 def metrics_by_measure(comparison: DataFrame) -> DataFrame:
     """One row, in which each error measure is a map from model name to value."""
-    entries = {name: F.sort_array(F.collect_list(F.struct("model", name))) for name in ERROR_MEASURES}
-    return comparison.agg(*[F.map_from_entries(pairs).alias(name) for name, pairs in entries.items()])
+
+    def by_model(measure: str) -> Column:
+        entries = F.sort_array(F.collect_list(F.struct("model", measure)))
+        return F.map_from_entries(entries).alias(measure)
+
+    return comparison.agg(*map(by_model, ERROR_MEASURES))
 
 
 def encode_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
@@ -126,7 +130,9 @@ def price_ranges(
     asked, fair = F.col(PRICE), F.col("reference_price")
     priced = cleaned.select("listing_id", asked, model.value().alias("reference_price"))
     below, above = quantile_values(priced.withColumn("error", asked - fair), "error", low, high)
-    ranged = priced.withColumns({"low_price": fair + F.lit(below), "high_price": fair + F.lit(above)})
+    ranged = priced.withColumns(
+        {"low_price": fair + F.lit(below), "high_price": fair + F.lit(above)}
+    )
     verdict = F.when(asked < F.col("low_price"), "below").when(asked > F.col("high_price"), "above")
     return ranged.withColumn("verdict", verdict.otherwise("within"))
 
@@ -148,4 +154,5 @@ def errors_by_month(updates: DataFrame, model: LinearModel) -> DataFrame:
         F.avg(error).alias("mean_error"),
     )
     fractions = {"error_p10": 0.1, "error_p50": 0.5, "error_p90": 0.9}
-    return lookup(sizes, quantiles(errors, "error", fractions, ["month"]), ["month"]).orderBy("month")
+    spreads = quantiles(errors, "error", fractions, ["month"])
+    return lookup(sizes, spreads, ["month"]).orderBy("month")

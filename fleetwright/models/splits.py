@@ -1,8 +1,8 @@
 """Train and test splits of exact size that depend only on the rows' keys and a seed.
 
 ``randomSplit`` gives neither: its sizes vary, and its draw changes with the partitioning. Here only
-the keys are shuffled, to find the last one drawn. The split is then a filter on the rows, and copies
-of a key always fall on the same side.
+the keys are shuffled, to find the last one drawn. The split is then a filter on the rows, and
+copies of a key always fall on the same side.
 """
 
 from __future__ import annotations

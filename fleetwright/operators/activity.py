@@ -113,7 +113,7 @@ def rfm_features(months: DataFrame, windows: Windows = Windows()) -> DataFrame:
 
 
 def trend_features(months: DataFrame, windows: Windows = Windows()) -> DataFrame:
-    """Each observed vehicle's recent activity, and its last nine months against the earlier ones."""
+    """Each observed vehicle's recent activity, and its last nine months against the rest."""
     totals = _summarise(months.where(_observed(windows)), windows)
     return totals.select("vehicle_id", *_trend_columns())
 
@@ -169,6 +169,6 @@ def rfm_describe(features: DataFrame) -> DataFrame:
     fractions = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
     values = measures.unpivot([], list(MEASURES), "feature", "value")
     quartiles = quantiles(values, "value", fractions, ["feature"])
-    return lookup(moments, quartiles, ["feature"]).select(
-        *moments.drop("max").columns, *[rounded_amount(name).alias(name) for name in fractions], "max"
-    )
+    to_cents = [rounded_amount(name).alias(name) for name in fractions]
+    described = lookup(moments, quartiles, ["feature"])
+    return described.select("feature", "count", "mean", "std", "min", *to_cents, "max")

@@ -59,7 +59,8 @@ def with_fixed_costs(
         "insurance": monthly_insurance(F.col("segment"), model),
         "parking": monthly_parking(F.col("tier"), model),
     }
-    return lookup(vehicles, tiers.select("city_id", "tier"), ["city_id"]).withColumns(costs).drop("tier")
+    located = lookup(vehicles, tiers.select("city_id", "tier"), ["city_id"])
+    return located.withColumns(costs).drop("tier")
 
 
 def cost_monthly(
@@ -89,7 +90,8 @@ def ownership_cost(months: DataFrame, vehicles: DataFrame) -> DataFrame:
 
 def ownership_cost_from_invoices(invoices: DataFrame, model: CostModel = CostModel()) -> DataFrame:
     """:func:`ownership_cost` without stored tables, in a single join."""
-    vehicles = with_fixed_costs(vehicle_asset(invoices, model), parking_tiers(invoices, model), model)
+    tiers = parking_tiers(invoices, model)
+    vehicles = with_fixed_costs(vehicle_asset(invoices, model), tiers, model)
     return ownership_cost(monthly_maintenance(invoices), vehicles)
 
 

@@ -86,9 +86,10 @@ def rental_chains(activity: DataFrame) -> DataFrame:
         was_open, still_open = still_open, paths.where(~F.col("at_start")).count()
 
     is_start, traced = F.isnull("at_start"), F.col("at_start")
+    start = F.when(is_start, F.col("rental_id")).when(traced, F.col("ancestor"))
     return rentals.join(paths, "rental_id", "left").select(
         "rental_id",
-        F.when(is_start, F.col("rental_id")).when(traced, F.col("ancestor")).alias("first_rental_id"),
+        start.alias("first_rental_id"),
         F.when(is_start, 0).when(traced, F.col("depth")).alias("depth"),
         F.when(is_start, 0.0).when(traced, F.col("idle_minutes")).alias("idle_minutes"),
     )

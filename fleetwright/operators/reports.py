@@ -21,7 +21,8 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 def profit_extremes(segments: DataFrame, cities: DataFrame) -> DataFrame:
     """The most and the least profitable segment and city."""
     profit = "avg_est_profit"
-    best_segment, worst_segment = highest(profit, "segment", "profit_margin"), lowest(profit, "segment")
+    best_segment = highest(profit, "segment", "profit_margin")
+    worst_segment = lowest(profit, "segment")
     best_city, worst_city = highest(profit, "city_id"), lowest(profit, "city_id")
     of_segments = {
         "best_segment": best_segment["segment"],

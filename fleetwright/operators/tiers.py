@@ -73,7 +73,8 @@ def apply_edges(
         reached = [F.when(standing >= edge["standing"], edge["bin"]) for edge in candidates]
         scores.append(F.greatest(F.lit(1), *reached).alias(score))
     scored = lookup(features, edges, by).select(*features.columns, *scores)
-    return scored.withColumns({"rfm_total": sum(map(F.col, SCORES)), "asset_tier": asset_tier(bins)})
+    total = sum(map(F.col, SCORES))
+    return scored.withColumns({"rfm_total": total, "asset_tier": asset_tier(bins)})
 
 
 def with_tiers(features: DataFrame, bins: int = 4, by: Sequence[str] = ()) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.plans.parallel import estimated_bytes
 from fleetwright.plans.scratch import materialize
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size statistics put the table within the session's broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(table) <= threshold
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

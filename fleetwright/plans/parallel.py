@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+_PARTITION_BYTES = 128 * 2**20
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in order.
@@ -30,6 +33,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows
 
 
-def task_count(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, or its cores if there are more of those."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame, growth: float = 1) -> int:
+    """Partitions for a step that adaptive execution cannot size, from the scan that feeds it.
+
+    ``growth`` is how many times larger the step's data is than the scan's. Small inputs get one
+    partition per core.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(estimated_bytes(rows) * growth / _PARTITION_BYTES))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a table's size. For a stored table it comes from the file sizes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

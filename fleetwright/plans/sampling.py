@@ -15,12 +15,12 @@ def draw(purpose: str, seed: int, *keys: Column | str) -> Column:
 
 
 def independent_seed(seed: int, part: int) -> int:
-    """A seed for one of several fits. MLlib adds partition numbers to it, so ``seed + 1`` is none."""
+    """A seed for one of several fits. Adjacent seeds would overlap: MLlib adds the partition."""
     return random.Random(f"{seed}:{part}").getrandbits(62)
 
 
 def sample_about(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """A random sample of roughly ``size`` rows with a unique key, or all rows if there are fewer."""
+    """A random sample of roughly ``size`` rows with a unique key, or all if there are fewer."""
     return rows.where(draw("sample", seed, key) < size / max(rows.count(), 1))
 
 

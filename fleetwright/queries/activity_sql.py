@@ -148,7 +148,8 @@ WITH snapshots AS ({ROLLING_RFM_SNAPSHOTS}), moves AS (
         coalesce(later.asset_tier, 'absent') AS to_tier, count(*) AS vehicle_cnt
     FROM snapshots later FULL JOIN (
         SELECT vehicle_id, asset_tier,
-            strftime(CAST(anchor_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') AS anchor_month
+            strftime(CAST(anchor_month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m')
+                AS anchor_month
         FROM snapshots
     ) earlier USING (anchor_month, vehicle_id)
     WHERE anchor_month BETWEEN '2022-07' AND '2023-02'

@@ -11,7 +11,8 @@ FROM ({ASSET_FEATURES})
 
 CLASSIFICATION_METRICS = f"""
 WITH ranked AS (
-    SELECT *, 2 * rank() OVER (ORDER BY score) + count(*) OVER (PARTITION BY score) - 1 AS twice_rank
+    SELECT *,
+        2 * rank() OVER (ORDER BY score) + count(*) OVER (PARTITION BY score) - 1 AS twice_rank
     FROM ({_RULE_SCORES})
 ), counts AS (
     SELECT count(*) FILTER (churned = 1 AND score >= 0.5) AS tp,
@@ -50,10 +51,13 @@ WITH deciles AS (
     FROM (SELECT *, {rank_bin("score DESC, vehicle_id", 10)} AS decile FROM ({_RULE_SCORES}))
     GROUP BY decile
 )
-SELECT *,
-    {half_even(decimal("churn_rate") + " * CAST(sum(vehicles) OVER () AS BIGINT)", "sum(churned) OVER ()")} AS lift,
-    {half_even("sum(churned) OVER (ORDER BY decile)", "sum(churned) OVER ()", 3)} AS cum_capture_rate
-FROM deciles
+SELECT * EXCLUDE (everyone, leavers),
+    {half_even(decimal("churn_rate") + " * everyone", "leavers")} AS lift,
+    {half_even("sum(churned) OVER (ORDER BY decile)", "leavers", 3)} AS cum_capture_rate
+FROM (
+    SELECT *, CAST(sum(vehicles) OVER () AS BIGINT) AS everyone, sum(churned) OVER () AS leavers
+    FROM deciles
+)
 """
 
 CAPTURE_AT_K = f"""

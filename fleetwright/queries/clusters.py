@@ -44,7 +44,8 @@ def tier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_cluster_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that each tier and cluster share, and how many of them left."""
-    return tiers.tier_cluster_agreement(clustering.with_tiers_and_clusters(behaviour(spark, data_dir)))
+    vehicles = clustering.with_tiers_and_clusters(behaviour(spark, data_dir))
+    return tiers.tier_cluster_agreement(vehicles)
 
 
 def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ WITH sizes AS (
         ELSE 'small' END AS tier
     FROM sizes WINDOW by_size AS (ORDER BY vehicle_cnt DESC)
 )
-SELECT *, CAST(CASE tier WHEN 'large' THEN 180 WHEN 'medium' THEN 120 ELSE 80 END AS DOUBLE) AS parking
+SELECT *,
+    CAST(CASE tier WHEN 'large' THEN 180 WHEN 'medium' THEN 120 ELSE 80 END AS DOUBLE) AS parking
 FROM tiered
 """
 
@@ -95,12 +96,14 @@ FROM (
 """
 
 VEHICLE_MONTHLY_TCO = f"""
-SELECT *, CAST({decimal("depreciation + insurance + maintenance + parking")} AS DOUBLE) AS total_cost
+SELECT *,
+    CAST({decimal("depreciation + insurance + maintenance + parking")} AS DOUBLE) AS total_cost
 FROM (
     SELECT vehicle_id, segment, city_id, brand, model, month,
         {half_even(decimal("purchase_price") + " * 65", "100 * 60::BIGINT")} AS depreciation,
         CAST(CASE upper(segment) WHEN 'A' THEN 100 WHEN 'B' THEN 120 WHEN 'C' THEN 150
-            WHEN 'D' THEN 180 WHEN 'E' THEN 220 WHEN 'F' THEN 280 ELSE 150 END AS DOUBLE) AS insurance,
+            WHEN 'D' THEN 180 WHEN 'E' THEN 220 WHEN 'F' THEN 280 ELSE 150
+        END AS DOUBLE) AS insurance,
         maintenance, coalesce(parking, 120) AS parking
     FROM ({MONTHLY_MAINTENANCE})
     JOIN ({VEHICLE_ASSET}) USING (vehicle_id)
@@ -129,7 +132,8 @@ FROM ({VEHICLE_MONTHLY_TCO}) GROUP BY segment
 
 TOP_COST_CITIES = f"""
 SELECT city_id,
-    CAST(row_number() OVER (ORDER BY avg_total_cost DESC NULLS LAST, city_id) AS INTEGER) AS cost_rank,
+    CAST(row_number() OVER (ORDER BY avg_total_cost DESC NULLS LAST, city_id) AS INTEGER)
+        AS cost_rank,
     vehicle_cnt, avg_total_cost, avg_maintenance
 FROM (
     SELECT city_id, count(DISTINCT vehicle_id) AS vehicle_cnt,

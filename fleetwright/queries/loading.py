@@ -72,9 +72,8 @@ def listings_fallback_read(spark: SparkSession, data_dir: str) -> DataFrame:
     curated.LISTING_TABLE.write(market.listing_table(delivered), folder)
     stored = ingest.read_listings(spark, filesystem.join(folder, "no_delivery"), folder)
     columns = ["source", "listing_id", "mileage", "engine_power", "fuel", "car_type", PRICE]
-    return stacked(
-        listings.plausible_listings(rows).select(*columns, "config_score") for rows in (delivered, stored)
-    )
+    cleaned = map(listings.plausible_listings, (delivered, stored))
+    return stacked(rows.select(*columns, "config_score") for rows in cleaned)
 
 
 def incremental_cost_merge(spark: SparkSession, data_dir: str) -> DataFrame:

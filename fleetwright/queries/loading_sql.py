@@ -22,7 +22,9 @@ _CHECKED = {
     "city_factor": ("fleet_size", "city_id,month", schemas.CITY_FACTOR),
     "disposal": ("residual_value", "vehicle_id", schemas.DISPOSAL),
     "segment_rent_benchmark": ("sample_size", "segment", schemas.RENT_BENCHMARK),
-    "rental_activity": ("delay_at_checkout_in_minutes", "rental_id", ("rental_id", "car_id", "state")),
+    "rental_activity": (
+        "delay_at_checkout_in_minutes", "rental_id", ("rental_id", "car_id", "state")
+    ),
     "listing_table": (schemas.PRICE, "listing_id", ("listing_id", "model_key", schemas.PRICE)),
 }
 

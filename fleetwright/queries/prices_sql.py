@@ -53,7 +53,9 @@ WITH ranks AS (SELECT {_AVERAGE_RANKS} FROM ({CLEAN_LISTINGS}))
 """
 
 CONFIG_LIFT = f"""
-WITH cleaned AS (SELECT *, {decimal("median(rental_price_per_day) OVER ()")} AS overall FROM ({CLEAN_LISTINGS}))
+WITH cleaned AS (
+    SELECT *, {decimal("median(rental_price_per_day) OVER ()")} AS overall FROM ({CLEAN_LISTINGS})
+)
 SELECT feature, CASE WHEN flag = 1 THEN 'yes' ELSE 'no' END AS value, count(*) AS count,
     {half_even(_MEDIAN)} AS median_rent,
     {half_even(_MEDIAN + " - max(overall)")} AS lift_vs_overall
@@ -118,7 +120,8 @@ _LEVELS = ", ".join(
     for name in ("car_type", "fuel")
 )
 _ONE_HOT_INPUTS = ", ".join(
-    f"[CAST(known = coalesce({name}, 'nan') AS INTEGER) FOR known IN {name}_levels] AS {name}_onehot"
+    f"[CAST(known = coalesce({name}, 'nan') AS INTEGER) FOR known IN {name}_levels]"
+    f" AS {name}_onehot"
     for name in ("car_type", "fuel")
 )
 

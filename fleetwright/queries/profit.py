@@ -46,7 +46,9 @@ def city_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most and the least profitable segment and city, in one row."""
     detail = materialize(vehicle_monthly_profit(spark, data_dir).drop("brand", "model"))
-    return reports.profit_extremes(profit.segment_profitability(detail), profit.city_profitability(detail))
+    return reports.profit_extremes(
+        profit.segment_profitability(detail), profit.city_profitability(detail)
+    )
 
 
 def segment_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

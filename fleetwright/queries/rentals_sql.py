@@ -6,7 +6,8 @@ RENTAL_ACTIVITY = f"""
 SELECT rental_id, car_id, checkin_type, state,
     {finite("delay_at_checkout_in_minutes")} AS delay_at_checkout_in_minutes,
     previous_ended_rental_id,
-    {finite("time_delta_with_previous_rental_in_minutes")} AS time_delta_with_previous_rental_minutes
+    {finite("time_delta_with_previous_rental_in_minutes")}
+        AS time_delta_with_previous_rental_minutes
 FROM rentals
 """
 

@@ -10,62 +10,69 @@ from fleetwright.models.pricing import fit_price_model
 from fleetwright.operators.costs import monthly_maintenance
 from fleetwright.operators.listings import plausible_listings
 from fleetwright.operators.profit import maintenance_caps
+from fleetwright.plans.parallel import task_count
 from fleetwright.plans.scratch import materialize, scratch_folder
 from fleetwright.settings import Scenario
 from fleetwright.sources import filesystem, landed
+from fleetwright.sources.deliveries import PACKED_FILES
 from fleetwright.streaming import invoices, listings, workbooks
 from fleetwright.streaming.arrivals import replay
-from fleetwright.streaming.sinks import Sink
+from fleetwright.streaming.sinks import SHUFFLE_PARTITIONS, Sink
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices of all workbooks, landed file by file."""
-    path = landed.table_path(data_dir, landed.INVOICE_WORKBOOKS)
-    files = replay(spark, path, {"file_name": "string", "content": "binary"}, "file_name")
-    return workbooks.landed_invoices(files, _sink(spark)).drained()
+    backfill = _backfill(spark, data_dir, landed.INVOICE_WORKBOOKS, PACKED_FILES, "file_name")
+    return workbooks.landed_invoices(*backfill).drained()
 
 
 def stream_monthly_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintenance per vehicle and month, kept current as invoices arrive."""
-    return invoices.monthly_maintenance(_invoices(spark, data_dir), _sink(spark)).drained()
+    return invoices.monthly_maintenance(*_invoice_backfill(spark, data_dir)).drained()
 
 
 def stream_vehicle_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle master and disposal status, kept current as invoices arrive."""
-    return invoices.vehicle_master(_invoices(spark, data_dir), _sink(spark)).drained()
+    return invoices.vehicle_master(*_invoice_backfill(spark, data_dir)).drained()
 
 
 def stream_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active fleet and mean invoice per city and month, kept current as invoices arrive."""
-    return invoices.city_activity(_invoices(spark, data_dir), _sink(spark)).drained()
+    return invoices.city_activity(*_invoice_backfill(spark, data_dir)).drained()
 
 
 def stream_cost_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts left open for vehicle-months above a cap that was set beforehand."""
     history = monthly_maintenance(landed.invoices(spark, data_dir)).select("maintenance")
     (cap,) = maintenance_caps(materialize(history), Scenario().cap_quantile)
-    return invoices.cost_alerts(_invoices(spark, data_dir), _sink(spark), cap).drained()
+    return invoices.cost_alerts(*_invoice_backfill(spark, data_dir), cap).drained()
 
 
 def stream_dormant_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silence of eight months or more, and when the vehicle came back, if it did."""
-    return invoices.dormant_vehicles(_invoices(spark, data_dir), _sink(spark)).drained()
+    return invoices.dormant_vehicles(*_invoice_backfill(spark, data_dir)).drained()
 
 
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every listing update, from a model that was fitted and stored beforehand."""
-    sink = _sink(spark)
-    model_path = filesystem.join(sink.folder, PRICE_MODEL_FILE)
+    model_path = filesystem.join(scratch_folder(spark), PRICE_MODEL_FILE)
     fit_price_model(plausible_listings(landed.listings(spark, data_dir))).save(spark, model_path)
-    path = landed.table_path(data_dir, landed.LISTING_UPDATES)
-    updates = replay(spark, path, schemas.LISTING_UPDATES, "updated_at")
+    updates, sink = _backfill(
+        spark, data_dir, landed.LISTING_UPDATES, schemas.LISTING_UPDATES, "updated_at"
+    )
     return listings.price_scores(updates, sink, model_path).drained()
 
 
-def _invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = landed.table_path(data_dir, landed.INVOICES)
-    return replay(spark, path, schemas.INVOICES, "received_at")
+def _invoice_backfill(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sink]:
+    return _backfill(spark, data_dir, landed.INVOICES, schemas.INVOICES, "received_at")
 
 
-def _sink(spark: SparkSession) -> Sink:
-    return Sink(scratch_folder(spark))
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, schema: schemas.Schema, arrival: str
+) -> tuple[DataFrame, Sink]:
+    """A landed table as a stream, and a fresh sink with no more state partitions than it needs."""
+    path = landed.table_path(data_dir, table)
+    needed = task_count(landed.read_checked(spark, path, schema))
+    partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    sink = Sink(scratch_folder(spark), state_partitions=partitions)
+    return replay(spark, path, schema, arrival), sink

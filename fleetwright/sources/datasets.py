@@ -58,9 +58,8 @@ class Dataset:
         rows = check_columns(rows, self.schema, self.name)
         if self.partition_by:
             # Gathers each partition into few files, yet splits a hot partition over many tasks.
-            writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        else:
-            writer = rows.write
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by) if self.partition_by else rows.write
         options = {**filesystem.MARK_SUCCESS, **self.write_options}
         return writer.format(self.file_format).mode("overwrite").options(**options)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.plans.scratch import materialize
 from fleetwright.plans.summaries import small_table
-from fleetwright.schemas import Schema
+from fleetwright.schemas import Schema, ddl
 from fleetwright.sources import filesystem
 
 # Outcomes of a file, then of a record within a good file.
@@ -29,8 +29,8 @@ SET_ASIDE = {
     "record": "string",
 }
 
+PACKED_FILES = {"file_name": "string", "content": "binary"}
 _LOOSE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_PACKED_FILES = "file_name string, content binary"
 
 
 def _is_packed(path: str) -> bool:
@@ -39,7 +39,7 @@ def _is_packed(path: str) -> bool:
 
 def _load(reader, path: str) -> DataFrame:
     if _is_packed(path):
-        return reader.schema(_PACKED_FILES).parquet(str(path))
+        return reader.schema(ddl(PACKED_FILES)).parquet(str(path))
     files = reader.format("binaryFile").schema(_LOOSE_FILES).load(str(path))
     return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 

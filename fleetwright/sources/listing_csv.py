@@ -84,14 +84,15 @@ def _split_records(files: DataFrame) -> DataFrame:
     unnamed_first = F.when(header[0] != "", "listing_id")
     missing = F.concat_ws(", ", unnamed_first, F.array_except(F.lit(_REQUIRED), header))
     is_empty, is_incomplete = F.col("is_empty"), missing != ""
+    status = F.when(is_empty, UNREADABLE).when(is_incomplete, MISSING_COLUMNS).otherwise(OK)
+    complaint = F.concat(F.lit("no column "), missing)
+    places = F.transform(F.lit(_NAMED), lambda name: F.array_position(header, name).cast("int"))
     judged = described.select(
         "file_name",
-        F.when(is_empty, UNREADABLE).when(is_incomplete, MISSING_COLUMNS).otherwise(OK).alias("status"),
-        F.when(is_empty, "the file is empty")
-        .when(is_incomplete, F.concat(F.lit("no column "), missing))
-        .alias("problem"),
+        status.alias("status"),
+        F.when(is_empty, "the file is empty").when(is_incomplete, complaint).alias("problem"),
         F.size(header).alias("width"),
-        F.transform(F.lit(_NAMED), lambda name: F.array_position(header, name).cast("int")).alias("places"),
+        places.alias("places"),
         (F.size(F.array_except(F.lit(list(FLAGS)), header)) == 0).alias(FLAGS_DELIVERED),
         F.when(~is_incomplete, F.col("records")).alias("records"),
     )

@@ -15,7 +15,9 @@ from fleetwright.sources import filesystem, landed
 _DEDUPLICATION_SALTS = 64
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int
+) -> DataFrame:
     """The rows of the Parquet files in a folder as a stream, each file once."""
     filesystem.require(spark, folder)
     reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)

@@ -6,6 +6,8 @@ is one small row per key; for a large fleet, run with Spark's RocksDB state stor
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def city_activity(invoices: DataFrame, sink: Sink) -> LiveTable:
 
 def cost_alerts(invoices: DataFrame, sink: Sink, cap: float | None) -> LiveTable:
     """An alert for each vehicle-month above the cap, withdrawn if credits bring it back."""
-    limit = F.lit(cap).cast("double")
+    limit = F.lit(math.inf if cap is None else float(cap))
     over_cap = F.col("maintenance") > limit
     months = costs.monthly_maintenance(invoices).select(
         *_VEHICLE_MONTH,

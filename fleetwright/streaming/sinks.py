@@ -5,15 +5,19 @@ The checkpoint lies beside the table, so starting a job on the same folder resum
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetwright.sources import filesystem
 from fleetwright.sources.keyed_table import KeyedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_START_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -42,10 +46,14 @@ class Sink:
 
     By default a job works off what has arrived and ends. A trigger such as
     ``{"processingTime": "5 minutes"}`` keeps it running.
+
+    A job's state is split into ``state_partitions`` parts, by default the session's number of
+    shuffle partitions. The first start fixes that number, and every batch writes to every part.
     """
 
     folder: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int | None = None
 
     @property
     def table_path(self) -> str:
@@ -62,18 +70,25 @@ class Sink:
 
         The batch number is the table's version, so a batch that is repeated replaces itself.
         """
-        table = KeyedTable(changes.sparkSession, self.table_path, key, dict(changes.dtypes))
-        writer = self._writer(changes).outputMode("update")
-        query = writer.foreachBatch(lambda rows, batch: write(table, batch, rows)).start()
-        return LiveTable(query, table.read)
+        spark = changes.sparkSession
+        table = KeyedTable(spark, self.table_path, key, dict(changes.dtypes))
+        writer = changes.writeStream.foreachBatch(lambda rows, batch: write(table, batch, rows))
+        return LiveTable(self._start(spark, writer.outputMode("update")), table.read)
 
     def append(self, rows: DataFrame) -> LiveTable:
         """Add rows with Spark's file sink, whose log hides the files of unfinished batches."""
-        query = self._writer(rows).format("parquet").start(self.table_path)
-        return LiveTable(
-            query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(self.table_path)
-        )
+        spark = rows.sparkSession
+        writer = rows.writeStream.format("parquet").option("path", self.table_path)
+        reader = spark.read.schema(rows.schema)
+        return LiveTable(self._start(spark, writer), lambda: reader.parquet(self.table_path))
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = filesystem.join(self.folder, "checkpoint")
-        return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**self.trigger)
+        # A stream copies the session's settings as it starts, so the change need not outlast that.
+        with _START_LOCK:
+            usual = spark.conf.get(SHUFFLE_PARTITIONS)
+            spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.trigger(**self.trigger).start(checkpointLocation=checkpoint)
+            finally:
+                spark.conf.set(SHUFFLE_PARTITIONS, usual)

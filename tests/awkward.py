@@ -8,7 +8,8 @@ from fleetwright.schemas import FLAGS, PRICE
 from fleetwright.sources import landed
 
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
-ODD_TEXTS = [None, "", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines\r\n", "Žé星🚗", "～"]
+ODD_TEXTS = [None, "", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines\r\n"]
+ODD_TEXTS += ["Žé星🚗", "～"]
 POOL_ACCOUNT = 999_999
 
 
@@ -18,7 +19,9 @@ def awkward_tables(seed=7):
     return {
         landed.INVOICES: _with_copies(draw, [_invoice(draw) for _ in range(900)]),
         landed.LISTINGS: [{"listing_id": number, **_car(draw)} for number in range(240)],
-        landed.LISTING_UPDATES: _with_copies(draw, [_update(draw, number) for number in range(200)]),
+        landed.LISTING_UPDATES: _with_copies(
+            draw, [_update(draw, number) for number in range(200)]
+        ),
         landed.RENTALS: _with_copies(draw, [_rental(draw, number) for number in range(200)]),
     }
 
@@ -97,5 +100,7 @@ def _rental(draw, number):
         "state": draw.choice(["ended", "ended", "canceled", "Ended", None]),
         "delay_at_checkout_in_minutes": _mostly(draw, draw.randint(-90, 200) / 2, NOT_NUMBERS),
         "previous_ended_rental_id": None if previous is None else base + previous,
-        "time_delta_with_previous_rental_in_minutes": _mostly(draw, 30.0 * (number % 4), NOT_NUMBERS),
+        "time_delta_with_previous_rental_in_minutes": _mostly(
+            draw, 30.0 * (number % 4), NOT_NUMBERS
+        ),
     }

@@ -16,7 +16,9 @@ def encode(train, rows, numeric, categories):
     parts = [(rows[numeric] - train[numeric].mean()) / spread]
     for name in categories:
         for level in sorted(set(train[name].fillna("nan"))):
-            parts.append((rows[name].fillna("nan") == level).astype(float).rename(f"{name}_{level}"))
+            parts.append(
+                (rows[name].fillna("nan") == level).astype(float).rename(f"{name}_{level}")
+            )
     return pd.concat(parts, axis=1).assign(intercept=1.0)
 
 
@@ -59,7 +61,9 @@ def deciles(count):
 
 def inertia(points, groups):
     """The summed squared distances of points to the mean of their group."""
-    return sum(((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups))
+    return sum(
+        ((points[groups == g] - points[groups == g].mean(0)) ** 2).sum() for g in set(groups)
+    )
 
 
 def nearest(points, centres):

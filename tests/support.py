@@ -78,7 +78,9 @@ def run_sql(sql, data_dir):
 
 
 def _sort_key(row):
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def rows_of(table, *columns):

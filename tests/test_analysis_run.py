@@ -30,7 +30,9 @@ def exported(analysis, name):
 
 
 def exported_json(analysis, name):
-    return json.loads("".join(part.read_text() for part in Path(analysis.folder, name).glob("part-*")))
+    return json.loads(
+        "".join(part.read_text() for part in Path(analysis.folder, name).glob("part-*"))
+    )
 
 
 def runs(analysis):

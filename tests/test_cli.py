@@ -50,7 +50,8 @@ def test_merges_and_streams(printed_by, tiny_data_dir, tmp_path, folder):
         for name in (landed.INVOICES, landed.LISTINGS, landed.LISTING_UPDATES)
     )
     assert "parking" in printed_by("merge-invoices", "all", invoices, "--output", folder)[0]
-    assert "updated_at" in printed_by("merge-listings", updates, "--base", listings, "--output", folder)[0]
+    merged = printed_by("merge-listings", updates, "--base", listings, "--output", folder)
+    assert "updated_at" in merged[0]
 
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -63,5 +64,7 @@ def test_merges_and_streams(printed_by, tiny_data_dir, tmp_path, folder):
 
 def test_the_file_audit_lists_only_files_with_problems(printed_by, data_dir):
     names = (landed.INVOICE_WORKBOOKS, landed.LISTING_FILES, landed.RENTAL_WORKBOOKS)
-    rows = printed_by("audit-files", "--files", *[landed.table_path(data_dir, name) for name in names])
+    rows = printed_by(
+        "audit-files", "--files", *[landed.table_path(data_dir, name) for name in names]
+    )
     assert rows and all(row["status"] != "ok" or row["rows_rejected"] != "0" for row in rows)

@@ -34,7 +34,8 @@ def test_coordinates_are_standardised_over_vehicles_with_a_log_spend(features, v
 
 def test_the_clusters_are_as_compact_as_the_best_of_many_starts(vehicles):
     points, groups = vehicles[COORDINATES].to_numpy(), vehicles.cluster.to_numpy()
-    assert by_hand.inertia(points, groups) <= 1.01 * by_hand.best_kmeans_inertia(points, 4, starts=30)
+    best = by_hand.best_kmeans_inertia(points, 4, starts=30)
+    assert by_hand.inertia(points, groups) <= 1.01 * best
     centres = vehicles.groupby("cluster")[COORDINATES].mean()
     assert list(centres.index) == [0, 1, 2, 3] and centres.z_recency.is_monotonic_increasing
     assert (by_hand.nearest(points, centres.to_numpy()) == groups).mean() >= 0.995
@@ -43,7 +44,8 @@ def test_the_clusters_are_as_compact_as_the_best_of_many_starts(vehicles):
 def test_quality_measures(spark, data_dir, vehicles):
     points, count = vehicles[COORDINATES].to_numpy(), len(vehicles)
     by_cluster, by_tier = vehicles.cluster.to_numpy(), vehicles.asset_tier.factorize()[0]
-    silhouette, inertia = by_hand.silhouette(points, by_cluster), by_hand.inertia(points, by_cluster)
+    silhouette = by_hand.silhouette(points, by_cluster)
+    inertia = by_hand.inertia(points, by_cluster)
     assert rows_of(clusters.cluster_quality(spark, data_dir)) == [
         (count, count, round(silhouette, 3), round(inertia, 1))
     ]
@@ -56,7 +58,9 @@ def test_the_profile_describes_the_same_clusters(spark, data_dir, vehicles):
     profile = to_pandas(clusters.cluster_profile(spark, data_dir))
     assert profile.churn_rate.is_monotonic_decreasing
     groups = vehicles.groupby("cluster")
-    expected = np.c_[groups.size(), groups[["recency_months", "frequency", "monetary", "churned"]].mean()]
+    expected = np.c_[
+        groups.size(), groups[["recency_months", "frequency", "monetary", "churned"]].mean()
+    ]
     np.testing.assert_allclose(profile.set_index("cluster").sort_index(), expected, atol=0.00051)
 
 
@@ -69,16 +73,18 @@ def test_the_agreement_counts_the_same_clusters(spark, data_dir, vehicles):
 
 
 def test_the_job_finds_the_same_segments_from_stored_features(spark, data_dir, features, vehicles):
-    result = to_pandas(clusters.asset_segmentation(spark, data_dir)).set_index("vehicle_id").sort_index()
-    expected = features.merge(vehicles[["vehicle_id", "cluster"]], how="left").set_index("vehicle_id")
+    result = to_pandas(clusters.asset_segmentation(spark, data_dir).orderBy("vehicle_id"))
+    expected = features.merge(vehicles[["vehicle_id", "cluster"]], how="left", sort=True)
     assert result.log_monetary.isna().equals(result.cluster.isna())
     for column in result.columns.drop("log_monetary"):
-        assert result[column].equals(expected[column].sort_index()), column
+        assert result[column].equals(expected[column]), column
 
 
 @pytest.mark.parametrize("distinct, found", [(0, 0), (1, 1), (3, 3), (4, 4), (5, 4)])
 def test_few_distinct_points_give_as_many_clusters_as_they_can(spark, distinct, found):
-    records = [(f"{n}-{copy}", n, 1, 10.0) for n in range(distinct) for copy in range(1 if n else 50)]
+    records = [
+        (f"{n}-{copy}", n, 1, 10.0) for n in range(distinct) for copy in range(1 if n else 50)
+    ]
     rows = frame(spark, BEHAVIOUR, [*records, ("refunded", 3, 1, -1.0)])
     clustered = clustering.with_clusters(rows, Segmentation(starts=3))
     assert sorted_rows(clustered.select("cluster").distinct()) == list(zip([*range(found), None]))
@@ -86,7 +92,9 @@ def test_few_distinct_points_give_as_many_clusters_as_they_can(spark, distinct,
 
 def test_silhouettes_of_lone_equal_and_sampled_points(spark):
     def measure(records, size=5000):
-        points = frame(spark, "id bigint, g string, x double", [(n, *r) for n, r in enumerate(records)])
+        points = frame(
+            spark, "id bigint, g string, x double", [(n, *r) for n, r in enumerate(records)]
+        )
         return rows_of(sampled_silhouette(points, "id", "g", ["x"], size, seed=1))[0]
 
     assert measure([("a", 0.0), ("a", 1.0), ("b", 5.0)]) == (3, 0.517)
@@ -95,4 +103,5 @@ def test_silhouettes_of_lone_equal_and_sampled_points(spark):
 
     values = np.random.default_rng(1).normal(size=4000)
     exact = by_hand.silhouette(values[:, None], values > 0.5)
-    assert measure([(str(x > 0.5), x) for x in values], 1500) == (1500, pytest.approx(exact, abs=0.02))
+    sampled = measure([(str(x > 0.5), x) for x in values], size=1500)
+    assert sampled == (1500, pytest.approx(exact, abs=0.02))

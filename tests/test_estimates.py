@@ -31,14 +31,19 @@ def test_maintenance_caps(spark, data_dir):
 
 
 def test_maintenance_caps_from_the_sketches_of_many_tasks(spark):
-    months = spark.range(0, 300_000, numPartitions=60).selectExpr("id * id % 999983 / 100 AS maintenance")
-    assert_caps_fit(rows_of(operators.approx_maintenance_caps(months)), to_pandas(months).maintenance)
+    months = spark.range(0, 300_000, numPartitions=60).selectExpr(
+        "id * id % 999983 / 100 AS maintenance"
+    )
+    assert_caps_fit(
+        rows_of(operators.approx_maintenance_caps(months)), to_pandas(months).maintenance
+    )
     assert operators.approx_maintenance_caps(months.limit(0)).isEmpty()
 
 
 def test_rent_benchmark(spark, data_dir):
     listings = to_pandas(run_sql(fleet_sql.LISTING_TABLE, data_dir))
-    prices = listings.groupby(listings.car_type.map(CAR_TYPE_SEGMENTS).fillna("C")).rental_price_per_day
+    segments = listings.car_type.map(CAR_TYPE_SEGMENTS).fillna("C")
+    prices = listings.groupby(segments).rental_price_per_day
     result = rows_of(estimates.approx_rent_benchmark(spark, data_dir))
     assert {segment: size for segment, size, _, _ in result} == dict(prices.count())
     for segment, _, daily, monthly in result:
@@ -69,7 +74,9 @@ def test_city_demand_of_large_cities(spark):
 
 def test_a_fleet_smaller_than_the_sample_is_scored_exactly(spark, data_dir):
     expected = run_sql(activity_sql.RFM_TIERS, data_dir)
-    assert_same_rows(estimates.approx_rfm_scores(spark, data_dir).select(expected.column_names), expected)
+    assert_same_rows(
+        estimates.approx_rfm_scores(spark, data_dir).select(expected.column_names), expected
+    )
 
 
 def test_scores_of_a_large_fleet_are_off_by_less_than_a_percent_of_rank(spark):
@@ -85,4 +92,6 @@ def test_scores_of_a_large_fleet_are_off_by_less_than_a_percent_of_rank(spark):
     for score, (measure, ascending) in zip(SCORES, orders):
         along = scored.sort_values([measure, "vehicle_id"], ascending=[ascending, True])[score]
         assert along.is_monotonic_increasing
-        assert list(along.searchsorted([2, 3, 4]) / count) == pytest.approx([0.25, 0.5, 0.75], abs=0.01)
+        assert list(along.searchsorted([2, 3, 4]) / count) == pytest.approx(
+            [0.25, 0.5, 0.75], abs=0.01
+        )

@@ -31,7 +31,8 @@ def test_a_ratio_over_zero_or_null_is_null(spark):
 def test_amounts_round_by_their_decimal_value(spark):
     amounts = [1.005, 1.015, 2.675, -2.665, 0.1 + 0.2, -0.001]
     result = frame(spark, "x double", zip(amounts)).select(exact.rounded_amount("x"))
-    assert [str(value) for (value,) in rows_of(result)] == ["1.0", "1.02", "2.68", "-2.66", "0.3", "0.0"]
+    printed = [str(value) for (value,) in rows_of(result)]
+    assert printed == ["1.0", "1.02", "2.68", "-2.66", "0.3", "0.0"]
 
 
 def test_only_finite_numbers_survive(spark):

@@ -25,7 +25,9 @@ def test_a_load_replaces_tags_and_registers_the_tables(spark, tiny_data_dir, awk
         spark.sql("SELECT * FROM vehicle_monthly_tco"),
         run_sql(fleet_sql.VEHICLE_MONTHLY_TCO, tiny_data_dir),
     )
-    assert rows_of(spark.sql("SELECT DISTINCT data_source FROM city_factor")) == [("invoices + listings",)]
+    assert rows_of(spark.sql("SELECT DISTINCT data_source FROM city_factor")) == [
+        ("invoices + listings",)
+    ]
 
     lineage = curated.LINEAGE.read(spark, folder)
     assert sorted_rows(lineage, "table_name") == sorted_rows(report, "table_name")
@@ -53,12 +55,16 @@ def test_loading_files_equals_loading_their_records(spark, tiny_data_dir, tmp_pa
     }
     tables = land(tmp_path / "landed")
     for name, rows in records.items():
-        pq.write_table(rows.withColumn("invoice_id", F.lit(0)).toArrow(), landed.table_path(tables, name))
+        pq.write_table(
+            rows.withColumn("invoice_id", F.lit(0)).toArrow(), landed.table_path(tables, name)
+        )
     expected = run_sql(loading_sql.LOAD_REPORT, tables)
     assert_same_rows(loading.load_fleet_files(spark, tiny_data_dir), expected)
 
     audited = loading.source_file_audit(spark, tiny_data_dir).where("rows_accepted > 0")
-    counted = [row for rows in records.values() for row in rows_of(rows.groupBy("file_name").count())]
+    counted = [
+        row for rows in records.values() for row in rows_of(rows.groupBy("file_name").count())
+    ]
     assert sorted_rows(audited, "file_name", "rows_accepted") == sorted(counted)
 
 
@@ -73,7 +79,9 @@ def test_nothing_is_written_when_one_delivery_is_missing(spark, tiny_data_dir, t
     assert not (tmp_path / "output").exists()
 
 
-def test_a_merge_survives_a_stop_and_counts_each_delivery_once(spark, awkward_dir, folder, monkeypatch):
+def test_a_merge_survives_a_stop_and_counts_each_delivery_once(
+    spark, awkward_dir, folder, monkeypatch
+):
     invoices = landed.invoices(spark, awkward_dir)
     newer, older = invoices.where("invoice_id > 20"), invoices.where("invoice_id <= 20")
     assert CostTables(spark, folder).merge("newer", newer)

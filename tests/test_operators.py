@@ -48,7 +48,8 @@ def test_prices_follow_segment_and_year_and_disposal_the_cutoff(spark):
         invoice(3, "2020-06-01", segment="Z", model_year=2018),
     ]
     master = vehicles.vehicle_master(frame(spark, schemas.INVOICES, records))
-    assert dict(rows_of(master, "vehicle_id", "purchase_price")) == {"1": 20800, "2": 38250, "3": 25000}
+    prices = dict(rows_of(master, "vehicle_id", "purchase_price"))
+    assert prices == {"1": 20800, "2": 38250, "3": 25000}
     assert sorted_rows(vehicles.disposals(master)) == [
         ("1", date(2021, 12, 31), 7280.0),
         ("3", date(2020, 6, 1), 8750.0),
@@ -64,7 +65,9 @@ def test_costs_follow_the_given_cost_model(spark):
         default_insurance=9.5,
         parking={"large": 3, "medium": 2, "small": 1},
     )
-    invoices = frame(spark, schemas.INVOICES, [invoice(1, "2021-01-05", segment="x", model_year=2018)])
+    invoices = frame(
+        spark, schemas.INVOICES, [invoice(1, "2021-01-05", segment="x", model_year=2018)]
+    )
     ownership = costs.ownership_cost_from_invoices(invoices, model)
     assert rows_of(ownership, *schemas.COST_PARTS, "total_cost") == [(500.02, 9.5, 100, 2, 611.52)]
 
@@ -102,7 +105,8 @@ def test_a_city_without_benchmarked_segments_has_costs_but_no_profit_and_comes_l
     assert rows_of(profit.segment_profitability(detail)) == [
         ("C", 1, 1, 270.83, 100.0, 700.83, 600.0, -100.83, -0.168, True)
     ]
-    assert rows_of(profit.city_profitability(detail), "city_id", "avg_total_cost", "avg_est_profit") == [
+    by_city = profit.city_profitability(detail)
+    assert rows_of(by_city, "city_id", "avg_total_cost", "avg_est_profit") == [
         (2, 700.83, -100.83),
         (1, 1210.0, None),
     ]
@@ -140,9 +144,13 @@ def test_price_factors_skip_the_flags_that_listings_lack(spark):
 
 
 def test_features_of_one_vehicle(spark):
-    months = frame(spark, PANEL, [("1", "2021-09", 100.0), ("1", "2021-10", 200.0), ("1", "2022-04", 300.0)])
+    months = frame(
+        spark, PANEL, [("1", "2021-09", 100.0), ("1", "2021-10", 200.0), ("1", "2022-04", 300.0)]
+    )
     assert rows_of(activity.rfm_features(months)) == [("1", 3, 600, 200, 300, 100, 2, 10, 0.3)]
-    assert rows_of(activity.trend_features(months)) == [("1", 1, 300, 1, 300, 1, 100, 2, 500, 4.96, 1.5)]
+    assert rows_of(activity.trend_features(months)) == [
+        ("1", 1, 300, 1, 300, 1, 100, 2, 500, 4.96, 1.5)
+    ]
 
 
 def test_only_the_outcome_window_decides_churn(spark):
@@ -153,7 +161,8 @@ def test_only_the_outcome_window_decides_churn(spark):
         return dict(rows_of(activity.labelled_features(months, windows), "vehicle_id", "churned"))
 
     assert labels(Windows()) == {"late": 1, "stays": 0}
-    assert labels(Windows("2022-01", "2022-12", "2023-03", "2023-04")) == {"late": 0, "stays": 1, "new": 1}
+    later = Windows("2022-01", "2022-12", "2023-03", "2023-04")
+    assert labels(later) == {"late": 0, "stays": 1, "new": 1}
 
 
 @pytest.mark.parametrize("bins, scores", [(4, [1, 1, 2, 3, 4, 4]), (2, [1, 1, 1, 2, 2, 2])])

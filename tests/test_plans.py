@@ -52,7 +52,9 @@ def test_a_table_without_values_has_no_quantiles(spark):
 
 def test_positions_run_on_across_slices_and_restart_per_group(spark, as_if_large):
     draw = random.Random(3)
-    records = [(draw.choice(["hot"] * 8 + ["rare", None]), draw.randint(0, 2), n) for n in range(2000)]
+    records = [
+        (draw.choice(["hot"] * 8 + ["rare", None]), draw.randint(0, 2), n) for n in range(2000)
+    ]
     rows = frame(spark, "g string, v bigint, id bigint", records)
     numbered = with_position(rows, [F.desc("v"), "id"], by=["g"])
 

@@ -38,7 +38,9 @@ def updates(tables):
 
 
 def solve(train, alpha=1.0):
-    return by_hand.ridge(by_hand.encode(train, train, NUMERIC, pricing.CATEGORIES), train[PRICE], alpha)
+    return by_hand.ridge(
+        by_hand.encode(train, train, NUMERIC, pricing.CATEGORIES), train[PRICE], alpha
+    )
 
 
 def predict(train, rows):
@@ -54,12 +56,15 @@ def held_out_predictions(cleaned):
 
 def test_held_out_predictions_come_from_the_training_rows(spark, tables, cleaned):
     expected = held_out_predictions(cleaned)
-    result = to_pandas(prices.price_model_training(spark, tables)).set_index("listing_id").sort_index()
+    predictions = prices.price_model_training(spark, tables)
+    result = to_pandas(predictions).set_index("listing_id").sort_index()
     assert len(result) == math.ceil(len(cleaned) / 5)
     assert list(result.index) == list(expected.index)
     for name, model in (("baseline", "Baseline"), ("model", "Ridge")):
         np.testing.assert_allclose(result[f"y_pred_{name}"], expected[model], atol=1e-7)
-        np.testing.assert_allclose(result[f"error_{name}"], expected[PRICE] - expected[model], atol=1e-7)
+        np.testing.assert_allclose(
+            result[f"error_{name}"], expected[PRICE] - expected[model], atol=1e-7
+        )
 
 
 def test_the_comparison_follows_from_those_predictions(spark, tables, cleaned):
@@ -118,7 +123,9 @@ def test_alpha_weighs_the_penalty_and_the_model_can_be_stored(spark, folder):
     records = [listing(n, 40.0 + n * n, engine_power=50.0 + n, fuel="ab"[n % 2]) for n in range(15)]
     rows = plausible_listings(frame(spark, schemas.LISTINGS, records))
     model = pricing.fit_price_model(rows, alpha=25.0)
-    assert [*model.coefficients, model.intercept] == pytest.approx(list(solve(to_pandas(rows), 25.0)), abs=1e-8)
+    assert [*model.coefficients, model.intercept] == pytest.approx(
+        list(solve(to_pandas(rows), 25.0)), abs=1e-8
+    )
     model.save(spark, f"{folder}/model.json")
     assert LinearModel.load(spark, f"{folder}/model.json") == model
 

@@ -20,7 +20,7 @@ from fleetwright.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, land, run_sql
 
 SQL = {
     loading.refresh_curated_tables: loading_sql.LOAD_REPORT,
@@ -94,3 +94,9 @@ def test_on_sample_tables(spark, data_dir, query):
 @every_query
 def test_on_awkward_rows_with_the_plans_of_large_tables(spark, as_if_large, awkward_dir, query):
     assert_same_rows(query(spark, awkward_dir), run_sql(SQL[query], awkward_dir))
+
+
+@every_query
+def test_on_empty_tables(spark, tmp_path, query):
+    empty_dir = land(tmp_path)
+    assert_same_rows(query(spark, empty_dir), run_sql(SQL[query], empty_dir))

@@ -13,9 +13,12 @@ from tests.support import frame, rows_of, sorted_rows
 SCORED = "vehicle_id string, churned int, score double"
 
 
-@pytest.mark.parametrize("count, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7)])
+@pytest.mark.parametrize(
+    "count, share, held_out", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7)]
+)
 def test_the_test_part_is_the_share_rounded_up(spark, count, share, held_out):
-    assert splits.held_out_rows(splits.holdout_split(spark.range(count), "id", share)).count() == held_out
+    split = splits.holdout_split(spark.range(count), "id", share)
+    assert splits.held_out_rows(split).count() == held_out
 
 
 def test_the_draw_follows_the_seed_and_not_the_layout_or_the_ids(spark, as_if_large):
@@ -34,7 +37,8 @@ def test_copies_of_a_key_fall_on_one_side(spark):
 
 
 @pytest.mark.parametrize(
-    "count, positives, places", [(11, 4, {0: 2, 1: 1}), (503, 251, {0: 51, 1: 50}), (20, 1, {0: 4}), (5, 5, {1: 1})]
+    "count, positives, places",
+    [(11, 4, {0: 2, 1: 1}), (503, 251, {0: 51, 1: 50}), (20, 1, {0: 4}), (5, 5, {1: 1})],
 )
 def test_labels_get_their_share_of_test_places(spark, count, positives, places):
     rows = spark.range(count).withColumn("label", (F.col("id") < positives).cast("int"))
@@ -67,12 +71,14 @@ def test_classification_measures(spark):
 def test_auc_per_group_equals_counting_pairs(spark, as_if_large):
     draw = random.Random(8)
     records = [
-        (draw.choice("aaab"), draw.randint(0, 1), draw.choice([0.5, draw.random()])) for _ in range(1500)
+        (draw.choice("aaab"), draw.randint(0, 1), draw.choice([0.5, draw.random()]))
+        for _ in range(1500)
     ]
     rows = frame(spark, "model string, churned int, score double", records)
     result = evaluation.classification_metrics(rows, "score", "churned", by=["model"], places=None)
     expected = {
-        model: by_hand.auc(own.churned, own.score) for model, own in by_hand.to_pandas(rows).groupby("model")
+        model: by_hand.auc(own.churned, own.score)
+        for model, own in by_hand.to_pandas(rows).groupby("model")
     }
     assert dict(rows_of(result, "model", "auc")) == pytest.approx(expected, abs=1e-12)
 

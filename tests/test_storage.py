@@ -32,7 +32,9 @@ def test_any_text_and_amount_reads_back_unchanged(spark, folder, kind):
     pieces = ["", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "é🚗", "null"]
     texts = [None, "x" * 50_000, *sorted({"".join(p) for p in itertools.product(pieces, repeat=3)})]
     schema = {"text": "string", "id": "bigint", "amount": "double", "again": "string"}
-    records = [(text, n, n / 7 * 10 ** (n % 40 - 20) if n else None, text) for n, text in enumerate(texts)]
+    records = [
+        (text, n, n / 7 * 10 ** (n % 40 - 20) if n else None, text) for n, text in enumerate(texts)
+    ]
     dataset = kind("texts", schema)
     dataset.write(frame(spark, schema, records[:5]), folder)
     stored = dataset.publish(frame(spark, schema, records).repartition(3), folder)
@@ -51,8 +53,12 @@ def test_a_missing_or_half_written_dataset_is_not_read(spark, folder):
 
 
 def test_a_table_without_its_declared_columns_is_refused(spark, folder):
-    frame(spark, "rental_id string", [("1",)]).write.parquet(landed.table_path(folder, landed.RENTALS))
-    with pytest.raises(ValueError, match="rental_id should be bigint but is string.*car_id.*missing"):
+    frame(spark, "rental_id string", [("1",)]).write.parquet(
+        landed.table_path(folder, landed.RENTALS)
+    )
+    with pytest.raises(
+        ValueError, match="rental_id should be bigint but is string.*car_id.*missing"
+    ):
         landed.rentals(spark, folder)
     with pytest.raises(FileNotFoundError):
         landed.read_checked(spark, f"{folder}/gone", schemas.RENTALS)
@@ -73,7 +79,9 @@ def test_a_keyed_table_behaves_like_a_dictionary_through_compactions(spark, fold
     draw, contents, history = random.Random(6), {}, []
     assert table.latest_version() == -1 and table.read().isEmpty()
     for version in range(8):
-        changes = {key: draw.choice([f"v{version}", None, "drop"]) for key in draw.sample(range(12), 6)}
+        changes = {
+            key: draw.choice([f"v{version}", None, "drop"]) for key in draw.sample(range(12), 6)
+        }
         table.upsert(version, frame(spark, PAIRS, changes.items()), delete=F.col("text") == "drop")
         contents = {key: text for key, text in {**contents, **changes}.items() if text != "drop"}
         history.append(sorted(contents.items()))

@@ -125,7 +125,9 @@ def test_streamed_workbooks_equal_the_batch_ingest(spark, data_dir):
 def test_a_replay_brings_every_row_once_in_several_batches(spark, tiny_data_dir, tmp_path, files):
     path, rows = str(tmp_path / "table"), landed.invoices(spark, tiny_data_dir)
     rows.repartition(files).write.parquet(path)
-    live = Sink(str(tmp_path / "output")).append(replay(spark, path, schemas.INVOICES, "received_at"))
+    live = Sink(str(tmp_path / "output")).append(
+        replay(spark, path, schemas.INVOICES, "received_at")
+    )
     assert live.drained().exceptAll(rows).isEmpty()
     batches = [progress.numInputRows for progress in live.query.recentProgress]
     assert len(batches) == 3 and sum(batches) == rows.count()

@@ -47,7 +47,9 @@ def test_records_survive_a_trip_through_files_with_shuffled_columns(spark, tmp_p
 def test_whole_numbers(spark):
     cells = [12.0, "12", "-3.00", Raw("><v>1.2E1</v>"), 2**63 - 1]
     assert column_from(spark, "carid", cells) == [12, 12, -3, 12, 2**63 - 1]
-    junk = [12.5, "1e3", "12d", "1,200", "?", 2**63, Raw("><v>1E999</v>"), Raw('t="b"><v>1</v>'), ERROR]
+    junk = [
+        12.5, "1e3", "12d", "1,200", "?", 2**63, Raw("><v>1E999</v>"), Raw('t="b"><v>1</v>'), ERROR
+    ]
     assert column_from(spark, "carid", junk) == [None] * len(junk)
 
 
@@ -58,7 +60,9 @@ def test_amounts(spark):
 
 
 def test_dates(spark):
-    cells = [44197, 44197.5, 44227.999999, "2021-09-26 02:30:00", Raw('t="d"><v>2021-03-04T05:06:07</v>')]
+    cells = [
+        44197, 44197.5, 44227.999999, "2021-09-26 02:30:00", Raw('t="d"><v>2021-03-04T05:06:07</v>')
+    ]
     assert list(map(str, column_from(spark, "invoice_date", cells))) == [
         "2021-01-01 00:00:00",
         "2021-01-01 12:00:00",
@@ -66,7 +70,9 @@ def test_dates(spark):
         "2021-09-26 02:30:00",
         "2021-03-04 05:06:07",
     ]
-    junk = ["2021", "44197", "2021-02-30", "2021-1-1", "2021-01-01 24:00:00", "0000-01-01", 1e30, ERROR]
+    junk = [
+        "2021", "44197", "2021-02-30", "2021-1-1", "2021-01-01 24:00:00", "0000-01-01", 1e30, ERROR
+    ]
     junk.append(Raw('t="d"><v>soon</v>'))
     assert column_from(spark, "invoice_date", junk) == [None] * len(junk)
 

@@ -46,10 +46,12 @@ def workbook(rows, shared=(), draft=()):
         f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{target}"/>'
         for name, (kind, target) in links.items()
     )
-    tabs = '<sheet name="Data" sheetId="2" r:id="data"/><sheet name="Draft" sheetId="1" r:id="draft"/>'
+    tabs = '<sheet name="Data" sheetId="2" r:id="data"/>'
+    tabs += '<sheet name="Draft" sheetId="1" r:id="draft"/>'
+    spaces = f'xmlns="{_MAIN}" xmlns:r="{_LINKS}"'
     items = "".join(f"<si>{item}</si>" for item in shared)
     parts = {
-        "workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "workbook.xml": f"<workbook {spaces}><sheets>{tabs}</sheets></workbook>",
         "_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}">{link_xml}</Relationships>',
         "worksheets/sheet1.xml": sheet_xml(draft),
         "worksheets/sheet2.xml": rows if isinstance(rows, str) else sheet_xml(rows),
