@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from fleetwright.jobs import curated, economics, ingest, risk
 from fleetwright.jobs.ingest import Deliveries
-from fleetwright.plans.scratch import materialize
 from fleetwright.plans.summaries import stacked
 from fleetwright.settings import Settings
 from fleetwright.sources import filesystem, landed
@@ -123,7 +122,7 @@ class Analysis:
     def listings(self) -> DataFrame:
         """The source's listings, for the price jobs: the curated ones have no equipment flags."""
         if isinstance(self.source, Deliveries):
-            return materialize(ingest.read_listings(self.spark, self.source.listings, self.folder))
+            return ingest.read_listings(self.spark, self.source.listings, self.folder)
         return landed.listings(self.spark, self.source)
 
     def run(self, only: str | None = None, afresh: bool = False) -> DataFrame:

@@ -140,13 +140,17 @@ def profitability_review(
     ownership = costs.ownership_cost(months, curated.VEHICLE_ASSET.read(spark, folder))
     benchmark = curated.RENT_BENCHMARK.read(spark, folder)
     (cap,) = profit.maintenance_caps(months, scenario.cap_quantile)
-    detail = materialize(profit.estimate_profit(ownership, benchmark, cap, scenario.utilisation))
-    run_together(
+    detail = profit.estimate_profit(ownership, benchmark, cap, scenario.utilisation)
+    totals, _ = run_together(
         spark,
+        lambda: materialize(profit.profit_totals(detail)),
         lambda: PROFIT_DETAIL.write(detail, folder),
-        lambda: SEGMENT_PROFITABILITY.write(profit.segment_profitability(detail), folder),
-        lambda: CITY_PROFITABILITY.write(profit.city_profitability(detail), folder),
-        lambda: COST_BREAKDOWN.write(profit.segment_cost_breakdown(detail), folder),
+    )
+    run_together(
+        spark,
+        lambda: SEGMENT_PROFITABILITY.write(profit.segment_profitability(totals), folder),
+        lambda: CITY_PROFITABILITY.write(profit.city_profitability(totals), folder),
+        lambda: COST_BREAKDOWN.write(profit.segment_cost_breakdown(totals), folder),
     )
     log.info("monthly maintenance is capped at %s", cap)
     return SEGMENT_PROFITABILITY.read(spark, folder)

@@ -115,6 +115,6 @@ def read_listings(spark: SparkSession, delivery: str, folder: str) -> DataFrame:
     stands in only when the delivery is gone, not when it is empty or broken.
     """
     if filesystem.exists(spark, delivery):
-        parsed = listing_csv.parse_listing_files(read_files(spark, delivery))
+        parsed = listing_csv.parse_listing_files(read_files(spark, delivery)).materialized()
         return parsed.accepted(FLAGS_DELIVERED).drop("file_name").withColumn("source", F.lit("csv"))
     return curated.LISTING_TABLE.read(spark, folder).withColumn("source", F.lit("table"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.costs import residual_value
@@ -24,7 +24,7 @@ from fleetwright.plans.lookup import lookup
 from fleetwright.plans.ordering import with_position, with_rank_bin
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import materialize
-from fleetwright.plans.summaries import stacked
+from fleetwright.plans.summaries import across_summary, stacked
 from fleetwright.settings import CostModel, Training
 
 # A candidate is a feature set and a kind of model. Ties go to the earlier one.
@@ -96,7 +96,7 @@ def compare_candidates(scores: DataFrame, split: DataFrame) -> DataFrame:
     """Each candidate's test measures, which is best, and the AUC that the trend features add."""
     measures = classification_metrics(scores, PROBABILITY, "churned", by=CANDIDATE_COLUMNS)
     with_trend, without = (
-        F.max(F.when(F.col("feature_set") == name, F.col("auc"))).over(Window.partitionBy())
+        across_summary(F.max(F.when(F.col("feature_set") == name, F.col("auc"))))
         for name in (RFM_PLUS_TREND, RFM_ONLY)
     )
     return lookup(measures, split_summary(split), on=[]).select(
@@ -104,7 +104,7 @@ def compare_candidates(scores: DataFrame, split: DataFrame) -> DataFrame:
         "train_vehicles",
         "test_vehicles",
         *QUALITY_MEASURES,
-        (F.row_number().over(Window.orderBy(*best_first())) == 1).alias("is_best"),
+        (across_summary(F.row_number(), *best_first()) == 1).alias("is_best"),
         denoised(with_trend - without).alias("trend_gain"),
     )
 

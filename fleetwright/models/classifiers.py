@@ -13,7 +13,7 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +28,11 @@ PROBABILITY = "churn_probability"
 
 # MLlib grows a forest level by level, with a serial step between levels. Several smaller forests
 # grown side by side fill those gaps, and their trees are as independent as those of one forest.
-TREES_PER_GROVE = 30
+TREES_PER_GROVE = 75
 
 # Every task must be able to hold the forest. A tree has a leaf per so many training rows, so from
 # this many leaves on, the leaves grow instead of the tree. All rows are still used.
-MAX_LEAVES_PER_TREE = 4096
+MAX_LEAVES_PER_TREE = 1024
 
 # The deepest tree that MLlib can grow.
 _MAX_DEPTH = 30
@@ -77,7 +77,10 @@ class TreeClassifier:
     ensembles: Sequence[tuple[ProbabilisticClassificationModel, float]]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        scored = self.encoder.with_vector(rows).withColumn(PROBABILITY, F.lit(0.0))
+        # A tree looks up one input per node, which in a sparse vector would be a search.
+        dense = array_to_vector(vector_to_array(F.col("features")))
+        encoded = self.encoder.with_vector(rows)
+        scored = encoded.withColumns({"features": dense, PROBABILITY: F.lit(0.0)})
         for ensemble, share in self.ensembles:
             summed = F.col(PROBABILITY) + vector_to_array(F.col("_probability"))[1] * share
             scored = ensemble.transform(scored).withColumn(PROBABILITY, summed).drop("_probability")

@@ -64,21 +64,18 @@ def with_tiers_and_clusters(
 
 
 def _best_centres(points: DataFrame, encoder: Encoder, settings: Segmentation) -> Centres:
-    vectors = training_vectors(points, encoder, "vehicle_id").persist()
+    vectors = training_vectors(points, encoder, "vehicle_id")
 
     def run(start: int) -> tuple[float, Centres]:
         seed = independent_seed(settings.seed, start)
-        model = KMeans(k=settings.clusters, seed=seed, maxIter=300, tol=1e-3).fit(vectors)
+        kmeans = KMeans(k=settings.clusters, seed=seed, maxIter=300, tol=1e-3, solver="block")
+        model = kmeans.fit(vectors)
         # Starts that reach the same solution may differ in the last bits of its cost.
         cost = float(f"{model.summary.trainingCost:.9g}")
         return cost, sorted(centre.tolist() for centre in model.clusterCenters())
 
-    try:
-        starts = [partial(run, start) for start in range(settings.starts)]
-        results = run_together(points.sparkSession, *starts)
-    finally:
-        vectors.unpersist()
-    return min(results, key=lambda result: result[0])[1]
+    starts = [partial(run, start) for start in range(settings.starts)]
+    return min(run_together(points.sparkSession, *starts), key=lambda result: result[0])[1]
 
 
 def _nearest(centres: Centres) -> Column:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import finite, ratio, rounded, rounded_mean
 from fleetwright.plans.ordering import with_rank_bin, with_running_totals
-from fleetwright.plans.summaries import named, summary_rows
+from fleetwright.plans.summaries import across_summary, named, summary_rows
 
 
 def regression_metrics(rows: DataFrame, actual: str, predictions: Mapping[str, str]) -> DataFrame:
@@ -138,9 +138,9 @@ def decile_lift(rows: DataFrame, score: str, label: str, key: str = "vehicle_id"
         )
         .withColumn("churn_rate", ratio("churned", "vehicles", 3))
     )
-    everyone = F.sum("vehicles").over(Window.partitionBy())
-    leavers = F.sum("churned").over(Window.partitionBy())
-    leavers_so_far = F.sum("churned").over(Window.orderBy("decile"))
+    everyone = across_summary(F.sum("vehicles"))
+    leavers = across_summary(F.sum("churned"))
+    leavers_so_far = across_summary(F.sum("churned"), "decile")
     # The lift comes from the rounded rate, so that a reader can check it against that.
     derived = {
         "lift": ratio(F.col("churn_rate").cast("decimal(4,3)") * everyone, leavers, 2),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import rounded
@@ -14,6 +14,7 @@ from fleetwright.plans.ordering import top_ranked, with_position
 from fleetwright.plans.parallel import task_count
 from fleetwright.plans.sampling import draw
 from fleetwright.plans.scratch import materialize
+from fleetwright.plans.summaries import across_summary
 
 
 def shuffled_variants(
@@ -32,15 +33,17 @@ def shuffled_variants(
     # The rows multiply and get scored after the join below, so its partitions are sized for that.
     numbered = numbered.repartition(task_count(stored, growth=repeats * len(columns)), "position")
     own = numbered.where(repeat == 0).select("position", "churned", *columns)
-    donors = numbered.select("position", repeat, F.struct(*columns).alias("donor"))
+    donated = [F.col(name).alias(f"donated_{name}") for name in columns]
+    paired = numbered.select("position", repeat, *donated).join(own, "position")
 
-    feature = F.col("feature")
-    each_feature = F.explode_outer(F.when(repeat > 0, F.lit(list(columns))))
-    variants = donors.join(own, "position").withColumn("feature", each_feature)
+    swapped = F.col("swapped")
+    each_column = F.when(repeat > 0, F.sequence(F.lit(0), F.lit(len(columns) - 1)))
     inputs = [
-        F.when(feature == name, F.col("donor")[name]).otherwise(F.col(name)).alias(name)
-        for name in columns
+        F.when(swapped == at, F.col(f"donated_{name}")).otherwise(F.col(name)).alias(name)
+        for at, name in enumerate(columns)
     ]
+    feature = F.get(F.lit(list(columns)), swapped).alias("feature")
+    variants = paired.withColumn("swapped", F.explode_outer(each_column))
     return variants.select(feature, repeat, "churned", *inputs)
 
 
@@ -57,7 +60,7 @@ def permutation_importance(
         scored, PROBABILITY, "churned", by=["feature", "repeat"], places=None
     )
     shuffled = F.col("repeat") > 0
-    intact = F.max(F.when(~shuffled, F.col("auc"))).over(Window.partitionBy())
+    intact = across_summary(F.max(F.when(~shuffled, F.col("auc"))))
     losses = (
         aucs.withColumn("loss", intact - F.col("auc"))
         .where(shuffled)

@@ -5,7 +5,7 @@ The ridge model has to beat the rule that a pricing desk would use: the median o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import denoised
@@ -19,6 +19,7 @@ from fleetwright.plans.lookup import lookup
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.quantiles import medians, quantile_values, quantiles
 from fleetwright.plans.scratch import materialize
+from fleetwright.plans.summaries import across_summary
 from fleetwright.schemas import PRICE
 from fleetwright.settings import Training
 
@@ -93,7 +94,7 @@ def compare_models(predictions: DataFrame) -> DataFrame:
     columns = {BASELINE: "y_pred_baseline", RIDGE: "y_pred_model"}
     metrics = regression_metrics(predictions, "y_true", columns)
     mape = F.col("mape_pct")
-    baseline = F.max(F.when(F.col("model") == BASELINE, mape)).over(Window.partitionBy())
+    baseline = across_summary(F.max(F.when(F.col("model") == BASELINE, mape)))
     drop = denoised(baseline - mape)
     return metrics.withColumnRenamed("listings", "test_listings").withColumns(
         {"mape_drop": drop, "mape_drop_pct": F.try_divide(drop * 100, baseline)}

@@ -6,14 +6,15 @@ it is defined by the last invoice, as recency is, so using it would leak the lab
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import cents, ratio, rounded_amount, rounded_mean, rounded_stddev
-from fleetwright.functions.months import month_index
+from fleetwright.functions.months import parse_month
+from fleetwright.operators.costs import months_between
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.quantiles import quantiles
-from fleetwright.plans.summaries import summary_rows
+from fleetwright.plans.summaries import across_summary, summary_rows
 from fleetwright.settings import Windows
 
 MEASURES = ("recency_months", "frequency", "monetary")
@@ -21,28 +22,28 @@ ATTRIBUTES = ("segment", "model_year", "city_id", "purchase_price", "fuel_type",
 TREND_SPANS = ("last3m", "last6m", "early9m", "late9m")
 
 
-def _observed(windows: Windows) -> Column:
-    return F.col("month").between(windows.observe_start, windows.observe_end)
+def _observed() -> Column:
+    return F.col("months_before_anchor") >= 0
 
 
-def _in_outcome(windows: Windows) -> Column:
-    return F.col("month").between(windows.outcome_start, windows.outcome_end)
-
-
-def _with_age(months: DataFrame, windows: Windows) -> DataFrame:
-    indexed = months.withColumn("month_idx", month_index("month"))
-    return indexed.withColumn("months_before_anchor", windows.anchor - F.col("month_idx"))
+def _in_windows(months: DataFrame, windows: Windows, with_outcome: bool) -> DataFrame:
+    """The panel's rows in the observation window, and if wanted in the outcome window."""
+    last = windows.outcome_end if with_outcome else windows.observe_end
+    index = F.col("month_idx")
+    panel = months_between(months, windows.observe_start, last)
+    aged = panel.withColumn("months_before_anchor", windows.anchor - index)
+    return aged.where(_observed() | (index >= parse_month(windows.outcome_start)))
 
 
 def monthly_activity(
     months: DataFrame, vehicles: DataFrame, windows: Windows = Windows()
 ) -> DataFrame:
     """The vehicle-months of both windows, each with its period and its vehicle's attributes."""
-    panel = _with_age(months.where(_observed(windows) | _in_outcome(windows)), windows)
+    panel = _in_windows(months, windows, with_outcome=True)
     return panel.join(vehicles, "vehicle_id").select(
         "vehicle_id",
         "month",
-        F.when(_observed(windows), "observe").otherwise("outcome").alias("period"),
+        F.when(_observed(), "observe").otherwise("outcome").alias("period"),
         "month_idx",
         "months_before_anchor",
         "maintenance",
@@ -50,14 +51,13 @@ def monthly_activity(
     )
 
 
-def _summarise(months: DataFrame, windows: Windows) -> DataFrame:
+def _summarise(months: DataFrame) -> DataFrame:
     """One pass gives the counts and sums behind every feature; Spark prunes the unused ones."""
-    observed = _observed(windows)
-    panel = _with_age(months, windows).select(
+    observed = _observed()
+    panel = months.select(
         "vehicle_id",
         F.when(observed, F.col("months_before_anchor").cast("long")).alias("age"),
         F.when(observed, F.col("maintenance")).alias("amount"),
-        _in_outcome(windows).alias("in_outcome"),
     )
     age, spend = F.col("age"), cents("amount")
     by_span = []
@@ -73,7 +73,7 @@ def _summarise(months: DataFrame, windows: Windows) -> DataFrame:
         F.zeroifnull(rounded_stddev("amount")).alias("std_maintenance"),
         F.min(age).alias("recency_months"),
         (F.max(age) + 1).alias("tenure_months"),
-        (~F.bool_or("in_outcome")).cast("int").alias("churned"),
+        F.bool_and(age.isNotNull()).cast("int").alias("churned"),
         *by_span,
     )
     return totals.where(F.col("frequency") > 0)
@@ -108,19 +108,19 @@ def _trend_columns() -> list[Column | str]:
 
 def rfm_features(months: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """How recently, how often and how dearly each observed vehicle was serviced."""
-    totals = _summarise(months.where(_observed(windows)), windows)
+    totals = _summarise(_in_windows(months, windows, with_outcome=False))
     return totals.select("vehicle_id", *_rfm_columns())
 
 
 def trend_features(months: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Each observed vehicle's recent activity, and its last nine months against the rest."""
-    totals = _summarise(months.where(_observed(windows)), windows)
+    totals = _summarise(_in_windows(months, windows, with_outcome=False))
     return totals.select("vehicle_id", *_trend_columns())
 
 
 def labelled_features(months: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """All behavioural features and ``churned``, from one aggregation of the panel."""
-    totals = _summarise(months.where(_observed(windows) | _in_outcome(windows)), windows)
+    totals = _summarise(_in_windows(months, windows, with_outcome=True))
     return totals.select("vehicle_id", *_rfm_columns(), *_trend_columns(), "churned")
 
 
@@ -147,7 +147,7 @@ def behaviour_means(places: int) -> list[Column]:
 def rfm_by_churn(features: DataFrame) -> DataFrame:
     """How many vehicles left and stayed, and how the two groups behaved before."""
     groups = features.groupBy("churned").agg(F.count("*").alias("vehicle_cnt"), *behaviour_means(2))
-    share = F.col("vehicle_cnt") / F.sum("vehicle_cnt").over(Window.partitionBy())
+    share = F.col("vehicle_cnt") / across_summary(F.sum("vehicle_cnt"))
     return groups.select("churned", "vehicle_cnt", share.alias("cohort_share"), *groups.columns[2:])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright import schemas
@@ -11,7 +11,7 @@ from fleetwright.functions.exact import finite, ratio, rounded_mean
 from fleetwright.functions.months import month_label, month_of
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.scratch import materialize
-from fleetwright.plans.summaries import named
+from fleetwright.plans.summaries import across_summary, named
 from fleetwright.settings import CostModel
 
 
@@ -32,8 +32,8 @@ def assign_tiers(counts: DataFrame, model: CostModel = CostModel()) -> DataFrame
     sizes = counts.groupBy(size).agg(F.count("*").alias("cities"))
     ranked = sizes.select(
         size,
-        F.sum("cities").over(Window.orderBy(size.desc())).alias("this_large"),
-        F.sum("cities").over(Window.partitionBy()).alias("all_cities"),
+        across_summary(F.sum("cities"), size.desc()).alias("this_large"),
+        across_summary(F.sum("cities")).alias("all_cities"),
     )
 
     def cut(parts: int) -> Column:

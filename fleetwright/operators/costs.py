@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from fleetwright import schemas
 from fleetwright.functions.costs import monthly_depreciation, monthly_insurance, monthly_parking
 from fleetwright.functions.exact import denoised, exact_sum, finite, rounded_mean
-from fleetwright.functions.months import month_label, month_of, month_start
+from fleetwright.functions.months import (
+    month_index,
+    month_label,
+    month_of,
+    month_start,
+    parse_month,
+)
 from fleetwright.operators.cities import parking_tiers
 from fleetwright.operators.vehicles import vehicle_asset
 from fleetwright.plans.lookup import lookup
@@ -19,12 +25,6 @@ SPEND_TYPE = "decimal(28,6)"
 OWNERSHIP_VIEW = "vehicle_monthly_tco"
 
 
-def invoices_in_months(invoices: DataFrame, first: int, last: int) -> DataFrame:
-    """Invoices dated in a range of month indexes, by a filter that reaches the file scan."""
-    date = F.col("invoice_date")
-    return invoices.where((date >= month_start(first)) & (date < month_start(last + 1)))
-
-
 def monthly_spend(invoices: DataFrame) -> DataFrame:
     """Per vehicle and month: ``invoice_cnt`` and the unrounded ``spend``, which both add up."""
     dated = invoices.where(F.isnotnull("carid") & F.isnotnull("invoice_date"))
@@ -35,6 +35,7 @@ def monthly_spend(invoices: DataFrame) -> DataFrame:
     return months.select(
         F.col("carid").cast("string").alias("vehicle_id"),
         month_label(F.col("month_idx")).alias("month"),
+        "month_idx",
         "invoice_cnt",
         "spend",
     )
@@ -42,12 +43,33 @@ def monthly_spend(invoices: DataFrame) -> DataFrame:
 
 def spend_as_maintenance() -> Column:
     """The ``spend`` column to the cent."""
-    return F.bround("spend", 2).cast("double")
+    return F.bround("spend", 2).cast("double").alias("maintenance")
 
 
 def monthly_maintenance(invoices: DataFrame) -> DataFrame:
     """The panel under all cost and activity analysis. Credit notes and repeated rows count."""
-    return monthly_spend(invoices).withColumn("maintenance", spend_as_maintenance()).drop("spend")
+    spend = monthly_spend(invoices)
+    return spend.select("vehicle_id", "month", "invoice_cnt", spend_as_maintenance())
+
+
+def maintenance_between(invoices: DataFrame, first: str, last: str) -> DataFrame:
+    """The panel for a range of months, with ``month_idx``. The range reaches the file scan."""
+    date = F.col("invoice_date")
+    start, end = month_start(parse_month(first)), month_start(parse_month(last) + 1)
+    spend = monthly_spend(invoices.where((date >= start) & (date < end)))
+    return spend.select("vehicle_id", "month", "month_idx", spend_as_maintenance())
+
+
+def months_between(panel: DataFrame, first: str, last: str) -> DataFrame:
+    """The rows of a panel in a range of months, with ``month_idx``.
+
+    A stored panel is filtered by its label, which prunes partitions. One that has the index is
+    filtered by that, or Spark would spell out the month of every single invoice to compare it.
+    """
+    if "month_idx" in panel.columns:
+        return panel.where(F.col("month_idx").between(parse_month(first), parse_month(last)))
+    within = panel.where(F.col("month").between(first, last))
+    return within.withColumn("month_idx", month_index("month"))
 
 
 def with_fixed_costs(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import rounded, rounded_amount, rounded_mean, rounded_stddev
@@ -15,7 +15,7 @@ from fleetwright.plans.lookup import lookup
 from fleetwright.plans.ordering import top_ranked, with_running_totals
 from fleetwright.plans.quantiles import medians, quantiles
 from fleetwright.plans.scratch import materialize
-from fleetwright.plans.summaries import named, summary_rows
+from fleetwright.plans.summaries import across_summary, named, summary_rows
 from fleetwright.schemas import PRICE
 
 FACTORS = ("car_type", "fuel", "mileage_bin")
@@ -58,7 +58,7 @@ def config_lift(cleaned: DataFrame) -> DataFrame:
     groups = quantiles(memberships.unpivot(PRICE, None, *key), PRICE, {"median": 0.5}, key, "count")
 
     median, is_all = F.col("median"), F.col("feature") == _ALL
-    overall_median = F.max(F.when(is_all, median)).over(Window.partitionBy())
+    overall_median = across_summary(F.max(F.when(is_all, median)))
     lifts = groups.select(
         *key,
         "count",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.exact import denoised, mean, ratio, rounded_mean, total
+from fleetwright.functions.exact import denoised, exact_sum, mean, ratio, total
 from fleetwright.functions.extremes import lowest
 from fleetwright.operators import costs
 from fleetwright.operators.cities import parking_tiers
@@ -26,6 +26,16 @@ from fleetwright.plans.scratch import materialize
 from fleetwright.plans.summaries import named
 from fleetwright.settings import CostModel, Market, Scenario
 
+_AMOUNTS = (
+    "depreciation",
+    "insurance",
+    "parking",
+    "maintenance_capped",
+    "total_cost_capped",
+    "est_monthly_revenue",
+    "est_monthly_profit",
+)
+
 
 def maintenance_caps(months: DataFrame, *cap_quantiles: float) -> list[float | None]:
     """Exact quantiles of monthly maintenance over all vehicle-months, None if there are none."""
@@ -101,15 +111,35 @@ class ProfitInputs:
         return estimate_profit(ownership, self.benchmark, cap, scenario.utilisation)
 
 
-def _means(**columns: str) -> list[Column]:
-    return [rounded_mean(column).alias(name) for name, column in columns.items()]
+def profit_totals(profit: DataFrame) -> DataFrame:
+    """Per segment and home city: vehicles, months, and the sum and count of every amount.
+
+    A vehicle has one segment and one home city, so all of these add up, the distinct vehicles
+    included. One pass over the months therefore serves the three summaries below.
+    """
+    sums = {f"{name}_sum": exact_sum(name) for name in _AMOUNTS}
+    counts = {f"{name}_count": F.count(name) for name in _AMOUNTS}
+    return profit.groupBy("segment", "city_id").agg(
+        distinct_vehicles(), F.count("*").alias("record_cnt"), *named(sums), *named(counts)
+    )
+
+
+def _added(name: str) -> Column:
+    return F.sum(name).alias(name)
+
+
+def _means(**amounts: str) -> list[Column]:
+    return [
+        ratio(F.sum(f"{amount}_sum"), F.sum(f"{amount}_count"), 2).alias(name)
+        for name, amount in amounts.items()
+    ]
 
 
-def _benchmarked(profit: DataFrame) -> DataFrame:
-    return profit.where(F.isnotnull("est_monthly_revenue"))
+def _benchmarked(totals: DataFrame) -> DataFrame:
+    return totals.where(F.col("est_monthly_revenue_count") > 0)
 
 
-def segment_profitability(profit: DataFrame) -> DataFrame:
+def segment_profitability(totals: DataFrame) -> DataFrame:
     """Mean cost, revenue and profit per active month of each benchmarked segment, worst first."""
     means = _means(
         avg_depreciation="depreciation",
@@ -118,8 +148,8 @@ def segment_profitability(profit: DataFrame) -> DataFrame:
         avg_est_revenue="est_monthly_revenue",
         avg_est_profit="est_monthly_profit",
     )
-    counts = [distinct_vehicles(), F.count("*").alias("record_cnt")]
-    segments = _benchmarked(profit).groupBy("segment").agg(*counts, *means)
+    counts = [_added("vehicle_cnt"), _added("record_cnt")]
+    segments = _benchmarked(totals).groupBy("segment").agg(*counts, *means)
     # The margin comes from the rounded means, so that a reader can check it against them.
     gain, revenue = (
         F.col(name).cast("decimal(20,2)") for name in ("avg_est_profit", "avg_est_revenue")
@@ -131,7 +161,7 @@ def segment_profitability(profit: DataFrame) -> DataFrame:
     return segments.withColumns(verdicts).orderBy(F.asc_nulls_last("avg_est_profit"), "segment")
 
 
-def city_profitability(profit: DataFrame) -> DataFrame:
+def city_profitability(totals: DataFrame) -> DataFrame:
     """Mean capped cost and profit by home city, worst first.
 
     Cost averages over all months, profit only over those of benchmarked segments.
@@ -141,12 +171,12 @@ def city_profitability(profit: DataFrame) -> DataFrame:
         avg_total_cost="total_cost_capped",
         avg_est_profit="est_monthly_profit",
     )
-    located = profit.where(F.isnotnull("city_id"))
-    cities = located.groupBy("city_id").agg(distinct_vehicles(), *means)
+    located = totals.where(F.isnotnull("city_id"))
+    cities = located.groupBy("city_id").agg(_added("vehicle_cnt"), *means)
     return cities.orderBy(F.asc_nulls_last("avg_est_profit"), "city_id")
 
 
-def segment_cost_breakdown(profit: DataFrame) -> DataFrame:
+def segment_cost_breakdown(totals: DataFrame) -> DataFrame:
     """Each benchmarked segment's mean monthly cost by kind; insurance and parking are "other"."""
     means = _means(
         avg_depreciation="depreciation",
@@ -155,7 +185,7 @@ def segment_cost_breakdown(profit: DataFrame) -> DataFrame:
         avg_parking="parking",
     )
     other = denoised(F.col("avg_insurance") + F.col("avg_parking"))
-    segments = _benchmarked(profit).groupBy("segment").agg(*means)
+    segments = _benchmarked(totals).groupBy("segment").agg(*means)
     return segments.withColumn("avg_other", other).orderBy("segment")
 
 
@@ -190,7 +220,8 @@ def vehicle_cost_audit(profit: DataFrame) -> DataFrame:
 
     A high maximum beside a low median is a one-off repair; a high median is a chronic case.
     """
-    weakest = overall(segment_profitability(profit), lowest("avg_est_profit", "segment")["segment"])
+    segments = segment_profitability(profit_totals(profit))
+    weakest = overall(segments, lowest("avg_est_profit", "segment")["segment"])
     maintenance = F.col("maintenance")
     # A vehicle has at most one row per calendar month, so the built-in median is safe here.
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwright.functions.exact import cents
 from fleetwright.functions.months import format_month, month_index, month_label, parse_month
 from fleetwright.operators.activity import MEASURES
+from fleetwright.operators.costs import months_between
 from fleetwright.operators.tiers import with_tiers
 from fleetwright.plans.scratch import materialize
 
@@ -24,9 +25,7 @@ def rolling_snapshots(
     first, last = parse_month(first_anchor), parse_month(last_anchor)
     if first > last:
         raise ValueError(f"anchor {first_anchor} lies after anchor {last_anchor}")
-    panel = months.where(
-        F.col("month").between(format_month(first - window_months + 1), last_anchor)
-    ).select("vehicle_id", month_index("month").alias("month_idx"), "maintenance")
+    panel = months_between(months, format_month(first - window_months + 1), last_anchor)
 
     month, anchor = F.col("month_idx"), F.col("anchor")
     seen_by = F.sequence(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.scratch import materialize
+from fleetwright.plans.summaries import across_summary
 
 
 def with_position(
@@ -96,4 +97,4 @@ def with_rank_bin(
 def top_ranked(rows: DataFrame, name: str, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of the order, numbered from 1 in column ``name``."""
     first = rows.orderBy(*order).limit(limit)
-    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    return first.withColumn(name, across_summary(F.row_number(), *order))

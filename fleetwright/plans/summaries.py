@@ -1,4 +1,4 @@
-"""Building small result tables."""
+"""Building and finishing small result tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwright.schemas import Schema, ddl
@@ -26,6 +26,15 @@ def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) ->
     return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
 
 
+def across_summary(function: Column, *order: Column | str) -> Column:
+    """A window function over all rows of a summary, running along ``order`` if one is given.
+
+    It runs in one task, so use it only where the number of rows is bounded whatever the data: the
+    deciles, the models, the top ten. For anything larger there is :mod:`.ordering`.
+    """
+    return function.over(Window.orderBy(*order) if order else Window.partitionBy())
+
+
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables with the same columns."""
     return reduce(DataFrame.unionByName, tables)

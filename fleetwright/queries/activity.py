@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetwright.jobs import monthly
 from fleetwright.operators import activity, snapshots, tiers, vehicles
 from fleetwright.plans.scratch import scratch_folder
-from fleetwright.queries.shared import WINDOWS, behaviour, panel, run_feature_job
+from fleetwright.queries.shared import (
+    WINDOWS,
+    behaviour,
+    behaviour_and_churn,
+    panel,
+    run_feature_job,
+)
 from fleetwright.sources import landed
 
 # The monthly refresh is backfilled from the end of the observation window to that of the outcome.
@@ -57,7 +63,7 @@ def rfm_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, typical behaviour and churn rate of each rule tier, highest churn first."""
-    return tiers.group_profile(tiers.with_tiers(behaviour(spark, data_dir)), "asset_tier")
+    return tiers.group_profile(tiers.with_tiers(behaviour_and_churn(spark, data_dir)), "asset_tier")
 
 
 def rolling_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from fleetwright.jobs import monthly, risk
 from fleetwright.models import churn, churn_inputs, classifiers, evaluation, importance, splits
 from fleetwright.models.classifiers import PROBABILITY, Classifier, TrainingSet
 from fleetwright.operators import activity, tiers, vehicles
-from fleetwright.plans.parallel import run_together
+from fleetwright.plans.parallel import run_together, spread
 from fleetwright.plans.scratch import materialize, scratch_folder
 from fleetwright.queries.shared import WINDOWS, panel, run_feature_job
 from fleetwright.sources import landed
@@ -131,14 +131,14 @@ def _probabilities(
 ) -> DataFrame:
     split = _split(spark, data_dir)
     classifier = fit(TrainingSet.of(splits.train_rows(split)))
-    return classifier.score(split).select("vehicle_id", "split", "churned", PROBABILITY)
+    return classifier.score(spread(split)).select("vehicle_id", "split", "churned", PROBABILITY)
 
 
 def _history(spark: SparkSession, data_dir: str, first_month: str) -> list[DataFrame]:
     master = vehicles.vehicle_asset(landed.invoices(spark, data_dir))
     return run_together(
         spark,
-        lambda: materialize(panel(spark, data_dir, first_month)),
+        lambda: materialize(panel(spark, data_dir, first_month).drop("month")),
         lambda: materialize(master.select("vehicle_id", *activity.ATTRIBUTES)),
     )
 

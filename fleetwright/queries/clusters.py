@@ -9,7 +9,7 @@ from fleetwright.models import clustering
 from fleetwright.operators import tiers
 from fleetwright.operators.activity import MEASURES
 from fleetwright.plans.scratch import scratch_folder
-from fleetwright.queries.shared import behaviour, run_feature_job
+from fleetwright.queries.shared import behaviour, behaviour_and_churn, run_feature_job
 
 
 def asset_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, typical behaviour and churn rate of each cluster, highest churn first."""
-    return tiers.group_profile(_clustered(spark, data_dir), "cluster")
+    clustered = clustering.with_clusters(behaviour_and_churn(spark, data_dir))
+    return tiers.group_profile(clustered, "cluster")
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def tier_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_cluster_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that each tier and cluster share, and how many of them left."""
-    vehicles = clustering.with_tiers_and_clusters(behaviour(spark, data_dir))
+    vehicles = clustering.with_tiers_and_clusters(behaviour_and_churn(spark, data_dir))
     return tiers.tier_cluster_agreement(vehicles)
 
 

@@ -28,4 +28,4 @@ def approx_city_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed vehicle's scores and tier, from ranks that are right to within 1%."""
-    return estimates.approx_tiers(behaviour(spark, data_dir).drop("churned"))
+    return estimates.approx_tiers(behaviour(spark, data_dir))

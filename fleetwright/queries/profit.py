@@ -35,25 +35,25 @@ def vehicle_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profit job's summary by segment, without storing its tables and exports."""
-    return profit.segment_profitability(vehicle_monthly_profit(spark, data_dir))
+    return profit.segment_profitability(_totals(spark, data_dir))
 
 
 def city_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean capped cost and profit per vehicle-month by home city, worst first."""
-    return profit.city_profitability(vehicle_monthly_profit(spark, data_dir))
+    return profit.city_profitability(_totals(spark, data_dir))
 
 
 def profit_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most and the least profitable segment and city, in one row."""
-    detail = materialize(vehicle_monthly_profit(spark, data_dir).drop("brand", "model"))
+    totals = materialize(_totals(spark, data_dir))
     return reports.profit_extremes(
-        profit.segment_profitability(detail), profit.city_profitability(detail)
+        profit.segment_profitability(totals), profit.city_profitability(totals)
     )
 
 
 def segment_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each benchmarked segment's mean monthly cost, by kind of cost."""
-    return profit.segment_cost_breakdown(vehicle_monthly_profit(spark, data_dir))
+    return profit.segment_cost_breakdown(_totals(spark, data_dir))
 
 
 def segment_city_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,10 @@ def _inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
     return ProfitInputs.from_raw(landed.invoices(spark, data_dir), landed.listings(spark, data_dir))
 
 
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profit.profit_totals(vehicle_monthly_profit(spark, data_dir))
+
+
 def _run_profit_job(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     def store_benchmark() -> None:
         benchmark = market.segment_rent_benchmark(landed.listings(spark, data_dir))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.functions.months import parse_month
 from fleetwright.jobs import curated, risk
 from fleetwright.operators import activity, costs
 from fleetwright.plans.scratch import materialize
@@ -21,14 +20,17 @@ def panel(
     last: str = WINDOWS.outcome_end,
 ) -> DataFrame:
     """Monthly maintenance in a range of months, reading only the invoices of that range."""
-    invoices = landed.invoices(spark, data_dir)
-    return costs.monthly_maintenance(
-        costs.invoices_in_months(invoices, parse_month(first), parse_month(last))
-    )
+    return costs.maintenance_between(landed.invoices(spark, data_dir), first, last)
 
 
 def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency, spend and churn label per vehicle, stored for repeated reading."""
+    """Recency, frequency and spend per vehicle, stored for repeated reading."""
+    features = activity.rfm_features(panel(spark, data_dir, last=WINDOWS.observe_end))
+    return materialize(features.select("vehicle_id", *activity.MEASURES))
+
+
+def behaviour_and_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`behaviour`, with the churn label, for which the outcome window is read too."""
     features = activity.labelled_features(panel(spark, data_dir))
     return materialize(features.select("vehicle_id", *activity.MEASURES, "churned"))
 

@@ -85,7 +85,7 @@ class ParsedFiles:
     schema: Schema
 
     def materialized(self) -> ParsedFiles:
-        """Parse now, once, so that several of the views below can be used."""
+        """Parse now, once. Otherwise each view below, and each filter on it, parses again."""
         return replace(self, rows=materialize(self.rows))
 
     def accepted(self, *extra_columns: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetwright import schemas
 from fleetwright.schemas import Schema
@@ -16,6 +17,13 @@ INVOICE_WORKBOOKS = "invoice_workbooks"
 RENTAL_WORKBOOKS = "rental_workbooks"
 LISTING_FILES = "listing_files"
 
+# The stored types that can stand in for a declared one without changing any value.
+_NARROWER_TYPES = {
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int"),
+    "timestamp_ntz": ("date",),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a landed table lies."""
@@ -38,7 +46,13 @@ def check_columns(rows: DataFrame, schema: Schema, origin: str) -> DataFrame:
 def read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a Parquet table. Imposing the schema instead would turn missing columns into nulls."""
     filesystem.require(spark, path)
-    return check_columns(spark.read.parquet(path), schema, path)
+    rows = spark.read.parquet(path)
+    widened = {
+        name: F.col(name).cast(schema[name])
+        for name, kind in rows.dtypes
+        if kind in _NARROWER_TYPES.get(schema.get(name), ())
+    }
+    return check_columns(rows.withColumns(widened), schema, path)
 
 
 def invoices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,22 +44,15 @@ def parse_listing_files(files: DataFrame) -> ParsedFiles:
     A record is rejected if its field count differs from the header's or its listing number is not
     whole, as in a repeated header. Flags that a file lacks are null.
     """
-    lines = _split_fields(_split_records(files))
-    fields, place = F.col("fields"), F.col("places")
-    texts = lines.withColumns(
-        {
-            name: _field_text(F.try_element_at(fields, F.nullifzero(place[at])))
-            for at, name in enumerate(_NAMED)
-        }
-    )
-    reason = F.when(F.size(fields) != F.col("width"), "field count differs from the header").when(
+    records = _split_fields(_split_records(files))
+    reason = F.when(~F.col("fits_header"), "field count differs from the header").when(
         F.isnull("listing_id"), "listing_id is not a whole number"
     )
     is_record = F.col("record_number") > 0
-    rows = texts.select(
+    rows = records.select(
         "file_name",
         "listing_id",
-        *[_typed(name).alias(name) for name in _NAMED],
+        *[_typed(F.col("texts")[at], name) for at, name in enumerate(_NAMED)],
         FLAGS_DELIVERED,
         F.when(is_record, record_outcome(reason)).otherwise(F.col("status")).alias("outcome"),
         F.when(is_record, reason).otherwise(F.col("problem")).alias("reason"),
@@ -102,11 +95,20 @@ def _split_records(files: DataFrame) -> DataFrame:
 
 
 def _split_fields(records: DataFrame) -> DataFrame:
-    """Add each record's ``fields`` and ``listing_id``."""
-    # A generator's output is computed once, whereas a plain column would be inlined, and so split
-    # again, in every filter that is pushed past it.
-    split = records.withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
-    return split.withColumn("listing_id", conversion.to_whole_number(_unquoted(F.col("fields")[0])))
+    """Add ``listing_id``, the ``texts`` of the named columns, and whether the width is right."""
+    fields = F.col("fields")
+
+    def text_at(place: Column) -> Column:
+        text = _unquoted(F.try_element_at(fields, F.when(place > 0, place)))
+        return F.when(text != "", text)
+
+    return records.withColumn("fields", _fields(F.col("record"))).withColumns(
+        {
+            "listing_id": conversion.to_whole_number(_unquoted(fields[0])),
+            "texts": F.transform("places", text_at),
+            "fits_header": F.size(fields) == F.col("width"),
+        }
+    )
 
 
 def _fields(record: Column) -> Column:
@@ -117,10 +119,6 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.regexp_replace(field, _QUOTING, "$1")).otherwise(field)
 
 
-def _field_text(field: Column) -> Column:
-    return F.nullif(_unquoted(field), F.lit(""))
-
-
-def _typed(name: str) -> Column:
+def _typed(text: Column, name: str) -> Column:
     convert = _CONVERTERS.get(schemas.LISTINGS[name])
-    return convert(F.col(name)) if convert else F.col(name)
+    return (convert(text) if convert else text).alias(name)

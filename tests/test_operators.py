@@ -101,11 +101,11 @@ def test_a_city_without_benchmarked_segments_has_costs_but_no_profit_and_comes_l
     inputs = profit.ProfitInputs.from_raw(
         frame(spark, schemas.INVOICES, records), frame(spark, schemas.LISTINGS, [listing(1, 40.0)])
     )
-    detail = inputs.monthly_profit(Scenario(utilisation=0.5))
-    assert rows_of(profit.segment_profitability(detail)) == [
+    totals = profit.profit_totals(inputs.monthly_profit(Scenario(utilisation=0.5)))
+    assert rows_of(profit.segment_profitability(totals)) == [
         ("C", 1, 1, 270.83, 100.0, 700.83, 600.0, -100.83, -0.168, True)
     ]
-    by_city = profit.city_profitability(detail)
+    by_city = profit.city_profitability(totals)
     assert rows_of(by_city, "city_id", "avg_total_cost", "avg_est_profit") == [
         (2, 700.83, -100.83),
         (1, 1210.0, None),

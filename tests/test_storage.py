@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,12 @@ def test_a_table_without_its_declared_columns_is_refused(spark, folder):
         landed.read_checked(spark, f"{folder}/gone", schemas.RENTALS)
 
 
+def test_narrower_stored_types_are_widened(spark, folder):
+    spark.sql("SELECT 7 AS carid, DATE '2021-03-04' AS invoice_date").write.parquet(folder)
+    rows = landed.read_checked(spark, folder, {"carid": "bigint", "invoice_date": "timestamp_ntz"})
+    assert rows_of(rows) == [(7, datetime(2021, 3, 4))]
+
+
 def test_an_archive_replaces_only_the_months_it_is_given(spark, folder):
     schema = {"month": "string", "id": "bigint"}
     archive = MonthlyArchive("archive", schema, ("month",))
