@@ -15,9 +15,9 @@ from fleetwright.plans.scratch import checkpoint
 
 NULL_LEVEL = "nan"
 
-# A model has one input per level, and MLlib solves exactly for up to 4,096 inputs. A column with
-# more levels than that is an id rather than a category, and is refused.
-MAX_LEVELS = 4_000
+# A model has one input per level. A column with more levels than this is an id rather than a
+# category, and is refused.
+MAX_LEVELS = 20_000
 
 # Training partitions are small until there are enough of them to be parallel, and then grow.
 _SMALL_PARTITION_ROWS, _ENOUGH_PARTITIONS, _LARGE_PARTITION_ROWS = 25_000, 64, 500_000

@@ -24,6 +24,9 @@ COEFFICIENTS = {"feature": "string", "coef": "double", "abs_coef": "double", "co
 # The optimum is unique, and the solvers run until they are at it.
 _TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter": 1000, "tol": 1e-14}
 
+# Rotating makes sparse vectors dense, which stops paying off when there are very many levels.
+_MAX_ROTATED_INPUTS = 300
+
 # A share of the total variance that is no more than rounding noise.
 _NO_VARIANCE = 1e-14
 
@@ -101,21 +104,24 @@ def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     correlated, which costs L-BFGS hundreds of passes, and more the larger the table is. So it runs
     on their principal axes, where a few dozen suffice. A rotation changes neither loss nor penalty.
     """
-    rotated, axes = _on_principal_axes(vectors, encoder)
+    rotated, axes = _on_principal_axes(vectors, len(encoder.input_names))
     penalty = 1 / (c * encoder.learned_rows)
     fitted = LogisticRegression(family="binomial", regParam=penalty, **_TO_CONVERGENCE).fit(rotated)
-    return LinearModel(encoder, (axes @ fitted.coefficients.toArray()).tolist(), fitted.intercept)
+    found = fitted.coefficients.toArray()
+    coefficients = found if axes is None else axes @ found
+    return LinearModel(encoder, coefficients.tolist(), fitted.intercept)
 
 
-def _on_principal_axes(vectors: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarray]:
-    """The vectors in uncorrelated coordinates, and the axes of those as the columns of a matrix."""
-    width = len(encoder.input_names)
+def _on_principal_axes(vectors: DataFrame, width: int) -> tuple[DataFrame, np.ndarray | None]:
+    """The vectors in uncorrelated coordinates, and their axes as columns; None if not rotated."""
+    if width > _MAX_ROTATED_INPUTS:
+        return vectors, None
     with _DECOMPOSITION_LOCK:
         rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(vectors)
     # Along an axis without variance, such as the sum of a category's levels, the optimum is 0.
     varying = np.flatnonzero(rotation.explainedVariance.toArray() > _NO_VARIANCE).tolist()
     if not varying:
-        return vectors, np.eye(width)
+        return vectors, None
     slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=varying)
     rotated = slicer.transform(rotation.transform(vectors).drop("features"))
     return rotated, rotation.pc.toArray()[:, varying]

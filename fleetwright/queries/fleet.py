@@ -60,7 +60,7 @@ def vehicle_monthly_tco(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cost of ownership per vehicle and month, also offered to SQL under this name."""
     ownership = _ownership(spark, data_dir)
     ownership.createOrReplaceTempView(costs.OWNERSHIP_VIEW)
-    return spark.table(costs.OWNERSHIP_VIEW)
+    return ownership
 
 
 def tco_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:

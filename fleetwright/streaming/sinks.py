@@ -16,7 +16,9 @@ from fleetwright.sources import filesystem
 from fleetwright.sources.keyed_table import KeyedTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_START_LOCK = threading.Lock()
+
+# Starting a stream changes state that the whole session shares, so only one starts at a time.
+_START_LOCK = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,9 @@ class Sink:
         """
         spark = changes.sparkSession
         table = KeyedTable(spark, self.table_path, key, dict(changes.dtypes))
-        writer = changes.writeStream.foreachBatch(lambda rows, batch: write(table, batch, rows))
-        return LiveTable(self._start(spark, writer.outputMode("update")), table.read)
+        with _START_LOCK:
+            writer = changes.writeStream.foreachBatch(lambda rows, batch: write(table, batch, rows))
+            return LiveTable(self._start(spark, writer.outputMode("update")), table.read)
 
     def append(self, rows: DataFrame) -> LiveTable:
         """Add rows with Spark's file sink, whose log hides the files of unfinished batches."""

@@ -6,7 +6,7 @@ import pytest
 
 from fleetwright.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import land
+from tests.support import AS_IF_LARGE, land
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC and with daylight saving, so that any hidden time zone shift shows.
@@ -41,6 +42,11 @@ def awkward_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "output")
@@ -63,10 +69,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: many partitions and no broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)

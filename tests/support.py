@@ -18,6 +18,12 @@ LANDED_SCHEMAS = {
     landed.RENTALS: schemas.RENTALS,
 }
 
+# Settings under which small tables take the paths of large ones: many partitions, no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

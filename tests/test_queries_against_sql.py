@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of its DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetwright.queries import (
@@ -20,7 +22,7 @@ from fleetwright.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, land, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 
 SQL = {
     loading.refresh_curated_tables: loading_sql.LOAD_REPORT,
@@ -83,20 +85,28 @@ SQL = {
     streams.stream_dormant_vehicles: streams_sql.DORMANT_VEHICLES,
 }
 
-every_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
-@every_query
-def test_on_sample_tables(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(SQL[query], data_dir))
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables, awkward_dir):
+    """The selected queries, running several at a time: on tables this small they mostly wait.
 
-@every_query
-def test_on_awkward_rows_with_the_plans_of_large_tables(spark, as_if_large, awkward_dir, query):
-    assert_same_rows(query(spark, awkward_dir), run_sql(SQL[query], awkward_dir))
+    On the awkward rows they run with the plans that large tables get.
+    """
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items() if tables == awkward_dir else ():
+        session.conf.set(name, value)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {query: pool.submit(lambda q: q(session, tables).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, tmp_path, query):
-    empty_dir = land(tmp_path)
-    assert_same_rows(query(spark, empty_dir), run_sql(SQL[query], empty_dir))
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+def test_same_rows_as_the_sql(tables, results, query):
+    assert_same_rows(results[query].result(), run_sql(SQL[query], tables))
