@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _MILLION = 1e6
 _MILLIONTH = Decimal("0.000001")
+_LARGEST_EXACT_AMOUNT = 1e13
 
 
 def as_fraction(number: float) -> Fraction:
@@ -75,7 +76,8 @@ def exact_sum(amount: Column | str) -> Column:
     """Aggregate: the sum of finite amounts as a decimal, null if there are none.
 
     Whole units and millionths go into two long counters. That is about ten times faster than
-    casting each row to a decimal, and neither counter overflows below trillions of rows.
+    casting each row to a decimal, and neither counter overflows below trillions of rows. A sum
+    beyond the range of a long is an error.
     """
     amount = _column(amount)
     units = F.floor(amount)
@@ -84,13 +86,19 @@ def exact_sum(amount: Column | str) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum as a double, 0 if there are no amounts."""
-    return F.zeroifnull(exact_sum(amount).cast("double"))
+    """Aggregate: the exact sum as a double, 0 if there are no amounts.
+
+    Absurdly large values, which uncleaned columns may hold, are added as they are.
+    """
+    amount = _column(amount)
+    ordinary = F.abs(amount) < _LARGEST_EXACT_AMOUNT
+    exact_part = exact_sum(F.when(ordinary, amount)).cast("double")
+    return F.zeroifnull(exact_part) + F.zeroifnull(F.sum(F.when(~ordinary, amount)))
 
 
 def mean(amount: Column | str) -> Column:
     """Aggregate: the unrounded mean of the non-null amounts."""
-    return F.try_divide(exact_sum(amount).cast("double"), F.count(amount))
+    return F.try_divide(total(amount), F.count(amount))
 
 
 def rounded_mean(amount: Column | str, places: int = 2) -> Column:

@@ -1,8 +1,8 @@
 """The whole analysis: nine jobs in order, each reading what earlier ones stored.
 
-A job leaves a record once all its outputs are written. The record names its settings and the runs
-of the jobs that it read. So after a stop, finished jobs are kept, while a job whose settings or
-inputs have changed since is run again instead of being served stale.
+A job leaves a record once all its outputs are written. The record names its settings, the state
+of its sources and the runs of the jobs that it read. So after a stop, finished jobs are kept, while
+a job whose settings or inputs have changed since is run again instead of being served stale.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.jobs import curated, economics, ingest, risk
+from fleetwright.jobs.curated import INVOICES, LISTINGS, RENTALS
 from fleetwright.jobs.ingest import Deliveries
 from fleetwright.plans.summaries import stacked
 from fleetwright.settings import Settings
@@ -33,6 +34,7 @@ class Job:
     name: str
     run: Callable[[Analysis], DataFrame]
     outputs: Sequence[Dataset]
+    sources: Sequence[str] = ()
     needs: Sequence[str] = ()
     settings: Sequence[str] = ()
 
@@ -42,6 +44,7 @@ JOBS = (
         "refresh_curated_tables",
         lambda on: on.load(),
         outputs=curated.OUTPUTS,
+        sources=[INVOICES, LISTINGS, RENTALS],
         settings=["costs", "market"],
     ),
     Job(
@@ -55,11 +58,13 @@ JOBS = (
         "price_factor_analysis",
         lambda on: economics.price_factor_analysis(on.listings(), on.folder),
         outputs=economics.PRICE_FACTOR_OUTPUTS,
+        sources=[LISTINGS],
     ),
     Job(
         "price_model_training",
         lambda on: economics.price_model_training(on.listings(), on.folder, on.settings.training),
         outputs=economics.PRICE_MODEL_OUTPUTS,
+        sources=[LISTINGS],
         settings=["training"],
     ),
     Job(
@@ -128,7 +133,7 @@ class Analysis:
     def run(self, only: str | None = None, afresh: bool = False) -> DataFrame:
         """Run the unfinished jobs, or just the one named ``only``, and count their stored results.
 
-        Pass ``afresh`` when new data has landed: it marks every job as unfinished first.
+        ``afresh`` marks those jobs as unfinished first, so that all of them run.
         """
         if only is not None and only not in JOBS_BY_NAME:
             raise ValueError(f"unknown job {only!r}; choose from {', '.join(JOBS_BY_NAME)}")
@@ -153,7 +158,11 @@ class Analysis:
         )
 
     def _is_current(self, job: Job) -> bool:
-        return self._record(job).get("given") == self._given(job) and self.is_finished(job.name)
+        record = self._record(job)
+        # A source that has been cleared away since is no reason to run again.
+        same_sources = self._sources(job).items() <= record.get("sources", {}).items()
+        same_given = record.get("given") == self._given(job)
+        return same_sources and same_given and self.is_finished(job.name)
 
     def _execute(self, job: Job) -> None:
         unfinished = [name for name in job.needs if not self.is_finished(name)]
@@ -161,9 +170,23 @@ class Analysis:
             raise MissingOutputError(f"{job.name} needs a finished run of {', '.join(unfinished)}")
         log.info("running %s", job.name)
         self._write_record(job, {})
+        record = {
+            "run": uuid.uuid4().hex,
+            "given": self._given(job),
+            "sources": self._sources(job),
+            "read": self._runs_needed(job),
+        }
         job.run(self)
-        inputs = {"given": self._given(job), "read": self._runs_needed(job)}
-        self._write_record(job, {"run": uuid.uuid4().hex, **inputs})
+        self._write_record(job, record)
+
+    def _sources(self, job: Job) -> dict[str, str]:
+        from_files = isinstance(self.source, Deliveries)
+        paths = vars(self.source) if from_files else curated.landed_locations(self.source)
+        return {
+            name: filesystem.fingerprint(self.spark, paths[name])
+            for name in job.sources
+            if filesystem.exists(self.spark, paths[name])
+        }
 
     def _given(self, job: Job) -> list[str]:
         return [str(self.source), *[repr(getattr(self.settings, part)) for part in job.settings]]

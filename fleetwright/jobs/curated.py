@@ -190,6 +190,12 @@ def store_tables(
     return LOAD_REPORT.publish(load_report(register_views(spark, folder)), folder)
 
 
+def landed_locations(data_dir: str) -> dict[str, str]:
+    """Where each of the three sources lies in a folder of landed tables."""
+    names = {INVOICES: landed.INVOICES, LISTINGS: landed.LISTINGS, RENTALS: landed.RENTALS}
+    return {source: landed.table_path(data_dir, name) for source, name in names.items()}
+
+
 def refresh_curated_tables(
     spark: SparkSession,
     data_dir: str,
@@ -198,12 +204,11 @@ def refresh_curated_tables(
     rents: Market = Market(),
 ) -> DataFrame:
     """Rebuild the curated tables from the landed ones, whose columns are checked first."""
-    names = {INVOICES: landed.INVOICES, LISTINGS: landed.LISTINGS, RENTALS: landed.RENTALS}
     raw = RawInputs(
         landed.invoices(spark, data_dir),
         landed.listings(spark, data_dir),
         landed.rentals(spark, data_dir),
-        {source: landed.table_path(data_dir, name) for source, name in names.items()},
+        landed_locations(data_dir),
     )
     return store_tables(raw, folder, model, rents)
 

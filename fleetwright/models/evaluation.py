@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.exact import finite, ratio, rounded, rounded_mean
+from fleetwright.functions.exact import finite, mean, ratio, rounded
 from fleetwright.plans.ordering import with_rank_bin, with_running_totals
 from fleetwright.plans.summaries import across_summary, named, summary_rows
 
@@ -31,7 +31,7 @@ def regression_metrics(rows: DataFrame, actual: str, predictions: Mapping[str, s
             "listings": F.count("*"),
             "mape_pct": rounded(F.avg(F.abs(F.try_divide(error, truth))) * 100, 2),
             "rmse": rounded(F.sqrt(squared), 2),
-            "mae": rounded_mean(F.abs(error)),
+            "mae": rounded(mean(F.abs(error)), 2),
             "r2": rounded(1 - squared / variance, 3),
         }
 

@@ -37,7 +37,7 @@ def sampled_silhouette(
         raise ValueError(f"the sample size must lie between 1 and {MAX_SAMPLE}")
     sample = materialize(
         sample_exactly(points.select(key, group, *coordinates), key, size, seed).select(
-            F.col(group).cast("string").alias("group"), F.array(*coordinates).alias("point")
+            key, F.col(group).cast("string").alias("group"), F.array(*coordinates).alias("point")
         )
     )
     members: dict[str, list[list[float]]] = {}
@@ -53,7 +53,7 @@ def sampled_silhouette(
 
     each = score("group", "point") if len(members) > 1 else F.lit(None).cast("double")
     return (
-        spread(sample)
+        spread(sample, key)
         .select(each.alias("score"))
         .agg(F.count("*").alias("sample_size"), rounded(F.avg("score"), 3).alias("silhouette"))
     )

@@ -25,12 +25,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [future.result() for future in running]
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, key: str) -> DataFrame:
     """Use every core for costly per-row work on a scan that has too few partitions."""
+    if rows.isStreaming:
+        return rows.repartition(key)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores, *keys)
-    return rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def task_count(rows: DataFrame, growth: float = 1) -> int:

@@ -131,7 +131,8 @@ def _probabilities(
 ) -> DataFrame:
     split = _split(spark, data_dir)
     classifier = fit(TrainingSet.of(splits.train_rows(split)))
-    return classifier.score(spread(split)).select("vehicle_id", "split", "churned", PROBABILITY)
+    scored = classifier.score(spread(split, "vehicle_id"))
+    return scored.select("vehicle_id", "split", "churned", PROBABILITY)
 
 
 def _history(spark: SparkSession, data_dir: str, first_month: str) -> list[DataFrame]:

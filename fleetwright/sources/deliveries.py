@@ -65,7 +65,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def stream_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """The files of a delivery as a stream, each once. Loose files of no bytes are passed over."""
     filesystem.require(spark, path)
-    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **filesystem.ANY_FILE_AGE)
+    return _load(reader, path)
 
 
 def record_outcome(reason: Column) -> Column:

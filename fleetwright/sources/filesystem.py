@@ -9,6 +9,9 @@ SUCCESS_MARKER = "_SUCCESS"
 # Writer option that asks for the marker even where the cluster has turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# By default a file stream ignores a file dated a week before the newest, as a late copy may be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def join(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -45,6 +48,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with a file, or with the number or total size of a folder's files."""
+    system, location = _locate(spark, path)
+    contents = system.getContentSummary(location)
+    # Object stores make up the time of a folder, so only that of a file counts.
+    status = system.getFileStatus(location)
+    modified = status.getModificationTime() if status.isFile() else None
+    return f"{contents.getFileCount()} files, {contents.getLength()} bytes, modified {modified}"
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     system, location = _locate(spark, folder)

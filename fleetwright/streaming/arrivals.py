@@ -20,8 +20,8 @@ def arriving_rows(
 ) -> DataFrame:
     """The rows of the Parquet files in a folder as a stream, each file once."""
     filesystem.require(spark, folder)
-    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **filesystem.ANY_FILE_AGE)
+    return reader.schema(ddl(schema)).parquet(str(folder))
 
 
 def replay(

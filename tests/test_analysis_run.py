@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from fleetwright.jobs import economics, ingest, monthly, risk
-from fleetwright.jobs.analysis import JOBS, Analysis
+from fleetwright.jobs.analysis import JOBS, JOBS_BY_NAME, Analysis
 from fleetwright.queries import activity_sql, profit, profit_sql, shared
 from fleetwright.settings import Scenario, Segmentation, Settings, Training
 from fleetwright.sources import landed
@@ -162,6 +162,19 @@ def test_a_changed_setting_reruns_only_the_jobs_that_depend_on_it(copy):
     assert exported_json(halved, "economics_summary")["best_segment_profit"] < 0
 
 
+def test_a_changed_source_reruns_its_job_and_a_cleared_one_does_not(
+    spark, tiny_data_dir, awkward_dir, tmp_path, folder, monkeypatch
+):
+    monkeypatch.setattr("fleetwright.jobs.analysis.JOBS", [JOBS_BY_NAME["price_factor_analysis"]])
+    analysis = Analysis(spark, str(tmp_path), folder)
+    listings = landed.table_path(tmp_path, landed.LISTINGS)
+    for version in (tiny_data_dir, awkward_dir):
+        shutil.copyfile(landed.table_path(version, landed.LISTINGS), listings)
+        assert jobs_rerun_by(analysis) == {"price_factor_analysis"}
+    Path(listings).unlink()
+    assert jobs_rerun_by(analysis) == set()
+
+
 def test_a_stopped_job_is_not_read_and_is_resumed(finished, copy, monkeypatch):
     write = CsvExport.write
 

@@ -67,6 +67,11 @@ def test_sums_keep_their_cents_beyond_the_precision_of_a_double(spark):
     assert amounts.agg(exact.exact_sum("x")).first()[0] == Decimal("1000000000010000")
 
 
+def test_an_absurd_value_does_not_stop_a_total(spark):
+    amounts = frame(spark, "x double", zip([1e300, 0.1, 0.2, -1e300]))
+    assert amounts.agg(exact.total("x")).first()[0] == 0.3
+
+
 def test_month_labels_and_indexes_are_inverse(spark):
     labels = ["0001-01", "1969-12", "2021-12", "2022-01", "9999-12"]
     rows = frame(spark, "month string", zip(labels))

@@ -1,5 +1,8 @@
 """Streams correct themselves for late rows, and lose or repeat nothing across stops."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,11 +107,14 @@ def test_an_update_that_comes_again_after_a_restart_is_not_scored_again(spark, t
     assert sorted_rows(scores) == [(1, 7, None, 92.0), (2, 7, 90.0, 80.0)]
 
 
-def test_each_workbook_lands_once_and_a_bad_one_is_set_aside(spark, tmp_path, folder):
+def test_each_workbook_lands_once_however_old_and_a_bad_one_is_set_aside(spark, tmp_path, folder):
     book = workbook([list(INVOICE_HEADERS.values()), [1], [1]])
     # The cut-off workbook is made up for the test.
     for files in ({"a.xlsx": book, "cut.xlsx": book[:99]}, {}, {"b.xlsx": book}):
         arrivals = stream_files(spark, deliver(tmp_path / "inbox", files), files_per_batch=1)
+        if "b.xlsx" in files:
+            years_ago = time.time() - 1e8
+            os.utime(tmp_path / "inbox" / "b.xlsx", (years_ago, years_ago))
         table = workbooks.landed_invoices(arrivals, Sink(folder)).drained()
     expected = [(name, row) for name in ("a.xlsx", "b.xlsx") for row in (2, 3)]
     assert sorted_rows(table, "file_name", "sheet_row") == expected
