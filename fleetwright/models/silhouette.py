@@ -41,7 +41,7 @@ def sampled_silhouette(
         )
     )
     members: dict[str, list[list[float]]] = {}
-    for name, point in sample.take(size):
+    for _, name, point in sample.take(size):
         members.setdefault(name, []).append(point)
     shared = points.sparkSession.sparkContext.broadcast(
         {name: np.array(rows) for name, rows in members.items()}
