@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -24,6 +25,9 @@ COEFFICIENTS = {"feature": "string", "coef": "double", "abs_coef": "double", "co
 # The optimum is unique, and the solvers run until they are at it.
 _TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter": 1000, "tol": 1e-14}
 
+# The most inputs for which MLlib solves the normal equations, in a single pass.
+_MAX_EXACTLY_SOLVED_INPUTS = 4096
+
 # Rotating makes sparse vectors dense, which stops paying off when there are very many levels.
 _MAX_ROTATED_INPUTS = 300
 
@@ -91,12 +95,21 @@ def fit_ridge(
     # MLlib averages the loss, and weighs the penalty as if the target had a deviation of 1. So the
     # fit runs on the standardised target and is scaled back.
     vectors = useful.with_vector(rows).select("features", learned.scaled(target).alias("label"))
-    fitted = LinearRegression(regParam=alpha / learned.learned_rows, **_TO_CONVERGENCE).fit(vectors)
+    fitted = _ridge_estimator(useful, alpha).fit(vectors)
     found = dict(zip(useful.input_names, (fitted.coefficients.toArray() * deviation).tolist()))
     coefficients = [found.get(name, 0.0) for name in encoder.input_names]
     return LinearModel(encoder, coefficients, fitted.intercept * deviation + mean)
 
 
+def _ridge_estimator(encoder: Encoder, alpha: float) -> LinearRegression:
+    n = encoder.learned_rows
+    if len(encoder.input_names) <= _MAX_EXACTLY_SOLVED_INPUTS:
+        return LinearRegression(solver="normal", regParam=alpha / n, **_TO_CONVERGENCE)
+    # The iterative solver measures the target by its sample deviation, not the population's.
+    penalty = alpha / math.sqrt(n * (n - 1))
+    return LinearRegression(solver="l-bfgs", regParam=penalty, **_TO_CONVERGENCE)
+
+
 def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     """Minimise ``c`` times the summed log loss plus half the summed squared coefficients.
 

@@ -66,6 +66,14 @@ def test_positions_run_on_across_slices_and_restart_per_group(spark, as_if_large
     assert len(numbered.inputFiles()) >= 8
 
 
+def test_positions_are_the_same_after_all_shuffle_output_is_lost(spark, as_if_large):
+    numbered = with_position(spark.range(5000).repartition(7), [F.desc("id")]).orderBy("id")
+    before = numbered.collect()
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert numbered.collect() == before == [(n, 5000 - n, 5000) for n in range(5000)]
+
+
 def test_running_totals_run_on_across_slices(spark, as_if_large):
     weights = [n % 5 for n in range(1000)]
     rows = frame(spark, "id bigint, w bigint", enumerate(weights)).repartition(5)

@@ -137,6 +137,15 @@ def test_too_few_or_identical_listings_still_give_an_answer(spark, count, expect
     assert rows_of(predictions, "y_pred_baseline", "y_pred_model") == expected
 
 
+def test_thousands_of_levels_still_reach_the_optimum(spark):
+    records = [listing(n, 50.0 + n % 97, car_type=f"type {n // 2}") for n in range(9000)]
+    rows = plausible_listings(frame(spark, schemas.LISTINGS, records))
+    fitted = to_pandas(rows.withColumn("fitted", pricing.fit_price_model(rows).value()))
+    # With two listings per type and nothing else varying, a type keeps 2/3 of its premium.
+    premium = fitted.groupby("car_type")[PRICE].transform("mean") - fitted[PRICE].mean()
+    np.testing.assert_allclose(fitted.fitted, fitted[PRICE].mean() + premium * 2 / 3, atol=1e-5)
+
+
 def test_an_id_column_is_refused_as_a_category(spark):
     rows = spark.range(encoding.MAX_LEVELS + 1).selectExpr("CAST(id AS STRING) AS name")
     with pytest.raises(ValueError, match="levels"):
