@@ -28,8 +28,10 @@ _TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter":
 # The most inputs for which MLlib solves the normal equations, in a single pass.
 _MAX_EXACTLY_SOLVED_INPUTS = 4096
 
-# Rotating makes sparse vectors dense, which stops paying off when there are very many levels.
+# Rotating does not pay off for very many levels, as it makes sparse vectors dense, nor for so few
+# rows that the penalty outweighs the loss.
 _MAX_ROTATED_INPUTS = 300
+_MIN_ROWS_PER_ROTATED_INPUT = 10
 
 # A share of the total variance that is no more than rounding noise.
 _NO_VARIANCE = 1e-14
@@ -117,7 +119,7 @@ def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     correlated, which costs L-BFGS hundreds of passes, and more the larger the table is. So it runs
     on their principal axes, where a few dozen suffice. A rotation changes neither loss nor penalty.
     """
-    rotated, axes = _on_principal_axes(vectors, len(encoder.input_names))
+    rotated, axes = _on_principal_axes(vectors, encoder)
     penalty = 1 / (c * encoder.learned_rows)
     fitted = LogisticRegression(family="binomial", regParam=penalty, **_TO_CONVERGENCE).fit(rotated)
     found = fitted.coefficients.toArray()
@@ -125,9 +127,10 @@ def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     return LinearModel(encoder, coefficients.tolist(), fitted.intercept)
 
 
-def _on_principal_axes(vectors: DataFrame, width: int) -> tuple[DataFrame, np.ndarray | None]:
+def _on_principal_axes(vectors: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarray | None]:
     """The vectors in uncorrelated coordinates, and their axes as columns; None if not rotated."""
-    if width > _MAX_ROTATED_INPUTS:
+    width = len(encoder.input_names)
+    if width > _MAX_ROTATED_INPUTS or encoder.learned_rows < width * _MIN_ROWS_PER_ROTATED_INPUT:
         return vectors, None
     with _DECOMPOSITION_LOCK:
         rotation = PCA(k=width, inputCol="features", outputCol="rotated").fit(vectors)

@@ -44,22 +44,20 @@ def _load(reader, path: str) -> DataFrame:
     return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but gives them no row, and they need a verdict too."""
-    listed = files.inputFiles()
-    if len(listed) == files.count():
-        return files
-    names = [(unquote(location.rpartition("/")[2]),) for location in listed]
-    every_file = small_table(files.sparkSession, names, {"file_name": "string"})
-    skipped = every_file.join(files.select("file_name"), "file_name", "left_anti")
-    return files.unionByName(skipped.withColumn("content", F.lit("").cast("binary")))
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """A delivery's loose files of no bytes. Spark lists them, but its scans give them no row."""
+    files = _load(spark.read, path)
+    if _is_packed(path) or len(listed := files.inputFiles()) == files.count():
+        return files.limit(0)
+    names = [(unquote(location.rpartition("/")[2]), b"") for location in listed]
+    every_file = small_table(spark, names, PACKED_FILES)
+    return every_file.join(files.select("file_name"), "file_name", "left_anti")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per delivered file. A missing delivery is an error, never an empty table."""
     filesystem.require(spark, path)
-    files = _load(spark.read, path)
-    return files if _is_packed(path) else _with_empty_files(files)
+    return _load(spark.read, path).unionByName(skipped_files(spark, path))
 
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:

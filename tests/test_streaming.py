@@ -110,7 +110,7 @@ def test_an_update_that_comes_again_after_a_restart_is_not_scored_again(spark, t
 def test_each_workbook_lands_once_however_old_and_a_bad_one_is_set_aside(spark, tmp_path, folder):
     book = workbook([list(INVOICE_HEADERS.values()), [1], [1]])
     # The cut-off workbook is made up for the test.
-    for files in ({"a.xlsx": book, "cut.xlsx": book[:99]}, {}, {"b.xlsx": book}):
+    for files in ({"a.xlsx": book, "cut.xlsx": book[:99]}, {"empty.xlsx": b""}, {"b.xlsx": book}):
         arrivals = stream_files(spark, deliver(tmp_path / "inbox", files), files_per_batch=1)
         if "b.xlsx" in files:
             years_ago = time.time() - 1e8
@@ -118,8 +118,9 @@ def test_each_workbook_lands_once_however_old_and_a_bad_one_is_set_aside(spark,
         table = workbooks.landed_invoices(arrivals, Sink(folder)).drained()
     expected = [(name, row) for name in ("a.xlsx", "b.xlsx") for row in (2, 3)]
     assert sorted_rows(table, "file_name", "sheet_row") == expected
-    set_aside = workbooks.files_set_aside(spark, Sink(folder))
-    assert sorted_rows(set_aside, "file_name", "outcome") == [("cut.xlsx", "unreadable")]
+    set_aside = workbooks.files_set_aside(spark, str(tmp_path / "inbox"), Sink(folder))
+    verdicts = sorted_rows(set_aside, "file_name", "outcome")
+    assert verdicts == [("cut.xlsx", "unreadable"), ("empty.xlsx", "unreadable")]
 
 
 def test_streamed_workbooks_equal_the_batch_ingest(spark, data_dir):
