@@ -53,6 +53,7 @@ def monthly_activity(
 
 def _summarise(months: DataFrame) -> DataFrame:
     """One pass gives the counts and sums behind every feature; Spark prunes the unused ones."""
+    # Months of the outcome window get no age and no amount, so they decide only the label.
     observed = _observed()
     panel = months.select(
         "vehicle_id",

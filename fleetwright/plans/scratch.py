@@ -25,8 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder on shared storage that lasts until the application ends."""
-    folder = filesystem.join(shared_folder(spark), f"fleetwright-{uuid.uuid4().hex}")
+    """Make a new, empty folder on shared storage that lasts until the application ends.
+
+    Its name tells which application it belongs to, should that be killed before it can tidy up.
+    """
+    name = f"fleetwright-{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
+    folder = filesystem.join(shared_folder(spark), name)
     filesystem.make_temporary_folder(spark, folder)
     return folder
 

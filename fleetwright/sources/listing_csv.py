@@ -80,7 +80,7 @@ def _split_records(files: DataFrame) -> DataFrame:
     status = F.when(is_empty, UNREADABLE).when(is_incomplete, MISSING_COLUMNS).otherwise(OK)
     complaint = F.concat(F.lit("no column "), missing)
     places = F.transform(F.lit(_NAMED), lambda name: F.array_position(header, name).cast("int"))
-    judged = described.select(
+    checked = described.select(
         "file_name",
         status.alias("status"),
         F.when(is_empty, "the file is empty").when(is_incomplete, complaint).alias("problem"),
@@ -89,7 +89,7 @@ def _split_records(files: DataFrame) -> DataFrame:
         (F.size(F.array_except(F.lit(list(FLAGS)), header)) == 0).alias(FLAGS_DELIVERED),
         F.when(~is_incomplete, F.col("records")).alias("records"),
     )
-    numbered = judged.select("*", F.posexplode_outer("records").alias("record_number", "record"))
+    numbered = checked.select("*", F.posexplode_outer("records").alias("record_number", "record"))
     # Files are very uneven, so the costlier work on fields is shared out by record.
     return numbered.drop("records").hint("rebalance", "file_name", "record_number")
 
