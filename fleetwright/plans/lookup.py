@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fleetwright.plans.parallel import estimated_bytes
 from fleetwright.plans.scratch import materialize
 
+_SKEW_JOIN_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+_SALTS = 32
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size statistics put the table within the session's broadcast threshold."""
@@ -23,7 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     A table within the broadcast threshold is broadcast, so hot keys in ``rows`` never meet in one
     task. Spark estimates an aggregate to be about as large as its input, so a table that seems too
     large is first stored and measured. If it really is too large, both sides are shuffled afresh,
-    which is the shape in which adaptive execution splits the partitions of hot keys.
+    which is the shape in which adaptive execution splits the partitions of hot keys. In a session
+    that has turned this off, the keys are salted instead.
 
     Without keys, ``table`` must have at most one row, whose values every row receives.
     """
@@ -38,7 +42,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     twins = {key: f"_lookup_{key}" for key in on}
     table = table.withColumnsRenamed(twins)
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return rows.join(F.broadcast(table) if small else table, same_key, how).drop(*twins.values())
+    if small:
+        table = F.broadcast(table)
+    elif not _splits_hot_keys(rows):
+        # The salt comes from the row's content, so that a retried task deals its rows alike.
+        rows = rows.withColumn("_salt", F.pmod(F.hash(F.struct("*").cast("string")), _SALTS))
+        table = table.withColumn("_lookup_salt", F.explode(F.lit(list(range(_SALTS)))))
+        same_key.append(F.col("_salt") == F.col("_lookup_salt"))
+        return rows.join(table, same_key, how).drop("_salt", "_lookup_salt", *twins.values())
+    return rows.join(table, same_key, how).drop(*twins.values())
+
+
+def _splits_hot_keys(rows: DataFrame) -> bool:
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_JOIN_SETTINGS)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

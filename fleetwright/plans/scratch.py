@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from fleetwright.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session may leave it unset."""
@@ -42,9 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     a Parquet table also gives later steps column pruning and a true size to plan joins with.
     """
     spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark), "rows")
+    folder = scratch_folder(spark)
+    path = filesystem.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _FOLDER_OF_TABLE[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables from :func:`materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _FOLDER_OF_TABLE.pop(table, None):
+            filesystem.remove_temporary_folder(table.sparkSession, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # By default a file stream ignores a file dated a week before the newest, as a late copy may be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_temporary_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """The path of something inside a folder."""
@@ -65,18 +67,34 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"not a new folder: {folder}")
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(folder)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, such as a job's completion record."""
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove, ahead of time, a folder that :func:`make_temporary_folder` made in this run."""
+    if folder not in _temporary_folders:
+        raise ValueError(f"not a temporary folder of this run: {folder}")
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+    _temporary_folders.remove(folder)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, such as a job's completion record."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small text file, empty if there is none."""
     system, location = _locate(spark, path)
