@@ -21,8 +21,10 @@ from fleetwright.llm.columns import column, row_key, with_findings
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.scratch import materialize, release
 
-# A word is a run of anything but ASCII controls, spaces and punctuation.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII controls, spaces and punctuation. They are listed one by
+# one: Java looks single characters up in a table, but tests ranges in turn, ten times slower.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # The corpus is screened with this many bits of each benchmark shingle's hash. That bounds the
 # broadcast at 2 ** 23 numbers for any benchmark; a huge one only lets more shingles through.
