@@ -58,13 +58,14 @@ class QualityTraining:
     Attributes:
         max_documents: The most trusted documents, and the most unlabelled ones, to learn from.
         prior: The share of good text in the corpus. It is estimated unless given.
+        penalty: The ridge penalty, which weighs more the fewer trusted documents there are.
     """
 
     max_documents: int = 20_000
     prior: float | None = None
     steps: int = 600
     learning_rate: float = 0.05
-    weight_decay: float = 1e-4
+    penalty: float = 2.0
     seed: int = 42
 
 
@@ -177,7 +178,7 @@ def learn(trusted: np.ndarray, unlabelled: np.ndarray, training: QualityTraining
     optimiser = Adam([weights])
     for step in range(training.steps):
         gradient = risk_gradient(weights, trusted, unlabelled, prior)
-        gradient[:-1] += training.weight_decay * weights[:-1]
+        gradient[:-1] += training.penalty / len(trusted) * weights[:-1]
         optimiser.descend([gradient], training.learning_rate * (1 - step / training.steps))
     slopes = weights[:-1] / spread
     return QualityModel(tuple(slopes.tolist()), float(weights[-1] - slopes @ centre), prior)

@@ -34,6 +34,12 @@ def test_the_prior_and_the_classes_of_a_known_mixture(prior):
     assert np.mean((unlabelled @ model.weights + model.intercept >= 0) == is_good) > 0.98
 
 
+def test_a_few_dozen_trusted_texts_are_enough_to_keep_the_clean_ones(spark, tiny_data_dir):
+    labels = dict(by_id(stored(tiny_data_dir, "labels"), "doc_id", "quality"))
+    found = by_id(queries.quality_scores(spark, tiny_data_dir), "doc_id", "predicted")
+    assert np.mean([predicted == labels[key] for key, predicted in found if key in labels]) > 0.95
+
+
 def test_a_negative_risk_on_bad_text_is_undone():
     trusted, weights = np.array([[3.0]]), np.array([1.0])
     assert quality.risk_gradient(weights, trusted, np.array([[-3.0]]), prior=0.5) > 0
