@@ -35,8 +35,8 @@ def finite(value: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """A two-place amount as a whole number of cents."""
-    return F.rint(_column(amount) * 100).cast("long")
+    """A two-place amount in whole cents, as a double: exact up to 2 ** 53, and safe beyond."""
+    return F.rint(_column(amount) * 100)
 
 
 def denoised(amount: Column) -> Column:
@@ -67,9 +67,16 @@ def ratio(numerator: Column | str, denominator: Column | str, places: int) -> Co
     return (even_part + F.rint((scaled % twice).cast("double") / divisor)) / 10**places
 
 
+def cents_ratio(numerator: Column | str, denominator: Column, places: int) -> Column:
+    """As :func:`ratio`, for sums of :func:`cents`. Absurdly large ones are divided as they are."""
+    pair = (_column(numerator), denominator)
+    as_integers = [F.when(F.abs(value) < 2**53, value).cast("long") for value in pair]
+    return F.coalesce(ratio(*as_integers, places), F.bround(F.try_divide(*pair), places))
+
+
 def share_of(amount: Column | str, share: Fraction) -> Column:
     """A fixed share of a two-place amount, rounded to cents."""
-    return ratio(cents(amount) * share.numerator, F.lit(share.denominator * 100).cast("long"), 2)
+    return cents_ratio(cents(amount) * share.numerator, F.lit(share.denominator * 100.0), 2)
 
 
 def exact_sum(amount: Column | str) -> Column:
@@ -85,15 +92,26 @@ def exact_sum(amount: Column | str) -> Column:
     return F.sum(units) + F.sum(millionths) * _MILLIONTH
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum as a double, 0 if there are no amounts.
+def split_sum(amount: Column | str) -> tuple[Column, Column]:
+    """Aggregates: the exact sum of the ordinary amounts, or 0, and the plain sum of the others.
 
-    Absurdly large values, which uncleaned columns may hold, are added as they are.
+    Uncleaned columns may hold absurdly large values, which no decimal can. They are carried apart,
+    neither dropped nor clipped, and their sum is null if there are none.
     """
     amount = _column(amount)
     ordinary = F.abs(amount) < _LARGEST_EXACT_AMOUNT
-    exact_part = exact_sum(F.when(ordinary, amount)).cast("double")
-    return F.zeroifnull(exact_part) + F.zeroifnull(F.sum(F.when(~ordinary, amount)))
+    return F.zeroifnull(exact_sum(F.when(ordinary, amount))), F.sum(F.when(~ordinary, amount))
+
+
+def split_ratio(ordinary: Column, outsized: Column, count: Column, places: int) -> Column:
+    """The two parts of a :func:`split_sum` over a count, rounded half-even."""
+    return ratio(ordinary, count, places) + F.zeroifnull(F.try_divide(outsized, count))
+
+
+def total(amount: Column | str) -> Column:
+    """Aggregate: the exact sum as a double, 0 if there are no amounts."""
+    ordinary, outsized = split_sum(amount)
+    return ordinary.cast("double") + F.zeroifnull(outsized)
 
 
 def mean(amount: Column | str) -> Column:
@@ -103,7 +121,7 @@ def mean(amount: Column | str) -> Column:
 
 def rounded_mean(amount: Column | str, places: int = 2) -> Column:
     """Aggregate: the mean of the non-null amounts, rounded half-even."""
-    return ratio(exact_sum(amount), F.count(amount), places)
+    return split_ratio(*split_sum(amount), F.count(amount), places)
 
 
 def rounded_stddev(amount: Column | str) -> Column:

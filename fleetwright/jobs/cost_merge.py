@@ -25,7 +25,7 @@ _FIXED_COSTS = typed("double", "depreciation", "insurance", "parking")
 _VISITS = typed("bigint", "city_id", "carid")
 _CITIES = {**typed("bigint", "city_id", "vehicle_cnt"), "tier": "string"}
 _VEHICLES = {**schemas.VEHICLE_ASSET, **_FIXED_COSTS, **vehicles.HISTORY}
-_COSTS = {**schemas.COST_MONTHLY, "spend": costs.SPEND_TYPE}
+_COSTS = {**schemas.COST_MONTHLY, "spend": costs.SPEND_TYPE, "outsized_spend": "double"}
 
 
 class CostTables:
@@ -108,10 +108,14 @@ class CostTables:
         before = stored.select(
             *self._costs.key,
             F.col("spend").alias("spend_before"),
+            F.col("outsized_spend").alias("outsized_before"),
             F.struct(*_FIXED_COSTS).alias("rates_before"),
         )
         months = before.join(spend, list(self._costs.key), "full").join(rates, "vehicle_id")
         repriced = ~F.struct(*_FIXED_COSTS).eqNullSafe(F.col("rates_before"))
         summed = (F.zeroifnull("spend_before") + F.zeroifnull("spend")).cast(costs.SPEND_TYPE)
-        changed = months.where(F.isnotnull("spend") | repriced).withColumn("spend", summed)
+        outsized = F.zeroifnull("outsized_before") + F.zeroifnull("outsized_spend")
+        changed = months.where(F.isnotnull("spend") | repriced).withColumns(
+            {"spend": summed, "outsized_spend": outsized}
+        )
         self._costs.upsert(version, changed.withColumn("maintenance", costs.spend_as_maintenance()))

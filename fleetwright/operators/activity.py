@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.exact import cents, ratio, rounded_amount, rounded_mean, rounded_stddev
+from fleetwright.functions.exact import (
+    cents,
+    cents_ratio,
+    ratio,
+    rounded_amount,
+    rounded_mean,
+    rounded_stddev,
+)
 from fleetwright.functions.months import parse_month
 from fleetwright.operators.costs import months_between
 from fleetwright.plans.lookup import lookup
@@ -84,7 +91,7 @@ def _rfm_columns() -> list[Column | str]:
     return [
         "frequency",
         (F.col("cents") / 100).alias("monetary"),
-        ratio("cents", F.col("frequency") * 100, 2).alias("avg_maintenance"),
+        cents_ratio("cents", F.col("frequency") * 100, 2).alias("avg_maintenance"),
         "max_maintenance",
         "std_maintenance",
         "recency_months",
@@ -95,7 +102,7 @@ def _rfm_columns() -> list[Column | str]:
 
 def _trend_columns() -> list[Column | str]:
     def late_over_early(measure: str, one: int) -> Column:
-        return ratio(F.col(f"{measure}_late9m") + one, F.col(f"{measure}_early9m") + one, 3)
+        return cents_ratio(F.col(f"{measure}_late9m") + one, F.col(f"{measure}_early9m") + one, 3)
 
     columns: list[Column | str] = []
     for span in TREND_SPANS:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwright import schemas
 from fleetwright.functions.costs import monthly_depreciation, monthly_insurance, monthly_parking
-from fleetwright.functions.exact import denoised, exact_sum, finite, rounded_mean
+from fleetwright.functions.exact import denoised, finite, rounded_mean, split_sum
 from fleetwright.functions.months import (
     month_index,
     month_label,
@@ -26,11 +26,13 @@ OWNERSHIP_VIEW = "vehicle_monthly_tco"
 
 
 def monthly_spend(invoices: DataFrame) -> DataFrame:
-    """Per vehicle and month: ``invoice_cnt`` and the unrounded ``spend``, which both add up."""
+    """Per vehicle and month: ``invoice_cnt``, ``spend`` and ``outsized_spend``, which add up."""
+    spend, outsized = split_sum(finite("grand_total"))
     dated = invoices.where(F.isnotnull("carid") & F.isnotnull("invoice_date"))
     months = dated.groupBy("carid", month_of("invoice_date").alias("month_idx")).agg(
         F.count("*").alias("invoice_cnt"),
-        F.zeroifnull(exact_sum(finite("grand_total"))).cast(SPEND_TYPE).alias("spend"),
+        spend.cast(SPEND_TYPE).alias("spend"),
+        F.zeroifnull(outsized).alias("outsized_spend"),
     )
     return months.select(
         F.col("carid").cast("string").alias("vehicle_id"),
@@ -38,12 +40,13 @@ def monthly_spend(invoices: DataFrame) -> DataFrame:
         "month_idx",
         "invoice_cnt",
         "spend",
+        "outsized_spend",
     )
 
 
 def spend_as_maintenance() -> Column:
-    """The ``spend`` column to the cent."""
-    return F.bround("spend", 2).cast("double").alias("maintenance")
+    """The whole spend to the cent."""
+    return (F.bround("spend", 2).cast("double") + F.col("outsized_spend")).alias("maintenance")
 
 
 def monthly_maintenance(invoices: DataFrame) -> DataFrame:

@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwright.functions.exact import denoised, exact_sum, mean, ratio, total
+from fleetwright.functions.exact import (
+    cents,
+    cents_ratio,
+    denoised,
+    mean,
+    split_ratio,
+    split_sum,
+    total,
+)
 from fleetwright.functions.extremes import lowest
 from fleetwright.operators import costs
 from fleetwright.operators.cities import parking_tiers
@@ -117,7 +125,9 @@ def profit_totals(profit: DataFrame) -> DataFrame:
     A vehicle has one segment and one home city, so all of these add up, the distinct vehicles
     included. One pass over the months therefore serves the three summaries below.
     """
-    sums = {f"{name}_sum": exact_sum(name) for name in _AMOUNTS}
+    sums = {}
+    for name in _AMOUNTS:
+        sums[f"{name}_sum"], sums[f"{name}_outsized"] = split_sum(name)
     counts = {f"{name}_count": F.count(name) for name in _AMOUNTS}
     return profit.groupBy("segment", "city_id").agg(
         distinct_vehicles(), F.count("*").alias("record_cnt"), *named(sums), *named(counts)
@@ -129,8 +139,9 @@ def _added(name: str) -> Column:
 
 
 def _means(**amounts: str) -> list[Column]:
+    parts = ("sum", "outsized", "count")
     return [
-        ratio(F.sum(f"{amount}_sum"), F.sum(f"{amount}_count"), 2).alias(name)
+        split_ratio(*[F.sum(f"{amount}_{part}") for part in parts], places=2).alias(name)
         for name, amount in amounts.items()
     ]
 
@@ -151,11 +162,9 @@ def segment_profitability(totals: DataFrame) -> DataFrame:
     counts = [_added("vehicle_cnt"), _added("record_cnt")]
     segments = _benchmarked(totals).groupBy("segment").agg(*counts, *means)
     # The margin comes from the rounded means, so that a reader can check it against them.
-    gain, revenue = (
-        F.col(name).cast("decimal(20,2)") for name in ("avg_est_profit", "avg_est_revenue")
-    )
+    gain, revenue = cents("avg_est_profit"), cents("avg_est_revenue")
     verdicts = {
-        "profit_margin": ratio(gain, revenue, 3),
+        "profit_margin": cents_ratio(gain, revenue, 3),
         "is_loss": F.coalesce(gain < 0, F.lit(False)),
     }
     return segments.withColumns(verdicts).orderBy(F.asc_nulls_last("avg_est_profit"), "segment")

@@ -9,14 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.functions.costs import monthly_depreciation
-from fleetwright.functions.exact import denoised, exact_sum
+from fleetwright.functions.exact import denoised, exact_sum, split_sum
 from fleetwright.operators.profit import ProfitInputs, capped, with_monthly_rent
 from fleetwright.settings import CostModel, Market
 
 
 def _sums_by_setting(amounts: Mapping[int, Column]) -> Column:
-    """Aggregate: a map from each value of a setting to the sum of its amount."""
-    sums = [exact_sum(amount) for amount in amounts.values()]
+    """Aggregate: a map from each value of a setting to the two-part sum of its amount."""
+    sums = [
+        F.struct(ordinary.alias("ordinary"), F.zeroifnull(outsized).alias("outsized"))
+        for ordinary, outsized in map(split_sum, amounts.values())
+    ]
     return F.map_from_arrays(F.lit(list(amounts)), F.array(*sums))
 
 
@@ -63,11 +66,12 @@ def scenario_sensitivity(
         .select("*", F.explode("depreciations").alias("life_months", "depreciation"))
         .select("*", F.explode("maintenances").alias("cap_percentile", "maintenance"))
     )
-    summed_cost = F.col("depreciation") + F.col("maintenance") + F.col("other")
-    cost = summed_cost.cast("double") / F.col("record_cnt")
+    summed_cost = F.col("depreciation.ordinary") + F.col("maintenance.ordinary") + F.col("other")
+    outsized = F.col("depreciation.outsized") + F.col("maintenance.outsized")
+    cost = (summed_cost.cast("double") + outsized) / F.col("record_cnt")
     revenue = denoised(rent * F.col("utilisation_pct") / 100)
     summed_revenue = revenue.cast("decimal(17,4)") * F.col("record_cnt")
-    profit = (summed_revenue - summed_cost).cast("double") / F.col("record_cnt")
+    profit = ((summed_revenue - summed_cost).cast("double") - outsized) / F.col("record_cnt")
     return scenarios.select(
         "utilisation_pct",
         "life_months",
