@@ -20,6 +20,7 @@ from fleetwright.schemas import PRICE
 
 FACTORS = ("car_type", "fuel", "mileage_bin")
 _ALL = "all"
+_SCORE = "config_score"
 
 # Each numeric feature, and the column that it ranks like.
 _RANKS_LIKE = {
@@ -27,7 +28,7 @@ _RANKS_LIKE = {
     "mileage": "mileage",
     "log_mileage": "mileage",
     "engine_power": "engine_power",
-    "config_score": "config_score",
+    _SCORE: _SCORE,
 }
 NUMERIC_FEATURES = tuple(_RANKS_LIKE)
 
@@ -87,16 +88,27 @@ def average_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def spearman_matrix(cleaned: DataFrame) -> DataFrame:
-    """Rank correlations among the rent and the numeric factors; null for a constant column."""
+    """Rank correlations among the rent and the numeric factors; null for a constant column.
+
+    Only the equipment score can be missing. Its pairs are ranked among the listings that have it.
+    """
     columns = list(dict.fromkeys(_RANKS_LIKE.values()))
+    ranks = average_ranks(cleaned, columns)
+    among_scored = {name: name for name in columns}
+    if not cleaned.where(F.isnull(_SCORE)).isEmpty():
+        among_scored = {name: f"scored_{name}" for name in columns}
+        scored_ranks = average_ranks(cleaned.where(F.isnotnull(_SCORE)), columns)
+        ranks = ranks.unionByName(scored_ranks.withColumnsRenamed(among_scored), True)
+
     correlations = {}
     for x, y in combinations_with_replacement(columns, 2):
-        correlations[x, y] = correlations[y, x] = _correlation(x, y)
+        pair = (among_scored[x], among_scored[y]) if _SCORE in (x, y) else (x, y)
+        correlations[x, y] = correlations[y, x] = _correlation(*pair)
     matrix = [
         {"feature": F.lit(name), **{other: correlations[x, y] for other, y in _RANKS_LIKE.items()}}
         for name, x in _RANKS_LIKE.items()
     ]
-    return summary_rows(average_ranks(cleaned, columns), matrix)
+    return summary_rows(ranks, matrix)
 
 
 def _correlation(x: str, y: str) -> Column:

@@ -12,7 +12,8 @@ from fleetwright import schemas
 from fleetwright.operators.market import with_finite_numbers
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.quantiles import medians
-from fleetwright.plans.scratch import materialize
+from fleetwright.plans.scratch import materialize, release
+from fleetwright.plans.summaries import stacked
 
 DELAY = "delay_at_checkout_in_minutes"
 PREVIOUS = "previous_ended_rental_id"
@@ -77,13 +78,18 @@ def rental_chains(activity: DataFrame) -> DataFrame:
         F.lit(False).alias("at_start"),
     )
     paths = materialize(lookup(named, known, ["ancestor"], "inner"))
+    open_paths, finished = paths, []
 
     # While any open path can reach a start, the nearest one does so in the next pass. A pass
     # without progress therefore means that only loops are left.
     was_open, still_open = None, paths.count()
     while still_open not in (0, was_open):
-        paths = materialize(_jump(paths))
-        was_open, still_open = still_open, paths.where(~F.col("at_start")).count()
+        earlier, paths = paths, materialize(_jump(open_paths, stacked([open_paths, *finished])))
+        release(earlier)
+        finished.append(materialize(paths.where("at_start")))
+        open_paths = paths.where(~F.col("at_start"))
+        was_open, still_open = still_open, open_paths.count()
+    paths = stacked([open_paths, *finished])
 
     is_start, traced = F.isnull("at_start"), F.col("at_start")
     start = F.when(is_start, F.col("rental_id")).when(traced, F.col("ancestor"))
@@ -95,17 +101,16 @@ def rental_chains(activity: DataFrame) -> DataFrame:
     )
 
 
-def _jump(paths: DataFrame) -> DataFrame:
+def _jump(open_paths: DataFrame, paths: DataFrame) -> DataFrame:
     """Extend each open path by its ancestor's path. An ancestor without a path is a start."""
     onward = paths.select(
         F.col("rental_id").alias("ancestor"),
         F.struct("ancestor", "depth", "idle_minutes", "at_start").alias("onward"),
     )
-    extended = lookup(paths.where(~F.col("at_start")), onward, ["ancestor"]).select(
+    return lookup(open_paths, onward, ["ancestor"]).select(
         "rental_id",
         F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
         (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
         (F.col("idle_minutes") + F.zeroifnull("onward.idle_minutes")).alias("idle_minutes"),
         F.coalesce("onward.at_start", F.lit(True)).alias("at_start"),
     )
-    return paths.where("at_start").unionByName(extended)

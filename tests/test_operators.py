@@ -143,6 +143,17 @@ def test_price_factors_skip_the_flags_that_listings_lack(spark):
     ]
 
 
+def test_a_missing_score_does_not_distort_its_rank_correlations(spark):
+    scores = [0, 1, None, None, None, None, None, 2]
+    rows = [(1.0 + at, at * 5 % 8.0, at % 3.0, score) for at, score in enumerate(scores)]
+    columns = f"{schemas.PRICE} double, mileage double, engine_power double, config_score int"
+    cleaned = frame(spark, columns, rows)
+    expected = cleaned.toArrow().to_pandas().corr("spearman").round(3)
+    matrix = price_factors.spearman_matrix(cleaned).toArrow().to_pandas().set_index("feature")
+    assert matrix.config_score[schemas.PRICE] == 1
+    assert matrix.loc[expected.index, expected.columns].to_dict() == expected.to_dict()
+
+
 def test_features_of_one_vehicle(spark):
     months = frame(
         spark, PANEL, [("1", "2021-09", 100.0), ("1", "2021-10", 200.0), ("1", "2022-04", 300.0)]
