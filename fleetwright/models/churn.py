@@ -21,7 +21,7 @@ from fleetwright.models.evaluation import classification_metrics, roc_curve
 from fleetwright.models.splits import held_out_rows, split_summary, stratified_split, train_rows
 from fleetwright.operators.activity import cohort_summary
 from fleetwright.plans.lookup import lookup
-from fleetwright.plans.ordering import with_position, with_rank_bin
+from fleetwright.plans.ordering import rank_bin, with_position
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import materialize
 from fleetwright.plans.summaries import across_summary, stacked
@@ -32,6 +32,7 @@ Candidate = tuple[str, str]
 CANDIDATES: tuple[Candidate, ...] = tuple(product(FEATURE_SETS, MODELS))
 CANDIDATE_COLUMNS = ("feature_set", "model")
 QUALITY_MEASURES = ("auc", "accuracy", "precision", "recall", "f1")
+REVIEW_DECILES = 3
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def split_vehicles(vehicles: DataFrame, training: Training = Training()) -> Data
 
 
 def select_model(split: DataFrame, training: Training = Training()) -> Selection:
-    """Fit every kind of model on every feature set, all at once, and compare them."""
+    """Fit every kind of model on every feature set, a few at a time, and compare them."""
     spark = split.sparkSession
     train, held_out = train_rows(split), held_out_rows(split)
     encode = [partial(TrainingSet.of, train, numeric) for numeric in FEATURE_SETS.values()]
@@ -76,10 +77,10 @@ def select_model(split: DataFrame, training: Training = Training()) -> Selection
         return classifier, materialize(scores).withColumns(candidate)
 
     fits = [partial(fit_and_score, *candidate) for candidate in CANDIDATES]
-    classifiers, each_scores = zip(*run_together(spark, *fits))
+    classifiers, each_scores = zip(*run_together(spark, *fits, at_once=training.concurrent_fits))
     scores = stacked(each_scores)
     metrics = materialize(compare_candidates(scores, split))
-    best = tuple(metrics.where("is_best").select(*CANDIDATE_COLUMNS).first())
+    best = tuple(metrics.where("is_best").select(*CANDIDATE_COLUMNS).first() or CANDIDATES[0])
     return Selection(held_out, dict(zip(CANDIDATES, classifiers)), scores, metrics, best)
 
 
@@ -128,7 +129,7 @@ def risk_list(selection: Selection) -> DataFrame:
 def review_list(
     labelled: DataFrame,
     current: DataFrame,
-    review_deciles: int = 3,
+    review_deciles: int = REVIEW_DECILES,
     training: Training = Training(),
     costs: CostModel = CostModel(),
 ) -> DataFrame:
@@ -139,8 +140,18 @@ def review_list(
     scored = logistic(TrainingSet.of(labelled), training).score(current)
     at_stake = residual_value(F.col("purchase_price"), costs).alias("residual_value")
     vehicles = scored.select("vehicle_id", "recency_months", at_stake, PROBABILITY)
-    ranked = with_rank_bin(vehicles, "risk_decile", [F.desc(PROBABILITY), "vehicle_id"], bins=10)
-    return ranked.withColumn("needs_review", F.col("risk_decile") <= review_deciles)
+    return rank_by_risk(vehicles, review_deciles).drop("risk_rank")
+
+
+def rank_by_risk(scored: DataFrame, review_deciles: int = REVIEW_DECILES) -> DataFrame:
+    """Add ``risk_rank`` and ``risk_decile``, both from 1 for the riskiest, and ``needs_review``."""
+    decile = rank_bin(F.col("position"), F.col("population"), bins=10)
+    return with_position(scored, [F.desc(PROBABILITY), "vehicle_id"]).select(
+        *scored.columns,
+        F.col("position").alias("risk_rank"),
+        decile.alias("risk_decile"),
+        (decile <= review_deciles).alias("needs_review"),
+    )
 
 
 def backtest(earlier: DataFrame, later: DataFrame, training: Training = Training()) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 from pyspark.ml.classification import (
@@ -18,21 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.models.churn_inputs import CATEGORIES, NUMERIC_INPUTS
-from fleetwright.models.encoding import Encoder, training_vectors
+from fleetwright.models.encoding import Encoder, laid_out, training_vectors
 from fleetwright.models.linear import LinearModel, fit_logistic
-from fleetwright.plans.parallel import run_together
-from fleetwright.plans.sampling import independent_seed
+from fleetwright.plans.sampling import sample_exactly
+from fleetwright.plans.scratch import checkpoint
 from fleetwright.settings import Training
 
 PROBABILITY = "churn_probability"
 
-# MLlib grows a forest level by level, with a serial step between levels. Several smaller forests
-# grown side by side fill those gaps, and their trees are as independent as those of one forest.
-TREES_PER_GROVE = 75
-
-# Every task must be able to hold the forest. A tree has a leaf per so many training rows, so from
-# this many leaves on, the leaves grow instead of the tree. All rows are still used.
-MAX_LEAVES_PER_TREE = 1024
+# A row costs a forest hundreds of times what it costs a linear model, so its tasks get fewer.
+_FOREST_PARTITION_ROWS = 2000
 
 # The deepest tree that MLlib can grow.
 _MAX_DEPTH = 30
@@ -62,7 +56,8 @@ class LogisticClassifier:
         return self.log_odds.encoder
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PROBABILITY, 1 / (1 + F.exp(-self.log_odds.value())))
+        scored = self.log_odds.with_value(rows, PROBABILITY)
+        return scored.withColumn(PROBABILITY, 1 / (1 + F.exp(-F.col(PROBABILITY))))
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The coefficients to four places, largest in size first. Positive means more churn."""
@@ -71,20 +66,17 @@ class LogisticClassifier:
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """One or more tree ensembles, whose probabilities are averaged by their shares."""
+    """A forest, or boosted trees."""
 
     encoder: Encoder
-    ensembles: Sequence[tuple[ProbabilisticClassificationModel, float]]
+    ensemble: ProbabilisticClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         # A tree looks up one input per node, which in a sparse vector would be a search.
         dense = array_to_vector(vector_to_array(F.col("features")))
-        encoded = self.encoder.with_vector(rows)
-        scored = encoded.withColumns({"features": dense, PROBABILITY: F.lit(0.0)})
-        for ensemble, share in self.ensembles:
-            summed = F.col(PROBABILITY) + vector_to_array(F.col("_probability"))[1] * share
-            scored = ensemble.transform(scored).withColumn(PROBABILITY, summed).drop("_probability")
-        return scored.withColumn(PROBABILITY, F.least(PROBABILITY, F.lit(1.0))).drop("features")
+        encoded = self.encoder.with_vector(rows).withColumn("features", dense)
+        probability = vector_to_array(F.col("_probability"))[1].alias(PROBABILITY)
+        return self.ensemble.transform(encoded).select(*rows.columns, probability)
 
 
 @dataclass(frozen=True)
@@ -101,14 +93,14 @@ class TrainingSet:
         learned = Encoder.fit(vehicles, [*numeric, "churned"], CATEGORIES)
         encoder = learned.only([*numeric, *CATEGORIES])
         if encoder.learned_rows == 0:
-            raise ValueError("there are no vehicles to train a churn model on")
+            return cls(encoder, vehicles, 0.0)
         label = F.col("churned").cast("double").alias("label", metadata=_TWO_CLASSES)
-        vectors = training_vectors(vehicles, encoder, "vehicle_id", label)
+        vectors = training_vectors(vehicles, encoder, "vehicle_id", F.col("vehicle_id"), label)
         return cls(encoder, vectors, learned.means["churned"])
 
     @property
     def foregone(self) -> LogisticClassifier | None:
-        """If all vehicles stayed, or all left, the model that says so: there is nothing to fit."""
+        """If no vehicle left, or all did, the model that says so: there is nothing to fit."""
         if 0 < self.churn_rate < 1:
             return None
         log_odds = math.inf if self.churn_rate else -math.inf
@@ -126,22 +118,20 @@ def random_forest(data: TrainingSet, training: Training = Training()) -> Classif
     """Fit deep trees on bootstrap samples, each split choosing among a few random inputs."""
     if data.foregone:
         return data.foregone
-    leaf_rows = math.ceil(data.encoder.learned_rows / MAX_LEAVES_PER_TREE)
-
-    def grow(first_tree: int) -> tuple[ProbabilisticClassificationModel, float]:
-        trees = min(TREES_PER_GROVE, training.forest_trees - first_tree)
-        grove = RandomForestClassifier(
-            numTrees=trees,
-            minInstancesPerNode=max(training.forest_leaf_rows, leaf_rows),
-            maxDepth=_MAX_DEPTH,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=independent_seed(training.seed, first_tree),
-        )
-        return _probability_only(grove.fit(data.vectors)), trees / training.forest_trees
-
-    groves = [partial(grow, first) for first in range(0, training.forest_trees, TREES_PER_GROVE)]
-    return TreeClassifier(data.encoder, run_together(data.vectors.sparkSession, *groves))
+    vectors, count = data.vectors, data.encoder.learned_rows
+    if count > training.forest_max_rows:
+        count = training.forest_max_rows
+        vectors = sample_exactly(vectors, "vehicle_id", count, training.seed)
+    vectors = checkpoint(laid_out(vectors, "vehicle_id", count, _FOREST_PARTITION_ROWS))
+    forest = RandomForestClassifier(
+        numTrees=training.forest_trees,
+        minInstancesPerNode=training.forest_leaf_rows,
+        maxDepth=_MAX_DEPTH,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        seed=training.seed,
+    )
+    return TreeClassifier(data.encoder, _probability_only(forest.fit(vectors)))
 
 
 def gradient_boosting(data: TrainingSet, training: Training = Training()) -> Classifier:
@@ -154,7 +144,7 @@ def gradient_boosting(data: TrainingSet, training: Training = Training()) -> Cla
         stepSize=training.boosting_rate,
         seed=training.seed,
     )
-    return TreeClassifier(data.encoder, [(_probability_only(booster.fit(data.vectors)), 1.0)])
+    return TreeClassifier(data.encoder, _probability_only(booster.fit(data.vectors)))
 
 
 def _probability_only(model: ProbabilisticClassificationModel) -> ProbabilisticClassificationModel:

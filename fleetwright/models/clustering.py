@@ -74,7 +74,8 @@ def _best_centres(points: DataFrame, encoder: Encoder, settings: Segmentation) -
         return cost, sorted(centre.tolist() for centre in model.clusterCenters())
 
     starts = [partial(run, start) for start in range(settings.starts)]
-    return min(run_together(points.sparkSession, *starts), key=lambda result: result[0])[1]
+    results = run_together(points.sparkSession, *starts, at_once=settings.concurrent_fits)
+    return min(results, key=lambda result: result[0])[1]
 
 
 def _nearest(centres: Centres) -> Column:

@@ -10,15 +10,12 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssemble
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.plans.lookup import with_mapped
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import checkpoint
 
 NULL_LEVEL = "nan"
 
-# A model has one input per level. A column with more levels than this is an id rather than a
-# category, and is refused.
-MAX_LEVELS = 20_000
-
 # Training partitions are small until there are enough of them to be parallel, and then grow.
 _SMALL_PARTITION_ROWS, _ENOUGH_PARTITIONS, _LARGE_PARTITION_ROWS = 25_000, 64, 500_000
 
@@ -88,10 +85,14 @@ class Encoder:
         """A numeric column less its mean, over its deviation, or over 1 if it is constant."""
         return (F.col(name) - self.means[name]) / (self.deviations[name] or 1.0)
 
-    def one_hot(self, name: str) -> Column:
-        """A category as an array of 0 and 1, with the levels in code point order."""
-        levels = F.lit(list(self.levels[name])).cast("array<string>")
-        return F.transform(levels, lambda level: (level == level_of(name)).cast("int"))
+    def with_one_hot(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``<name>_onehot``: a category as an array of 0 and 1, levels in code point order."""
+        levels = self.levels[name]
+        places = {level: at for at, level in enumerate(levels)}
+        placed = with_mapped(rows, "_place", level_of(name), places, -1)
+        zeros = F.array_repeat(F.lit(0), len(levels))
+        hot = F.transform(zeros, lambda _, at: (at == F.col("_place")).cast("int"))
+        return placed.withColumn(f"{name}_onehot", hot).drop("_place")
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the MLlib vector of all inputs."""
@@ -118,22 +119,28 @@ def _learn_levels(rows: DataFrame, categories: Sequence[str]) -> dict[str, list[
     if not categories:
         return {}
     levels = rows.select(*[level_of(name).alias(name) for name in categories])
-    seen = levels.unpivot([], list(categories), "name", "level").distinct().take(MAX_LEVELS + 1)
-    if len(seen) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(categories)} have more than {MAX_LEVELS} levels")
-    return {name: sorted(row.level for row in seen if row.name == name) for name in categories}
+    seen = levels.unpivot([], list(categories), "name", "level").distinct().toArrow()
+    pairs = list(zip(seen["name"].to_pylist(), seen["level"].to_pylist()))
+    return {name: sorted(level for own, level in pairs if own == name) for name in categories}
 
 
 def training_vectors(rows: DataFrame, encoder: Encoder, key: str, *keep: Column) -> DataFrame:
-    """The rows that ``encoder`` learned from, as checkpointed vectors for an iterative fit.
+    """The rows that ``encoder`` learned from, as checkpointed vectors for an iterative fit."""
+    ordered = laid_out(rows, key, encoder.learned_rows)
+    return checkpoint(encoder.with_vector(ordered).select("features", *keep))
+
+
+def laid_out(
+    rows: DataFrame, key: str, count: int, small_partition_rows: int = _SMALL_PARTITION_ROWS
+) -> DataFrame:
+    """The rows in order of their key, in a number of partitions that follows from their count.
 
-    MLlib seeds its draws per partition. Laying the rows out by key, in a number of partitions that
-    follows from their count alone, makes a seeded fit the same for any file layout or cluster.
+    MLlib seeds its draws per partition, so this makes a seeded fit the same for any file layout or
+    cluster.
     """
     partitions = max(
         2,
-        min(math.ceil(encoder.learned_rows / _SMALL_PARTITION_ROWS), _ENOUGH_PARTITIONS),
-        math.ceil(encoder.learned_rows / _LARGE_PARTITION_ROWS),
+        min(math.ceil(count / small_partition_rows), _ENOUGH_PARTITIONS),
+        math.ceil(count / _LARGE_PARTITION_ROWS),
     )
-    laid_out = rows.repartition(partitions, key).sortWithinPartitions(key)
-    return checkpoint(encoder.with_vector(laid_out).select("features", *keep))
+    return rows.repartition(partitions, key).sortWithinPartitions(key)

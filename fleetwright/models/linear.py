@@ -9,21 +9,23 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwright.functions.mapping import mapped
 from fleetwright.models.encoding import Encoder, level_of
+from fleetwright.plans.lookup import with_mapped
 from fleetwright.plans.summaries import small_table
 from fleetwright.sources import filesystem
 
 COEFFICIENTS = {"feature": "string", "coef": "double", "abs_coef": "double", "coef_rank": "int"}
 
-# The optimum is unique, and the solvers run until they are at it.
-_TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter": 1000, "tol": 1e-14}
+# The optimum is unique, and the solvers run until they are at it. A tolerance at the level of
+# rounding noise would instead end in a failed line search.
+_TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter": 1000, "tol": 1e-9}
 
 # The most inputs for which MLlib solves the normal equations, in a single pass.
 _MAX_EXACTLY_SOLVED_INPUTS = 4096
@@ -53,15 +55,17 @@ class LinearModel:
         """The model for rows that leave nothing to learn."""
         return cls(encoder, [0.0] * len(encoder.input_names), value)
 
-    def value(self) -> Column:
-        """The intercept plus the weighted inputs. It needs no vectors, in batches or streams."""
-        weights = iter(self.coefficients)
-        result = F.lit(self.intercept).cast("double")
-        for name in self.encoder.means:
-            result += self.encoder.scaled(name) * next(weights)
-        for name, levels in self.encoder.levels.items():
-            result += mapped(level_of(name), {level: next(weights) for level in levels}, 0.0)
-        return result
+    def with_value(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the intercept plus the weighted inputs. It needs no vectors, in batch or stream."""
+        weights, weighted = iter(self.coefficients), rows
+        value = F.lit(self.intercept).cast("double")
+        for column in self.encoder.means:
+            value += self.encoder.scaled(column) * next(weights)
+        for column, levels in self.encoder.levels.items():
+            by_level = {level: next(weights) for level in levels}
+            weighted = with_mapped(weighted, f"_weight_{column}", level_of(column), by_level, 0.0)
+            value += F.col(f"_weight_{column}")
+        return weighted.select(*rows.columns, value.alias(name))
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The coefficients by name, largest in size first, without the intercept."""
@@ -78,8 +82,12 @@ class LinearModel:
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         """Read a model stored by :meth:`save`."""
         filesystem.require(spark, path)
-        stored = json.loads(filesystem.read_text(spark, path))
-        return cls(Encoder(**stored.pop("encoder")), **stored)
+        return cls.from_dict(json.loads(filesystem.read_text(spark, path)))
+
+    @classmethod
+    def from_dict(cls, stored: dict) -> LinearModel:
+        """The model whose fields these are, as plain data."""
+        return cls(Encoder(**stored["encoder"]), stored["coefficients"], stored["intercept"])
 
 
 def fit_ridge(
@@ -97,7 +105,7 @@ def fit_ridge(
     # MLlib averages the loss, and weighs the penalty as if the target had a deviation of 1. So the
     # fit runs on the standardised target and is scaled back.
     vectors = useful.with_vector(rows).select("features", learned.scaled(target).alias("label"))
-    fitted = _ridge_estimator(useful, alpha).fit(vectors)
+    fitted = _converged(_ridge_estimator(useful, alpha), vectors)
     found = dict(zip(useful.input_names, (fitted.coefficients.toArray() * deviation).tolist()))
     coefficients = [found.get(name, 0.0) for name in encoder.input_names]
     return LinearModel(encoder, coefficients, fitted.intercept * deviation + mean)
@@ -121,12 +129,20 @@ def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     """
     rotated, axes = _on_principal_axes(vectors, encoder)
     penalty = 1 / (c * encoder.learned_rows)
-    fitted = LogisticRegression(family="binomial", regParam=penalty, **_TO_CONVERGENCE).fit(rotated)
+    estimator = LogisticRegression(family="binomial", regParam=penalty, **_TO_CONVERGENCE)
+    fitted = _converged(estimator, rotated)
     found = fitted.coefficients.toArray()
     coefficients = found if axes is None else axes @ found
     return LinearModel(encoder, coefficients.tolist(), fitted.intercept)
 
 
+def _converged(estimator: LinearRegression | LogisticRegression, vectors: DataFrame) -> Model:
+    fitted = estimator.fit(vectors)
+    if fitted.summary.totalIterations >= estimator.getMaxIter():
+        raise RuntimeError(f"the fit did not converge in {estimator.getMaxIter()} iterations")
+    return fitted
+
+
 def _on_principal_axes(vectors: DataFrame, encoder: Encoder) -> tuple[DataFrame, np.ndarray | None]:
     """The vectors in uncorrelated coordinates, and their axes as columns; None if not rotated."""
     width = len(encoder.input_names)

@@ -5,6 +5,8 @@ The ridge model has to beat the rule that a pricing desk would use: the median o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +78,12 @@ def train_and_predict(split: DataFrame, alpha: float = 1.0) -> tuple[LinearModel
         lambda: fit_price_model(train, alpha),
         lambda: with_rule_prices(held_out_rows(split), train),
     )
-    predicted = priced.select(
+    predicted = model.with_value(priced, "y_pred_model").select(
         "listing_id",
         *model.encoder.columns,
         F.col(PRICE).alias("y_true"),
         F.col("car_type_median").alias("y_pred_baseline"),
-        model.value().alias("y_pred_model"),
+        "y_pred_model",
     )
     errors = {
         f"error_{name}": F.col("y_true") - F.col(f"y_pred_{name}") for name in ("baseline", "model")
@@ -114,10 +116,10 @@ def metrics_by_measure(comparison: DataFrame) -> DataFrame:
 def encode_updates(cleaned: DataFrame, updates: DataFrame) -> DataFrame:
     """The model inputs of later listings, by the scaling and levels of the known ones."""
     encoder = Encoder.fit(cleaned, numeric_inputs(cleaned), CATEGORIES)
-    return updates.select(
+    return reduce(encoder.with_one_hot, CATEGORIES, updates).select(
         "update_id",
         *[encoder.scaled(name).alias(f"z_{name}") for name in encoder.means],
-        *[encoder.one_hot(name).alias(f"{name}_onehot") for name in CATEGORIES],
+        *[f"{name}_onehot" for name in CATEGORIES],
     )
 
 
@@ -129,7 +131,7 @@ def price_ranges(
     The range spans the ``low`` to the ``high`` quantile of the model's errors.
     """
     asked, fair = F.col(PRICE), F.col("reference_price")
-    priced = cleaned.select("listing_id", asked, model.value().alias("reference_price"))
+    priced = model.with_value(cleaned, "reference_price").select("listing_id", asked, fair)
     below, above = quantile_values(priced.withColumn("error", asked - fair), "error", low, high)
     ranged = priced.withColumns(
         {"low_price": fair + F.lit(below), "high_price": fair + F.lit(above)}
@@ -142,10 +144,10 @@ def errors_by_month(updates: DataFrame, model: LinearModel) -> DataFrame:
     """Size, bias and spread of the model's error on later listings, by the month of the update."""
     error = F.col("error")
     errors = materialize(
-        updates.select(
+        model.with_value(updates, "predicted").select(
             month_label(month_of("updated_at")).alias("month"),
             PRICE,
-            (F.col(PRICE) - model.value()).alias("error"),
+            (F.col(PRICE) - F.col("predicted")).alias("error"),
         )
     )
     sizes = errors.groupBy("month").agg(

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwright.functions.mapping import mapped
 from fleetwright.plans.parallel import estimated_bytes
 from fleetwright.plans.scratch import materialize
+from fleetwright.plans.summaries import small_table
 
 _SKEW_JOIN_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 _SALTS = 32
 
+# Spark searches a literal map from its start for every row, so a longer one is joined instead.
+_LONGEST_LITERAL_MAP = 32
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size statistics put the table within the session's broadcast threshold."""
@@ -57,6 +62,17 @@ def _splits_hot_keys(rows: DataFrame) -> bool:
     return all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_JOIN_SETTINGS)
 
 
+def with_mapped(
+    rows: DataFrame, name: str, key: Column, values: Mapping[str, float], default: float
+) -> DataFrame:
+    """Add column ``name``: the number that a mapping of any size has for a text, or the default."""
+    if len(values) <= _LONGEST_LITERAL_MAP:
+        return rows.withColumn(name, mapped(key, values, default).cast("double"))
+    table = small_table(rows.sparkSession, list(values.items()), {"_key": "string", name: "double"})
+    joined = lookup(rows.withColumn("_key", key), table, ["_key"])
+    return joined.withColumn(name, F.coalesce(name, F.lit(default))).drop("_key")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all rows, as a scalar subquery to use in any projection or filter."""
     return rows.agg(aggregate).scalar()

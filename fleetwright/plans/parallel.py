@@ -15,12 +15,14 @@ Result = TypeVar("Result")
 _PARTITION_BYTES = 128 * 2**20
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions at once and return their results in order.
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int | None = None
+) -> list[Result]:
+    """Submit independent Spark actions, all or ``at_once`` at a time, and return their results.
 
     Every action has ended by the time the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 

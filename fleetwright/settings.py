@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass, field
+from dataclasses import astuple, dataclass, field, replace
 from datetime import date
 
 from fleetwright.functions.months import format_month, parse_month
@@ -51,6 +51,15 @@ class CostModel:
     def __post_init__(self) -> None:
         _require(self.life_months > 0, "life_months must be positive")
         _require(0 <= self.residual_rate <= 1, "residual_rate must lie between 0 and 1")
+        _require(set(self.parking) <= set(MONTHLY_PARKING), "parking names an unknown city tier")
+
+    def revised(self, **changes: object) -> CostModel:
+        """The model with some assumptions changed. A mapping changes only the entries it names."""
+        merged = {
+            name: {**getattr(self, name), **value} if isinstance(value, Mapping) else value
+            for name, value in changes.items()
+        }
+        return replace(self, **merged)
 
 
 @dataclass(frozen=True)
@@ -118,26 +127,41 @@ class Windows:
         """The same windows, a number of months later (earlier if negative)."""
         return Windows(*(format_month(parse_month(end) + months) for end in astuple(self)))
 
+    def anchored_at(self, month: str) -> Windows:
+        """The same windows, moved so that observation ends with the given month."""
+        return self.shifted(parse_month(month) - self.anchor)
+
 
 @dataclass(frozen=True)
 class Segmentation:
-    """Rank scores per measure, and the k-means run that cross-checks the rule tiers."""
+    """Rank scores per measure, and the k-means run that cross-checks the rule tiers.
+
+    Each running start caches its own copy of the points, so only ``concurrent_fits`` run at once.
+    """
 
     bins: int = 4
     clusters: int = 4
     starts: int = 10
     silhouette_sample: int = 5000
     seed: int = 42
+    concurrent_fits: int = 5
 
     def __post_init__(self) -> None:
         _require(self.bins >= 2, "bins must be at least 2")
         _require(self.clusters >= 2, "clusters must be at least 2")
         _require(self.starts >= 1, "starts must be at least 1")
+        _require(self.concurrent_fits >= 1, "concurrent_fits must be at least 1")
 
 
 @dataclass(frozen=True)
 class Training:
-    """The held-out split and the sizes of the price and churn models."""
+    """The held-out split and the sizes of the price and churn models.
+
+    A forest of deep trees grows with the rows it learns from, and every task has to hold it. So it
+    learns from at most ``forest_max_rows`` training vehicles, drawn by a seeded hash of their ids.
+    The other models learn from all, and every model scores every vehicle. Each running fit caches
+    its own copy of the training set, so only ``concurrent_fits`` run at once.
+    """
 
     seed: int = 42
     test_share: float = 0.2
@@ -148,11 +172,15 @@ class Training:
     boosting_trees: int = 100
     boosting_depth: int = 3
     boosting_rate: float = 0.1
+    forest_max_rows: int = 50_000
+    concurrent_fits: int = 4
 
     def __post_init__(self) -> None:
         _require(0 < self.test_share < 1, "test_share must lie strictly between 0 and 1")
         _require(self.ridge_alpha >= 0, "ridge_alpha must not be negative")
         _require(self.logistic_c > 0, "logistic_c must be positive")
+        _require(self.forest_max_rows >= 1, "forest_max_rows must be at least 1")
+        _require(self.concurrent_fits >= 1, "concurrent_fits must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -8,38 +8,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwright.plans.parallel import estimated_bytes
 from fleetwright.plans.scratch import scratch_folder
 from fleetwright.schemas import Schema, ddl
 from fleetwright.sources import filesystem, landed
 
+BATCH_BYTES = 8 * 2**30
+
 _DEDUPLICATION_SALTS = 64
 
 
 def arriving_rows(
-    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int
+    spark: SparkSession, folder: str, schema: Schema, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the Parquet files in a folder as a stream, each file once."""
+    """The rows of the Parquet files in a folder as a stream, each file once.
+
+    A batch takes as many files as fit into ``batch_bytes``, and at least one.
+    """
     filesystem.require(spark, folder)
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **filesystem.ANY_FILE_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **filesystem.ANY_FILE_AGE)
     return reader.schema(ddl(schema)).parquet(str(folder))
 
 
 def replay(
-    spark: SparkSession, path: str, schema: Schema, arrival: str, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    arrival: str,
+    min_batches: int = 3,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A landed table as a stream of several batches, to backfill a streaming job.
+    """A landed table as a stream of several batches of bounded size, to backfill a streaming job.
 
     A table of many files is streamed where it lies. One with fewer files than batches is first
     cut into parts along its ``arrival`` column.
     """
     rows = landed.read_checked(spark, path, schema)
-    files = len(rows.inputFiles())
-    if files < batches:
-        files = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
+    batches = max(min_batches, math.ceil(estimated_bytes(rows) / batch_bytes))
+    if _file_count(rows) < batches:
+        parts = batches * math.ceil(spark.sparkContext.defaultParallelism / 2)
         path = filesystem.join(scratch_folder(spark), "parts")
-        rows.repartitionByRange(files, arrival).write.parquet(path)
-        files = len(spark.read.schema(ddl(schema)).parquet(path).inputFiles())
-    return arriving_rows(spark, path, schema, math.ceil(files / batches))
+        rows.repartitionByRange(parts, arrival).write.parquet(path)
+    stored = spark.read.schema(ddl(schema)).parquet(path)
+    # Half a file of slack keeps slightly uneven files from spilling into one more batch.
+    even_share = estimated_bytes(stored) * (1 / min_batches + 0.5 / _file_count(stored))
+    return arriving_rows(spark, path, schema, min(batch_bytes, math.ceil(even_share)))
+
+
+def _file_count(rows: DataFrame) -> int:
+    """Counted in the JVM, where the names already are."""
+    return len(rows._jdf.inputFiles())
 
 
 def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:

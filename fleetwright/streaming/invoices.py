@@ -1,7 +1,7 @@
 """Tables kept current from a stream of invoices, by the same operators as the batch jobs.
 
 Invoices can be more than a year late and none may be dropped, so there is no watermark. The state
-is one small row per key; for a large fleet, run with Spark's RocksDB state store.
+is one small row per key, which a sink keeps in RocksDB rather than on the heap.
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ from fleetwright.functions.exact import finite
 from fleetwright.models.linear import LinearModel
 from fleetwright.operators.listings import plausible_car, with_price_factors
 from fleetwright.schemas import PRICE
-from fleetwright.streaming.arrivals import first_sightings
 from fleetwright.streaming.sinks import LiveTable, Sink
 
 
@@ -20,10 +19,10 @@ def price_scores(updates: DataFrame, sink: Sink, model_path: str) -> LiveTable:
     """
     model = LinearModel.load(updates.sparkSession, model_path)
     offered = with_price_factors(updates.where(~F.col("withdrawn") & plausible_car()))
-    scores = offered.select(
+    scores = model.with_value(offered, "predicted_price").select(
         "update_id",
         "listing_id",
         finite(PRICE).alias("asking_price"),
-        model.value().alias("predicted_price"),
+        "predicted_price",
     )
-    return sink.append(first_sightings(scores, ["update_id"]))
+    return sink.append(scores.dropDuplicates(["update_id"]))

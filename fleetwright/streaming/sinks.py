@@ -16,6 +16,13 @@ from fleetwright.sources import filesystem
 from fleetwright.sources.keyed_table import KeyedTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# State never expires here, so it belongs on disk, with only its changes uploaded per batch.
+_STATE_DEFAULTS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Starting a stream changes state that the whole session shares, so only one starts at a time.
 _START_LOCK = threading.RLock()
@@ -51,6 +58,7 @@ class Sink:
 
     A job's state is split into ``state_partitions`` parts, by default the session's number of
     shuffle partitions. The first start fixes that number, and every batch writes to every part.
+    The state is kept in RocksDB, unless the session names a store of its own.
     """
 
     folder: str
@@ -89,9 +97,24 @@ class Sink:
         checkpoint = filesystem.join(self.folder, "checkpoint")
         # A stream copies the session's settings as it starts, so the change need not outlast that.
         with _START_LOCK:
-            usual = spark.conf.get(SHUFFLE_PARTITIONS)
-            spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            changes = {
+                name: value
+                for name, value in _STATE_DEFAULTS.items()
+                if spark.conf.get(name, None) is None
+            }
+            if self.state_partitions:
+                changes[SHUFFLE_PARTITIONS] = str(self.state_partitions)
+            usual = {name: spark.conf.get(name, None) for name in changes}
+            _configure(spark, changes)
             try:
                 return writer.trigger(**self.trigger).start(checkpointLocation=checkpoint)
             finally:
-                spark.conf.set(SHUFFLE_PARTITIONS, usual)
+                _configure(spark, usual)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

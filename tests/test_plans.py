@@ -16,6 +16,7 @@ from fleetwright.plans.ordering import with_position, with_rank_bin, with_runnin
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.quantiles import quantile_values, quantiles
 from fleetwright.plans.sampling import sample_exactly
+from fleetwright.sources import filesystem
 from tests.support import frame, rows_of, sorted_rows
 
 
@@ -120,6 +121,25 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_split(spark, configure):
     assert joined.where("twice = key * 2").count() == 150_000
 
 
+def test_a_hot_key_is_salted_where_the_session_would_not_split_it(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(4000).withColumn("key", F.lit(1).cast("long"))
+    joined = lookup(rows, frame(spark, "key bigint, value string", [(1, "a"), (2, "b")]), ["key"])
+    assert sorted_rows(joined) == [(number, 1, "a") for number in range(4000)]
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 1500
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    table = scratch.materialize(own)
+    files = table.inputFiles()
+    scratch.release(own, table, table)
+    assert own.count() == 3 and not any(filesystem.exists(spark, file) for file in files)
+    with pytest.raises(ValueError):
+        filesystem.remove_temporary_folder(spark, str(tmp_path / "own"))
+
+
 def test_a_lookup_without_keys_gives_every_row_the_one_row_or_nulls(spark):
     rows, values = spark.range(2), frame(spark, "a bigint, b string", [(5, "x")])
     assert sorted_rows(lookup(rows, values, on=[])) == [(0, 5, "x"), (1, 5, "x")]

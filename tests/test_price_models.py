@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fleetwright import schemas
-from fleetwright.models import encoding, pricing
+from fleetwright.models import pricing
 from fleetwright.models.linear import LinearModel
 from fleetwright.operators.listings import plausible_listings
 from fleetwright.queries import prices, prices_sql, streams
@@ -137,16 +137,19 @@ def test_too_few_or_identical_listings_still_give_an_answer(spark, count, expect
     assert rows_of(predictions, "y_pred_baseline", "y_pred_model") == expected
 
 
-def test_thousands_of_levels_still_reach_the_optimum(spark):
-    records = [listing(n, 50.0 + n % 97, car_type=f"type {n // 2}") for n in range(9000)]
+def test_25_000_levels_still_reach_the_optimum(spark):
+    records = [listing(n, 50.0 + n % 97, car_type=f"type {n // 2}") for n in range(50_000)]
     rows = plausible_listings(frame(spark, schemas.LISTINGS, records))
-    fitted = to_pandas(rows.withColumn("fitted", pricing.fit_price_model(rows).value()))
+    fitted = to_pandas(pricing.fit_price_model(rows).with_value(rows, "fitted"))
     # With two listings per type and nothing else varying, a type keeps 2/3 of its premium.
     premium = fitted.groupby("car_type")[PRICE].transform("mean") - fitted[PRICE].mean()
     np.testing.assert_allclose(fitted.fitted, fitted[PRICE].mean() + premium * 2 / 3, atol=1e-5)
 
 
-def test_an_id_column_is_refused_as_a_category(spark):
-    rows = spark.range(encoding.MAX_LEVELS + 1).selectExpr("CAST(id AS STRING) AS name")
-    with pytest.raises(ValueError, match="levels"):
-        encoding.Encoder.fit(rows, [], ["name"])
+def test_25_000_levels_are_encoded(spark):
+    records = [listing(n, 50.0, car_type=f"type {n:05}") for n in range(25_000)]
+    known = plausible_listings(frame(spark, schemas.LISTINGS, records))
+    later = [{**records[24_000], "update_id": 1}, listing(0, 50.0, update_id=2)]
+    updates = plausible_listings(frame(spark, schemas.LISTING_UPDATES, later))
+    encoded = dict(rows_of(pricing.encode_updates(known, updates), "update_id", "car_type_onehot"))
+    assert encoded == {1: [0] * 24_000 + [1] + [0] * 999, 2: [0] * 25_000}

@@ -17,7 +17,7 @@ from fleetwright.sources.keyed_table import KeyedTable
 from fleetwright.sources.workbooks import INVOICE_HEADERS
 from fleetwright.streaming import invoices, listings, workbooks
 from fleetwright.streaming.arrivals import arriving_rows, replay
-from fleetwright.streaming.sinks import Sink
+from fleetwright.streaming.sinks import STATE_STORE, Sink
 from tests.support import arrow_table, assert_same_rows, invoice, listing, run_sql, sorted_rows
 from tests.xlsx import deliver, workbook
 
@@ -33,7 +33,7 @@ class Inbox:
         """Add one file, and return the folder as a stream of one file per batch."""
         number = len(list(self.folder.iterdir()))
         pq.write_table(arrow_table(self.schema, records), self.folder / f"{number}.parquet")
-        return arriving_rows(self.spark, str(self.folder), self.schema, files_per_batch=1)
+        return arriving_rows(self.spark, str(self.folder), self.schema, batch_bytes=1)
 
 
 @pytest.fixture
@@ -97,13 +97,16 @@ def test_silences_follow_the_current_month_and_late_invoices(inbox, folder):
 
 def test_an_update_that_comes_again_after_a_restart_is_not_scored_again(spark, tmp_path, folder):
     model_path = str(tmp_path / "model.json")
-    encoder = Encoder(9, {"engine_power": 100.0}, {"engine_power": 10.0}, {"fuel": ["diesel"]})
-    LinearModel(encoder, [5.0, 2.0], 80.0).save(spark, model_path)
+    fuels = ["diesel", *[f"blend {number}" for number in range(99)]]
+    encoder = Encoder(9, {"engine_power": 100.0}, {"engine_power": 10.0}, {"fuel": fuels})
+    LinearModel(encoder, [5.0, 2.0, *[1.0] * 99], 80.0).save(spark, model_path)
     inbox = Inbox(spark, tmp_path / "inbox", schemas.LISTING_UPDATES)
     first = listing(7, None, update_id=1, withdrawn=False, engine_power=120.0)
     second = listing(7, 90.0, update_id=2, withdrawn=False, fuel="hydrogen")
     for arrivals in ([first, first], [first, second]):
-        scores = listings.price_scores(inbox.receive(arrivals), Sink(folder), model_path).drained()
+        live = listings.price_scores(inbox.receive(arrivals), Sink(folder), model_path)
+        scores = live.drained()
+    assert [state.numRowsTotal for state in live.query.lastProgress.stateOperators] == [2]
     assert sorted_rows(scores) == [(1, 7, None, 92.0), (2, 7, 90.0, 80.0)]
 
 
@@ -138,3 +141,25 @@ def test_a_replay_brings_every_row_once_in_several_batches(spark, tiny_data_dir,
     assert live.drained().exceptAll(rows).isEmpty()
     batches = [progress.numInputRows for progress in live.query.recentProgress]
     assert len(batches) == 3 and sum(batches) == rows.count()
+
+
+def test_a_larger_table_is_replayed_in_more_batches(spark, tiny_data_dir, folder):
+    path = landed.table_path(tiny_data_dir, landed.INVOICES)
+    eighth = os.path.getsize(path) // 8
+    live = Sink(folder).append(replay(spark, path, schemas.INVOICES, "received_at", 3, eighth))
+    assert live.drained().count() == landed.invoices(spark, tiny_data_dir).count()
+    assert len(live.query.recentProgress) >= 8
+
+
+def test_state_is_in_rocksdb_unless_the_session_chose_a_store(spark, tmp_path):
+    def metrics(session, name):
+        arrivals = Inbox(session, tmp_path / name).receive([invoice(1, "2021-01-05")])
+        live = invoices.monthly_maintenance(arrivals, Sink(str(tmp_path / f"{name}_output")))
+        live.drained()
+        return " ".join(live.query.lastProgress.stateOperators[0].customMetrics)
+
+    assert "rocksdb" in metrics(spark, "default")
+    assert spark.conf.get(STATE_STORE, None) is None
+    on_heap = spark.newSession()
+    on_heap.conf.set(STATE_STORE, spark.conf.get(STATE_STORE))
+    assert "rocksdb" not in metrics(on_heap, "chosen")
