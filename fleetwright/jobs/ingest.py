@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from fleetwright.jobs import curated
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.summaries import stacked
-from fleetwright.schemas import FLAGS_DELIVERED
+from fleetwright.schemas import FLAGS, FLAGS_DELIVERED
 from fleetwright.settings import CostModel, Market
 from fleetwright.sources import filesystem, landed, listing_csv, workbooks
 from fleetwright.sources.datasets import ParquetTable
-from fleetwright.sources.deliveries import SET_ASIDE, ParsedFiles, read_files
+from fleetwright.sources.deliveries import OK, SET_ASIDE, ParsedFiles
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class FileSource:
     """One kind of delivered file: how it is parsed, and the typed table that it fills."""
 
     name: str
-    parse: Callable[[DataFrame], ParsedFiles]
+    read: Callable[[SparkSession, str], ParsedFiles]
     table: ParquetTable
 
     @property
@@ -34,7 +34,7 @@ class FileSource:
 
     def ingest(self, spark: SparkSession, delivery: str, folder: str) -> DataFrame:
         """Parse the files once, store the typed table and the rejects, and return the table."""
-        parsed = self.parse(read_files(spark, delivery)).materialized()
+        parsed = self.read(spark, delivery).materialized()
         run_together(
             spark,
             partial(self.table.write, parsed.accepted(), folder),
@@ -44,23 +44,23 @@ class FileSource:
 
     def audit(self, spark: SparkSession, delivery: str) -> DataFrame:
         """Each file's status and record counts, without loading anything."""
-        files = self.parse(read_files(spark, delivery)).audit()
+        files = self.read(spark, delivery).audit()
         return files.select(F.lit(self.name).alias("source"), "*")
 
 
 INVOICE_WORKBOOKS = FileSource(
     landed.INVOICE_WORKBOOKS,
-    workbooks.parse_invoice_workbooks,
+    workbooks.read_invoice_workbooks,
     ParquetTable("ingested_invoices", workbooks.WORKBOOK_INVOICES),
 )
 RENTAL_WORKBOOKS = FileSource(
     landed.RENTAL_WORKBOOKS,
-    workbooks.parse_rental_workbooks,
+    workbooks.read_rental_workbooks,
     ParquetTable("ingested_rentals", workbooks.WORKBOOK_RENTALS),
 )
 LISTING_FILES = FileSource(
     landed.LISTING_FILES,
-    listing_csv.parse_listing_files,
+    listing_csv.read_listing_files,
     ParquetTable("ingested_listings", listing_csv.CSV_LISTINGS),
 )
 
@@ -112,9 +112,13 @@ def read_listings(spark: SparkSession, delivery: str, folder: str) -> DataFrame:
     """Listings for the price jobs, with a ``source`` column that says where they came from.
 
     The CSV delivery is preferred, as only it has the equipment flags. The stored listing table
-    stands in only when the delivery is gone, not when it is empty or broken.
+    stands in only when the delivery is gone, not when it is empty or broken. A flag that no file
+    has is left out, rather than passed on as null.
     """
     if filesystem.exists(spark, delivery):
-        parsed = listing_csv.parse_listing_files(read_files(spark, delivery)).materialized()
-        return parsed.accepted(FLAGS_DELIVERED).drop("file_name").withColumn("source", F.lit("csv"))
+        parsed = listing_csv.read_listing_files(spark, delivery).materialized()
+        flags = parsed.rows.where(F.col("outcome") == OK).select(F.explode(FLAGS_DELIVERED))
+        absent = set(FLAGS).difference(flags.distinct().toArrow()[0].to_pylist())
+        listings = parsed.accepted(FLAGS_DELIVERED).drop("file_name", *absent)
+        return listings.withColumn("source", F.lit("csv"))
     return curated.LISTING_TABLE.read(spark, folder).withColumn("source", F.lit("table"))

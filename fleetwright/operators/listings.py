@@ -35,7 +35,7 @@ def with_price_factors(listings: DataFrame) -> DataFrame:
     counted = listings.withColumns({flag: F.zeroifnull(F.col(flag).cast("int")) for flag in flags})
     score = sum(map(F.col, flags)) if len(flags) == len(FLAGS) else F.lit(None).cast("int")
     if FLAGS_DELIVERED in listings.columns:
-        score = F.when(F.col(FLAGS_DELIVERED), score)
+        score = F.when(F.size(FLAGS_DELIVERED) == len(FLAGS), score)
     return counted.withColumns({"log_mileage": F.log1p("mileage"), "config_score": score})
 
 

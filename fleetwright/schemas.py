@@ -29,7 +29,7 @@ FLAGS = (
 )
 PRICE = "rental_price_per_day"
 
-# Listings read from CSV carry this column: whether their file had all the flag columns.
+# Listings read from CSV carry this column: the flag columns that their file had.
 FLAGS_DELIVERED = "flags_delivered"
 
 VEHICLE_ATTRIBUTES = {

@@ -1,21 +1,19 @@
 """Delivered files as rows of ``file_name`` and ``content``, and what parsing them gave.
 
-A delivery is either a folder of files, or the same files packed into a Parquet table whose name
-ends in ``.parquet``. Packing spares the file system from listing millions of small files.
+A delivery is either a folder of files, at any depth, or the same files packed into a Parquet table
+whose name ends in ``.parquet``. Packing spares the file system from listing millions of files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.plans.scratch import materialize
-from fleetwright.plans.summaries import small_table
 from fleetwright.schemas import Schema, ddl
-from fleetwright.sources import filesystem
+from fleetwright.sources import filesystem, inventory
 
 # Outcomes of a file, then of a record within a good file.
 OK, UNREADABLE, MISSING_COLUMNS = "ok", "unreadable", "missing_columns"
@@ -30,41 +28,35 @@ SET_ASIDE = {
 }
 
 PACKED_FILES = {"file_name": "string", "content": "binary"}
-_LOOSE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
+_LARGEST_WHOLE_FILE = "spark.sql.sources.binaryFile.maxLength"
 
-def _is_packed(path: str) -> bool:
+
+def is_packed(path: str) -> bool:
+    """Whether a delivery is a table of files rather than a folder of them."""
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def _load(reader, path: str) -> DataFrame:
-    if _is_packed(path):
-        return reader.schema(ddl(PACKED_FILES)).parquet(str(path))
-    files = reader.format("binaryFile").schema(_LOOSE_FILES).load(str(path))
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+def _fits(spark: SparkSession) -> Column:
+    return F.col("length") <= int(spark.conf.get(_LARGEST_WHOLE_FILE))
 
 
-def skipped_files(spark: SparkSession, path: str) -> DataFrame:
-    """A delivery's loose files of no bytes. Spark lists them, but its scans give them no row."""
-    files = _load(spark.read, path)
-    if _is_packed(path) or len(listed := files.inputFiles()) == files.count():
-        return files.limit(0)
-    names = [(unquote(location.rpartition("/")[2]), b"") for location in listed]
-    every_file = small_table(spark, names, PACKED_FILES)
-    return every_file.join(files.select("file_name"), "file_name", "left_anti")
+def _load(spark: SparkSession, reader, path: str) -> DataFrame:
+    filesystem.require(spark, path)
+    if is_packed(path):
+        return reader.schema(ddl(PACKED_FILES)).parquet(str(path))
+    return inventory.scan(spark, path, reader).where(_fits(spark)).select(*PACKED_FILES)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file. A missing delivery is an error, never an empty table."""
-    filesystem.require(spark, path)
-    return _load(spark.read, path).unionByName(skipped_files(spark, path))
+    """One row per file that can be read whole. A missing delivery is an error, never empty."""
+    return _load(spark, spark.read, path)
 
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """The files of a delivery as a stream, each once. Loose files of no bytes are passed over."""
-    filesystem.require(spark, path)
+    """The files of :func:`read_files` as a stream, each once."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **filesystem.ANY_FILE_AGE)
-    return _load(reader, path)
+    return _load(spark, reader, path)
 
 
 def record_outcome(reason: Column) -> Column:
@@ -87,6 +79,20 @@ class ParsedFiles:
         """Parse now, once. Otherwise each view below, and each filter on it, parses again."""
         return replace(self, rows=materialize(self.rows))
 
+    def with_unreadable(self, files: DataFrame) -> ParsedFiles:
+        """Add files, given by ``file_name`` and ``reason``, that never reached the parser."""
+        verdicts = files.withColumn("outcome", F.lit(UNREADABLE))
+        return replace(self, rows=self.rows.unionByName(verdicts, allowMissingColumns=True))
+
+    def with_rest_of(self, delivery: str) -> ParsedFiles:
+        """Add the files that :func:`read_files` cannot give: empty, hidden and oversize ones."""
+        if is_packed(delivery):
+            return self
+        spark = self.rows.sparkSession
+        reason = F.lit(f"the file is larger than {_LARGEST_WHOLE_FILE}").alias("reason")
+        oversize = inventory.scan(spark, delivery).where(~_fits(spark)).select("file_name", reason)
+        return self.with_unreadable(inventory.passed_over(spark, delivery).unionByName(oversize))
+
     def accepted(self, *extra_columns: str) -> DataFrame:
         """The typed records."""
         return self.rows.where(F.col("outcome") == ACCEPTED).select(*self.schema, *extra_columns)

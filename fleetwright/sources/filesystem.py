@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -12,6 +14,8 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # By default a file stream ignores a file dated a week before the newest, as a late copy may be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+
 _temporary_folders: set[str] = set()
 
 
@@ -56,14 +60,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes with a file, or with the number or total size of a folder's files."""
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The absolute path, without a scheme, of a folder or of the folder that a file is in."""
     system, location = _locate(spark, path)
-    contents = system.getContentSummary(location)
-    # Object stores make up the time of a folder, so only that of a file counts.
-    status = system.getFileStatus(location)
-    modified = status.getModificationTime() if status.isFile() else None
-    return f"{contents.getFileCount()} files, {contents.getLength()} bytes, modified {modified}"
+    location = system.makeQualified(location)
+    folder = location.getParent() if system.getFileStatus(location).isFile() else location
+    return folder.toUri().getPath().rstrip("/")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> set[tuple[str, int, int]]:
+    """Path, length and modification time of the files that Spark's listings pass over by name.
+
+    The file system matches the names, level by level, so the other files never reach Python.
+    """
+    system, _ = _locate(spark, folder)
+    level, found = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder).rstrip("/")), set()
+
+    def matching(pattern: str):
+        return system.globStatus(spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
+    while matching(f"{level}/*"):
+        for entry in matching(f"{level}/{_HIDDEN_NAMES}"):
+            files = system.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                file = files.next()
+                found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        level += "/*"
+    return found
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

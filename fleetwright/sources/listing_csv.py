@@ -1,24 +1,30 @@
 """Folders of listing CSV files as one typed table.
 
 Spark's CSV reader gives all files the column layout of the first. These files each have their own
-header, with or without the flags, and each needs its own verdict. So the text is cut into records
-and fields with column expressions, and every file's header says where its columns are.
+header, with or without the flags, and each needs its own verdict. So the reader only streams loose
+files, of any size, as raw records. Fields are cut out with column expressions, as are the records
+of packed files, and every file's header says where its columns are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright import schemas
 from fleetwright.functions import conversion
+from fleetwright.plans.lookup import lookup
 from fleetwright.plans.parallel import spread
+from fleetwright.plans.scratch import materialize
 from fleetwright.schemas import FLAGS, FLAGS_DELIVERED
+from fleetwright.sources import filesystem, inventory
 from fleetwright.sources.deliveries import (
     MISSING_COLUMNS,
     OK,
     UNREADABLE,
     ParsedFiles,
+    is_packed,
+    read_files,
     record_outcome,
 )
 
@@ -35,16 +41,31 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _QUOTING = r'\A"|"("?)'
 _BYTE_ORDER_MARK = "\ufeff"
 
+# With one column declared, the reader finds every real record malformed and hands over its text.
+_RAW_RECORDS = "only_field string, text string"
+_READER_OPTIONS = {
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    "emptyValue": '""',
+    "maxColumns": str(2**20),
+    "columnNameOfCorruptRecord": "text",
+    **inventory.ALL_LEVELS,
+}
+
 _CONVERTERS = {"double": conversion.to_number, "boolean": conversion.to_flag}
 
 
-def parse_listing_files(files: DataFrame) -> ParsedFiles:
-    """Listings, uncleaned, with ``flags_delivered`` as an extra column.
+def read_listing_files(spark: SparkSession, delivery: str) -> ParsedFiles:
+    """Listings, uncleaned, with the ``flags_delivered`` by their file as an extra column.
 
     A record is rejected if its field count differs from the header's or its listing number is not
     whole, as in a repeated header. Flags that a file lacks are null.
     """
-    records = _split_fields(_split_records(files))
+    read_records = _packed_records if is_packed(delivery) else _loose_records
+    # Files are very uneven, so the costlier work on fields is shared out by record.
+    shared_out = read_records(spark, delivery).hint("rebalance", "file_name", "record_number")
+    records = _split_fields(shared_out)
     reason = F.when(~F.col("fits_header"), "field count differs from the header").when(
         F.isnull("listing_id"), "listing_id is not a whole number"
     )
@@ -62,36 +83,69 @@ def parse_listing_files(files: DataFrame) -> ParsedFiles:
     return ParsedFiles(rows, CSV_LISTINGS)
 
 
-def _split_records(files: DataFrame) -> DataFrame:
+def _packed_records(spark: SparkSession, delivery: str) -> DataFrame:
     """One row per non-blank record of a good file, the header being 0, and one per bad file."""
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
-    split = spread(files, "file_name").select(
+    text = _without_mark(F.col("content").cast("string"))
+    split = spread(read_files(spark, delivery), "file_name").select(
         "file_name",
-        (F.length("content") == 0).alias("is_empty"),
+        F.length("content").alias("length"),
         F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "").alias("records"),
     )
-    header = F.col("header")
-    first_record = F.coalesce(F.get("records", 0), F.lit(""))
-    described = split.withColumn("header", F.transform(_fields(first_record), _unquoted))
+    files = _judge(split.withColumn("header", F.get("records", 0)))
+    records = F.posexplode_outer(F.when(F.col("status") == OK, F.col("records")))
+    return files.select("*", records.alias("record_number", "record")).drop("records")
+
+
+def _loose_records(spark: SparkSession, delivery: str) -> DataFrame:
+    """As :func:`_packed_records`, without ever holding more than one record of a file."""
+    filesystem.require(spark, delivery)
+    raw = spark.read.options(**_READER_OPTIONS).csv(str(delivery), _RAW_RECORDS)
+    text = F.regexp_replace(F.coalesce("text", "only_field"), r"\A\n+|\r?\n?\z", "")
+    # One task reads a file from start to end, so its records get consecutive places.
+    records = materialize(
+        raw.select(inventory.path_of("_metadata.file_path").alias("path"), text.alias("record"))
+        .where(_without_mark(F.col("record")) != "")
+        .select(inventory.name_within(spark, delivery, F.col("path")), "record")
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    headers = records.groupBy("file_name").agg(
+        F.min("place").alias("header_place"), F.min_by("record", "place").alias("header")
+    )
+    listed = inventory.scan(spark, delivery).select("file_name", "length")
+    files = listed.join(headers, "file_name", "left")
+    files = materialize(_judge(files.withColumn("header", _without_mark(F.col("header")))))
+
+    numbered = lookup(records, files.where(F.col("status") == OK), ["file_name"], "inner")
+    number = (F.col("place") - F.col("header_place")).cast("int")
+    unread = inventory.passed_over(spark, delivery).toDF("file_name", "problem")
+    return (
+        numbered.withColumn("record_number", number)
+        .unionByName(files.where(F.col("status") != OK), allowMissingColumns=True)
+        .unionByName(unread.withColumn("status", F.lit(UNREADABLE)), allowMissingColumns=True)
+    )
+
 
+def _without_mark(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
+
+
+def _judge(files: DataFrame) -> DataFrame:
+    """Turn each file's ``length`` and raw ``header`` into its verdict and its columns' places."""
+    header = F.col("header")
+    names = F.transform(_fields(F.coalesce(header, F.lit(""))), _unquoted)
     unnamed_first = F.when(header[0] != "", "listing_id")
     missing = F.concat_ws(", ", unnamed_first, F.array_except(F.lit(_REQUIRED), header))
-    is_empty, is_incomplete = F.col("is_empty"), missing != ""
-    status = F.when(is_empty, UNREADABLE).when(is_incomplete, MISSING_COLUMNS).otherwise(OK)
+    is_empty, is_incomplete = F.col("length") == 0, missing != ""
     complaint = F.concat(F.lit("no column "), missing)
     places = F.transform(F.lit(_NAMED), lambda name: F.array_position(header, name).cast("int"))
-    checked = described.select(
-        "file_name",
-        status.alias("status"),
-        F.when(is_empty, "the file is empty").when(is_incomplete, complaint).alias("problem"),
-        F.size(header).alias("width"),
-        places.alias("places"),
-        (F.size(F.array_except(F.lit(list(FLAGS)), header)) == 0).alias(FLAGS_DELIVERED),
-        F.when(~is_incomplete, F.col("records")).alias("records"),
-    )
-    numbered = checked.select("*", F.posexplode_outer("records").alias("record_number", "record"))
-    # Files are very uneven, so the costlier work on fields is shared out by record.
-    return numbered.drop("records").hint("rebalance", "file_name", "record_number")
+    verdict = {
+        "status": F.when(is_empty, UNREADABLE).when(is_incomplete, MISSING_COLUMNS).otherwise(OK),
+        "problem": F.when(is_empty, inventory.EMPTY).when(is_incomplete, complaint),
+        "width": F.size(header),
+        "places": places,
+        FLAGS_DELIVERED: F.array_intersect(F.lit(list(FLAGS)), header),
+    }
+    return files.withColumn("header", names).withColumns(verdict).drop("header", "length")
 
 
 def _split_fields(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright import schemas
@@ -27,6 +27,7 @@ from fleetwright.sources.deliveries import (
     OK,
     UNREADABLE,
     ParsedFiles,
+    read_files,
     record_outcome,
 )
 
@@ -73,6 +74,16 @@ cloudpickle.register_pickle_by_value(sheet)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def read_invoice_workbooks(spark: SparkSession, delivery: str) -> ParsedFiles:
+    """A whole delivery of invoice workbooks, with a verdict on every file."""
+    return parse_invoice_workbooks(read_files(spark, delivery)).with_rest_of(delivery)
+
+
+def read_rental_workbooks(spark: SparkSession, delivery: str) -> ParsedFiles:
+    """A whole delivery of rental workbooks, with a verdict on every file."""
+    return parse_rental_workbooks(read_files(spark, delivery)).with_rest_of(delivery)
+
+
 def parse_invoice_workbooks(files: DataFrame) -> ParsedFiles:
     """Invoices with their month. No record is rejected: what does not convert becomes null."""
     rows = _parse(files, INVOICE_HEADERS, schemas.INVOICES, required=())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.sources.deliveries import ParsedFiles, skipped_files
+from fleetwright.sources.deliveries import ParsedFiles
 from fleetwright.sources.workbooks import WORKBOOK_INVOICES, parse_invoice_workbooks
 from fleetwright.streaming.sinks import LiveTable, Sink
 
@@ -21,5 +21,4 @@ def landed_invoices(files: DataFrame, sink: Sink) -> LiveTable:
 def files_set_aside(spark: SparkSession, delivery: str, sink: Sink) -> DataFrame:
     """The workbooks of a delivery that :func:`landed_invoices` could not use, with the reasons."""
     streamed = ParsedFiles(spark.read.parquet(sink.table_path), WORKBOOK_INVOICES)
-    never_seen = parse_invoice_workbooks(skipped_files(spark, delivery))
-    return streamed.set_aside().unionByName(never_seen.set_aside())
+    return streamed.with_rest_of(delivery).set_aside()

@@ -10,11 +10,13 @@ import pytest
 
 from fleetwright import schemas
 from fleetwright.jobs import curated, ingest
-from fleetwright.operators.listings import plausible_listings
+from fleetwright.operators.listings import clean_listings, plausible_listings
 from fleetwright.operators.market import listing_table
+from fleetwright.operators.price_factors import config_lift
 from fleetwright.queries import loading
 from fleetwright.schemas import FLAGS, PRICE
 from fleetwright.sources import landed
+from fleetwright.sources.deliveries import PACKED_FILES
 from fleetwright.sources.listing_csv import CSV_LISTINGS
 from tests.support import arrow_table, assert_same_rows, frame, listing, rows_of, sorted_rows
 from tests.xlsx import deliver
@@ -122,6 +124,51 @@ def test_bad_files_and_records_are_set_aside_with_a_reason(spark, tmp_path, fold
     ]
 
 
+def test_loose_files_of_any_size_read_as_packed_ones_do(spark, data_dir, tmp_path, configure):
+    good = "1,m,1,1,f,red,suv,50"
+    odd_records = ['""', '"a"', "#1", " ", '2,5" rim,1,1,f,"a"b,suv,50', '3,"\r\n\r",1,1,f,,v,"5"']
+    files = {
+        **sample_files(data_dir),
+        "odd +%20.csv": "\r\n".join(["", SHORT_HEADER, *odd_records, "", good, '4,"never closed']),
+        "marked.csv": f"{BYTE_ORDER_MARK}\n\n{SHORT_HEADER}\n\n\n{good}\n",
+    }
+    packed = str(tmp_path / "packed.parquet")
+    pq.write_table(arrow_table(PACKED_FILES, files.items()), packed)
+    configure({"spark.sql.sources.binaryFile.maxLength": "100"})
+    expected, found = (
+        ingest.LISTING_FILES.read(spark, delivery).materialized()
+        for delivery in (packed, deliver(tmp_path / "in", files))
+    )
+    assert_same_rows(found.audit(), expected.audit())
+    assert_same_rows(found.accepted(), expected.accepted())
+    assert_same_rows(found.set_aside().drop("record"), expected.set_aside().drop("record"))
+
+
+def test_no_file_is_passed_over_in_silence(spark, tmp_path):
+    content = f"{SHORT_HEADER}\n1,m,1,1,f,red,suv,50"
+    names = ["x.csv", "march/x.csv", "march/.y.csv", "_late.csv", "_held/week=1/z.csv"]
+    delivery = deliver(tmp_path / "in", {**dict.fromkeys(names, content), "_SUCCESS": ""})
+    assert sorted_rows(ingest.LISTING_FILES.audit(spark, delivery), "file_name", "status") == [
+        ("_held/week=1/z.csv", "unreadable"),
+        ("_late.csv", "unreadable"),
+        ("march/.y.csv", "unreadable"),
+        ("march/x.csv", "ok"),
+        ("x.csv", "ok"),
+    ]
+    single = ingest.LISTING_FILES.audit(spark, f"{delivery}/x.csv")
+    assert rows_of(single, "file_name", "rows_accepted") == [("x.csv", 1)]
+
+
+def test_only_delivered_flags_get_a_lift(spark, tmp_path, folder):
+    def features(files):
+        listings = ingest.read_listings(spark, deliver(tmp_path / "in", files), folder)
+        return sorted_rows(config_lift(clean_listings(listings)), "feature", "value")
+
+    assert features({"plain.csv": f"{SHORT_HEADER}\n1,m,1,1,f,red,suv,50"}) == []
+    with_gps = {"gps.csv": f"{SHORT_HEADER},has_gps\n2,m,1,1,f,red,suv,60,True"}
+    assert features(with_gps) == [("has_gps", "no"), ("has_gps", "yes")]
+
+
 def test_the_stored_table_stands_in_only_for_an_absent_delivery(spark, tmp_path, folder):
     def scores(delivery):
         cleaned = plausible_listings(ingest.read_listings(spark, delivery, folder))

@@ -123,6 +123,17 @@ def test_bad_files_are_set_aside_and_give_no_rows(spark, tmp_path, folder):
     assert all(reasons.values())
 
 
+def test_an_oversize_workbook_is_set_aside_and_the_others_load(spark, tmp_path, folder, configure):
+    small = workbook([HEADERS, USUAL])
+    files = {"2021/small.xlsx": small, "large.xlsx": workbook([HEADERS] + [USUAL] * 900)}
+    configure({"spark.sql.sources.binaryFile.maxLength": str(len(small))})
+    source = ingest.INVOICE_WORKBOOKS
+    table = source.ingest(spark, deliver(tmp_path / "in", files), folder)
+    assert rows_of(table, "file_name") == [("2021/small.xlsx",)]
+    ((name, reason),) = rows_of(source.set_aside.read(spark, folder), "file_name", "reason")
+    assert name == "large.xlsx" and "larger than" in reason
+
+
 def test_rentals_without_their_numbers_are_rejected(spark, tmp_path, folder):
     good = [3_000_000_001, "5", "mobile", "ended", "-12.5", 2.5, 30]
     rows = [list(RENTAL_HEADERS.values()), good, good, ["void", 5], [9, ERROR]]
