@@ -6,11 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwright import schemas
-from fleetwright.jobs import curated, ingest, monthly
+from fleetwright.jobs import accounts, curated, ingest, monthly, risk
 from fleetwright.jobs.analysis import JOBS_BY_NAME, Analysis
 from fleetwright.jobs.cost_merge import CostTables
 from fleetwright.jobs.listing_merge import CurrentListings
@@ -27,11 +28,19 @@ from fleetwright.queries import (
     streams,
 )
 from fleetwright.session import build_session
-from fleetwright.settings import Scenario, Segmentation, Settings, Training, Windows
-from fleetwright.sources import landed
+from fleetwright.settings import (
+    CostModel,
+    Market,
+    Scenario,
+    Segmentation,
+    Settings,
+    Training,
+    Windows,
+)
+from fleetwright.sources import filesystem, landed
 from fleetwright.sources.deliveries import stream_files
 from fleetwright.streaming import invoices, listings, workbooks
-from fleetwright.streaming.arrivals import arriving_rows
+from fleetwright.streaming.arrivals import BATCH_BYTES, arriving_rows
 from fleetwright.streaming.sinks import LiveTable, Sink
 
 Arguments = argparse.Namespace
@@ -53,13 +62,40 @@ _INVOICE_STREAMS = {
 }
 _DELIVERIES = {"nargs": 3, "metavar": ("INVOICES", "LISTINGS", "RENTALS")}
 
+# The cost assumptions that are given as KEY=AMOUNT, with how their keys are spelt, and the rest.
+_COST_TABLES = {"list_prices": str.upper, "insurance": str.upper, "parking": str.lower}
+_COST_VALUES = {
+    "default_list_price": float,
+    "default_insurance": float,
+    "life_months": int,
+    "residual_rate": float,
+    "disposal_cutoff": date.fromisoformat,
+}
+
+
+def _costs(args: Arguments) -> CostModel:
+    tables = {
+        name: {spelt(key): amount for key, amount in getattr(args, name)}
+        for name, spelt in _COST_TABLES.items()
+    }
+    return CostModel().revised(**tables, **{name: getattr(args, name) for name in _COST_VALUES})
+
 
 def _settings(args: Arguments) -> Settings:
+    segments = {**Market().segments, **dict(args.car_types)}
     return Settings(
+        costs=_costs(args),
+        market=Market(segments, args.default_segment, args.days_per_month),
         scenario=Scenario(args.utilisation, args.cap_quantile),
         windows=Windows(*args.observe, *args.outcome),
         segmentation=Segmentation(bins=args.bins, clusters=args.clusters, seed=args.seed),
-        training=Training(seed=args.seed, test_share=args.test_share, ridge_alpha=args.alpha),
+        training=Training(
+            seed=args.seed,
+            test_share=args.test_share,
+            ridge_alpha=args.alpha,
+            forest_max_rows=args.forest_max_rows,
+            concurrent_fits=args.concurrent_fits,
+        ),
     )
 
 
@@ -78,6 +114,32 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return ranked.orderBy(ranked.churn_probability.desc())
 
 
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank the whole fleet as of a month with a stored churn model, without training."""
+    model = args.model or filesystem.join(args.output, risk.CHURN_MODEL_FOLDER)
+    months = curated.COST_MONTHLY.read(spark, args.output)
+    vehicles = curated.VEHICLE_ASSET.read(spark, args.output)
+    ranked = monthly.score_fleet(months, vehicles, model, args.output, args.month, _settings(args))
+    return ranked.orderBy("risk_rank")
+
+
+def _lifetime(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export each vehicle's profit and payback up to a closing month, from the curated tables."""
+    return accounts.lifetime_profit(spark, args.output, args.month, _settings(args).scenario)
+
+
+def _restate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rerun the load and profit jobs under other cost assumptions, into a folder of their own."""
+    raw = landed.invoices(spark, args.tables), landed.listings(spark, args.tables)
+    return accounts.restate_costs(*raw, args.output, _settings(args))
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Account for every delivered invoice against the stored cost table, month by month."""
+    delivered = landed.invoices(spark, args.tables)
+    return accounts.reconcile_invoices(delivered, args.output, _settings(args).scenario)
+
+
 def _audit_files(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check delivered files without loading them, and list those with problems."""
     files = ingest.audit_deliveries(spark, ingest.Deliveries(*args.files))
@@ -91,7 +153,7 @@ def _audit_tables(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merge_invoices(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a Parquet delivery of invoices into the vehicle and cost tables, once."""
-    tables = CostTables(spark, args.output)
+    tables = CostTables(spark, args.output, _costs(args))
     tables.merge(args.name, landed.read_checked(spark, args.source, schemas.INVOICES))
     return tables.cost_monthly()
 
@@ -115,9 +177,9 @@ def _start_stream(spark: SparkSession, args: Arguments, sink: Sink) -> LiveTable
     if args.job == "workbooks":
         return workbooks.landed_invoices(stream_files(spark, args.source, args.batch_files), sink)
     if args.job == "prices":
-        updates = arriving_rows(spark, args.source, schemas.LISTING_UPDATES, args.batch_files)
+        updates = arriving_rows(spark, args.source, schemas.LISTING_UPDATES, args.batch_bytes)
         return listings.price_scores(updates, sink, args.model)
-    arriving = arriving_rows(spark, args.source, schemas.INVOICES, args.batch_files)
+    arriving = arriving_rows(spark, args.source, schemas.INVOICES, args.batch_bytes)
     if args.job == "cost-alerts":
         return invoices.cost_alerts(arriving, sink, args.cap)
     return _INVOICE_STREAMS[args.job](arriving, sink)
@@ -134,14 +196,41 @@ def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    key, value = text.split("=")
+    return key, value
+
+
+def _keyed_amount(text: str) -> tuple[str, float]:
+    key, amount = _pair(text)
+    return key, float(amount)
+
+
+def _add_costs(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("cost assumptions")
+    amounts = {"nargs": "+", "type": _keyed_amount, "default": [], "metavar": "KEY=AMOUNT"}
+    for name in (*_COST_TABLES, *_COST_VALUES):
+        flag, usual = "--" + name.replace("_", "-"), getattr(CostModel(), name)
+        if name in _COST_TABLES:
+            group.add_argument(flag, help=f"changes to {usual}", **amounts)
+        else:
+            group.add_argument(flag, type=_COST_VALUES[name], default=usual, help="%(default)s")
+
+
 def _add_settings(parser: argparse.ArgumentParser) -> None:
+    _add_costs(parser)
     default = Settings()
     observe = (default.windows.observe_start, default.windows.observe_end)
     outcome = (default.windows.outcome_start, default.windows.outcome_end)
     group = parser.add_argument_group("assumptions")
     for flag, months in (("--observe", observe), ("--outcome", outcome)):
         group.add_argument(flag, nargs=2, metavar="YYYY-MM", default=months, help="%(default)s")
+    group.add_argument("--car-types", nargs="+", type=_pair, default=[], metavar="TYPE=SEGMENT")
     for flag, value in (
+        ("--default-segment", default.market.default_segment),
+        ("--days-per-month", default.market.days_per_month),
+        ("--forest-max-rows", default.training.forest_max_rows),
+        ("--concurrent-fits", default.training.concurrent_fits),
         ("--utilisation", default.scenario.utilisation),
         ("--cap-quantile", default.scenario.cap_quantile),
         ("--bins", default.segmentation.bins),
@@ -173,9 +262,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--afresh", action="store_true", help="also rerun the finished jobs")
     _add_settings(run)
 
-    refresh = add("refresh", _refresh)
-    refresh.add_argument("month", metavar="YYYY-MM")
-    _add_settings(refresh)
+    for name, command in (("refresh", _refresh), ("score", _score), ("lifetime", _lifetime)):
+        dated = add(name, command)
+        dated.add_argument("month", metavar="YYYY-MM")
+        if command is _score:
+            dated.add_argument("--model", help="a stored churn model, by default that of --output")
+        _add_settings(dated)
+    for name, command in (("restate", _restate), ("reconcile", _reconcile)):
+        from_tables = add(name, command)
+        from_tables.add_argument("--tables", required=True, help="folder of landed tables")
+        _add_settings(from_tables)
 
     audit_files = add("audit-files", _audit_files, output=False)
     audit_files.add_argument("--files", required=True, **_DELIVERIES)
@@ -185,6 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     merge_invoices = add("merge-invoices", _merge_invoices)
     merge_invoices.add_argument("name", help="name of the delivery; a known one is skipped")
     merge_invoices.add_argument("source")
+    _add_costs(merge_invoices)
 
     merge_listings = add("merge-listings", _merge_listings)
     merge_listings.add_argument("source")
@@ -194,7 +291,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*_INVOICE_STREAMS, "cost-alerts", "prices", "workbooks"])
     stream.add_argument("source")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    stream.add_argument("--batch-files", type=int, default=1000, help="most files in one batch")
+    stream.add_argument("--batch-files", type=int, default=1000, help="most workbooks in a batch")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="else, most bytes")
     stream.add_argument("--cap", type=float, help="for cost-alerts: the monthly maintenance cap")
     stream.add_argument("--model", help="for prices: a stored price_model.json")
 

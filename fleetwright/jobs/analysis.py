@@ -21,7 +21,7 @@ from fleetwright.jobs.curated import INVOICES, LISTINGS, RENTALS
 from fleetwright.jobs.ingest import Deliveries
 from fleetwright.plans.summaries import stacked
 from fleetwright.settings import Settings
-from fleetwright.sources import filesystem, landed
+from fleetwright.sources import filesystem, inventory, landed
 from fleetwright.sources.datasets import Dataset, MissingOutputError
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ JOBS = (
     Job(
         "economics_report",
         lambda on: economics.economics_report(on.spark, on.folder),
-        outputs=[economics.ECONOMICS_SUMMARY],
+        outputs=[economics.ECONOMICS_SUMMARY, economics.ECONOMICS_TABLES],
         needs=["profitability_review", "price_model_training"],
     ),
     Job(
@@ -183,7 +183,7 @@ class Analysis:
         from_files = isinstance(self.source, Deliveries)
         paths = vars(self.source) if from_files else curated.landed_locations(self.source)
         return {
-            name: filesystem.fingerprint(self.spark, paths[name])
+            name: inventory.fingerprint(self.spark, paths[name])
             for name in job.sources
             if filesystem.exists(self.spark, paths[name])
         }

@@ -146,8 +146,10 @@ class RawInputs:
     locations: Mapping[str, str]
 
 
-def store_fleet_tables(invoices: DataFrame, folder: str, model: CostModel = CostModel()) -> None:
-    """Replace the vehicle, cost and disposal tables."""
+def store_fleet_tables(
+    invoices: DataFrame, folder: str, model: CostModel = CostModel(), with_disposal: bool = True
+) -> None:
+    """Replace the vehicle and cost tables, and the disposal table unless it is not wanted."""
     spark = invoices.sparkSession
     master, tiers = run_together(
         spark,
@@ -155,11 +157,25 @@ def store_fleet_tables(invoices: DataFrame, folder: str, model: CostModel = Cost
         lambda: cities.parking_tiers(invoices, model),
     )
     monthly = costs.cost_monthly(costs.monthly_maintenance(invoices), master, tiers, model)
+    contents = [(COST_MONTHLY, monthly), (VEHICLE_ASSET, master)]
+    if with_disposal:
+        contents.append((DISPOSAL, vehicles.disposals(master, model)))
+    run_together(spark, *[partial(table.write, rows, folder) for table, rows in contents])
+
+
+def store_profit_inputs(
+    invoices: DataFrame,
+    listings: DataFrame,
+    folder: str,
+    model: CostModel = CostModel(),
+    rents: Market = Market(),
+    with_disposal: bool = True,
+) -> None:
+    """Replace only the tables that profit is estimated from: the fleet's, and the benchmark."""
     run_together(
-        spark,
-        partial(COST_MONTHLY.write, monthly, folder),
-        partial(VEHICLE_ASSET.write, master, folder),
-        partial(DISPOSAL.write, vehicles.disposals(master, model), folder),
+        invoices.sparkSession,
+        lambda: store_fleet_tables(invoices, folder, model, with_disposal),
+        lambda: RENT_BENCHMARK.write(market.segment_rent_benchmark(listings, rents), folder),
     )
 
 

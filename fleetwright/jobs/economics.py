@@ -15,7 +15,7 @@ from fleetwright.models.linear import COEFFICIENTS
 from fleetwright.operators import costs, price_factors, profit, reports
 from fleetwright.operators.listings import clean_listings
 from fleetwright.plans.parallel import run_together
-from fleetwright.plans.scratch import materialize
+from fleetwright.plans.scratch import materialize, release
 from fleetwright.schemas import FLAGS, typed
 from fleetwright.settings import Scenario, Training
 from fleetwright.sources import filesystem
@@ -105,18 +105,32 @@ RIDGE_COEFFICIENTS = CsvExport("ridge_coefficients", COEFFICIENTS)
 PRICE_MODEL_OUTPUTS = (PRICE_PREDICTIONS, PRICE_METRICS, PRICE_METRICS_JSON, RIDGE_COEFFICIENTS)
 PRICE_MODEL_FILE = "price_model.json"
 
+HEADLINE_FIGURES = {
+    "best_segment": "string",
+    **typed("double", "best_segment_profit", "best_segment_margin"),
+    "worst_segment": "string",
+    "worst_segment_profit": "double",
+    "best_city_id": "bigint",
+    "best_city_profit": "double",
+    "worst_city_id": "bigint",
+    "worst_city_profit": "double",
+    **typed("double", "baseline_mape_pct", "ridge_mape_pct", "mape_drop", "relative_drop"),
+}
 ECONOMICS_SUMMARY = JsonExport(
     "economics_summary",
     {
-        "best_segment": "string",
-        **typed("double", "best_segment_profit", "best_segment_margin"),
-        "worst_segment": "string",
-        "worst_segment_profit": "double",
-        "best_city_id": "bigint",
-        "best_city_profit": "double",
-        "worst_city_id": "bigint",
-        "worst_city_profit": "double",
-        **typed("double", "baseline_mape_pct", "ridge_mape_pct", "mape_drop", "relative_drop"),
+        **HEADLINE_FIGURES,
+        **typed("double", "baseline_rmse", "baseline_mae", "baseline_r2"),
+        **typed("double", "ridge_rmse", "ridge_mae", "ridge_r2"),
+    },
+)
+ECONOMICS_TABLES = CsvExport(
+    "economics_summary_tables",
+    {
+        **typed("string", "section", "subject"),
+        "vehicle_cnt": "bigint",
+        **typed("double", "avg_total_cost", "avg_est_profit", "profit_margin"),
+        **typed("double", *pricing.ERROR_MEASURES),
     },
 )
 
@@ -129,6 +143,16 @@ def export_ownership_cost(ownership: DataFrame, folder: str) -> DataFrame:
     return OWNERSHIP_DETAIL.publish(ownership.replace("", None), folder)
 
 
+def monthly_profit(spark: SparkSession, folder: str, scenario: Scenario = Scenario()) -> DataFrame:
+    """The profit estimate of every vehicle-month, from the curated tables in ``folder``."""
+    months = curated.COST_MONTHLY.read(spark, folder)
+    ownership = costs.ownership_cost(months, curated.VEHICLE_ASSET.read(spark, folder))
+    benchmark = curated.RENT_BENCHMARK.read(spark, folder)
+    (cap,) = profit.maintenance_caps(months, scenario.cap_quantile)
+    log.info("monthly maintenance is capped at %s", cap)
+    return profit.estimate_profit(ownership, benchmark, cap, scenario.utilisation)
+
+
 def profitability_review(
     spark: SparkSession, folder: str, scenario: Scenario = Scenario()
 ) -> DataFrame:
@@ -136,11 +160,7 @@ def profitability_review(
 
     ``scenario`` holds the utilisation and the cap quantile. Returns the summary by segment.
     """
-    months = curated.COST_MONTHLY.read(spark, folder)
-    ownership = costs.ownership_cost(months, curated.VEHICLE_ASSET.read(spark, folder))
-    benchmark = curated.RENT_BENCHMARK.read(spark, folder)
-    (cap,) = profit.maintenance_caps(months, scenario.cap_quantile)
-    detail = profit.estimate_profit(ownership, benchmark, cap, scenario.utilisation)
+    detail = materialize(monthly_profit(spark, folder, scenario))
     totals, _ = run_together(
         spark,
         lambda: materialize(profit.profit_totals(detail)),
@@ -152,7 +172,7 @@ def profitability_review(
         lambda: CITY_PROFITABILITY.write(profit.city_profitability(totals), folder),
         lambda: COST_BREAKDOWN.write(profit.segment_cost_breakdown(totals), folder),
     )
-    log.info("monthly maintenance is capped at %s", cap)
+    release(detail, totals)
     return SEGMENT_PROFITABILITY.read(spark, folder)
 
 
@@ -209,9 +229,14 @@ def price_model_training(
 
 
 def economics_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline figures, from the stored results of the profitability and price model jobs."""
-    extremes = reports.profit_extremes(
-        SEGMENT_PROFITABILITY.read(spark, folder), CITY_PROFITABILITY.read(spark, folder)
-    )
-    gain = reports.mape_gain(PRICE_METRICS.read(spark, folder), pricing.BASELINE, pricing.RIDGE)
-    return ECONOMICS_SUMMARY.publish(reports.side_by_side(extremes, gain), folder)
+    """The headline figures, from the stored results of the profitability and price model jobs.
+
+    The tables behind the figures are stored with them.
+    """
+    segments = SEGMENT_PROFITABILITY.read(spark, folder)
+    errors = PRICE_METRICS.read(spark, folder)
+    extremes = reports.profit_extremes(segments, CITY_PROFITABILITY.read(spark, folder))
+    gain = reports.price_model_gain(errors, pricing.BASELINE, pricing.RIDGE, pricing.ERROR_MEASURES)
+    summary = ECONOMICS_SUMMARY.publish(reports.side_by_side(extremes, gain), folder)
+    ECONOMICS_TABLES.write(reports.economics_tables(segments, summary, errors), folder)
+    return summary

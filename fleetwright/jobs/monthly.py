@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwright.functions.months import month_range, parse_month
+from fleetwright.functions.months import month_range
 from fleetwright.jobs.risk import TIER_SCHEMA
 from fleetwright.models import churn, churn_inputs
 from fleetwright.models.classifiers import PROBABILITY
-from fleetwright.operators import activity, snapshots
+from fleetwright.models.stored import ChosenModel
+from fleetwright.operators import activity, snapshots, tiers
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import materialize
 from fleetwright.schemas import typed
 from fleetwright.settings import Settings, Windows
-from fleetwright.sources.datasets import MonthlyArchive
+from fleetwright.sources.datasets import CsvExport, MonthlyArchive
 
 SNAPSHOTS = MonthlyArchive(
     "rfm_snapshots",
@@ -39,6 +40,13 @@ REVIEW_LISTS = MonthlyArchive(
     },
     partition_by=("anchor_month",),
 )
+FLEET_RISK = {
+    **typed("string", "anchor_month", "vehicle_id", "feature_set", "model", "asset_tier"),
+    PROBABILITY: "double",
+    "risk_rank": "bigint",
+    "risk_decile": "int",
+    "needs_review": "boolean",
+}
 
 
 def refresh_snapshots(
@@ -79,10 +87,31 @@ def refresh_review_list(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Archive the fleet's churn risk as of a month, using no invoice amounts from after it."""
-    windows = settings.windows.shifted(parse_month(anchor_month) - settings.windows.anchor)
+    windows = settings.windows.anchored_at(anchor_month)
     labelled, current = successive_cohorts(months, vehicles, windows)
     ranked = churn.review_list(
         labelled, current.drop("churned"), training=settings.training, costs=settings.costs
     )
     dated = ranked.withColumn("anchor_month", F.lit(anchor_month))
     return REVIEW_LISTS.replace_months(dated, folder, [anchor_month]).drop("anchor_month")
+
+
+def score_fleet(
+    months: DataFrame,
+    vehicles: DataFrame,
+    model_path: str,
+    folder: str,
+    anchor_month: str,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Rank the whole fleet as of a month with a stored model, and export it riskiest first."""
+    chosen = ChosenModel.load(months.sparkSession, model_path)
+    windows = settings.windows.anchored_at(anchor_month)
+    features = materialize(activity.asset_features(months, vehicles, windows))
+    tiered = tiers.with_tiers(features, settings.segmentation.bins)
+    scored = chosen.classifier.score(churn_inputs.model_input(tiered, windows, "asset_tier"))
+    ranked = churn.rank_by_risk(materialize(scored.select("vehicle_id", "asset_tier", PROBABILITY)))
+    names = {"anchor_month": anchor_month, "feature_set": chosen.feature_set, "model": chosen.model}
+    labelled = ranked.withColumns({column: F.lit(value) for column, value in names.items()})
+    export = CsvExport(f"fleet_risk/{anchor_month}", FLEET_RISK)
+    return export.publish(labelled.orderBy("risk_rank"), folder)

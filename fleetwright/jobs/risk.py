@@ -12,11 +12,13 @@ from fleetwright.models import churn, churn_inputs, clustering, evaluation
 from fleetwright.models.classifiers import PROBABILITY
 from fleetwright.models.importance import permutation_importance
 from fleetwright.models.linear import COEFFICIENTS
+from fleetwright.models.stored import ChosenModel
 from fleetwright.operators import activity, reports, tiers
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import materialize
 from fleetwright.schemas import typed
 from fleetwright.settings import Segmentation, Training, Windows
+from fleetwright.sources import filesystem
 from fleetwright.sources.datasets import CsvExport, JsonExport
 
 log = logging.getLogger(__name__)
@@ -104,6 +106,7 @@ CHURN_OUTPUTS = (
     ROC_POINTS,
     RISK_LIST,
 )
+CHURN_MODEL_FOLDER = "churn_model"
 
 RISK_SUMMARY = JsonExport(
     "risk_summary",
@@ -153,7 +156,7 @@ def asset_segmentation(
 def churn_model_selection(
     spark: SparkSession, folder: str, training: Training = Training(), windows: Windows = Windows()
 ) -> DataFrame:
-    """Fit all churn candidates on the stored segments, then explain and apply the best.
+    """Fit all churn candidates on the stored segments, then store, explain and apply the best.
 
     ``training`` holds the seed and the test share, and ``windows`` must be those of the features.
     Returns the comparison of the candidates.
@@ -179,12 +182,26 @@ def churn_model_selection(
         store_lift,
         lambda: CHURN_METRICS.write(selection.metrics.orderBy(*churn.best_first()), folder),
         lambda: LOGISTIC_COEFFICIENTS.write(explainable.coefficient_table(spark), folder),
-        lambda: RISK_LIST.write(churn.risk_list(selection).orderBy("risk_rank"), folder),
+        lambda: store_risk_list(selection, folder),
+        lambda: store_best_model(selection, folder),
         lambda: ROC_POINTS.write(churn.roc_points(selection), folder),
     )
     return CHURN_METRICS.read(spark, folder)
 
 
+def store_risk_list(selection: churn.Selection, folder: str) -> DataFrame:
+    """Export the held-out vehicles with the model's inputs, riskiest first, and read them back."""
+    return RISK_LIST.publish(churn.risk_list(selection).orderBy("risk_rank"), folder)
+
+
+def store_best_model(selection: churn.Selection, folder: str) -> str:
+    """Store the winning candidate as it was fitted, and return where it lies."""
+    path = filesystem.join(folder, CHURN_MODEL_FOLDER)
+    winner = ChosenModel(*selection.best, selection.best_classifier)
+    winner.save(selection.scores.sparkSession, path)
+    return path
+
+
 def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures and leading inputs, from the stored results of the other risk jobs."""
     summary = reports.side_by_side(

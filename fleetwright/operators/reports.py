@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,18 +41,32 @@ def profit_extremes(segments: DataFrame, cities: DataFrame) -> DataFrame:
     return side_by_side(segments.agg(*named(of_segments)), cities.agg(*named(of_cities)))
 
 
-def mape_gain(comparison: DataFrame, baseline: str, model: str) -> DataFrame:
-    """Both price models' MAPE, and the drop between them in points and as a share."""
-    before, after = (
-        F.max(F.when(F.col("model") == name, F.col("mape_pct"))) for name in (baseline, model)
-    )
-    drop = denoised(before - after)
-    return comparison.agg(
-        before.alias("baseline_mape_pct"),
-        after.alias("ridge_mape_pct"),
-        drop.alias("mape_drop"),
-        F.try_divide(drop, before).alias("relative_drop"),
-    )
+def price_model_gain(
+    comparison: DataFrame, baseline: str, model: str, measures: Sequence[str]
+) -> DataFrame:
+    """Both price models' error measures, and the drop in MAPE in points and as a share."""
+    errors = {
+        f"{prefix}_{measure}": F.max(F.when(F.col("model") == name, F.col(measure)))
+        for prefix, name in (("baseline", baseline), ("ridge", model))
+        for measure in measures
+    }
+    drop = denoised(errors["baseline_mape_pct"] - errors["ridge_mape_pct"])
+    relative = F.try_divide(drop, errors["baseline_mape_pct"])
+    return comparison.agg(*named({**errors, "mape_drop": drop, "relative_drop": relative}))
+
+
+def economics_tables(segments: DataFrame, extremes: DataFrame, comparison: DataFrame) -> DataFrame:
+    """By ``section`` and ``subject``: each segment, the extreme cities, and each price model."""
+    sections = {
+        "segment": segments.withColumnRenamed("segment", "subject"),
+        "model": comparison.withColumnRenamed("model", "subject"),
+    }
+    for city in ("best_city", "worst_city"):
+        picked = extremes.select(F.col(f"{city}_id").cast("string"), f"{city}_profit")
+        sections[city] = picked.toDF("subject", "avg_est_profit").dropna(subset="subject")
+    parts = [rows.withColumn("section", F.lit(name)) for name, rows in sections.items()]
+    tables = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+    return tables.orderBy("section", "subject")
 
 
 def risk_extremes(tiers: DataFrame, clusters: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from fleetwright.models.classifiers import PROBABILITY, Classifier, TrainingSet
 from fleetwright.operators import activity, tiers, vehicles
 from fleetwright.plans.parallel import run_together, spread
 from fleetwright.plans.scratch import materialize, scratch_folder
+from fleetwright.plans.summaries import stacked
 from fleetwright.queries.shared import WINDOWS, panel, run_feature_job
 from fleetwright.sources import landed
 
@@ -84,7 +85,19 @@ def risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out vehicles ranked by the best model, with their tier and real outcome."""
     tiered = tiers.with_tiers(_features(spark, data_dir))
     split = churn.split_vehicles(churn_inputs.model_input(tiered, WINDOWS, "asset_tier"))
-    return churn.risk_list(churn.select_model(split)).select(*risk.RISK_COLUMNS)
+    exported = risk.store_risk_list(churn.select_model(split), scratch_folder(spark))
+    return exported.select(*risk.RISK_COLUMNS)
+
+
+def best_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole fleet at the end of both windows, ranked by the winning model as it was stored."""
+    folder = scratch_folder(spark)
+    model_path = risk.store_best_model(churn.select_model(_split(spark, data_dir)), folder)
+    months, master = _history(spark, data_dir, WINDOWS.observe_start)
+    return stacked(
+        monthly.score_fleet(months, master, model_path, folder, anchor)
+        for anchor in (WINDOWS.observe_end, WINDOWS.outcome_end)
+    )
 
 
 def churn_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.functions.months import month_start, parse_month
-from fleetwright.jobs import curated, ingest
+from fleetwright.jobs import accounts, curated, ingest
 from fleetwright.jobs.analysis import Analysis
 from fleetwright.jobs.cost_merge import CostTables
 from fleetwright.jobs.listing_merge import CurrentListings
@@ -65,6 +65,13 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.audit_constraints(spark, folder)
 
 
+def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the invoices delivered, left out, booked and resent, and the spend capped off."""
+    folder, invoices = scratch_folder(spark), landed.invoices(spark, data_dir)
+    curated.store_fleet_tables(invoices, folder, with_disposal=False)
+    return accounts.reconcile_invoices(invoices, folder)
+
+
 def listings_fallback_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings that the price jobs get while the CSV delivery exists, and after."""
     folder = scratch_folder(spark)

@@ -2,6 +2,7 @@
 
 from fleetwright import schemas
 from fleetwright.queries import fleet_sql
+from fleetwright.queries.profit_sql import VEHICLE_MONTHLY_PROFIT
 from fleetwright.queries.rentals_sql import RENTAL_ACTIVITY
 from fleetwright.queries.sql_parts import finite, total
 
@@ -76,3 +77,25 @@ SELECT * REPLACE (
 )
 FROM merged
 """
+
+INVOICE_RECONCILIATION = f"""
+WITH entries AS (
+    SELECT coalesce(strftime(invoice_date, '%Y-%m'), 'undated') AS month,
+        coalesce({finite("grand_total")}, 0) AS amount,
+        carid IS NOT NULL AND invoice_date IS NOT NULL AS booked,
+        booked AND 1 < row_number() OVER (
+            PARTITION BY invoice_id, booked ORDER BY received_at, invoice_date, amount) AS resent
+    FROM maintenance_invoices
+), costs AS (
+    SELECT month, {total("maintenance")} AS spend,
+        {total("maintenance - maintenance_capped")} AS capped_off
+    FROM ({VEHICLE_MONTHLY_PROFIT}) GROUP BY month
+)
+SELECT month, count(*) AS delivered_rows, {total("amount")} AS delivered_amount,
+    count(*) FILTER (NOT booked) AS excluded_rows,
+    {total("if(booked, 0, amount)")} AS excluded_amount,
+    count(*) FILTER (booked) AS booked_rows, coalesce(max(spend), 0) AS booked_amount,
+    count(*) FILTER (resent) AS resent_rows, {total("if(resent, amount, 0)")} AS resent_amount,
+    coalesce(max(capped_off), 0) AS capped_off_amount
+FROM entries LEFT JOIN costs USING (month) GROUP BY month
+"""

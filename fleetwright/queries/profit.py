@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwright.jobs import curated, economics
-from fleetwright.operators import market, profit, reports, scenarios
+from fleetwright.jobs import accounts, curated, economics
+from fleetwright.operators import profit, reports, scenarios
 from fleetwright.operators.profit import ProfitInputs
 from fleetwright.plans.parallel import run_together
 from fleetwright.plans.scratch import materialize, scratch_folder
+from fleetwright.queries.shared import WINDOWS
+from fleetwright.settings import CostModel, Settings
 from fleetwright.sources import landed
 
+_REVISED_COSTS = CostModel().revised(
+    list_prices={"B": 21000, "E": 48000},
+    default_list_price=26000,
+    insurance={"D": 195},
+    default_insurance=160,
+    parking={"large": 210},
+    life_months=48,
+    residual_rate=0.3,
+    disposal_cutoff=date(2022, 7, 1),
+)
+
 
 def profitability_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole profit job: which segments make or lose money per active month, worst first."""
@@ -19,13 +34,28 @@ def profitability_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def economics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole economics report: best and worst segment and city, and the price model's gain."""
+    summary = _run_economics_jobs(spark, data_dir, scratch_folder(spark))
+    return summary.select(*economics.HEADLINE_FIGURES)
+
+
+def economics_summary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables stored with the economics report: segments, extreme cities and price models."""
     folder = scratch_folder(spark)
-    run_together(
-        spark,
-        lambda: _run_profit_job(spark, data_dir, folder),
-        lambda: economics.price_model_training(landed.listings(spark, data_dir), folder),
-    )
-    return economics.economics_report(spark, folder)
+    _run_economics_jobs(spark, data_dir, folder)
+    return economics.ECONOMICS_TABLES.read(spark, folder)
+
+
+def vehicle_lifetime_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's profit and payback month over all months held, with or without an invoice."""
+    folder = scratch_folder(spark)
+    curated.store_profit_inputs(*_raw(spark, data_dir), folder)
+    return accounts.lifetime_profit(spark, folder, WINDOWS.outcome_end)
+
+
+def cost_assumption_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dearer cars with a shorter life change for every vehicle, against the defaults."""
+    settings = Settings(costs=_REVISED_COSTS)
+    return accounts.restate_costs(*_raw(spark, data_dir), scratch_folder(spark), settings)
 
 
 def vehicle_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,26 +100,30 @@ def vehicle_cost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment profit under 27 mixes of utilisation, depreciation life and maintenance cap."""
-    invoices, listings = landed.invoices(spark, data_dir), landed.listings(spark, data_dir)
-    return scenarios.scenario_sensitivity(invoices, listings)
+    return scenarios.scenario_sensitivity(*_raw(spark, data_dir))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ProfitInputs:
-    return ProfitInputs.from_raw(landed.invoices(spark, data_dir), landed.listings(spark, data_dir))
+    return ProfitInputs.from_raw(*_raw(spark, data_dir))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.profit_totals(vehicle_monthly_profit(spark, data_dir))
 
 
+def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return landed.invoices(spark, data_dir), landed.listings(spark, data_dir)
+
+
 def _run_profit_job(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    def store_benchmark() -> None:
-        benchmark = market.segment_rent_benchmark(landed.listings(spark, data_dir))
-        curated.RENT_BENCHMARK.write(benchmark, folder)
+    curated.store_profit_inputs(*_raw(spark, data_dir), folder, with_disposal=False)
+    return economics.profitability_review(spark, folder)
 
+
+def _run_economics_jobs(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     run_together(
         spark,
-        lambda: curated.store_fleet_tables(landed.invoices(spark, data_dir), folder),
-        store_benchmark,
+        lambda: _run_profit_job(spark, data_dir, folder),
+        lambda: economics.price_model_training(landed.listings(spark, data_dir), folder),
     )
-    return economics.profitability_review(spark, folder)
+    return economics.economics_report(spark, folder)

@@ -4,6 +4,7 @@ from fleetwright.queries.fleet_sql import (
     CITY_PARKING_TIERS,
     SEGMENT_RENT_BENCHMARK,
     VEHICLE_ASSET,
+    VEHICLE_MASTER,
     VEHICLE_MONTHLY_TCO,
 )
 from fleetwright.queries.sql_parts import decimal, half_even, mean, total
@@ -133,3 +134,28 @@ SELECT utilisation_pct, life_months, cap_percentile, segment, count(*) AS record
 FROM scenarios WHERE cost IS NOT NULL AND median_monthly_rent IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+VEHICLE_LIFETIME_PROFIT = f"""
+WITH profit AS ({VEHICLE_MONTHLY_PROFIT}), rates AS (
+    SELECT DISTINCT vehicle_id, depreciation, insurance, parking, est_monthly_revenue AS revenue
+    FROM profit
+), held AS (
+    SELECT vehicle_id, segment, disposed, purchase_price, strftime(unnest(generate_series(
+        date_trunc('month', purchase_date),
+        CASE WHEN disposed THEN last_invoice_date ELSE DATE '2023-02-01' END,
+        INTERVAL 1 MONTH)), '%Y-%m') AS month
+    FROM ({VEHICLE_MASTER})
+), costed AS (
+    SELECT held.*, rates.* EXCLUDE (vehicle_id), coalesce(maintenance_capped, 0) AS spent,
+        sum({decimal("revenue - rates.insurance - rates.parking")} - {decimal("spent")})
+            OVER (PARTITION BY vehicle_id ORDER BY month) AS earned
+    FROM held JOIN rates USING (vehicle_id) LEFT JOIN profit USING (vehicle_id, month)
+)
+SELECT vehicle_id, segment, disposed, count(*) AS held_months,
+    {total("depreciation")} AS depreciation, {total("insurance")} AS insurance,
+    {total("spent")} AS maintenance, {total("parking")} AS parking,
+    {total("revenue")} AS est_revenue,
+    {total("revenue - depreciation - insurance - parking - spent")} AS est_profit,
+    min(month) FILTER (earned >= {decimal("purchase_price")}) AS payback_month
+FROM costed GROUP BY vehicle_id, segment, disposed
+"""

@@ -37,5 +37,5 @@ def behaviour_and_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_feature_job(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Store the curated fleet tables in a folder, and run the feature job on them."""
-    curated.store_fleet_tables(landed.invoices(spark, data_dir), folder)
+    curated.store_fleet_tables(landed.invoices(spark, data_dir), folder, with_disposal=False)
     return risk.asset_features(spark, folder)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -9,11 +10,11 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from fleetwright.jobs import economics, ingest, monthly, risk
+from fleetwright.jobs import curated, economics, ingest, monthly, risk
 from fleetwright.jobs.analysis import JOBS, JOBS_BY_NAME, Analysis
 from fleetwright.queries import activity_sql, profit, profit_sql, shared
 from fleetwright.settings import Scenario, Segmentation, Settings, Training
-from fleetwright.sources import landed
+from fleetwright.sources import inventory, landed
 from fleetwright.sources.datasets import CsvExport, MissingOutputError
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, run_sql, sorted_rows
@@ -99,6 +100,7 @@ def test_the_price_metrics_are_also_stored_by_measure_and_model(finished):
 
 def test_the_economics_report_agrees_with_its_sources(spark, finished, data_dir):
     report = economics.ECONOMICS_SUMMARY.read(spark, finished.folder)
+    report = report.select(*economics.HEADLINE_FIGURES)
     extremes = run_sql(profit_sql.PROFIT_EXTREMES, data_dir)
     assert_same_rows(report.select(extremes.column_names), extremes)
     before, after = exported(finished, "price_metrics").sort_values("model").mape_pct
@@ -107,6 +109,45 @@ def test_the_economics_report_agrees_with_its_sources(spark, finished, data_dir)
     assert_same_rows(profit.economics_report(spark, data_dir), report)
 
 
+def test_the_summary_and_its_tables_hold_all_four_error_measures(spark, finished, data_dir):
+    measures = ["mape_pct", "rmse", "mae", "r2"]
+    metrics = exported(finished, "price_metrics").set_index("model").sort_index()[measures]
+    summary = exported_json(finished, "economics_summary")
+    for (model, measure), value in metrics.stack().items():
+        assert summary[f"{model.lower()}_{measure}"] == value
+
+    tables = exported(finished, "economics_summary_tables").set_index(["section", "subject"])
+    assert tables.loc["model"].dropna(axis=1).to_dict() == metrics.to_dict()
+    segments = exported(finished, "segment_profitability").set_index("segment")
+    figures = segments[["vehicle_cnt", "avg_total_cost", "avg_est_profit", "profit_margin"]]
+    assert tables.loc["segment"].dropna(axis=1).to_dict() == figures.to_dict()
+    for city in ("best_city", "worst_city"):
+        expected = {"avg_est_profit": {str(summary[f"{city}_id"]): summary[f"{city}_profit"]}}
+        assert tables.loc[city].dropna(axis=1).to_dict() == expected
+    stored = economics.ECONOMICS_TABLES.read(spark, finished.folder)
+    assert_same_rows(profit.economics_summary_tables(spark, data_dir), stored)
+
+
+def test_the_stored_winner_scores_its_own_and_a_later_cohort(spark, copy, data_dir):
+    months = curated.COST_MONTHLY.read(spark, copy.folder)
+    vehicles = curated.VEHICLE_ASSET.read(spark, copy.folder)
+    model_path = f"{copy.folder}/{risk.CHURN_MODEL_FOLDER}"
+    for anchor in ("2022-06", "2023-02"):
+        monthly.score_fleet(months, vehicles, model_path, copy.folder, anchor)
+    own, later = (exported(copy, f"fleet_risk/{anchor}") for anchor in ("2022-06", "2023-02"))
+
+    listed = exported(copy, "risk_list")
+    both = listed.merge(own, on=["vehicle_id", "feature_set", "model", "asset_tier"])
+    assert len(both) == len(listed) == math.ceil(len(own) / 5)
+    assert list(both.churn_probability_x) == pytest.approx(list(both.churn_probability_y), abs=1e-4)
+    assert later.churn_probability.is_monotonic_decreasing
+    assert list(later.risk_rank) == list(range(1, len(later) + 1))
+    assert list(later.risk_decile) == list(by_hand.deciles(len(later)))
+    tiers = by_hand.to_pandas(run_sql(activity_sql.ROLLING_RFM_SNAPSHOTS, data_dir))
+    tiers = tiers.astype({"vehicle_id": int})
+    assert len(later.merge(tiers, on=["anchor_month", "vehicle_id", "asset_tier"])) == len(later)
+
+
 def test_the_churn_outputs_describe_the_same_models(finished):
     metrics = exported(finished, "churn_metrics").set_index(["feature_set", "model"])
     assert list(metrics.is_best) == [True] + [False] * 5
@@ -175,6 +216,19 @@ def test_a_changed_source_reruns_its_job_and_a_cleared_one_does_not(
     assert jobs_rerun_by(analysis) == set()
 
 
+def test_an_edit_of_the_same_length_or_a_new_name_changes_a_source(spark, tmp_path):
+    file = tmp_path / "march" / "listings.csv"
+    file.parent.mkdir()
+    seen = []
+    for second, price in enumerate(["89", "19"]):
+        file.write_text(price)
+        os.utime(file, (second, second))
+        seen.append(inventory.fingerprint(spark, str(tmp_path)))
+    assert inventory.fingerprint(spark, str(tmp_path)) == seen[1]
+    file.rename(file.with_name("other.csv"))
+    assert len({*seen, inventory.fingerprint(spark, str(tmp_path))}) == 3
+
+
 def test_a_stopped_job_is_not_read_and_is_resumed(finished, copy, monkeypatch):
     write = CsvExport.write
 

@@ -1,6 +1,8 @@
 """The command line."""
 
+import json
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -68,3 +70,17 @@ def test_the_file_audit_lists_only_files_with_problems(printed_by, data_dir):
         "audit-files", "--files", *[landed.table_path(data_dir, name) for name in names]
     )
     assert rows and all(row["status"] != "ok" or row["rows_rejected"] != "0" for row in rows)
+
+
+def test_cost_assumptions_reach_the_restatement_and_later_jobs(printed_by, tiny_data_dir, folder):
+    tables = ["--tables", tiny_data_dir, "--output", folder]
+    assumptions = ["--life-months", 10, "--residual-rate", 0, "--insurance", "b=7", "--show", 500]
+    restated = printed_by("restate", *tables, *assumptions)
+    priced = [row for row in restated if row["purchase_price"] != "NULL"]
+    assert all(float(row["depreciation"]) == float(row["purchase_price"]) / 10 for row in priced)
+    assert {("B", "7.0"), ("D", "180.0")} <= {(row["segment"], row["insurance"]) for row in priced}
+    assert json.loads(Path(folder, "assumptions.json").read_text())["costs"]["life_months"] == 10
+
+    lifetimes = printed_by("lifetime", "2020-03", "--output", folder)
+    assert {row["held_months"] for row in lifetimes} <= {"1", "2", "3", "4"}
+    assert printed_by("reconcile", *tables)[0]["month"] == "2020-01"

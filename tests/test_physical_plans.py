@@ -69,6 +69,12 @@ def test_summaries_do_not_read_the_vehicle_attributes_that_they_do_not_show(plan
     assert re.findall(r"work_note|brand|fuel_type|\bmodel:|paint_color", columns_read) == []
 
 
+def test_the_profit_job_joins_the_vehicle_months_once_and_stores_no_disposals(plans_of):
+    plans = plans_of(profit.profitability_review)
+    assert len(re.findall(r"FileScan .*/vehicle_asset\]", plans)) == 1
+    assert "disposal_date" not in plans + plans_of(activity.asset_features)
+
+
 def test_the_vehicle_master_needs_no_window(plans_of):
     plan = plans_of(fleet.vehicle_asset)
     assert "Window" not in plan and "partial_min" in plan and plan.count("Exchange") == 1

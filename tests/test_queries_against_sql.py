@@ -27,6 +27,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows, run_sql
 SQL = {
     loading.refresh_curated_tables: loading_sql.LOAD_REPORT,
     loading.constraint_audit: loading_sql.CONSTRAINT_AUDIT,
+    loading.invoice_reconciliation: loading_sql.INVOICE_RECONCILIATION,
     loading.incremental_cost_merge: fleet_sql.COST_MONTHLY,
     loading.merge_listing_updates: loading_sql.MERGED_LISTINGS,
     fleet.vehicle_asset: fleet_sql.VEHICLE_ASSET,
@@ -43,6 +44,7 @@ SQL = {
     fleet.top_cost_cities: fleet_sql.TOP_COST_CITIES,
     profit.profitability_review: profit_sql.SEGMENT_PROFITABILITY,
     profit.vehicle_monthly_profit: profit_sql.VEHICLE_MONTHLY_PROFIT,
+    profit.vehicle_lifetime_profit: profit_sql.VEHICLE_LIFETIME_PROFIT,
     profit.segment_profitability: profit_sql.SEGMENT_PROFITABILITY,
     profit.city_profitability: profit_sql.CITY_PROFITABILITY,
     profit.profit_extremes: profit_sql.PROFIT_EXTREMES,
