@@ -54,6 +54,12 @@ def test_random_strings_of_credential_pieces():
     assert Scanner(RULES).scan(texts) == expected
 
 
+def test_ordinary_text_starts_no_match():
+    combined = Scanner(RULES).combined
+    text = np.frombuffer(b"a faded cafe facade from 1984, and a token of good faith", np.uint8)
+    assert not combined.accepts[combined.run(text[::-1])].any()
+
+
 def test_ties_code_points_and_matches_that_are_too_short():
     texts = ["é😀 TOKEN = '0123456789abcdef'", "token=password : madeupmadeupmadeup", "01234567" * 2]
     assert Scanner(RULES).scan([*texts, "01234567", "01234567"]) == [
