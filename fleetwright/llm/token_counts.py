@@ -19,11 +19,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from fleetwright.llm.memo import WordMemo
 from fleetwright.llm.tasks import map_texts, read_model_file
 
 _AGREEING_WORDS = 2
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 64
 
 
 @dataclass(frozen=True)
@@ -76,22 +75,26 @@ class _Chunk:
 
     def __init__(self, tokenizer: Tokenizer, text: str, start: int, stop: int):
         self.start, self.stop = start, min(stop, len(text))
-        encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
-        self.ids, self.offsets, self.word_ids = encoding.ids, encoding.offsets, encoding.word_ids
+        self.encoding = tokenizer.encode(text[start:stop], add_special_tokens=False)
+        self.ids = self.encoding.ids
+
+    def span(self, token: int) -> tuple[int, int]:
+        """Where a token lies in the whole text. Only those in an overlap are ever asked for."""
+        start, end = self.encoding.token_to_chars(token)
+        return self.start + start, self.start + end
 
     def words(self, start: int, stop: int) -> Iterator[tuple[int, tuple]]:
         """The whole words within a range of the text: first token, and (start, end, id) of all."""
-        first, last = (bisect_left(self.offsets, (at - self.start,)) for at in (start, stop))
+        tokens, word_of = range(len(self.ids)), self.encoding.token_to_word
+        first, last = (bisect_left(tokens, (at,), key=self.span) for at in (start, stop))
         # Normalising may turn one character into two words, between which no cut is possible.
         heads = [
             at
             for at in range(max(first, 1), last)
-            if self.word_ids[at] != self.word_ids[at - 1]
-            and self.offsets[at][0] >= self.offsets[at - 1][1]
+            if word_of(at) != word_of(at - 1) and self.span(at)[0] >= self.span(at - 1)[1]
         ]
         for head, following in pairwise(heads):
-            tokens = zip(self.offsets[head:following], self.ids[head:following])
-            yield head, tuple((self.start + a, self.start + b, token) for (a, b), token in tokens)
+            yield head, tuple((*self.span(at), self.ids[at]) for at in range(head, following))
 
 
 class Splicer:
@@ -105,7 +108,7 @@ class Splicer:
         # A cut through a special string or a composed character reaches this far.
         specials = self.tokenizer.get_added_tokens_decoder().values()
         self.guard = max([4, *(len(special.content) for special in specials)])
-        self._remembered_count = lru_cache(_REMEMBERED_WORDS)(self._count)
+        self._counts = WordMemo(self._count)
 
     def measure(self, text: str) -> tuple[int, int, int, int]:
         """The numbers of bytes, tokens, chunks and widenings."""
@@ -114,9 +117,7 @@ class Splicer:
             counts, widenings = zip(*[(len(ids), widened) for ids, widened in self.splice(text)])
             return len(content), sum(counts), len(counts), sum(widenings)
         parts = content.split() if self.chunking.drops_spaces else [content]
-        are_short = max(map(len, parts), default=0) <= _LONGEST_REMEMBERED
-        count = self._remembered_count if are_short else self._count
-        return len(content), sum(map(count, parts)), 1, 0
+        return len(content), sum(map(self._counts.__getitem__, parts)), 1, 0
 
     def splice(self, text: str) -> Iterator[tuple[list[int], int]]:
         """The text's ids from seam to seam, each with the widenings that its end took."""

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetwright.llm import queries
+from fleetwright.llm.memo import WordMemo
 from fleetwright.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from fleetwright.llm.token_counts import Chunking, Splicer, count_tokens
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored
@@ -58,6 +59,13 @@ def test_odd_long_and_repeated_rows_with_a_clashing_column(spark, drops_spaces):
     assert ordinary == 0 < one_long_word
 
 
+def test_the_memo_stays_bounded_and_keeps_its_first_words():
+    memo = WordMemo(len, capacity=10, longest=3)
+    words = [str(number) for number in range(2000)]
+    assert [memo[word] for word in words] == list(map(len, words))
+    assert len(memo) <= 10 and "0" in memo and "1999" not in memo
+
+
 def test_an_empty_table(spark):
     uri = f"file://{tokenizer_path(WORD_TOKENIZER)}"
     assert count_tokens(documents(spark, []), uri).count() == 0
