@@ -26,16 +26,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwright.llm.columns import column
+from fleetwright.llm.memo import WordMemo
 from fleetwright.llm.tasks import map_texts, read_model_file, ship_library
 
-# How byte-level tokenizers split a text into words before merging.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers split a text into words, by the classes letter, number and white space.
+_WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
+_CLASSES = (r"\p{L}", r"\p{N}", r"\s")
+
+# Every code point below U+0378 has long been assigned. For texts of those alone the classes are
+# spelt out, which lets the standard library split them, at twice the speed.
+_EARLY_CHARACTERS = "".join(map(chr, range(0x378)))
+_LATER_CHARACTER = re.compile(f"[^{re.escape(_EARLY_CHARACTERS)}]")
+_EARLY_CLASSES = [re.escape("".join(regex.findall(name, _EARLY_CHARACTERS))) for name in _CLASSES]
+_EARLY_WORDS = re.compile(_WORD_PATTERN.format(*_EARLY_CLASSES))
+_WORDS = regex.compile(_WORD_PATTERN.format(*_CLASSES))
 
-_WORDS = regex.compile(WORD_PATTERN)
-_MAYBE_UNASSIGNED = re.compile("[^\x00-\u0377]")
 _GONE = -1
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED = 64
 
 
 def encode(
@@ -99,7 +105,7 @@ class Codec:
         spelling |= {number: token.encode() for token, number in self.special_ids.items()}
         # The last entry is empty, and stands for every unknown id.
         self.spellings = pa.array([spelling.get(at, b"") for at in range(max(spelling) + 2)])
-        self._remembered_merge = lru_cache(_REMEMBERED_WORDS)(self._merge)
+        self._merged = WordMemo(self._merge)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text."""
@@ -123,9 +129,7 @@ class Codec:
             if part in self.special_ids:
                 packed.append(array("i", [self.special_ids[part]]).tobytes())
             else:
-                words = _split_words(part)
-                are_short = max(map(len, words), default=0) <= _LONGEST_REMEMBERED
-                packed.extend(map(self._remembered_merge if are_short else self._merge, words))
+                packed.extend(map(self._merged.__getitem__, _split_words(part)))
         return b"".join(packed)
 
     def _merge(self, word: str) -> bytes:
@@ -154,9 +158,11 @@ class Codec:
 
 
 def _split_words(text: str) -> list[str]:
-    if _MAYBE_UNASSIGNED.search(text) and "Cn" in map(unicodedata.category, set(text)):
+    if not _LATER_CHARACTER.search(text):
+        return _EARLY_WORDS.findall(text)
+    if "Cn" in map(unicodedata.category, set(text)):
         # Engines disagree on whether the newest characters are letters; the file's own decides.
-        splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(WORD_PATTERN), "isolated")
+        splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(_WORDS.pattern), "isolated")
         return [word for word, _ in splitter.pre_tokenize_str(text)]
     return _WORDS.findall(text)
 
