@@ -92,7 +92,7 @@ class Encoder:
         placed = with_mapped(rows, "_place", level_of(name), places, -1)
         zeros = F.array_repeat(F.lit(0), len(levels))
         hot = F.transform(zeros, lambda _, at: (at == F.col("_place")).cast("int"))
-        return placed.withColumn(f"{name}_onehot", hot).drop("_place")
+        return placed.withColumn(f"{name}_onehot", hot.cast("array<int>")).drop("_place")
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the MLlib vector of all inputs."""
