@@ -23,10 +23,12 @@ from fleetwright.sources import filesystem
 
 COEFFICIENTS = {"feature": "string", "coef": "double", "abs_coef": "double", "coef_rank": "int"}
 
-# The optimum is unique, and the solvers run until they are at it. A tolerance at the level of
-# rounding noise would instead end in a failed line search.
+# The optimum is unique, and the solvers run until they are at it.
 _TO_CONVERGENCE = {"standardization": False, "elasticNetParam": 0.0, "maxIter": 1000, "tol": 1e-9}
 
+# This gives probabilities to six places. Any tighter, and rounding noise fails the line search.
+_LOGISTIC_TOLERANCE = 1e-7
+
 # The most inputs for which MLlib solves the normal equations, in a single pass.
 _MAX_EXACTLY_SOLVED_INPUTS = 4096
 
@@ -130,7 +132,7 @@ def fit_logistic(vectors: DataFrame, encoder: Encoder, c: float) -> LinearModel:
     rotated, axes = _on_principal_axes(vectors, encoder)
     penalty = 1 / (c * encoder.learned_rows)
     estimator = LogisticRegression(family="binomial", regParam=penalty, **_TO_CONVERGENCE)
-    fitted = _converged(estimator, rotated)
+    fitted = _converged(estimator.setTol(_LOGISTIC_TOLERANCE), rotated)
     found = fitted.coefficients.toArray()
     coefficients = found if axes is None else axes @ found
     return LinearModel(encoder, coefficients.tolist(), fitted.intercept)
