@@ -23,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetwright-"))
+    folder = filesystem.join(f"file:{tempfile.gettempdir()}", f"fleetwright-{uuid.uuid4().hex}")
+    filesystem.make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
