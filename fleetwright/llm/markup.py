@@ -39,7 +39,10 @@ _CHROME_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar sponsor
     sponsored subscribe""".split()
 )
-_PAGE_TOP = frozenset({"header", "masthead", "banner", "nav", "navbar"})
+# An element with one of these marks frames the page, and is no chrome, if the title is inside it.
+_FRAMES = frozenset({"form", "sidebar", "ads"})
+# Classes such as "has-comments" describe an element without saying what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S*")
 
 # Deeper elements are merged into their ancestor at this depth, and keep their text.
 _MAX_DEPTH = 48
@@ -168,9 +171,8 @@ class _Reader:
         if part.tag in ("article", "main", "h1"):
             for ancestor in [part, *(entry[2] for entry in self.stack)]:
                 ancestor.holds_article |= part.tag != "h1"
-                # A form or a "has-sidebar" around the title frames the page; it is not an aside.
-                if part.tag != "article" and ancestor.chrome not in _PAGE_TOP:
-                    ancestor.chrome = ancestor.chrome if ancestor.tag in ("aside", "footer") else ""
+                if part.tag == "main" or part.tag == "h1" and ancestor.chrome in _FRAMES:
+                    ancestor.chrome = ""
         parent.children.append(part)
         return part
 
@@ -185,7 +187,7 @@ def _classify(tag: str, attributes: str) -> tuple[str, str]:
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         chrome = "hidden"
     elif not chrome and tag not in HEADINGS:
-        words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {own_id} {role}")}
-        chrome = min(words & _CHROME_WORDS, default="")
+        words = _NAME_WORD.findall(_TRAIT.sub("", f"{classes} {own_id} {role}"))
+        chrome = min(_CHROME_WORDS.intersection(map(str.lower, words)), default="")
     names = classes.split() or (own_id.split() if tag == "div" else [])
     return ".".join([tag, *["-".join(_NAME_WORD.findall(name)) for name in names[:1]]]), chrome

@@ -110,6 +110,8 @@ def test_a_template_without_hints_is_learnt_across_tasks(spark, as_if_large):
             "<table><tr><td>c<td>d</table><div id=userComments><article>xxxxxxxx</article></div>",
             "a\nb\nc\nd",
         ),
+        ("<div id=cookie-box><h1>x</h1></div><div class='post has-comments'><p>a", "a"),
+        ("<div class=content-sidebar-wrap><h1>a</h1><p>b<div class=sidebar>x", "a\nb"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
