@@ -12,6 +12,7 @@ from tests.by_hand import to_pandas
 from tests.support import run_sql
 
 QUERIES = (
+    churn.best_model_scoring,
     churn.churn_model_selection,
     churn.churn_random_forest,
     churn.permutation_importance,
@@ -56,6 +57,15 @@ def test_the_risk_list_ranks_the_held_out_vehicles_by_the_best_model(results, be
     assert len(listed.merge(tiers, on=["vehicle_id", "asset_tier"])) == len(listed)
 
 
+def test_the_stored_winner_gives_the_probabilities_of_the_risk_list(results):
+    scored, listed = results[churn.best_model_scoring], results[churn.risk_list]
+    assert set(scored.anchor_month) == {"2022-06", "2023-02"}
+    same = ["vehicle_id", "feature_set", "model", "asset_tier"]
+    both = listed.merge(scored.query("anchor_month == '2022-06'"), on=same)
+    assert len(both) == len(listed)
+    assert (both.churn_probability_x - both.churn_probability_y).abs().max() <= 1e-4
+
+
 def test_the_importances_cover_the_inputs_of_the_best_model(results, best):
     ranked = results[churn.permutation_importance]
     assert sorted(ranked.feature) == sorted(FEATURE_SETS[best.feature_set] + CATEGORIES)
