@@ -1,8 +1,8 @@
 """Train and test splits of exact size that depend only on the rows' keys and a seed.
 
-``randomSplit`` gives neither: its sizes vary, and its draw changes with the partitioning. Here only
-the keys are shuffled, to find the last one drawn. The split is then a filter on the rows, and
-copies of a key always fall on the same side.
+``randomSplit`` gives neither: its sizes vary, and its draw changes with the partitioning. Here each
+key has a draw, and narrowing a histogram of the draws finds the last key drawn, without a sort. The
+split is then a filter on the rows, and copies of a key always fall on the same side.
 """
 
 from __future__ import annotations
@@ -11,30 +11,32 @@ import logging
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetwright.functions.exact import as_fraction
-from fleetwright.plans.ordering import with_position
+from fleetwright.plans.parallel import run_together
 from fleetwright.plans.sampling import draw
+from fleetwright.plans.summaries import across_summary
 
 log = logging.getLogger(__name__)
 
 TRAIN, TEST = "train", "test"
 
+# Each pass cuts the draws that are left into so many cells. One is enough for 16 million rows.
+_CELLS = 4096
+
 
 def holdout_split(rows: DataFrame, key: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split``: 'test' for the given share of the rows, rounded up, and 'train' otherwise."""
-    shuffled = with_position(rows.select(key), _lot(F.col(key), seed))
     test_size = _test_size(rows.count(), test_share)
-    return _with_split(rows, _drawn_within(shuffled, test_size, key, seed))
+    return _with_split(rows, _drawn_within(rows, test_size, key, seed))
 
 
 def stratified_split(
     rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """As :func:`holdout_split`, keeping the rate of a 0/1 label in both parts."""
-    shuffled = with_position(rows.select(key, label), _lot(F.col(key), seed), by=[label])
     positive = F.col(label) == 1
     population, positives = rows.agg(F.count("*"), F.count_if(positive)).first()
     test_size = _test_size(population, test_share)
@@ -47,8 +49,11 @@ def stratified_split(
         100 * test_positives / max(test_size, 1),
         label,
     )
-    drawn_positive = _drawn_within(shuffled.where(positive), test_positives, key, seed)
-    drawn_negative = _drawn_within(shuffled.where(~positive), test_size - test_positives, key, seed)
+    drawn_positive, drawn_negative = run_together(
+        rows.sparkSession,
+        lambda: _drawn_within(rows.where(positive), test_positives, key, seed),
+        lambda: _drawn_within(rows.where(~positive), test_size - test_positives, key, seed),
+    )
     return _with_split(rows, F.when(positive, drawn_positive).otherwise(drawn_negative))
 
 
@@ -81,14 +86,38 @@ def _lot(key: Column, seed: int) -> list[Column]:
     return [draw("split", seed, key), key]
 
 
-def _drawn_within(shuffled: DataFrame, places: int, key: str, seed: int) -> Column:
-    """Whether a row is among the first ``places`` of the shuffled keys."""
-    last = shuffled.where(F.col("position") == places).agg(F.max(key)).first()[0]
+def _drawn_within(rows: DataFrame, places: int, key: str, seed: int) -> Column:
+    """Whether a row is among the first ``places`` of ``rows`` in the order of their lots."""
     own_draw, own_key = _lot(F.col(key), seed)
-    last_draw, last_key = _lot(F.lit(last).cast(shuffled.schema[key].dataType), seed)
+    last = _key_at(rows.select(own_draw, own_key).toDF("draw", "key"), places)
+    last_draw, last_key = _lot(F.lit(last).cast(rows.schema[key].dataType), seed)
     no_later = (own_draw < last_draw) | ((own_draw == last_draw) & (own_key <= last_key))
     return last_key.isNotNull() & no_later
 
 
+def _key_at(lots: DataFrame, place: int) -> object:
+    """The key of the row at a place, from 1, or None if there is no such place."""
+    parts, is_crowded = 1, True
+    while is_crowded:
+        parts *= _CELLS
+        cell = F.floor(F.col("draw") * parts)
+        histogram = lots.groupBy(cell.alias("cell")).agg(
+            F.count("*").alias("size"), (F.min("draw") < F.max("draw")).alias("is_mixed")
+        )
+        found = _group_at(histogram, place, "cell")
+        if found is None:
+            return None
+        lots, place = lots.where(cell == found.cell), place - found.before
+        is_crowded = found.is_mixed and found.size > _CELLS
+    keys = lots.groupBy("draw", "key").agg(F.count("*").alias("size"))
+    return _group_at(keys, place, "draw", "key").key
+
+
+def _group_at(groups: DataFrame, place: int, *order: str) -> Row | None:
+    """Which of a few groups holds a place, with the number of rows ``before`` it."""
+    placed = groups.withColumn("before", across_summary(F.sum("size"), *order) - F.col("size"))
+    return placed.where((place - F.col("before")).between(1, F.col("size"))).first()
+
+
 def _with_split(rows: DataFrame, held_out: Column) -> DataFrame:
     return rows.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwright.models import evaluation, splits
+from fleetwright.plans.sampling import draw
 from tests import by_hand
 from tests.support import frame, rows_of, sorted_rows
 
@@ -31,6 +32,15 @@ def test_the_draw_follows_the_seed_and_not_the_layout_or_the_ids(spark, as_if_la
     assert all(150 < sum(number // 1000 == part for (number,) in drawn) < 250 for part in range(4))
 
 
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9])
+def test_narrowing_finds_the_same_cut_as_sorting_even_within_a_hot_key(spark, monkeypatch, share):
+    monkeypatch.setattr(splits, "_CELLS", 8)
+    rows = spark.range(5000).select(F.least("id", F.lit(2000)).cast("string").alias("key"))
+    in_order = [key for _, key in sorted_rows(rows.select(draw("split", 42, "key"), "key"))]
+    held_out = splits.held_out_rows(splits.holdout_split(rows, "key", share))
+    assert {key for (key,) in rows_of(held_out, "key")} == set(in_order[: round(5000 * share)])
+
+
 def test_copies_of_a_key_fall_on_one_side(spark):
     split = splits.holdout_split(spark.range(300).select((F.col("id") % 41).alias("key")), "key")
     assert split.distinct().count() == 41
