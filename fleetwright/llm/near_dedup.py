@@ -6,10 +6,7 @@
 3. Texts of a bucket are linked if their exact weighted Jaccard similarity is high enough.
 4. A class is a connected component of those links, together with all copies of its texts.
 
-A bucket may hold a third of the corpus, so its pairs are never all formed. Its members are first
-compared with its most typical one, which settles nearly every bucket. Then growing numbers of those
-still outside its largest class are compared with the members of other classes, and leave it, until
-one class remains. The classes are the same as if every pair in every bucket had been verified.
+A bucket may hold a third of the corpus; :mod:`.bucket_links` tells how its pairs are avoided.
 """
 
 from __future__ import annotations
@@ -25,17 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwright.llm import weighted_minhash
+from fleetwright.llm.bucket_links import link_buckets
 from fleetwright.llm.columns import column, filter_by_ids, text_or_empty, unused_name
-from fleetwright.llm.components import connected_components
-from fleetwright.llm.shingle_weights import shared_vectors
+from fleetwright.llm.shingle_weights import shared_vectors, unpacked
 from fleetwright.llm.tasks import block_of, ship_library
 from fleetwright.plans.lookup import lookup
-from fleetwright.plans.sampling import draw
 from fleetwright.plans.scratch import materialize, release
 
 # Weights are stored in single precision; a pair exactly at the threshold must still be linked.
 _ROUNDING = 1e-7
-_PIVOT_GROWTH = 64
 _ROW_BYTES = 200
 
 
@@ -91,7 +86,7 @@ def near_duplicate_classes(
 
     texts = _distinct_texts(rows, members, n_blocks)
     vectors = materialize(shared_vectors(texts, n_texts, n_blocks, similarity.shingle_words, least))
-    roots = _link_buckets(_buckets(vectors, similarity), vectors, least, similarity.seed)
+    roots = link_buckets(_buckets(vectors, similarity), vectors, least, similarity.seed)
     release(vectors)
 
     class_id = F.coalesce("root", "node")
@@ -175,92 +170,10 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         own_shingles = weighted_minhash.mix(batch["node"].to_numpy().view(np.uint64))
         own_weights = batch["total"].to_numpy() - batch["shared"].to_numpy()
         keys = []
-        for (shingles, weights), shingle, weight in zip(_vectors(batch), own_shingles, own_weights):
+        for (shingles, weights), shingle, weight in zip(unpacked(batch), own_shingles, own_weights):
             if weight > 0:
                 shingles, weights = np.append(shingles, shingle), np.append(weights, weight)
             drawn = weighted_minhash.signature(shingles, weights, samples, similarity.seed)
             keys.append(weighted_minhash.band_keys(drawn, similarity.bands))
         buckets = pa.array(keys, pa.list_(pa.int64()))
         yield batch.select(["node", "shared", "total"]).append_column("buckets", buckets)
-
-
-def _vectors(batch: pa.RecordBatch, prefix: str = "") -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for shingles, weights in zip(batch[f"{prefix}shingles"], batch[f"{prefix}weights"]):
-        yield (
-            np.frombuffer(shingles.as_py(), np.uint64),
-            np.frombuffer(weights.as_py(), np.float32).astype(float),
-        )
-
-
-def _link_buckets(seats: DataFrame, vectors: DataFrame, least: float, seed: int) -> DataFrame:
-    """The ``root`` of each ``node`` that verified pairs connect to a smaller one."""
-    typicality = F.struct(F.col("shared") / F.col("total"), "node", "shared", "total")
-    centres = (
-        seats.groupBy("bucket")
-        .agg(F.max(typicality).alias("centre"), F.count("*").alias("size"))
-        .where("size > 1")
-        .select("bucket", "centre.node", "centre.shared", "centre.total")
-    )
-    alone = {"root": F.col("node")}
-    links = _verify(seats.withColumns(alone), centres.withColumns(alone), vectors, least)
-    roots = connected_components(links)
-
-    pivots_per_bucket = _PIVOT_GROWTH
-    while not (unsettled := _unsettled(seats, roots)).isEmpty():
-        is_drawn = draw("pivot", seed, "node") * F.col("outsiders") < float(pivots_per_bucket)
-        is_pivot = (F.col("root") != F.col("largest")) & is_drawn
-        links = _verify(unsettled, unsettled.where(is_pivot), vectors, least)
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links))
-        seats = unsettled.where(~is_pivot & (F.col("outsiders") > pivots_per_bucket))
-        if seats.isEmpty():
-            break
-        pivots_per_bucket *= _PIVOT_GROWTH
-    return roots
-
-
-def _unsettled(seats: DataFrame, roots: DataFrame) -> DataFrame:
-    """The seats in buckets of several classes, with the ``largest`` and its ``outsiders``."""
-    seats = lookup(seats.select("bucket", "node", "shared", "total"), roots, ["node"])
-    seats = seats.withColumn("root", F.coalesce("root", "node"))
-    mixed = (
-        seats.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "root")).root.alias("largest"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-        )
-        .where("outsiders > 0")
-    )
-    return materialize(lookup(seats, mixed, ["bucket"], "inner"))
-
-
-def _verify(seats: DataFrame, pivots: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
-    """The links between pivots and the members of other classes in their buckets."""
-    described = ("node", "root", "shared", "total")
-    pivots = pivots.select("bucket", *[F.col(name).alias(f"pivot_{name}") for name in described])
-    at_most = F.least("shared", "pivot_shared")
-    pairs = (
-        lookup(seats.select("bucket", *described), pivots, ["bucket"], "inner")
-        .where(F.col("root") != F.col("pivot_root"))
-        .where(at_most >= least * (F.col("total") + F.col("pivot_total") - at_most))
-        .select(
-            F.greatest("node", "pivot_node").alias("node"),
-            F.least("node", "pivot_node").alias("other_node"),
-        )
-        .distinct()
-    )
-    others = vectors.toDF(*[f"other_{name}" for name in vectors.columns])
-    with_vectors = pairs.join(vectors, "node").join(others, "other_node")
-    measured = with_vectors.mapInArrow(_measure, "node long, other_node long, similarity double")
-    return materialize(measured.where(F.col("similarity") >= least).drop("similarity"))
-
-
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(_vectors(batch), _vectors(batch, "other_"))
-        common = np.array([weighted_minhash.common_weight(*one, *other) for one, other in pairs])
-        either = batch["total"].to_numpy() + batch["other_total"].to_numpy() - common
-        similarity = pa.array(common / either)
-        yield batch.select(["node", "other_node"]).append_column("similarity", similarity)

@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fleetwright.llm import near_dedup, queries, weighted_minhash
+from fleetwright.llm import bucket_links, queries, weighted_minhash
 from fleetwright.llm.components import connected_components
 from fleetwright.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import by_id, documents, prose, stored, words
@@ -61,7 +61,7 @@ def test_the_query_equals_comparing_all_pairs(spark, data_dir):
 
 
 def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_PIVOT_GROWTH", 4)
+    monkeypatch.setattr(bucket_links, "_PIVOT_GROWTH", 4)
     texts = [*variants(150, 1), *variants(30, 2), *(prose(40, seed) for seed in range(10, 60))]
     texts += texts[:20]
     expected = classes_by_hand(texts)
@@ -70,6 +70,36 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     assert by_id(classes, "class_id") == expected
 
 
+def test_large_classes_in_one_bucket_cost_the_sum_of_their_sizes(spark, monkeypatch):
+    compare, pairs_compared = bucket_links._compare, []
+
+    def compare_and_count(pairs, vectors):
+        compared = compare(pairs, vectors)
+        pairs_compared.append(compared.count())
+        return compared
+
+    monkeypatch.setattr(bucket_links, "_compare", compare_and_count)
+    stories = [f"{prose(400, 0)} {prose(35, ending)}" for ending in (1, 2, 3)]
+    texts = [f"{story} copy{number}" for story in stories for number in range(500)]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert by_id(classes, "class_id") == [0] * 500 + [500] * 500 + [1000] * 500
+    assert len(pairs_compared) > 1 and sum(pairs_compared) < 12 * len(texts)
+
+
+def test_a_pivot_finds_the_one_member_like_it_though_the_hub_is_not(spark):
+    # Runs of 100 shingles are linked if they start at most 11 apart. The last node is the hub.
+    starts = [20, 60, 10, 1, 0]
+    weights = np.ones(100, np.float32).tobytes()
+    rows = [
+        (node, np.arange(start, start + 100, dtype=np.uint64).tobytes(), weights, 100.0, 100.0, 0)
+        for node, start in enumerate(starts)
+    ]
+    seats = spark.createDataFrame(
+        rows, "node long, shingles binary, weights binary, shared double, total double, bucket long"
+    )
+    assert sorted_rows(bucket_links.link_buckets(seats, seats, 0.8, 1)) == [(2, 0), (3, 0), (4, 0)]
+
+
 def test_odd_and_very_long_texts(spark):
     long = prose(120_000, 1)
     texts = [None, "", "?!", "!?", "Two words", "two, WORDS", "two", long, f"{long} end"]
