@@ -5,7 +5,8 @@ ordered from the rarest in the corpus to the most common. A document that holds
 of n must hold one of its first n - ceil(t n) + 1 members. Windows have to be contained in full, so
 that prefix is the single rarest shingle, and it alone is joined. A pair survives if the document
 is long enough and the shingle lies where the whole window fits around it. The words at that place
-are then compared with the window's, so hashes never decide a match.
+are then compared with the window's, so hashes never decide a match. A window that many items share,
+such as a common instruction, is searched for once, and its items are looked up afterwards.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +28,11 @@ from fleetwright.plans.scratch import materialize, release
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
-# The corpus is screened with this many bits of each benchmark shingle's hash. That bounds the
-# broadcast at 2 ** 23 numbers for any benchmark; a huge one only lets more shingles through.
-_SCREEN_BITS = 23
+# The corpus is screened with a Bloom filter of the benchmark's shingles, each of which sets a few of
+# the 64 bits in one slot. That bounds the broadcast at 2 ** 21 rows for any benchmark. A larger one
+# only lets more foreign shingles through: about one in a hundred at ten million words.
+_SLOT_BITS = 21
+_BITS_PER_SHINGLE = 4
 
 
 @dataclass(frozen=True)
@@ -67,9 +71,12 @@ def mark_contamination(
     """
     key, text = row_key(id_column, text_column), column(text_column)
     windows = materialize(item_windows(benchmark, overlap))
-    postings = materialize(_postings(docs.select(key.alias("key"), words(text)), windows, overlap))
-    hits = materialize(_hits(_occurrences(postings, prefixes(windows, postings))))
-    release(windows, postings)
+    shingles = materialize(window_shingles(windows, overlap))
+    postings = materialize(_postings(docs.select(key.alias("key"), words(text)), shingles, overlap))
+    occurrences = materialize(_occurrences(postings, prefixes(shingles, postings)))
+    release(shingles, postings)
+    hits = materialize(_words_hit(occurrences).join(_items_hit(occurrences, windows), "key"))
+    release(windows, occurrences)
 
     def verdict(found: Column) -> dict[str, Column]:
         n_hit = F.coalesce(found.n_hit, F.lit(0)).cast("long")
@@ -90,52 +97,70 @@ def words(text: Column) -> Column:
 
 
 def item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """One row per ``item_id``, ``window`` and its ``shingle`` of ``width`` words at ``offset``."""
+    """Every ``window`` of words of every ``item_id``, with a digest of them as ``window_id``."""
     items = benchmark.select(F.col("item_id").cast("string"), words(F.col("text")))
     length = F.least(F.size("words"), F.lit(overlap.window_words))
-    windows = (
+    return (
         items.select("item_id", "words", F.posexplode("words").alias("start", "word"))
         .where(F.col("start") + length <= F.size("words"))
         .select("item_id", F.slice("words", F.col("start") + 1, length).alias("window"))
-        .withColumn("width", F.least(F.size("window"), F.lit(overlap.shingle_words)))
+        .withColumn("window_id", F.unhex(F.sha2(F.array_join("window", " "), 256)))
     )
+
+
+def window_shingles(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """One row per distinct ``window`` and its ``shingle`` of ``width`` words at ``offset``."""
     offsets = F.sequence(F.lit(0), F.size("window") - F.col("width"))
-    shingle = F.xxhash64(F.slice("window", F.col("offset") + 1, F.col("width")))
-    return windows.withColumn("offset", F.explode(offsets)).withColumn("shingle", shingle)
+    return (
+        windows.select("window_id", "window")
+        .distinct()
+        .withColumn("width", F.least(F.size("window"), F.lit(overlap.shingle_words)))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("shingle", F.xxhash64(F.slice("window", F.col("offset") + 1, F.col("width"))))
+    )
 
 
-def prefixes(windows: DataFrame, postings: DataFrame) -> DataFrame:
+def prefixes(shingles: DataFrame, postings: DataFrame) -> DataFrame:
     """Each window's rarest shingle. A window with one that the corpus lacks cannot occur."""
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
     rarity = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "offset")
     return (
-        lookup(windows, frequencies, ["shingle"])
-        .groupBy("item_id", "window")
+        lookup(shingles, frequencies, ["shingle"])
+        .groupBy("window_id", "window")
         .agg(F.min(rarity).alias("rarest"))
         .where(F.col("rarest.frequency") > 0)
-        .select("item_id", "window", "rarest.shingle", "rarest.offset")
+        .select("window_id", "window", "rarest.shingle", "rarest.offset")
     )
 
 
-def _postings(texts: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+def screened(rows: DataFrame, shingles: DataFrame) -> DataFrame:
+    """All rows whose ``shingle`` is one of ``shingles``, and a few others, without a shuffle."""
+    slot = F.shiftrightunsigned("shingle", 64 - _SLOT_BITS).alias("slot")
+    places = [F.shiftright("shingle", 6 * at).bitwiseAND(63) for at in range(_BITS_PER_SHINGLE)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places]
+    own_bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    screen = shingles.groupBy(slot).agg(F.bit_or(own_bits).alias("bits"))
+    return (
+        rows.select("*", slot)
+        .join(F.broadcast(screen), "slot")
+        .where(F.col("bits").bitwiseAND(own_bits) == own_bits)
+        .drop("slot", "bits")
+    )
+
+
+def _postings(texts: DataFrame, shingles: DataFrame, overlap: Overlap) -> DataFrame:
     """Where shingles that may be the benchmark's occur, with the words a window could cover."""
-    widths = windows.agg(F.collect_set("width")).first()[0] or [overlap.shingle_words]
-    screen = F.shiftrightunsigned("shingle", 64 - _SCREEN_BITS).alias("screen")
+    widths = shingles.agg(F.collect_set("width")).first()[0] or [overlap.shingle_words]
     position, reach = F.col("position"), overlap.window_words
     first = F.greatest(position - max(reach - overlap.shingle_words, 0), F.lit(0))
-    return (
-        texts.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
-        .withColumn("shingle", _shingles_at(position, widths))
-        .select("*", screen)
-        .join(F.broadcast(windows.select(screen).distinct()), "screen")
-        .select(
-            "key",
-            "shingle",
-            "position",
-            F.size("words").alias("n_words"),
-            first.alias("context_start"),
-            F.slice("words", first + 1, position + reach - first).alias("context"),
-        )
+    places = texts.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
+    return screened(places.withColumn("shingle", _shingles_at(position, widths)), shingles).select(
+        "key",
+        "shingle",
+        "position",
+        F.size("words").alias("n_words"),
+        first.alias("context_start"),
+        F.slice("words", first + 1, position + reach - first).alias("context"),
     )
 
 
@@ -155,11 +180,11 @@ def _occurrences(postings: DataFrame, prefix: DataFrame) -> DataFrame:
     return (
         lookup(postings, prefix, ["shingle"], "inner")
         .where(F.when(in_bounds, covered == F.col("window")))
-        .select("key", "item_id", start.alias("start"), (start + length).alias("stop"))
+        .select("key", "window_id", start.alias("start"), (start + length).alias("stop"))
     )
 
 
-def _hits(occurrences: DataFrame) -> DataFrame:
+def _words_hit(occurrences: DataFrame) -> DataFrame:
     def extend(so_far: Column, span: Column) -> Column:
         reach = F.greatest(so_far.reach, span.stop)
         gained = reach - F.greatest(so_far.reach, span.start)
@@ -167,7 +192,15 @@ def _hits(occurrences: DataFrame) -> DataFrame:
 
     spans = F.sort_array(F.collect_set(F.struct("start", "stop")))
     nothing = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("reach"))
-    return occurrences.groupBy("key").agg(
-        F.aggregate(spans, nothing, extend).covered.alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    n_hit = F.aggregate(spans, nothing, extend).covered
+    return occurrences.groupBy("key").agg(n_hit.alias("n_hit"))
+
+
+def _items_hit(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+    found = occurrences.select("key", "window_id").distinct()
+    owners = windows.select("window_id", "item_id").distinct()
+    return (
+        lookup(found, owners, ["window_id"], "inner")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

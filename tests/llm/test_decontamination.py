@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetwright.llm import queries, queries_sql
+from fleetwright.llm import decontamination, queries, queries_sql
 from fleetwright.llm.decontamination import Overlap, mark_contamination
 from tests.llm.support import by_id, documents, prose, run_sql
 from tests.support import assert_same_rows, frame, sorted_rows
@@ -69,6 +70,30 @@ def test_words_limits_and_odd_items(spark):
     assert by_id(marked, *RESULTS) == [expected for _, expected in cases]
 
 
+def test_a_window_that_many_items_share_is_verified_once(spark, as_if_large, monkeypatch):
+    find, verified = decontamination._occurrences, []
+
+    def find_and_count(postings, prefix):
+        verified.append(find(postings, prefix).count())
+        return find(postings, prefix)
+
+    monkeypatch.setattr(decontamination, "_occurrences", find_and_count)
+    instruction = prose(15, "instruction")
+    benchmark = [f"{instruction} {prose(10, -at)}" for at in range(1, 300)]
+    texts = [f"{prose(5, at)} {instruction} {prose(5, at)}" for at in range(1000, 1020)]
+    marked = mark_contamination(documents(spark, texts), items(spark, enumerate(benchmark)))
+    assert by_id(marked, *RESULTS) == [brute_force(text, benchmark) for text in texts]
+    assert verified == [3 * len(texts)]
+
+
+def test_a_screen_with_every_slot_taken_loses_nothing_and_admits_little(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SLOT_BITS", 10)
+    rows = spark.range(200_000).withColumn("shingle", F.xxhash64("id"))
+    passed = decontamination.screened(rows, rows.where("id < 5000"))
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.where("id >= 5000").count() < 0.02 * 195_000
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     extras = dict.fromkeys(["key", "words", "n_hit", "item_id", "_found"], list("wxyy"))
     docs = documents(spark, ["a b", "c", "a b c", "a b c"], doc_id=[None, None, 1, 1], **extras)
