@@ -25,7 +25,7 @@ from fleetwright.llm import weighted_minhash
 from fleetwright.llm.bucket_links import link_buckets
 from fleetwright.llm.columns import column, filter_by_ids, text_or_empty, unused_name
 from fleetwright.llm.shingle_weights import shared_vectors, unpacked
-from fleetwright.llm.tasks import block_of, ship_library
+from fleetwright.llm.tasks import block_of, deal_blocks, ship_library
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.scratch import materialize, release
 
@@ -144,10 +144,9 @@ def _exact_copies(rows: DataFrame) -> DataFrame:
 def _distinct_texts(rows: DataFrame, members: DataFrame, n_blocks: int) -> DataFrame:
     """Each node's text in its block. Marks on the copies travel in the texts' only shuffle."""
     marks = members.where("doc_id != node").select("doc_id", F.lit(True).alias("is_copy"))
+    marked = rows.unionByName(marks, allowMissingColumns=True)
     return (
-        rows.unionByName(marks, allowMissingColumns=True)
-        .withColumn("block", block_of("doc_id", n_blocks))
-        .repartition(n_blocks, "block")
+        deal_blocks(marked.withColumn("block", block_of("doc_id", n_blocks)), n_blocks, "block")
         .groupBy("block", F.col("doc_id").alias("node"))
         .agg(F.max_by("text", _digest(F.col("text"))).alias("text"), F.max("is_copy").alias("copy"))
         .where(F.isnull("copy"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwright.llm.columns import column
-from fleetwright.llm.tasks import arrow_table, block_of, ship_library
+from fleetwright.llm.tasks import arrow_table, block_of, deal_blocks, ship_library
 from fleetwright.plans.scratch import materialize
 
 _CODE_LIMIT = 127
@@ -64,7 +64,7 @@ def nearest_neighbours(
     def tiled(vectors: DataFrame, own: str, blocks: int, other: str, copies: int):
         every_block = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
         placed = vectors.withColumn(own, block_of("id", blocks)).withColumn(other, every_block)
-        placed = placed.repartition(rows * columns, "row", "column")
+        placed = deal_blocks(placed, rows * columns, "row", "column")
         return placed.groupBy("row", "column", "length")
 
     best_in_tiles = (

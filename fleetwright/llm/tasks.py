@@ -22,6 +22,8 @@ from fleetwright.plans.scratch import scratch_folder
 from fleetwright.sources import filesystem
 
 BATCH_BYTES = 2 * 2**20
+# Spark keeps track of every map task's share of every partition, which limits their number.
+MAX_PARTITIONS = 2**16
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped_to: set[str] = set()
@@ -115,6 +117,11 @@ def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
+def deal_blocks(rows: DataFrame, blocks: int, *keys: str) -> DataFrame:
+    """About one partition per block. Very many blocks share tasks, which take them in turn."""
+    return rows.repartition(min(blocks, MAX_PARTITIONS), *keys)
+
+
 def block_of(key: str, blocks: int) -> Column:
     """The number, below ``blocks``, of the evenly filled block that a key belongs to."""
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")

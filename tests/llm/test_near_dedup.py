@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fleetwright.llm import bucket_links, queries, weighted_minhash
+from fleetwright.llm import bucket_links, queries, tasks, weighted_minhash
 from fleetwright.llm.components import connected_components
 from fleetwright.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import by_id, documents, prose, stored, words
@@ -70,6 +70,13 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     assert by_id(classes, "class_id") == expected
 
 
+def test_far_more_blocks_than_tasks_give_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "MAX_PARTITIONS", 3)
+    texts = [*variants(30, 1), "", "?!", *(prose(40, seed) for seed in range(10, 20))]
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(block_bytes=50))
+    assert by_id(classes, "class_id") == classes_by_hand(texts)
+
+
 def test_large_classes_in_one_bucket_cost_the_sum_of_their_sizes(spark, monkeypatch):
     compare, pairs_compared = bucket_links._compare, []
 
