@@ -28,9 +28,9 @@ from fleetwright.plans.scratch import materialize, release
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
-# The corpus is screened with a Bloom filter of the benchmark's shingles, each of which sets a few of
-# the 64 bits in one slot. That bounds the broadcast at 2 ** 21 rows for any benchmark. A larger one
-# only lets more foreign shingles through: about one in a hundred at ten million words.
+# The corpus is screened with a Bloom filter of the benchmark's shingles, each of which sets a few
+# of the 64 bits in one slot. That bounds the broadcast at 2 ** 21 rows for any benchmark. A larger
+# one only lets more foreign shingles through: about one in a hundred at ten million words.
 _SLOT_BITS = 21
 _BITS_PER_SHINGLE = 4
 
