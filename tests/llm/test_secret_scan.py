@@ -23,7 +23,7 @@ PIECES = [
 
 def spans_by_hand(text, rules=RULES):
     found = [
-        (match.start("secret"), number, rule.kind, match.end())
+        (match.start(0 if rule.kind == "assign" else "secret"), number, rule.kind, match.end())
         for number, rule in enumerate(rules)
         for match in re.finditer(f"{rule.context}(?P<secret>{rule.pattern})", text or "", re.ASCII)
         if len(match["secret"]) >= rule.min_length
@@ -63,7 +63,7 @@ def test_ordinary_text_starts_no_match():
 def test_ties_code_points_and_matches_that_are_too_short():
     texts = ["é😀 TOKEN = '0123456789abcdef'", "token=password : madeupmadeupmadeup", "01234567" * 2]
     assert Scanner(RULES).scan([*texts, "01234567", "01234567"]) == [
-        [("assign", 12, 28), ("hex", 12, 28)],
+        [("assign", 3, 28), ("hex", 12, 28)],
         [],
         [("hex", 0, 16)],
         [],
@@ -71,6 +71,17 @@ def test_ties_code_points_and_matches_that_are_too_short():
     ]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length(spark, tmp_path):
+    texts = ["é api_key: 'madeupmadeup'", "password = madeupmadeu", "Bearer " + "madeup" * 4]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.secret_scan(spark, str(tmp_path)), "n_assign", "base_sha256", "spans")
+    assert found == [
+        (1, hashlib.sha256(b"assign:2:24").hexdigest(), "assign:2:24"),
+        (0, hashlib.sha256(b"").hexdigest(), ""),
+        (0, hashlib.sha256(b"").hexdigest(), "bearer:7:31"),
+    ]
+
+
 def test_odd_long_and_repeated_rows_with_a_clashing_column(spark):
     texts = [*ODD_TEXTS, "é" * 1_500_000 + " secret:" + "ab" * 50_000, *["AKIA" + "X" * 14] * 2]
     docs = documents(spark, texts, spans=["x"] * len(texts))
