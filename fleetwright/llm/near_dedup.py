@@ -1,8 +1,8 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF shingles.
 
 1. Exact copies are collapsed, so that a text counts once however often it was crawled.
-2. The distinct texts become TF-IDF vectors, and those that could have a partner are sampled and
-   banded into buckets.
+2. The distinct texts become TF-IDF vectors, in whose frequencies near copies too count about once.
+   Those that could have a partner are sampled and banded into buckets.
 3. Texts of a bucket are linked if their exact weighted Jaccard similarity is high enough.
 4. A class is a connected component of those links, together with all copies of its texts.
 
@@ -85,7 +85,9 @@ def near_duplicate_classes(
     least = similarity.threshold - _ROUNDING
 
     texts = _distinct_texts(rows, members, n_blocks)
-    vectors = materialize(shared_vectors(texts, n_texts, n_blocks, similarity.shingle_words, least))
+    vectors = shared_vectors(
+        texts, n_texts, n_blocks, similarity.shingle_words, least, similarity.block_bytes
+    )
     roots = link_buckets(_buckets(vectors, similarity), vectors, least, similarity.seed)
     release(vectors)
 

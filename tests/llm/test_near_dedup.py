@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import median
 
 import numpy as np
 import pytest
@@ -34,7 +35,15 @@ def classes_by_hand(texts):
         counts[node] = Counter(tuple(own[at : at + 5]) for at in starts)
         for shingle in counts[node]:
             holders[shingle].append(node)
-    idf = {key: 1 + math.log((1 + len(first)) / (1 + len(nodes))) for key, nodes in holders.items()}
+    vote = {
+        node: 1 / median([len(holders[key]) for key in own.elements()] or [1])
+        for node, own in counts.items()
+    }
+    votes = sum(vote.values())
+    idf = {
+        key: 1 + math.log((1 + votes) / (1 + sum(map(vote.get, nodes))))
+        for key, nodes in holders.items()
+    }
     total = {node: sum(idf[key] * n for key, n in own.items()) for node, own in counts.items()}
     common = Counter()
     for key, nodes in holders.items():
@@ -65,7 +74,7 @@ def test_crowded_buckets_lose_no_link(spark, as_if_large, monkeypatch):
     texts = [*variants(150, 1), *variants(30, 2), *(prose(40, seed) for seed in range(10, 60))]
     texts += texts[:20]
     expected = classes_by_hand(texts)
-    assert 55 < len(set(expected)) < 200
+    assert len(set(expected)) == 55
     classes = near_duplicate_classes(documents(spark, texts), Similarity(block_bytes=10_000))
     assert by_id(classes, "class_id") == expected
 
@@ -93,6 +102,25 @@ def test_large_classes_in_one_bucket_cost_the_sum_of_their_sizes(spark, monkeypa
     assert len(pairs_compared) > 1 and sum(pairs_compared) < 12 * len(texts)
 
 
+def test_the_same_edits_make_a_near_copy_in_a_small_group_and_in_a_large_one(spark):
+    def group(size, seed):
+        base = words(200, seed)
+        yield " ".join(base)
+        for number in range(size - 1):
+            edits = dict.fromkeys(range(10 + number % 40, 170, 40), f"edit{number}")
+            yield " ".join(edits.get(at, word) for at, word in enumerate(base))
+
+    texts = [*group(600, 1), *group(2, 2), *(prose(40, seed) for seed in range(10, 410))]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert by_id(classes, "class_id") == [0] * 600 + [600] * 2 + list(range(602, 1002))
+
+
+def test_boilerplate_of_unrelated_texts_counts_for_little(spark):
+    texts = [f"{prose(100, seed)} {prose(50, 0)}" for seed in range(1, 201)]
+    classes = near_duplicate_classes(documents(spark, [*texts, prose(100, 1)]))
+    assert by_id(classes, "class_id") == [*range(200), 0]
+
+
 def test_a_pivot_finds_the_one_member_like_it_though_the_hub_is_not(spark):
     # Runs of 100 shingles are linked if they start at most 11 apart. The last node is the hub.
     starts = [20, 60, 10, 1, 0]
