@@ -1,10 +1,12 @@
 """The queries that select a churn model each fit their own, and must all tell the same story."""
 
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from fleetwright.models.churn_inputs import CATEGORIES, FEATURE_SETS
+from fleetwright.operators import costs, vehicles
 from fleetwright.plans.parallel import run_together
 from fleetwright.queries import activity_sql, churn, loading
 from tests import by_hand
@@ -66,6 +68,13 @@ def test_the_stored_winner_gives_the_probabilities_of_the_risk_list(results):
     assert (both.churn_probability_x - both.churn_probability_y).abs().max() <= 1e-4
 
 
+def test_training_and_scoring_share_one_history(spark, empty_dir, monkeypatch):
+    monkeypatch.setattr(vehicles, "vehicle_asset", Mock(wraps=vehicles.vehicle_asset))
+    monkeypatch.setattr(costs, "maintenance_between", Mock(wraps=costs.maintenance_between))
+    churn.best_model_scoring(spark, empty_dir)
+    assert vehicles.vehicle_asset.call_count == costs.maintenance_between.call_count == 1
+
+
 def test_the_importances_cover_the_inputs_of_the_best_model(results, best):
     ranked = results[churn.permutation_importance]
     assert sorted(ranked.feature) == sorted(FEATURE_SETS[best.feature_set] + CATEGORIES)
