@@ -7,10 +7,14 @@ both their totals. That part of a text's total is called its ``due`` here.
 2. Where several classes remain, growing numbers of texts outside the largest become pivots. A pivot
    is compared with one member of each other class, its hub, and then leaves the bucket.
 3. What a pivot has in common with another member lies in the hub, or in what that member has beyond
-   the hub. The two are compared only if these could add up to their dues.
+   the hub. If these cannot add up to their dues for any member, the class is settled.
+4. Otherwise both are described by their edits: the weight that they lack of the hub or have beyond
+   it, by shingle. They are linked if the edits that they share fill both their gaps. Tasks index
+   blocks of members by edit, and look up blocks of pivots. One link per pivot and block is enough.
 
-The bound is exact, so no link within a bucket is lost. Large classes that share a bucket cost the
-sum of their sizes, not the product.
+The bounds are exact, so no link within a bucket is lost. Large classes that step 3 tells apart cost
+the sum of their sizes. Step 4 makes no row per pair, but each of a hub's blocks of pivots does meet
+each of its blocks of members.
 """
 
 from __future__ import annotations
@@ -19,11 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fleetwright.llm.components import connected_components
 from fleetwright.llm.shingle_weights import unpacked
+from fleetwright.llm.tasks import arrow_table
 from fleetwright.llm.weighted_minhash import common_weight
 from fleetwright.plans.lookup import lookup
 from fleetwright.plans.sampling import draw
@@ -32,6 +38,14 @@ from fleetwright.plans.scratch import materialize, release
 _PIVOT_GROWTH = 64
 _PAIR = ["node", "other_node"]
 _COMPARED = "node long, other_node long, common double, is_link boolean"
+_EDITED = (
+    "node long, other_node long, is_pivot boolean, buckets array<long>, "
+    "gap double, edit array<long>, weight array<double>"
+)
+_LINKS = "node long, other_node long"
+
+# The edits and bucket numbers in one block of members or of pivots: a few megabytes.
+_BLOCK_ENTRIES = 250_000
 
 
 def link_buckets(seats: DataFrame, vectors: DataFrame, threshold: float, seed: int) -> DataFrame:
@@ -105,16 +119,47 @@ def _links_to_pivots(seats: DataFrame, pivots: DataFrame, vectors: DataFrame) ->
     with_hubs = _compare(meetings, vectors)
 
     offer = F.col("common") - F.col("due")
-    close = (
+    close = materialize(
         meetings.join(with_hubs, _PAIR)
         .where(~F.col("is_link") & (offer >= F.col("other_need")))
-        .select("bucket", "other_root", "node", offer)
-        .toDF("bucket", "root", "other_node", "offer")
+        .select("bucket", "node", F.col("other_node").alias("hub"), offer.alias("offer"))
+    )
+    links = with_hubs.where("is_link").select(_PAIR)
+    if not close.isEmpty():
+        links = links.union(_links_to_members(close, members, vectors))
+    release(members, close)
+    return links
+
+
+def _links_to_members(pivots: DataFrame, members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Link each pivot that just missed a ``hub`` to a member around it, if there is one like it."""
+    offers = pivots.groupBy("bucket", "hub").agg(F.max("offer").alias("offer"))
+    in_reach = lookup(members, offers, ["bucket", "hub"], "inner").where("offer >= need")
+    texts = (
+        pivots.withColumn("is_pivot", F.lit(True))
+        .union(in_reach.select(*pivots.columns, F.lit(False)))
+        .groupBy("node", F.col("hub").alias("other_node"), "is_pivot")
+        .agg(F.collect_set("bucket").alias("buckets"))
     )
-    undecided = lookup(members, close, ["bucket", "root"], "inner").where("offer >= need")
-    with_members = _compare(undecided, vectors)
-    release(members)
-    return with_hubs.union(with_members).where("is_link").select(_PAIR)
+    edited = materialize(_with_vectors(texts, vectors).mapInArrow(_list_edits, _EDITED))
+    links = materialize(_tiles(edited).applyInArrow(_search_tile, _LINKS))
+    release(edited)
+    return links
+
+
+def _tiles(edited: DataFrame) -> GroupedData:
+    """Per hub, the ``other_node``, each block of its pivots beside each block of its members."""
+    is_pivot, entries = F.col("is_pivot"), F.size("edit") + F.size("buckets")
+    blocks = edited.groupBy("other_node").agg(
+        F.ceil(F.sum(F.when(is_pivot, entries)) / _BLOCK_ENTRIES).alias("pivot_blocks"),
+        F.ceil(F.sum(F.when(~is_pivot, entries)) / _BLOCK_ENTRIES).alias("member_blocks"),
+    )
+    tiled = lookup(edited, blocks.dropna(), ["other_node"], "inner")
+    for side, is_own in (("pivot", is_pivot), ("member", ~is_pivot)):
+        count = F.col(f"{side}_blocks")
+        own, each = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), count - 1)
+        tiled = tiled.withColumn(f"{side}_block", F.explode(F.when(is_own, own).otherwise(each)))
+    return tiled.groupBy("other_node", "pivot_block", "member_block")
 
 
 def _around_hubs(seats: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -142,22 +187,25 @@ def _meetings(seats: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each distinct pair's ``common`` weight, and whether it ``is_link``.
+    """Each distinct pair's ``common`` weight, and whether it ``is_link``."""
+    with_vectors = _with_vectors(pairs.select(_PAIR).distinct(), vectors)
+    return materialize(with_vectors.mapInArrow(_measure, _COMPARED))
+
+
+def _with_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add the vector of each pair's ``node``, and that of its ``other_node``.
 
     ``other_node`` is the side that many pairs may share. It is joined last, when the rows carry a
     vector already, so that adaptive execution sees a hot key's true size and splits it.
     """
     # Renaming only after the joins lets both of them read one shuffle of the vectors.
     renamed = [F.col(f"other.{name}").alias(f"other_{name}") for name in vectors.columns]
-    with_vectors = (
-        pairs.select(_PAIR)
-        .distinct()
-        .alias("pair")
+    return (
+        pairs.alias("pair")
         .join(vectors.alias("own"), F.col("pair.node") == F.col("own.node"))
         .join(vectors.alias("other"), F.col("pair.other_node") == F.col("other.node"))
-        .select("own.*", *renamed)
+        .select("own.*", *renamed, *pairs.drop(*_PAIR).columns)
     )
-    return materialize(with_vectors.mapInArrow(_measure, _COMPARED))
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,3 +215,51 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_link = common >= batch["due"].to_numpy() + batch["other_due"].to_numpy()
         measured = batch.select(_PAIR).append_column("common", pa.array(common))
         yield measured.append_column("is_link", pa.array(is_link))
+
+
+def _list_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How each node differs from its hub, the ``other_node``.
+
+    Two texts have in common the hub, less what either lacks of it, plus the edits that they share.
+    So a text's ``gap`` is its due and what it lacks, less half the hub.
+    """
+    for batch in batches:
+        gaps, edits, sizes = [], [], []
+        rows = zip(unpacked(batch), unpacked(batch, "other_"), batch["due"].to_numpy())
+        for (shingles, weights), (hub_shingles, hub_weights), due in rows:
+            either, at = np.unique(np.append(shingles, hub_shingles), return_inverse=True)
+            change = np.bincount(at, np.append(weights, -hub_weights))
+            gaps.append(due - change[change < 0].sum() - hub_weights.sum() / 2)
+            keys = np.where(change < 0, ~either, either).view(np.int64)
+            edits.append(keys[change != 0])
+            sizes.append(np.abs(change[change != 0]))
+        yield (
+            batch.select([*_PAIR, "is_pivot", "buckets"])
+            .append_column("gap", pa.array(gaps, pa.float64()))
+            .append_column("edit", pa.array(edits, pa.list_(pa.int64())))
+            .append_column("weight", pa.array(sizes, pa.list_(pa.float64())))
+        )
+
+
+def _search_tile(tile: pa.Table) -> pa.Table:
+    """For each pivot, the first member that shares a bucket and enough edits with it."""
+    pivots, members = tile.filter(tile["is_pivot"]), tile.filter(pc.invert(tile["is_pivot"]))
+    edits = pc.list_flatten(members["edit"]).to_numpy()
+    order = np.argsort(edits)
+    edits, weights = edits[order], pc.list_flatten(members["weight"]).to_numpy()[order]
+    holders = np.arange(len(members)).repeat(pc.list_value_length(members["edit"]))[order]
+    gaps, buckets = members["gap"].to_numpy(), members["buckets"].to_pylist()
+
+    links = []
+    for pivot in pivots.to_pylist():
+        own = np.array(pivot["edit"], np.int64)
+        ends = np.searchsorted(edits, own, side="right")
+        counts = ends - np.searchsorted(edits, own)
+        at = np.arange(counts.sum()) + (ends - counts.cumsum()).repeat(counts)
+        both = np.minimum(weights[at], np.repeat(pivot["weight"], counts))
+        alike = np.flatnonzero(np.bincount(holders[at], both, len(gaps)) >= gaps + pivot["gap"])
+        is_apart = set(pivot["buckets"]).isdisjoint
+        first = next((member for member in alike if not is_apart(buckets[member])), None)
+        if first is not None:
+            links.append((members["node"][first].as_py(), pivot["node"]))
+    return arrow_table(_LINKS, links)

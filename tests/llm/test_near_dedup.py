@@ -135,6 +135,68 @@ def test_a_pivot_finds_the_one_member_like_it_though_the_hub_is_not(spark):
     assert sorted_rows(bucket_links.link_buckets(seats, seats, 0.8, 1)) == [(2, 0), (3, 0), (4, 0)]
 
 
+def seated(spark, vectors, buckets):
+    """Seats with their vectors, from each node's weight by shingle and its list of buckets."""
+    rows = []
+    for node, (vector, own) in enumerate(zip(vectors, buckets)):
+        shingles, weights = zip(*sorted(vector.items()))
+        packed = np.array(shingles, np.uint64).tobytes(), np.array(weights, np.float32).tobytes()
+        rows += [(node, *packed, float(sum(weights)), float(sum(weights)), at) for at in own]
+    return spark.createDataFrame(
+        rows, "node long, shingles binary, weights binary, shared double, total double, bucket long"
+    )
+
+
+def test_pivots_that_just_miss_the_hub_are_not_paired_with_every_member(spark, monkeypatch):
+    compare, pairs_made = bucket_links._compare, []
+
+    def count_and_compare(pairs, vectors):
+        pairs_made.append(pairs.count())
+        return compare(pairs, vectors)
+
+    def five(start):
+        return set(range(start, start + 5))
+
+    monkeypatch.setattr(bucket_links, "_compare", count_and_compare)
+    # Texts of 200 shingles are linked by 178. The outsiders have 176 of the hub, the last node.
+    hub = set(range(200))
+    outsiders = [{*range(24, 219), *five(5000 + 5 * at)} for at in range(60)]
+    members = [hub - five(100 + at % 90) | five(1000 + 5 * at) for at in range(200)]
+    texts = [*outsiders, *members, hub - five(0) | five(5000), hub]
+    seats = seated(spark, [dict.fromkeys(own, 1) for own in texts], [[0, 1]] * 60 + [[0]] * 202)
+    roots = bucket_links.link_buckets(seats, seats.where("bucket = 0"), 0.8, 1)
+    assert sorted_rows(roots) == [(node, 0) for node in range(1, len(texts))]
+    assert sum(pairs_made) < 3 * len(texts)
+
+
+def test_searching_by_edits_over_many_blocks_links_exactly_the_like_pivots(spark, monkeypatch):
+    monkeypatch.setattr(bucket_links, "_BLOCK_ENTRIES", 60)
+    tasks.ship_library(spark)
+    generator = random.Random(4)
+    base = {shingle: generator.randint(1, 4) for shingle in range(1, 41)}
+    vectors = [
+        base | {generator.randint(1, 50): generator.randint(0, 6) for _ in range(at // 8)}
+        for at in range(120)
+    ]
+    vectors = [+Counter(vector) for vector in vectors]
+    seats = seated(spark, vectors, [[node % 2] for node in range(120)]).selectExpr(
+        "*", "total * 4 / 9 - 1e-7 AS due", "0L AS hub", "0D AS need"
+    )
+    pivots = seats.where("node >= 80").selectExpr("bucket", "node", "hub", "0D AS offer")
+    stored_vectors = seats.select("node", "shingles", "weights", "due")
+    links = bucket_links._links_to_members(pivots, seats.where("node < 80"), stored_vectors)
+    found = set(sorted_rows(links))
+    expected = {
+        (member, pivot)
+        for member, one in enumerate(vectors[:80])
+        for pivot, other in enumerate(vectors[80:], start=80)
+        if member % 2 == pivot % 2 and 5 * (one & other).total() >= 4 * (one | other).total()
+    }
+    linked = {pivot for _, pivot in expected}
+    assert 5 < len(linked) < 40
+    assert found <= expected and {pivot for _, pivot in found} == linked
+
+
 def test_odd_and_very_long_texts(spark):
     long = prose(120_000, 1)
     texts = [None, "", "?!", "!?", "Two words", "two, WORDS", "two", long, f"{long} end"]
