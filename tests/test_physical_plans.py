@@ -100,3 +100,9 @@ def test_features_read_only_the_stored_months_of_their_window(spark, tiny_data_d
 @pytest.mark.parametrize("query", [activity.rfm_tiers, prices.holdout_split])
 def test_scoring_and_splitting_never_shuffle_the_rows_themselves(spark, tiny_data_dir, query):
     assert "partitioning(" not in plan_of(query(spark, tiny_data_dir))
+
+
+def test_features_shuffle_the_months_of_a_vehicle_and_not_its_many_partial_sums(plans_of):
+    plan = plans_of(activity.trend_features)
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(vehicle_id.*\n(.*)", plan)
+    assert "partial_" not in shuffled and plan.count("Exchange") == 2
