@@ -1,9 +1,9 @@
-"""Learning the scaling of many model inputs."""
+"""Learning the scaling of many model inputs, and laying rows out for a fit."""
 
 import numpy as np
 import pytest
 
-from fleetwright.models.encoding import Encoder
+from fleetwright.models.encoding import Encoder, laid_out
 
 
 def test_many_columns_are_summarised_by_compiled_code(spark, monkeypatch):
@@ -23,3 +23,19 @@ def test_many_columns_are_summarised_by_compiled_code(spark, monkeypatch):
     for name, factor in factors.items():
         assert encoder.means[name] == pytest.approx(24.5 * factor)
         assert encoder.deviations[name] == pytest.approx(np.arange(50).std() * factor)
+
+
+@pytest.mark.parametrize(
+    ("count", "small_rows", "partitions"),
+    [
+        (100, 2000, 2),
+        (13_000, 2000, 7),
+        (50_000, 2000, 8),
+        (1_300_000, 25_000, 8),
+        (2_500_000, 25_000, 10),
+    ],
+)
+def test_a_fit_gets_few_partitions_until_they_are_full(spark, count, small_rows, partitions):
+    rows = laid_out(spark.range(count), "id", count, small_rows)
+    sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    assert len(sizes) == partitions and sum(size for _, size in sizes) == count
