@@ -24,3 +24,26 @@ def test_rows_that_no_tree_tells_apart_are_walked_once(monkeypatch):
     )
     scores = trees._score_block(stump, np.array([[3.0, 1.0, 2.0, np.inf, -np.inf]]))
     assert scores.tolist() == [0.75, 0.25, 0.25, 0.75, 0.25] and walked == [2]
+
+
+def test_a_variant_is_walked_only_from_where_it_first_leaves_its_rows_path(monkeypatch):
+    descend, starts = trees._descend, []
+
+    def descend_and_record(child, lines, answers, nodes, rows):
+        starts.extend(nodes.tolist())
+        return descend(child, lines, answers, nodes, rows)
+
+    monkeypatch.setattr(trees, "_descend", descend_and_record)
+    above_two_then_four = trees._Trees(
+        roots=np.array([0]),
+        child=np.array([1, 1, 3, 3, 4]),
+        question=np.array([1, 0, 2, 0, 0]),
+        value=np.array([0, 0.25, 0, 0.5, 0.75]),
+        column=np.array([0, 0, 0]),
+        low=np.array([np.inf, 2.0, 4.0]),
+        high=np.full(3, np.inf),
+    )
+    row_and_donors = np.array([[[5.0, 0.0], [1.0, 9.0], [3.0, 9.0], [6.0, 9.0]]])
+    scores = trees._score_swaps(above_two_then_four, row_and_donors)
+    assert scores.tolist() == [[0.75, 0.25, 0.75, 0.5, 0.75, 0.75, 0.75]] and starts == [1, 3]
+    assert trees._score_swaps(above_two_then_four, row_and_donors[:, :1]).tolist() == [[0.75]]
