@@ -7,14 +7,14 @@ invoice can thus still change a vehicle's price or a city's tier, and earlier mo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwright import schemas
 from fleetwright.operators import cities, costs, vehicles
-from fleetwright.plans.lookup import lookup
+from fleetwright.plans.lookup import fits_broadcast, lookup
 from fleetwright.plans.parallel import run_together
-from fleetwright.plans.scratch import materialize
+from fleetwright.plans.scratch import materialize, release
 from fleetwright.plans.summaries import small_table, stacked
 from fleetwright.schemas import Schema, typed
 from fleetwright.settings import CostModel
@@ -61,61 +61,88 @@ class CostTables:
         if not self._ledger.read().where(F.col("delivery") == delivery).isEmpty():
             return False
         version = self._ledger.latest_version() + 1
-        histories, spend, _ = run_together(
+        histories, _ = run_together(
             self._spark,
             lambda: materialize(vehicles.vehicle_histories(invoices)),
-            lambda: materialize(costs.monthly_spend(invoices)),
             lambda: self._merge_cities(version, invoices),
         )
         self._merge_vehicles(version, histories)
-        self._merge_costs(version, spend)
+        release(histories)
+        self._merge_costs(version, costs.monthly_spend(invoices))
         self._ledger.upsert(version, small_table(self._spark, [(delivery,)], self._ledger.schema))
         return True
 
     def _merge_cities(self, version: int, invoices: DataFrame) -> None:
         """Count the vehicles that are new to each city, and tier all cities again."""
-        visits = invoices.select(*_VISITS).dropna().distinct()
-        known = self._visits.read(version - 1)
-        repeat_visits = lookup(known, visits, list(_VISITS), "left_semi")
-        self._visits.upsert(version, visits.join(repeat_visits, list(_VISITS), "left_anti"))
+        # A city takes part in the tiers even if none of its invoices names a vehicle.
+        located = materialize(invoices.select(*_VISITS).where(F.isnotnull("city_id")).distinct())
+        visits = located.dropna()
+        known = _narrowed(self._visits.read(version - 1), visits).withColumn("known", F.lit(True))
+        both = known.unionByName(visits.withColumn("known", F.lit(False)))
+        self._visits.upsert(version, _share_flag(both, "known", *_VISITS).where("NOT known"))
 
         parts = [
             self._cities.read(version - 1).drop("tier"),
             self._visits.written_in(version).select("city_id", F.lit(1).alias("vehicle_cnt")),
-            invoices.select("city_id", F.lit(0).alias("vehicle_cnt")).dropna(),
+            located.select("city_id", F.lit(0).alias("vehicle_cnt")),
         ]
         counts = stacked(parts).groupBy("city_id").agg(F.sum("vehicle_cnt").alias("vehicle_cnt"))
         self._cities.upsert(version, cities.assign_tiers(materialize(counts), self._model))
+        release(located)
 
     def _merge_vehicles(self, version: int, histories: DataFrame) -> None:
         """Rewrite the vehicles that have a new invoice, or whose home city changed its tier."""
         tiers = self._cities.written_in(version).select("city_id", "tier")
-        retiered = tiers.subtract(self._cities.read(version - 1).select("city_id", "tier"))
+        retiered = tiers.join(self._cities.read(version - 1), tiers.columns, "left_anti")
+        changed = F.lit(True).alias("changed")
         stored = self._vehicles.read(version - 1)
-        for key, changed in (("vehicle_id", histories), ("city_id", retiered)):
-            stored = lookup(stored, changed.select(key, F.lit(True).alias(f"{key}_changed")), [key])
-        affected = stored.where("vehicle_id_changed OR city_id_changed").select(*vehicles.HISTORY)
-
-        merged = vehicles.merge_histories(affected.unionByName(histories))
+        stored = lookup(stored, retiered.select("city_id", changed), ["city_id"])
+        # A small delivery picks its vehicles before the shuffle, a large one only after it.
+        invoiced = histories.select("vehicle_id", F.lit(True).alias("invoiced"))
+        if fits_broadcast(invoiced):
+            stored = lookup(stored, invoiced, ["vehicle_id"]).where("invoiced OR changed")
+
+        delivered = histories.select("*", changed)
+        both = stored.select(*delivered.columns).unionByName(delivered)
+        affected = _share_flag(both, "changed", "vehicle_id").where("changed")
+        merged = vehicles.merge_histories(affected)
         described = vehicles.describe_vehicles(merged, self._model)
         self._vehicles.upsert(version, costs.with_fixed_costs(described, tiers, self._model))
 
     def _merge_costs(self, version: int, spend: DataFrame) -> None:
         """Rewrite the months that have a new invoice, or whose vehicle's fixed costs changed."""
         rates = self._vehicles.written_in(version).select("vehicle_id", *_FIXED_COSTS)
-        affected = rates.select("vehicle_id")
-        stored = lookup(self._costs.read(version - 1), affected, ["vehicle_id"], "left_semi")
-        before = stored.select(
-            *self._costs.key,
-            F.col("spend").alias("spend_before"),
-            F.col("outsized_spend").alias("outsized_before"),
-            F.struct(*_FIXED_COSTS).alias("rates_before"),
+        if version == 0:
+            changed = spend.join(rates, "vehicle_id")
+        else:
+            changed = self._changed_months(version, spend, rates)
+        self._costs.upsert(version, changed.withColumn("maintenance", costs.spend_as_maintenance()))
+
+    def _changed_months(self, version: int, spend: DataFrame, rates: DataFrame) -> DataFrame:
+        """Add the spend to the stored months, and keep those that it or the new rates change."""
+        stored = _narrowed(self._costs.read(version - 1), rates.select("vehicle_id"))
+        before = stored.withColumn("rates_before", F.struct(*_FIXED_COSTS))
+        # One shuffle serves the sums and the join. A vehicle has at most two rows per month here.
+        entries = before.unionByName(spend, allowMissingColumns=True).repartition("vehicle_id")
+        months = entries.groupBy(*self._costs.key).agg(
+            F.sum("spend").cast(costs.SPEND_TYPE).alias("spend"),
+            F.sum("outsized_spend").alias("outsized_spend"),
+            F.sum("invoice_cnt").alias("new_invoices"),
+            F.max("rates_before").alias("rates_before"),
         )
-        months = before.join(spend, list(self._costs.key), "full").join(rates, "vehicle_id")
         repriced = ~F.struct(*_FIXED_COSTS).eqNullSafe(F.col("rates_before"))
-        summed = (F.zeroifnull("spend_before") + F.zeroifnull("spend")).cast(costs.SPEND_TYPE)
-        outsized = F.zeroifnull("outsized_before") + F.zeroifnull("outsized_spend")
-        changed = months.where(F.isnotnull("spend") | repriced).withColumns(
-            {"spend": summed, "outsized_spend": outsized}
-        )
-        self._costs.upsert(version, changed.withColumn("maintenance", costs.spend_as_maintenance()))
+        return months.join(rates, "vehicle_id").where(F.isnotnull("new_invoices") | repriced)
+
+
+def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the stored rows of other keys early, if a broadcast can find them.
+
+    That keeps a small delivery from shuffling a large table. With a large delivery it would take a
+    shuffle of its own, so those rows are left for the merge to drop.
+    """
+    return lookup(stored, keys, keys.columns, "left_semi") if fits_broadcast(keys) else stored
+
+
+def _share_flag(rows: DataFrame, flag: str, *key: str) -> DataFrame:
+    """Set a flag on both of a key's rows, the stored and the delivered one, if either has it."""
+    return rows.withColumn(flag, F.bool_or(flag).over(Window.partitionBy(*key)))

@@ -1,5 +1,6 @@
 """Loading and merging the curated tables."""
 
+import math
 import random
 from datetime import datetime
 
@@ -133,6 +134,53 @@ def test_a_merge_rewrites_exactly_the_months_that_change(spark, folder):
     assert tables.cost_monthly().count() == 5
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "large"])
+def test_deliveries_of_any_size_keep_the_rules_on_nulls_and_repeats(
+    spark, folder, tmp_path, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    # Made up for the test. Cities 7 to 9 never name a vehicle, and city 2 overtakes city 1.
+    repeated = invoice(2, "2021-02-05", 0.004, segment="B", model_year=2018)
+    first = [
+        invoice(1, "2021-01-05", city_id=1),
+        *[repeated] * 2,
+        invoice(2, "2021-03-05", None),
+        invoice(3, "2021-02-05", 1e15, city_id=2),
+        invoice(4, "2021-02-05", segment="A"),
+        invoice(5, "2021-02-05"),
+        invoice(None, "2021-02-05", city_id=7),
+    ]
+    late = [
+        *[repeated] * 2,
+        invoice(3, "2021-02-06", 1e15, city_id=2),
+        invoice(4, "2020-06-01", math.nan, segment="F"),
+        invoice(6, None, city_id=2),
+        *[invoice(None, None, city_id=city) for city in (None, 1, 7, 8, 9, 9)],
+    ]
+    tables = CostTables(spark, folder)
+    for name, records in {"first": first, "nothing": [], "late": late}.items():
+        tables.merge(name, frame(spark, schemas.INVOICES, records))
+
+    whole = land(tmp_path / "whole", maintenance_invoices=first + late)
+    assert_same_rows(tables.cost_monthly(), run_sql(fleet_sql.COST_MONTHLY, whole))
+    assert_same_rows(tables.vehicle_asset(), run_sql(fleet_sql.VEHICLE_ASSET, whole))
+
+    def rewritten(table, *columns):
+        return sorted_rows(spark.read.parquet(f"{folder}/{table}/changes/*2"), *columns)
+
+    sizes = rewritten("city_tiers", "city_id", "vehicle_cnt")
+    assert sizes == [(1, 1), (2, 2), (7, 0), (8, 0), (9, 0)]
+    assert rewritten("city_visits", "city_id", "carid") == [(2, 6)]
+    assert rewritten("merged_vehicles", "vehicle_id") == [(vehicle,) for vehicle in "12346"]
+    assert rewritten("merged_costs", "vehicle_id", "month", "maintenance") == [
+        ("1", "2021-01", 100.0),
+        ("2", "2021-02", 0.02),
+        ("3", "2021-02", 2e15),
+        ("4", "2020-06", 0.0),
+        ("4", "2021-02", 100.0),
+    ]
+
+
 def test_listing_updates_may_come_in_any_order_and_again(spark, awkward_dir, folder):
     updates = landed.listing_updates(spark, awkward_dir)
     current = CurrentListings(spark, folder)

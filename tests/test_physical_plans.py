@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetwright.jobs import curated
+from fleetwright.jobs.cost_merge import CostTables
 from fleetwright.operators.activity import rfm_features
 from fleetwright.queries import activity, churn, fleet, loading, prices, profit, rentals
 from fleetwright.sources import landed
@@ -15,6 +16,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(path, plans):
+    return len(re.findall(rf"FileScan .*/{path}\]", plans))
+
+
 @pytest.fixture(autouse=True)
 def unabridged_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
@@ -106,3 +111,21 @@ def test_features_shuffle_the_months_of_a_vehicle_and_not_its_many_partial_sums(
     plan = plans_of(activity.trend_features)
     (shuffled,) = re.findall(r"Exchange hashpartitioning\(vehicle_id.*\n(.*)", plan)
     assert "partial_" not in shuffled and plan.count("Exchange") == 2
+
+
+def test_a_merge_scans_its_delivery_once_each_for_vehicles_cities_and_spend(as_if_large, plans_of):
+    plans = plans_of(loading.incremental_cost_merge)
+    assert scans_of("maintenance_invoices.parquet", plans) == 3 * 3
+    assert re.findall("LeftSemi|FullOuter|_lookup_vehicle_id", plans) == []
+
+
+def test_a_small_delivery_finds_its_stored_rows_by_broadcast(plans_of, folder):
+    def merge_twice(spark, data_dir):
+        tables, invoices = CostTables(spark, folder), landed.invoices(spark, data_dir)
+        tables.merge("most", invoices.where("invoice_id % 50 > 0"))
+        tables.merge("few", invoices.where("invoice_id % 50 = 0"))
+        return tables.cost_monthly()
+
+    plans = plans_of(merge_twice)
+    for key, how in [("carid", "Semi"), ("vehicle_id", "Outer"), ("vehicle_id", "Semi")]:
+        assert re.search(rf"BroadcastHashJoin .*_lookup_{key}.*, Left{how}", plans)
