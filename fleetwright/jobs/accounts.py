cost_assumption_restatement: reuse what the load and profit jobs made

Symptom: To compare with the earlier assumptions, a restatement counted the city tiers from the invoices again, parsed its own CSV export of the monthly profit, and joined the vehicles twice.
Evidence: On 2,956,802 invoices the query read 23,865,740 rows in 33 scans (4 of the invoices, one of a 168 MB export) and 72 stages, shuffled 236 MB and held 90 MB in its largest task.
Fix: Take the tiers from the load, share one stored monthly profit with the profit job, and bring the earlier rates along in one read of the vehicles. Every table and export is still written.
Effect: at 1 GB of input CPU 870 -> 732 s, shuffle 2.46 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 730 -> 470 MB; at 6 GB of input CPU 3190 -> 2704 s, shuffle 16.02 -> 15.33 GB, spill 0.00 -> 0.00 GB, read 23.31 -> 12.79 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 772 -> 779 s, shuffle 2.31 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.98 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 730 -> 470 MB.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetwright import schemas
 from fleetwright.functions.costs import purchase_price
 from fleetwright.jobs import curated, economics
-from fleetwright.operators import cities, costs, profit, reconciliation, returns
+from fleetwright.operators import costs, profit, reconciliation, returns
+from fleetwright.plans.scratch import materialize, release
 from fleetwright.schemas import typed
 from fleetwright.settings import CostModel, Scenario, Settings
 from fleetwright.sources import filesystem
@@ -89,22 +90,26 @@ def restate_costs(
     Returns what that changes for every vehicle, against the ``earlier`` cost model.
     """
     spark = invoices.sparkSession
-    curated.store_profit_inputs(invoices, listings, folder, settings.costs, settings.market)
-    economics.profitability_review(spark, folder, settings.scenario)
+    tiers = curated.store_profit_inputs(invoices, listings, folder, settings.costs, settings.market)
+    detail = materialize(economics.monthly_profit(spark, folder, settings.scenario))
+    economics.profitability_review(spark, folder, settings.scenario, stored_detail=detail)
     used = {name: asdict(getattr(settings, name)) for name in ("costs", "market", "scenario")}
     record = json.dumps({**used, "compared_with": asdict(earlier)}, indent=2, default=str)
     filesystem.write_text(spark, filesystem.join(folder, ASSUMPTIONS_FILE), record)
 
     vehicles = curated.VEHICLE_ASSET.read(spark, folder)
     earlier_price = purchase_price(F.col("segment"), F.col("model_year"), earlier)
-    as_before = vehicles.withColumn("purchase_price", earlier_price)
+    prices = {"revised_price": F.col("purchase_price"), "purchase_price": earlier_price}
+    # A city's tier follows from the invoices alone, so it holds under either cost model.
+    as_before = costs.with_fixed_costs(vehicles.withColumns(prices), tiers, earlier)
     changes = returns.restated_profit(
-        economics.PROFIT_DETAIL.read(spark, folder),
-        costs.with_fixed_costs(as_before, cities.parking_tiers(invoices, earlier), earlier),
-        vehicles,
+        detail,
+        as_before.withColumn("purchase_price", F.col("revised_price")),
         curated.DISPOSAL.read(spark, folder),
     )
-    return RESTATEMENT.publish(changes, folder)
+    restated = RESTATEMENT.publish(changes, folder)
+    release(detail)
+    return restated
 
 
 def reconcile_invoices(

@@ -148,8 +148,11 @@ class RawInputs:
 
 def store_fleet_tables(
     invoices: DataFrame, folder: str, model: CostModel = CostModel(), with_disposal: bool = True
-) -> None:
-    """Replace the vehicle and cost tables, and the disposal table unless it is not wanted."""
+) -> DataFrame:
+    """Replace the vehicle and cost tables, and the disposal table unless it is not wanted.
+
+    Returns the city tiers behind the parking costs, which no stored table holds.
+    """
     spark = invoices.sparkSession
     master, tiers = run_together(
         spark,
@@ -161,6 +164,7 @@ def store_fleet_tables(
     if with_disposal:
         contents.append((DISPOSAL, vehicles.disposals(master, model)))
     run_together(spark, *[partial(table.write, rows, folder) for table, rows in contents])
+    return tiers
 
 
 def store_profit_inputs(
@@ -170,13 +174,17 @@ def store_profit_inputs(
     model: CostModel = CostModel(),
     rents: Market = Market(),
     with_disposal: bool = True,
-) -> None:
-    """Replace only the tables that profit is estimated from: the fleet's, and the benchmark."""
-    run_together(
+) -> DataFrame:
+    """Replace only the tables that profit is estimated from: the fleet's, and the benchmark.
+
+    Returns the city tiers, as :func:`store_fleet_tables` does.
+    """
+    tiers, _ = run_together(
         invoices.sparkSession,
         lambda: store_fleet_tables(invoices, folder, model, with_disposal),
         lambda: RENT_BENCHMARK.write(market.segment_rent_benchmark(listings, rents), folder),
     )
+    return tiers
 
 
 def store_tables(

@@ -154,13 +154,20 @@ def monthly_profit(spark: SparkSession, folder: str, scenario: Scenario = Scenar
 
 
 def profitability_review(
-    spark: SparkSession, folder: str, scenario: Scenario = Scenario()
+    spark: SparkSession,
+    folder: str,
+    scenario: Scenario = Scenario(),
+    stored_detail: DataFrame | None = None,
 ) -> DataFrame:
     """From the curated tables in ``folder``, which segments and cities make or lose money.
 
     ``scenario`` holds the utilisation and the cap quantile. Returns the summary by segment.
+    A caller that has stored the scenario's :func:`monthly_profit` for its own use passes it as
+    ``stored_detail``, and keeps it.
     """
-    detail = materialize(monthly_profit(spark, folder, scenario))
+    detail = stored_detail
+    if detail is None:
+        detail = materialize(monthly_profit(spark, folder, scenario))
     totals, _ = run_together(
         spark,
         lambda: materialize(profit.profit_totals(detail)),
@@ -172,7 +179,9 @@ def profitability_review(
         lambda: CITY_PROFITABILITY.write(profit.city_profitability(totals), folder),
         lambda: COST_BREAKDOWN.write(profit.segment_cost_breakdown(totals), folder),
     )
-    release(detail, totals)
+    release(totals)
+    if stored_detail is None:
+        release(detail)
     return SEGMENT_PROFITABILITY.read(spark, folder)
 
 

@@ -62,11 +62,10 @@ def lifetime_profit(
     )
 
 
-def restated_profit(
-    revised: DataFrame, earlier_rates: DataFrame, vehicles: DataFrame, disposals: DataFrame
-) -> DataFrame:
-    """Each vehicle's revised values and profit, and the change against its ``earlier_rates``.
+def restated_profit(revised: DataFrame, vehicles: DataFrame, disposals: DataFrame) -> DataFrame:
+    """Each vehicle's revised values and profit, and the change against its earlier rates.
 
+    ``vehicles`` is the revised master, with the fixed costs that each vehicle had earlier.
     Cost assumptions move neither maintenance nor revenue, so the change is the difference in
     fixed costs over the vehicle's active months.
     """
@@ -78,8 +77,7 @@ def restated_profit(
     )
     saved = denoised((F.col("earlier_fixed") - fixed) * F.col("active_months"))
     return (
-        totals.join(vehicles, "vehicle_id")
-        .join(earlier_rates.select("vehicle_id", fixed.alias("earlier_fixed")), "vehicle_id")
+        totals.join(vehicles.withColumn("earlier_fixed", fixed).drop(*_FIXED_COSTS), "vehicle_id")
         .join(disposals, "vehicle_id", "left")
         .withColumn("profit_change", F.when(F.isnotnull("est_profit"), saved))
         .drop("earlier_fixed")

@@ -129,3 +129,10 @@ def test_a_small_delivery_finds_its_stored_rows_by_broadcast(plans_of, folder):
     plans = plans_of(merge_twice)
     for key, how in [("carid", "Semi"), ("vehicle_id", "Outer"), ("vehicle_id", "Semi")]:
         assert re.search(rf"BroadcastHashJoin .*_lookup_{key}.*, Left{how}", plans)
+
+
+def test_a_restatement_reuses_the_tiers_and_the_monthly_profit_of_its_jobs(plans_of):
+    plans = plans_of(profit.cost_assumption_restatement)
+    assert scans_of("maintenance_invoices.parquet", plans) == 3
+    assert scans_of("cost_monthly", plans) == scans_of("vehicle_asset", plans) == 2
+    assert scans_of("vehicle_monthly_profit", plans) == 0

@@ -10,10 +10,11 @@ from functools import partial
 
 import pytest
 
-from fleetwright.jobs import accounts, curated
+from fleetwright.jobs import accounts, curated, economics
 from fleetwright.operators import costs, reports
 from fleetwright.plans.parallel import run_together
 from fleetwright.queries import activity, fleet, loading, prices, profit, rentals
+from fleetwright.settings import CostModel, Settings
 from fleetwright.sources import landed
 from tests.support import frame, invoice, land, listing, rows_of, sorted_rows
 
@@ -188,6 +189,27 @@ def test_a_margin_of_645_repays_25_350_in_the_40th_month(spark, tables, folder):
     assert rows_of(repaid, "vehicle_id", "payback_month") == [("1", "2025-07")]
 
 
+def test_a_restatement_prices_the_same_tiers_under_both_cost_models(spark, tables, folder):
+    raw = landed.invoices(spark, tables), landed.listings(spark, tables)
+    flat = CostModel().revised(parking=dict.fromkeys(("large", "medium", "small"), 100))
+    earlier = CostModel().revised(parking={"large": 300}, list_prices={"B": 26000})
+    restated = accounts.restate_costs(*raw, folder, Settings(costs=flat), earlier)
+    columns = "vehicle_id", "segment", "purchase_price", "parking", "est_profit", "profit_change"
+    assert sorted_rows(restated, *columns) == [
+        ("1", "C", 25000, 100, 1012.51, 600),
+        ("2", "B", 20000, 100, -1977.35, 530),
+        ("3", "B", None, 100, None, None),
+        ("4", "c", 25000, 100, None, None),
+        ("5", None, 25000, 100, None, None),
+    ]
+    assert all(export.is_stored(spark, folder) for export in economics.PROFITABILITY_OUTPUTS)
+    assert economics.PROFIT_DETAIL.read(spark, folder).count() == 8
+
+
+def test_a_restatement_of_no_invoices_is_empty(spark, empty_dir):
+    assert profit.cost_assumption_restatement(spark, empty_dir).isEmpty()
+
+
 def test_ties_go_to_the_smaller_city_and_segment(spark):
     columns = "city_id bigint, vehicle_id string, total_cost double, maintenance double"
     months = frame(spark, columns, [(city, str(city), 5.0, 1.0) for city in range(30, 0, -1)])
